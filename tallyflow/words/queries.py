@@ -351,7 +351,10 @@ def uncomposed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return custom.uncomposed_lines(load(spark, data_dir, "text_lines"))
 
 
-UNCOMPOSED_LINES_SQL = "SELECT * FROM text_lines WHERE body <> nfc_normalize(body)"
+# DuckDB's normalizer stops at a NUL character, so it gets a space there.
+UNCOMPOSED_LINES_SQL = """
+    SELECT * FROM text_lines
+    WHERE replace(body, chr(0), ' ') <> nfc_normalize(replace(body, chr(0), ' '))"""
 
 
 def hyphenated_compounds(spark: SparkSession, data_dir: str) -> DataFrame:

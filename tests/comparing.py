@@ -5,6 +5,7 @@ import math
 import os
 from collections import Counter
 from collections.abc import Callable, Iterator
+from pathlib import Path
 from types import ModuleType
 
 import duckdb
@@ -19,6 +20,11 @@ def bag(rows: DataFrame | list) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def written_lines(folder: Path) -> list[str]:
+    """The sorted lines of all the files that Spark wrote into a folder."""
+    return sorted(line for part in folder.glob("part-*") for line in part.read_text().splitlines())
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
