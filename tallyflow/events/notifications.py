@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.columns import evaluated_once
 from tallyflow.functions.decoding import (
+    is_json_object,
     json_members,
     json_string,
     try_decode_base64,
@@ -32,13 +33,13 @@ def decode_file_events(events: DataFrame, scheme: str = "gs") -> DataFrame:
         F.when(F.coalesce("event_data", F.lit("")) == "", "missing")
         .when(F.col("_bytes").isNull(), "base64")
         .when(F.col("_text").isNull(), "utf8")
-        .when(F.col("_object").isNull(), "json")
+        .when(~is_json_object("_text"), "json")
         .when((bucket != "") & (name != ""), None)
         .otherwise("fields")
     )
     path = F.concat(F.lit(f"{scheme}://"), bucket, F.lit("/"), name)
-    announced = F.when(error.isNull(), F.struct(bucket, name, path.alias("path")))
-    judged = steps.withColumns({"_announced": announced, "error": error})
+    announced = F.when(F.col("error").isNull(), F.struct(bucket, name, path.alias("path")))
+    judged = steps.withColumn("error", evaluated_once(error)).withColumn("_announced", announced)
     return judged.select(*events.columns, "_announced.*", "error")
 
 

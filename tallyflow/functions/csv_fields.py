@@ -5,6 +5,8 @@ must tell a line with bad quoting from one with too few fields, and read headers
 they use these expressions. Fields are never trimmed and a backslash is plain text.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,3 +55,14 @@ def field_at(fields: ColumnOrName, position: Column | int) -> Column:
     """The text of the field at a position counted from 0; null if it is empty or missing."""
     field = F.get(fields, position)
     return F.when(~field.isin("", '"', '""'), unquote(field))
+
+
+def header_names(header: ColumnOrName) -> Column:
+    """The names in a header line."""
+    return F.transform(split_fields(header), unquote)
+
+
+def header_positions(header: ColumnOrName, names: Sequence[str]) -> Column:
+    """Where a header line first has each of the names, counted from 0; -1 for one that it lacks."""
+    found = header_names(header)
+    return F.array(*(F.array_position(found, name).cast("int") - 1 for name in names))

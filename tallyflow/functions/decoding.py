@@ -37,8 +37,8 @@ def try_decode_base64(text: ColumnOrName) -> Column:
     return F.when(well_formed, F.unbase64(text))
 
 
-def json_members(text: ColumnOrName, names: Sequence[str]) -> Column:
-    """The named top-level members as a struct of variants; null unless the text is one JSON object.
+def is_json_object(text: ColumnOrName) -> Column:
+    """Whether a text is exactly one JSON object.
 
     ``from_json`` stops reading after the first value and would accept anything behind it. So the
     text is parsed as the first item of an array, and must be followed directly by a closing item
@@ -47,15 +47,19 @@ def json_members(text: ColumnOrName, names: Sequence[str]) -> Column:
     text = as_column(text)
     digest = F.md5(text)
     wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"_digest":"'), digest, F.lit('"}]}'))
-    members = ", ".join(f"`{name}`: variant" for name in names)
-    schema = f"items array<struct<{members}, _digest: string>>, corrupt string"
+    parsed = F.from_json(wrapped, "items array<struct<_digest: string>>, corrupt string", _STRICT_JSON)
+
+    def holds_one_object(document: Column) -> Column:
+        items = document["items"]
+        closed = F.get(items, 1)["_digest"].eqNullSafe(digest)
+        return document["corrupt"].isNull() & F.get(items, 0).isNotNull() & closed
 
-    def only_item(parsed: Column) -> Column:
-        items = parsed["items"]
-        closed = (F.array_size(items) == 2) & (F.get(items, 1)["_digest"] == digest)
-        return F.when(parsed["corrupt"].isNull() & closed, F.get(items, 0).dropFields("_digest"))
+    return F.exists(F.array(parsed), holds_one_object)
 
-    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT_JSON)), only_item)[0]
+
+def json_members(text: ColumnOrName, names: Sequence[str]) -> Column:
+    """The named top-level members of a JSON object, as variants. Of repeated ones the last counts."""
+    return F.from_json(text, ", ".join(f"`{name}` variant" for name in names))
 
 
 def json_string(member: Column) -> Column:

@@ -2,20 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tallyflow.functions.columns import evaluated_once
-from tallyflow.functions.csv_fields import (
-    field_at,
-    has_valid_quoting,
-    is_blank,
-    split_fields,
-    unquote,
-)
+from tallyflow.functions.csv_fields import field_at, has_valid_quoting, is_blank, split_fields
 from tallyflow.operators.cleaning import ErrorPolicy, row_error_policy, try_convert
-from tallyflow.operators.joins import join_lookup
 from tallyflow.operators.schemas import Schema, as_struct
 
 
@@ -23,28 +16,35 @@ def _with_fields(lines: DataFrame, column: str, separator: str) -> DataFrame:
     return lines.withColumn("_fields", evaluated_once(split_fields(column, separator)))
 
 
-def check_csv_column(
-    lines: DataFrame, column: str, schema: Schema, *, separator: str = ","
-) -> DataFrame:
-    """Add each line's fields, bound by position, and the ``reason`` why it is bad, if it is.
-
-    The reason is the first that applies of ``blank``, ``quoting``, ``field_count`` and the name of
-    a field that doesn't convert to its declared type. Empty fields are null.
-    """
+def _typed_fields(column: str, schema: Schema, separator: str) -> tuple[list[Column], Column]:
+    """A split line's fields in their declared types, and the reason why the line is bad."""
     declared = as_struct(schema)
     reason = (
         F.when(is_blank(column), "blank")
         .when(~has_valid_quoting(column, separator), "quoting")
         .when(F.array_size("_fields") != len(declared), "field_count")
     )
-    values = {}
+    values = []
     for position, field in enumerate(declared):
         text = field_at("_fields", position)
-        values[field.name] = try_convert(text, StringType(), field.dataType)
+        value = try_convert(text, StringType(), field.dataType)
+        values.append(value.alias(field.name))
         if field.dataType != StringType():
-            reason = reason.when(text.isNotNull() & values[field.name].isNull(), field.name)
+            reason = reason.when(text.isNotNull() & value.isNull(), field.name)
+    return values, reason
+
+
+def check_csv_column(
+    lines: DataFrame, column: str, schema: Schema, *, separator: str = ","
+) -> DataFrame:
+    """Add each line's fields, bound by position, and the ``reason`` why it is bad, if it is.
+
+    The reason is the first that applies of ``blank``, ``quoting``, ``field_count`` and the name of
+    a field that doesn't convert to its declared type. Empty fields are null.
+    """
+    values, reason = _typed_fields(column, schema, separator)
     split = _with_fields(lines, column, separator)
-    return split.withColumns({**values, "reason": reason}).drop("_fields")
+    return split.select(*lines.columns, *values, reason.alias("reason"))
 
 
 def parse_csv_column(
@@ -56,36 +56,24 @@ def parse_csv_column(
     on_error: ErrorPolicy = "fail",
 ) -> DataFrame:
     """Replace a column of lines by their typed fields; :func:`check_csv_column` says what is bad."""
-    reason = F.col("reason")
+    values, reason = _typed_fields(column, schema, separator)
     message = F.concat(F.lit("malformed CSV line ("), reason, F.lit("): "), F.col(column))
-    checked = check_csv_column(lines, column, schema, separator=separator)
-    return row_error_policy(checked, reason.isNotNull(), on_error, message).drop(column, "reason")
+    split = _with_fields(lines, column, separator)
+    good = row_error_policy(split, reason.isNotNull(), on_error, message)
+    return good.select(*(name for name in lines.columns if name != column), *values)
 
 
 def fields_by_position(
-    lines: DataFrame, names: Sequence[str], *, column: str = "body", separator: str = ","
+    lines: DataFrame, names: Sequence[str], positions: Column | None = None, *, separator: str = ","
 ) -> DataFrame:
-    """Replace a column of lines by their first fields, as text, without judging the lines.
+    """Replace the ``body`` of each line by the named fields, as text, without judging the line.
 
+    The fields are the first ones, unless ``positions`` is an array that says where each stands.
     Blank lines are skipped, empty and missing fields are null, and extra ones are ignored.
     """
-    split = _with_fields(lines.where(~is_blank(column)), column, separator)
-    values = {name: field_at("_fields", position) for position, name in enumerate(names)}
-    return split.drop(column).withColumns(values).drop("_fields")
-
-
-def fields_by_header(
-    lines: DataFrame, headers: DataFrame, names: Sequence[str], *, separator: str = ","
-) -> DataFrame:
-    """Like :func:`fields_by_position`, but each file's own header says where its fields stand.
-
-    Both inputs have ``file_path`` and ``body``. A name that a header lacks gives nulls, of a
-    repeated name the first counts, and the lines of a file without a header are left out.
-    """
-    header_names = F.transform(split_fields("body", separator), unquote)
-    positions = F.array(*(F.array_position(header_names, name).cast("int") - 1 for name in names))
-    layouts = headers.select("file_path", positions.alias("_positions"))
-    placed = join_lookup(lines.where(~is_blank("body")), layouts, "file_path")
-    values = {name: field_at("_fields", F.col("_positions")[at]) for at, name in enumerate(names)}
-    split = _with_fields(placed, "body", separator)
-    return split.drop("body").withColumns(values).drop("_fields", "_positions")
+    split = _with_fields(lines.where(~is_blank("body")), "body", separator)
+    values = [
+        field_at("_fields", number if positions is None else positions[number]).alias(name)
+        for number, name in enumerate(names)
+    ]
+    return split.select(*(name for name in lines.columns if name != "body"), *values)

@@ -17,6 +17,7 @@ from pyspark.sql.types import NumericType, StringType
 from tallyflow.functions.columns import Names, as_names
 from tallyflow.operators.cleaning import row_error_policy
 from tallyflow.plans.sizing import fits_broadcast, shuffle_width
+from tallyflow.plans.workspace import materialize
 
 JoinType = Literal["inner", "left"]
 
@@ -45,7 +46,7 @@ def _heavy_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
 def _scatter(rows: DataFrame) -> Column:
     """A number that spreads rows, copies included, and is the same when a task is run again."""
     plain = [f.name for f in rows.schema if isinstance(f.dataType, (NumericType, StringType))]
-    return F.hash(F.spark_partition_id(), *plain)
+    return F.hash(F.lit(0), *plain).cast("bigint") + F.spark_partition_id()
 
 
 def _assign_slices(rows: DataFrame, heavy: DataFrame, keys: list[str], name: str) -> DataFrame:
@@ -61,59 +62,64 @@ def _copy_to_slices(rows: DataFrame, heavy: DataFrame, keys: list[str], name: st
     return rows.join(heavy, keys, "left").withColumn(name, F.explode(every_slice)).drop("_slices")
 
 
-def _balanced_join(
-    left: DataFrame, right: DataFrame, keys: list[str], how: JoinType, right_is_unique: bool
+def _join_many_to_many(
+    left: DataFrame, right: DataFrame, keys: list[str], how: JoinType, compute_once: bool
 ) -> DataFrame:
-    if how not in ("inner", "left"):
-        raise ValueError(f"the join type must be 'inner' or 'left', not {how!r}")
+    if compute_once and not fits_broadcast(right):
+        right = materialize(right, "right_side")
     if fits_broadcast(right):
         return left.join(F.broadcast(right), keys, how)
-
-    heavy_left = _heavy_keys(left, keys)
-    left_cells = _assign_slices(left, heavy_left, keys, "_left_slice")
-    right_cells = _copy_to_slices(right, heavy_left, keys, "_left_slice")
-    if right_is_unique:
-        return left_cells.join(right_cells, [*keys, "_left_slice"], how).drop("_left_slice")
-
-    heavy_right = _heavy_keys(right, keys)
-    left_cells = _copy_to_slices(left_cells, heavy_right, keys, "_right_slice")
-    right_cells = _assign_slices(right_cells, heavy_right, keys, "_right_slice")
-    cell = [*keys, "_left_slice", "_right_slice"]
-    joined = left_cells.join(right_cells.withColumn("_matched", F.lit(True)), cell, how)
+    if compute_once:
+        left = materialize(left, "left_side")
+
+    # A key that is heavy on both sides becomes a grid of left slices by right slices.
+    heavy_left, heavy_right = _heavy_keys(left, keys), _heavy_keys(right, keys)
+    left = _assign_slices(left, heavy_left, keys, "_left_slice")
+    right = _assign_slices(right, heavy_right, keys, "_right_slice")
+    joined = _copy_to_slices(left, heavy_right, keys, "_right_slice").join(
+        _copy_to_slices(right, heavy_left, keys, "_left_slice").withColumn("_matched", F.lit(True)),
+        [*keys, "_left_slice", "_right_slice"],
+        how,
+    )
     if how == "left":
         # A copied row has partners for certain, but a single one of its slices may hold none.
         joined = joined.join(heavy_right, keys, "left").where("_matched OR _slices IS NULL")
     return joined.drop("_left_slice", "_right_slice", "_matched", "_slices")
 
 
-def join_inner(left: DataFrame, right: DataFrame, on: Names) -> DataFrame:
-    """Pair the rows with equal keys. Null matches nothing, and repeats on either side multiply."""
-    return _balanced_join(left, right, as_names(on), "inner", right_is_unique=False)
+def join_inner(left: DataFrame, right: DataFrame, on: Names, *, compute_once: bool = False) -> DataFrame:
+    """Pair the rows with equal keys. Null matches nothing, and repeats on either side multiply.
+
+    The search for heavy keys reads a large side's keys an extra time. For sides that are costly to
+    compute, such as parsed files, ``compute_once`` writes them out first.
+    """
+    return _join_many_to_many(left, right, as_names(on), "inner", compute_once)
 
 
-def join_left(left: DataFrame, right: DataFrame, on: Names) -> DataFrame:
+def join_left(left: DataFrame, right: DataFrame, on: Names, *, compute_once: bool = False) -> DataFrame:
     """Like :func:`join_inner`, but a left row without a partner is kept once, with nulls."""
-    return _balanced_join(left, right, as_names(on), "left", right_is_unique=False)
+    return _join_many_to_many(left, right, as_names(on), "left", compute_once)
 
 
 def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Names,
-    how: JoinType = "inner",
-    *,
-    null_is_value: bool = False,
+    rows: DataFrame, lookup: DataFrame, on: Names, how: JoinType = "inner", *, null_is_value: bool = False
 ) -> DataFrame:
     """Add the columns of a table that has one row per key, such as per-key totals.
 
     Only ``rows`` is searched for heavy keys. With ``null_is_value`` a null key matches a null key.
     """
     keys = as_names(on)
-    if not null_is_value:
-        return _balanced_join(rows, lookup, keys, how, right_is_unique=True)
-    packed = F.struct(*keys)
-    keyed_lookup = lookup.withColumn("_key", packed).drop(*keys)
-    return join_lookup(rows.withColumn("_key", packed), keyed_lookup, "_key", how).drop("_key")
+    if how not in ("inner", "left"):
+        raise ValueError(f"the join type must be 'inner' or 'left', not {how!r}")
+    if null_is_value:
+        packed = F.struct(*keys)
+        keyed_lookup = lookup.withColumn("_key", packed).drop(*keys)
+        return join_lookup(rows.withColumn("_key", packed), keyed_lookup, "_key", how).drop("_key")
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+    heavy = _heavy_keys(rows, keys)
+    copies = _copy_to_slices(lookup, heavy, keys, "_slice")
+    return _assign_slices(rows, heavy, keys, "_slice").join(copies, [*keys, "_slice"], how).drop("_slice")
 
 
 def lookup_replace(

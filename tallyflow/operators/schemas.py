@@ -37,7 +37,7 @@ def check_schema(rows: DataFrame, schema: Schema) -> DataFrame:
 
 def conform_schema(rows: DataFrame, schema: Schema, on_error: ErrorPolicy = "fail") -> DataFrame:
     """Exactly the declared columns in the declared types. A row that doesn't fit is bad."""
-    fault = F.col("fault")
-    message = F.concat(F.lit("row doesn't fit the schema, "), fault, F.lit(": "), F.to_json("source"))
-    checked = check_schema(rows, schema)
-    return row_error_policy(checked, fault.isNotNull(), on_error, message).drop("source", "fault")
+    values, faults = zip(*(_fit(rows, field) for field in as_struct(schema)))
+    fault, source = F.coalesce(*faults), F.to_json(F.struct(*rows.columns))
+    message = F.concat(F.lit("row doesn't fit the schema, "), fault, F.lit(": "), source)
+    return row_error_policy(rows, fault.isNotNull(), on_error, message).select(*values)

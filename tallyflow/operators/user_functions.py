@@ -1,12 +1,12 @@
 """Running a caller's Python function where no built-in expression will do.
 
-The functions take and return plain Python values, with ``None`` for null. Data reaches them in
-Arrow batches, so 64-bit integers and nulls arrive exactly.
+The functions take and return plain Python values, with ``None`` for null and tuples for structs.
+Data reaches them in Arrow batches, so 64-bit integers and nulls arrive exactly.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
-from itertools import groupby, islice
+from itertools import batched, groupby
 from operator import itemgetter
 from typing import Any
 
@@ -17,13 +17,13 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from tallyflow.functions.columns import ColumnOrName, Names, as_column, as_names
+from tallyflow.operators.arrow_values import ROWS_PER_BATCH, to_arrays, to_batches, to_tuples, to_values
 from tallyflow.operators.cleaning import row_error_policy
 from tallyflow.operators.joins import join_lookup
 from tallyflow.operators.relational import split_outputs
 from tallyflow.operators.schemas import Schema, as_struct
 from tallyflow.plans.sizing import broadcast_limit
 
-_ROWS_PER_BATCH = 10_000
 # About what a Python dictionary needs for one entry, besides the text of its key and value.
 _ENTRY_OVERHEAD_BYTES = 200
 
@@ -32,27 +32,12 @@ def _as_type(data_type: DataType | str) -> DataType:
     return DataType.fromDDL(data_type) if isinstance(data_type, str) else data_type
 
 
-def _tuples(arrays: Iterable[pa.Array]) -> Iterator[tuple]:
-    return zip(*(array.to_pylist() for array in arrays))
-
-
-def _chunks(items: Iterable) -> Iterator[list]:
-    items = iter(items)
-    while chunk := list(islice(items, _ROWS_PER_BATCH)):
-        yield chunk
-
-
-def _arrays(records: Sequence[tuple], schema: pa.Schema) -> list[pa.Array]:
-    columns = zip(*records, strict=True)
-    return [pa.array(values, field.type) for values, field in zip(columns, schema, strict=True)]
-
-
 def _call(function: Callable, columns: Names, result_type: DataType) -> Column:
     arrow_type = to_arrow_type(result_type)
 
     @F.arrow_udf(result_type)
     def apply(*arguments: pa.Array) -> pa.Array:
-        return pa.array([function(*values) for values in _tuples(arguments)], arrow_type)
+        return pa.array([function(*values) for values in to_tuples(arguments)], arrow_type)
 
     return apply(*as_names(columns))
 
@@ -87,12 +72,12 @@ def udtf_flat_map(
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            calls = enumerate(_tuples(batch.column(name) for name in inputs))
+            calls = enumerate(to_tuples(batch.column(name) for name in inputs))
             produced = ((row, result) for row, values in calls for result in function(*values))
-            for chunk in _chunks(produced):
+            for chunk in batched(produced, ROWS_PER_BATCH):
                 origins, records = zip(*chunk)
                 carried = [batch.column(name).take(pa.array(origins)) for name in kept]
-                yield pa.record_batch(carried + _arrays(records, arrow_results), output.names)
+                yield pa.record_batch(carried + to_arrays(records, arrow_results), output.names)
 
     return rows.select(*dict.fromkeys(kept + inputs)).mapInArrow(expand, output)
 
@@ -134,7 +119,7 @@ def udtf_side_input(
         keyed = entries.select(F.col("key").alias(lookup_key), F.struct("*").alias("_entry"))
         results = udtf_flat_map(
             join_lookup(rows, keyed, lookup_key, "left"),
-            lambda entry, *values: tagged({entry["key"]: entry["value"]} if entry else {}, values),
+            lambda entry, *values: tagged(dict([entry] if entry else []), values),
             ["_entry", *inputs],
             tagged_schema,
         )
@@ -173,11 +158,7 @@ def udaf_combine(
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Any]]:
         for batch in batches:
-            yield from zip(_tuples(batch.columns[:-1]), batch.columns[-1].to_pylist())
-
-    def write(states: Iterable[tuple[tuple, Any]]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks((*group, state) for group, state in states):
-            yield pa.record_batch(_arrays(chunk, arrow_output), output.names)
+            yield from zip(to_tuples(batch.columns[:-1]), to_values(batch.columns[-1]))
 
     def combine_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         states = {}
@@ -185,13 +166,14 @@ def udaf_combine(
             state = prepare(item) if prepare else item
             states[group] = combine(states[group], state) if group in states else state
             if len(states) >= keys_in_memory:
-                yield from write(states.items())
+                yield from to_batches(((*g, s) for g, s in states.items()), arrow_output)
                 states = {}
-        yield from write(states.items())
+        yield from to_batches(((*g, s) for g, s in states.items()), arrow_output)
 
     def combine_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = groupby(read(batches), key=itemgetter(0))
-        yield from write((group, reduce(combine, map(itemgetter(1), run))) for group, run in runs)
+        results = ((*group, reduce(combine, map(itemgetter(1), run))) for group, run in runs)
+        return to_batches(results, arrow_output)
 
     values = rows.select(*keys, as_column(value).alias("_value"))
     partial = values.mapInArrow(combine_locally, output)

@@ -1,7 +1,7 @@
 """Creating a Spark session and changing its settings for a while."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,3 +32,9 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager:
+    """Like :func:`scoped_settings`, but whatever the session has set itself is respected."""
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    return scoped_settings(spark, unset)

@@ -11,7 +11,9 @@ from tallyflow import storage
 from tallyflow.functions.columns import evaluated_once
 from tallyflow.functions.text import format_count, parse_count
 from tallyflow.operators.schemas import Schema
+from tallyflow.plans.sizing import shuffle_width
 from tallyflow.plans.workspace import materialize
+from tallyflow.session import default_settings
 from tallyflow.sources.text import Paths, scan_text
 
 # How a run's time is written in the name of its folder.
@@ -75,9 +77,18 @@ def read_csv_output(
 
     Set ``line_breaks`` if values may hold any.
     """
-    # Spark takes its null marker for null even in quotes, so it gets one that no value can equal.
-    reader = spark.read.options(**_CSV_DIALECT, nullValue=uuid4().hex, multiLine=line_breaks)
-    return reader.schema(schema).csv(folder)
+    reader = spark.read.schema(schema).options(
+        **_CSV_DIALECT,
+        multiLine=line_breaks,
+        # Spark takes its null marker for null even in quotes, so it gets one that no value equals.
+        nullValue=uuid4().hex,
+        # Left unset, this is the NUL character, which is then lost when it stands beside a quote.
+        charToEscapeQuoteEscaping='"',
+    )
+    # Left alone, Spark would list the partition folders with one task for each.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_width(spark))}
+    with default_settings(spark, listing):
+        return reader.csv(folder)
 
 
 def replace_csv_partitions(rows: DataFrame, root: str, column: str, values: Iterable) -> None:

@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow import storage
-from tallyflow.functions.csv_fields import split_fields, unquote
+from tallyflow.functions.csv_fields import header_names, header_positions
 from tallyflow.operators.cleaning import ErrorPolicy
-from tallyflow.operators.csv_lines import fields_by_header, fields_by_position, parse_csv_column
+from tallyflow.operators.csv_lines import fields_by_position, parse_csv_column
+from tallyflow.operators.joins import join_lookup
 from tallyflow.operators.schemas import Schema
 from tallyflow.plans.workspace import materialize
 from tallyflow.sources.text import Paths, scan_text_with_headers
@@ -26,8 +27,8 @@ def scan_data_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     return scan_text_with_headers(spark, paths).where("NOT is_header").drop("is_header")
 
 
-def _header_names(headers: DataFrame) -> list[str]:
-    names = headers.select(F.posexplode(F.transform(split_fields("body"), unquote)))
+def _all_names(headers: DataFrame) -> list[str]:
+    names = headers.select(F.posexplode(header_names("body")))
     places = names.where("col != ''").groupBy("col").agg(F.min("pos").alias("pos"))
     found = [row["col"] for row in places.orderBy("pos", "col").take(_MOST_COLUMNS + 1)]
     if len(found) > _MOST_COLUMNS:
@@ -38,15 +39,28 @@ def _header_names(headers: DataFrame) -> list[str]:
 def scan_csv_header(
     spark: SparkSession, paths: Paths, names: Sequence[str] | None = None, root: str | None = None
 ) -> DataFrame:
-    """Read ``file_path`` and the named fields as text, each file by its own header.
+    """Read ``file_path`` and the named fields as text, leniently, each file by its own header.
 
     Spark's CSV source binds all files by the positions of one header, which mixes up columns when
-    layouts differ. Without ``names`` the result has every field that any header names.
+    layouts differ. Here a name that a header lacks gives nulls, and of a repeated name the first
+    counts. Without ``names`` the result has every field that any header names.
     """
     lines = scan_text_with_headers(spark, paths, root)
-    headers = materialize(lines.where("is_header").drop("is_header"), "headers")
+    seen = Observation()
+    headers = lines.where("is_header").select("file_path", "body")
+    headers = headers.observe(seen, F.min("body").alias("least"), F.max("body").alias("greatest"))
+    headers = materialize(headers, "headers")
+    names = names or _all_names(headers)
+
     data = lines.where("NOT is_header").drop("is_header")
-    return fields_by_header(data, headers, names or _header_names(headers))
+    if seen.get["least"] == seen.get["greatest"]:
+        # All files share one header, so no line has to be joined to its own.
+        shared = spark.sql("VALUES (?) AS t(body)", [seen.get["least"] or ""])
+        [positions] = shared.select(header_positions("body", names)).first()
+        return fields_by_position(data, names, F.lit(positions))
+    layouts = headers.select("file_path", header_positions("body", names).alias("_positions"))
+    placed = join_lookup(data, layouts, "file_path")
+    return fields_by_position(placed, names, F.col("_positions")).drop("_positions")
 
 
 def scan_csv_typed(

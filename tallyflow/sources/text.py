@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from tallyflow import storage
 from tallyflow.functions.paths import uri_to_path
 from tallyflow.plans.workspace import materialize
+from tallyflow.session import default_settings
 
 Paths = str | Sequence[str]
 
+# Spark reckons 4 MB for opening a file, which gives a tree of small files one task per 32 of them.
+_MANY_SMALL_FILES = {"spark.sql.files.openCostInBytes": str(128 * 1024)}
+
 
 def _as_paths(paths: Paths) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
@@ -81,28 +85,29 @@ def scan_text_with_headers(spark: SparkSession, paths: Paths, root: str | None =
     )
 
 
+def _later_split_offsets(lines: DataFrame) -> DataFrame:
+    """The offset of the first line of every split that doesn't begin its file."""
+    splits = lines.groupBy("file_path", "split_start").agg(F.sum("size").alias("bytes"))
+    # The window has one row per split, not per line.
+    up_to_here = F.sum("bytes").over(Window.partitionBy("file_path").orderBy("split_start"))
+    offsets = splits.withColumn("first_offset", up_to_here - F.col("bytes")).drop("bytes")
+    return materialize(offsets.where("split_start > 0"), "splits")
+
+
 def scan_text_recursive(spark: SparkSession, root: str, paths: Paths | None = None) -> DataFrame:
     """Every line under a folder tree as ``file_path``, ``byte_offset`` and ``body``.
 
     Paths are relative to ``root``; give ``paths`` to read only a part of the tree. Lines end in LF
-    or CRLF, and offsets don't count a byte order mark. No file is ever held by one task: a line's
+    or CRLF, and offsets don't count a byte order mark. No large file is held by one task: a line's
     offset is its place within its split plus the bytes of the file's earlier splits.
     """
-    # Split bounds depend on the cluster's size at the time, so the files are scanned only once.
     scanned = _with_offset_in_split(_split_lines(spark, paths or root, line_end="\n"))
-    lines = materialize(scanned, "lines")
-    earlier_splits = Window.partitionBy("uri").orderBy("split_start")
-    splits = lines.groupBy("uri", "split_start").agg(F.sum("size").alias("bytes"))
-    starts = splits.select(
-        "uri",
-        "split_start",
-        _file_path(spark, root).alias("file_path"),
-        (F.sum("bytes").over(earlier_splits) - F.col("bytes")).alias("first_offset"),
-    )
-    return lines.join(starts, ["uri", "split_start"]).select(
-        "file_path",
-        (F.col("first_offset") + F.col("offset_in_split")).alias("byte_offset"),
-        F.when(F.col("body").endswith("\r"), F.left("body", F.length("body") - 1))
-        .otherwise(F.col("body"))
-        .alias("body"),
-    )
+    scanned = scanned.withColumn("file_path", _file_path(spark, root)).drop("uri")
+    # Split bounds depend on the cluster's size at the time, so the files are scanned only once.
+    with default_settings(spark, _MANY_SMALL_FILES):
+        lines = materialize(scanned, "lines")
+    placed = lines.join(_later_split_offsets(lines), ["file_path", "split_start"], "left")
+    offset = F.zeroifnull("first_offset") + F.col("offset_in_split")
+    body = F.col("body")
+    without_return = F.when(body.endswith("\r"), F.left(body, F.length(body) - 1)).otherwise(body)
+    return placed.select("file_path", offset.alias("byte_offset"), without_return.alias("body"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyflow import storage
-from tallyflow.session import scoped_settings
+from tallyflow.session import default_settings
 from tallyflow.sinks.tables import ensure_table, sink_table_partition
 
 BATCH_COLUMN = "batch_id"
@@ -52,11 +52,9 @@ def _writer(rows: DataFrame, run: StreamRun) -> DataStreamWriter:
 
 
 def _defaults(spark: SparkSession, run: StreamRun) -> AbstractContextManager:
-    """Settings for a starting query, which copies them. Those the session has set are respected."""
+    """The settings under which a query is started, and which it keeps a copy of."""
     is_local = storage.scheme(spark, run.checkpoint) == "file"
-    defaults = _STATE_DEFAULTS | (_LOCAL_DISK_DEFAULTS if is_local else {})
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    return scoped_settings(spark, unset)
+    return default_settings(spark, _STATE_DEFAULTS | (_LOCAL_DISK_DEFAULTS if is_local else {}))
 
 
 def stream_sink_table(rows: DataFrame, table: str, run: StreamRun) -> StreamingQuery:

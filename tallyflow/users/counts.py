@@ -27,7 +27,7 @@ def _weighted_pairs(users: DataFrame, cities: DataFrame, columns: Sequence[str])
     user_rows = users.groupBy("id", *columns).agg(F.count("*").alias("user_rows"))
     city_rows = cities.groupBy("id", "city").agg(F.count("*").alias("city_rows"))
     pairs = (F.col("user_rows") * F.col("city_rows")).alias("pairs")
-    return join_inner(user_rows, city_rows, "id").select("id", *columns, "city", pairs)
+    return join_inner(user_rows, city_rows, "id", compute_once=True).select("id", *columns, "city", pairs)
 
 
 def profession_city_counts(users: DataFrame, cities: DataFrame, *per: str) -> DataFrame:
@@ -92,7 +92,7 @@ def top_names_per_city(users: DataFrame, cities: DataFrame, k: int = 3) -> DataF
     """Each city's ``k`` most common first names, counting a user once however often it is listed."""
     names = filter_non_empty(users, "firstname").select("id", "firstname").distinct()
     homes = filter_non_empty(cities, "city").select("id", "city").distinct()
-    counts = join_inner(names, homes, "id").groupBy("city", "firstname")
+    counts = join_inner(names, homes, "id", compute_once=True).groupBy("city", "firstname")
     counts = counts.agg(F.count("*").alias("name_count"))
     best = top_k_per_group(counts, "city", [F.desc("name_count"), "firstname"], k)
     return best.select("city", "rank", "firstname", "name_count")

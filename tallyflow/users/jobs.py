@@ -125,7 +125,8 @@ def run_enrich_users(spark: SparkSession, users_root: str, cities: str, table: s
     """
     user_rows = scan_csv_typed(spark, users_root, USER_SCHEMA, on_error="skip")
     city_rows = scan_csv_typed(spark, cities, CITY_SCHEMA, on_error="skip")
-    sink_table_truncate(join_left(user_rows, city_rows, "id"), table, ENRICHED_USER_SCHEMA)
+    enriched = join_left(user_rows, city_rows, "id", compute_once=True)
+    sink_table_truncate(enriched, table, ENRICHED_USER_SCHEMA)
 
 
 def run_user_versions_union(spark: SparkSession, users_root: str, table: str) -> None:

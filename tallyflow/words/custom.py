@@ -16,6 +16,9 @@ from tallyflow.words.occurrences import occurrences
 _COMPOUND = regex.compile(r"(?<!\p{L})\p{L}++(?:-\p{L}++)++")
 _EXAMPLE_PLACES = 3
 
+# A number of occurrences and the least of their places, each a file and a line, in order.
+Sightings = tuple[int, list[tuple[str, int]]]
+
 
 def _stretch(unbroken: Column | bool, **figures: Column | int) -> Column:
     """The figures of some successive lines, and whether every one of them has words.
@@ -89,14 +92,15 @@ def hyphenated_compounds(lines: DataFrame) -> DataFrame:
     )
 
 
-def _one_sighting(place: dict) -> dict:
-    return {"count": 1, "places": [place]}
+def _one_sighting(place: tuple[str, int]) -> Sightings:
+    return 1, [place]
 
 
-def _combine_sightings(first: dict, second: dict) -> dict:
-    places = {(p["file_path"], p["line_no"]): p for p in first["places"] + second["places"]}
-    least = [places[key] for key in sorted(places)[:_EXAMPLE_PLACES]]
-    return {"count": first["count"] + second["count"], "places": least}
+def _combine_sightings(first: Sightings, second: Sightings) -> Sightings:
+    (count, places), (more, others) = first, second
+    if len(places) < _EXAMPLE_PLACES or others[0] < places[-1]:
+        places = sorted({*places, *others})[:_EXAMPLE_PLACES]
+    return count + more, places
 
 
 def word_sightings(lines: DataFrame) -> DataFrame:
