@@ -43,16 +43,15 @@ def decode_file_events(events: DataFrame, scheme: str = "gs") -> DataFrame:
     return judged.select(*events.columns, "_announced.*", "error")
 
 
-def announcements(events: DataFrame) -> DataFrame:
-    """The valid notifications, each with the ``file_path`` it announces."""
-    valid = decode_file_events(events).where("error IS NULL")
-    return valid.select(*events.columns, F.concat_ws("/", *_MEMBERS).alias("file_path"))
+def announcements(decoded: DataFrame) -> DataFrame:
+    """The valid ones of some decoded notifications, each with the ``file_path`` it announces."""
+    return decoded.where("error IS NULL").withColumn("file_path", F.concat_ws("/", *_MEMBERS))
 
 
 def file_event_reconciliation(events: DataFrame, files: DataFrame) -> DataFrame:
     """For each listed or announced file: how often it was announced, and how soon after landing."""
     announced = (
-        announcements(events)
+        announcements(decode_file_events(events))
         .groupBy("file_path")
         .agg(
             F.count_distinct("message_id").alias("notifications"),

@@ -35,34 +35,32 @@ def has_valid_quoting(line: ColumnOrName, separator: str = ",") -> Column:
     return ~as_column(line).contains('"') | matches_whole(line, f"{field}(?:{comma}{field})*+")
 
 
+def _unquote(field: Column) -> Column:
+    quoted = rf'\A"({_QUOTED_TEXT})"?\z'
+    text = F.replace(F.regexp_extract(field, quoted, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.rlike(quoted), text).otherwise(field)
+
+
 def split_fields(line: ColumnOrName, separator: str = ",") -> Column:
-    """A line's fields, still in their quotes. An unclosed quote runs to the end of the line."""
+    """The texts of a line's fields.
+
+    An unclosed quote runs to the end of the line, and other misplaced quotes stay as they are.
+    A line without quotes, which most are, is simply split.
+    """
     line = as_column(line)
     comma = _escaped(separator)
     next_field = f'{comma}((?:"{_QUOTED_TEXT})?+[^{comma}]*+)'
     quoted = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(next_field), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, comma))
-
-
-def unquote(field: Column) -> Column:
-    """The text of a field from :func:`split_fields`. Misplaced quotes stay as they are."""
-    quoted = rf'\A"({_QUOTED_TEXT})"?\z'
-    text = F.replace(F.regexp_extract(field, quoted, 1), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.rlike(quoted), text).otherwise(field)
+    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, comma))
 
 
 def field_at(fields: ColumnOrName, position: Column | int) -> Column:
-    """The text of the field at a position counted from 0; null if it is empty or missing."""
+    """The field at a position counted from 0; null if it is empty or missing."""
     field = F.get(fields, position)
-    return F.when(~field.isin("", '"', '""'), unquote(field))
-
-
-def header_names(header: ColumnOrName) -> Column:
-    """The names in a header line."""
-    return F.transform(split_fields(header), unquote)
+    return F.when(field != "", field)
 
 
 def header_positions(header: ColumnOrName, names: Sequence[str]) -> Column:
     """Where a header line first has each of the names, counted from 0; -1 for one that it lacks."""
-    found = header_names(header)
+    found = split_fields(header)
     return F.array(*(F.array_position(found, name).cast("int") - 1 for name in names))

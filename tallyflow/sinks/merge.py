@@ -10,9 +10,16 @@ import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyflow import storage
-from tallyflow.sinks.tables import require_schema
+from tallyflow.functions.columns import Names, as_names
+from tallyflow.operators.relational import union_all
+from tallyflow.plans.sizing import fits_broadcast
+from tallyflow.plans.workspace import materialize
+from tallyflow.sinks.tables import ensure_table
+
+Combine = Callable[[DataFrame], DataFrame]
 
 _FOLDERS = ("copy-a", "copy-b")
 _LEDGER = "_merged.json"
@@ -23,60 +30,58 @@ def _location(spark: SparkSession, table: str) -> str:
     return json.loads(details.first()[0])["location"].rstrip("/")
 
 
-def _first_folder(spark: SparkSession, table: str) -> str:
-    database, _, name = table.rpartition(".")
-    details = spark.sql(
-        "DESCRIBE DATABASE IDENTIFIER(:database)",
-        args={"database": database or spark.catalog.currentDatabase()},
-    )
-    home = dict(details.collect())["Location"].rstrip("/")
-    return f"{home}/{name.strip('`').lower()}.merged/{_FOLDERS[0]}"
-
-
-def _spare_folder(spark: SparkSession, table: str, current: str | None) -> str:
-    home, _, folder = (current or "").rpartition("/")
+def _spare_folder(current: str) -> str:
+    home, _, folder = current.rpartition("/")
     if folder not in _FOLDERS:
-        return _first_folder(spark, table)
+        return f"{current}.merged/{_FOLDERS[0]}"
     return f"{home}/{_FOLDERS[1 - _FOLDERS.index(folder)]}"
 
 
+def _combine_with_stored(stored: DataFrame, changes: DataFrame, keys: list[str], combine: Combine) -> DataFrame:
+    """Of a large table that gets few changes, only the rows with a changed key are shuffled."""
+    untouched = []
+    if not fits_broadcast(stored):
+        changes = materialize(changes, "changes")
+        changed = changes.select(F.struct(*keys).alias("_changed"))
+        if fits_broadcast(changed):
+            is_changed = F.struct(*keys) == F.col("_changed")
+            untouched = [stored.join(F.broadcast(changed), is_changed, "left_anti")]
+            stored = stored.join(F.broadcast(changed), is_changed, "left_semi")
+    return union_all(combine(stored.unionByName(changes, allowMissingColumns=True)), *untouched)
+
+
+def _point_at(spark: SparkSession, table: str, folder: str) -> None:
+    spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION {folder}", args={"table": table}, folder=folder)
+
+
 def merge_into(
     changes: DataFrame,
     table: str,
-    combine: Callable[[DataFrame], DataFrame],
+    key: Names,
+    combine: Combine,
     *,
     source: str | None = None,
     version: int = 0,
 ) -> bool:
     """Merge rows into a table, creating it if it is missing. Returns whether anything was done.
 
-    ``combine`` gets the table's rows and the changes together and reduces them to the new rows,
-    usually by grouping on the key. Where merging twice would count twice, name the changes'
-    ``source``: they are skipped if the table already holds that source at this ``version`` or a
-    later one.
+    ``combine`` gets stored rows and changes together and reduces those of each ``key`` to the new
+    row, or to none. Where merging twice would count twice, name the changes' ``source``: they are
+    skipped if the table already holds that source at this ``version`` or a later one.
     """
     spark = changes.sparkSession
-    current, ledger, rows = None, {}, changes
-    if spark.catalog.tableExists(table):
-        spark.catalog.refreshTable(table)
-        require_schema(spark, table, combine(changes).schema)
-        current = _location(spark, table)
-        ledger = json.loads(storage.read_note(spark, f"{current}/{_LEDGER}") or "{}")
-        rows = spark.table(table).unionByName(changes, allowMissingColumns=True)
+    ensure_table(spark, table, combine(changes).schema)
+    spark.catalog.refreshTable(table)
+    current = _location(spark, table)
+    ledger = json.loads(storage.read_note(spark, f"{current}/{_LEDGER}") or "{}")
     if source is not None:
         if source in ledger and ledger[source] >= version:
             return False
         ledger[source] = version
 
-    merged, target = combine(rows), _spare_folder(spark, table, current)
-    merged.write.mode("overwrite").parquet(target)
-    storage.write_note(spark, f"{target}/{_LEDGER}", json.dumps(ledger))
-    if current is None:
-        spark.catalog.createTable(table, target, "parquet", merged.schema.toNullable())
-    else:
-        spark.sql(
-            "ALTER TABLE IDENTIFIER(:table) SET LOCATION {target}",
-            args={"table": table},
-            target=target,
-        )
+    spare = _spare_folder(current)
+    merged = _combine_with_stored(spark.table(table), changes, as_names(key), combine)
+    merged.write.mode("overwrite").parquet(spare)
+    storage.write_note(spark, f"{spare}/{_LEDGER}", json.dumps(ledger))
+    _point_at(spark, table, spare)
     return True

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow import storage
-from tallyflow.functions.csv_fields import header_names, header_positions
+from tallyflow.functions.csv_fields import header_positions, split_fields
 from tallyflow.operators.cleaning import ErrorPolicy
 from tallyflow.operators.csv_lines import fields_by_position, parse_csv_column
 from tallyflow.operators.joins import join_lookup
@@ -28,7 +28,7 @@ def scan_data_lines(spark: SparkSession, paths: Paths) -> DataFrame:
 
 
 def _all_names(headers: DataFrame) -> list[str]:
-    names = headers.select(F.posexplode(header_names("body")))
+    names = headers.select(F.posexplode(split_fields("body")))
     places = names.where("col != ''").groupBy("col").agg(F.min("pos").alias("pos"))
     found = [row["col"] for row in places.orderBy("pos", "col").take(_MOST_COLUMNS + 1)]
     if len(found) > _MOST_COLUMNS:

@@ -14,11 +14,12 @@ from tallyflow.functions.paths import folder_label
 from tallyflow.functions.text import format_count
 from tallyflow.operators.joins import join_lookup
 from tallyflow.plans.workspace import materialize
-from tallyflow.streaming.sinks import StreamRun, stream_sink_finished, stream_sink_table
+from tallyflow.streaming.sinks import BatchTable, StreamRun, stream_sink_batches, stream_sink_finished
 from tallyflow.streaming.sources import stream_text_files
 from tallyflow.words.counts import count_words
 
-# Up to this many new files are asked for by name, which lets the scan skip the other files' data.
+_RESULT_SCHEMA = "file_path string, line string"
+# Up to this many files are asked for by name, which lets the scan skip the other files' data.
 _MOST_NAMED_FILES = 200
 
 
@@ -28,34 +29,36 @@ def _results(lines: DataFrame) -> DataFrame:
     return results.sortWithinPartitions("file_path")
 
 
-def _lines_of(files: DataFrame, lines: DataFrame) -> DataFrame:
+def _rows_of(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows that belong to some distinct files."""
     names = [row["file_path"] for row in files.take(_MOST_NAMED_FILES + 1)]
     if len(names) <= _MOST_NAMED_FILES:
-        return lines.where(F.col("file_path").isin(names))
-    return join_lookup(lines, files, "file_path")
+        return rows.where(F.col("file_path").isin(names))
+    return join_lookup(rows, files, "file_path")
 
 
 def start_file_arrivals(
-    events: DataFrame,
-    table: str,
-    run: StreamRun,
-    lines: DataFrame,
-    rejects_table: str | None = None,
+    events: DataFrame, table: str, run: StreamRun, lines: DataFrame
 ) -> list[StreamingQuery]:
     """Count the words of each file when a notification first announces it.
 
-    Invalid notifications are set aside in a second table, ``TABLE_rejects`` unless named.
+    ``TABLE_files`` lists the files that were announced, and invalid notifications are set aside in
+    ``TABLE_rejects``.
     """
-    new_files = announcements(events).select("file_path").dropDuplicates()
-    rejects = decode_file_events(events).where("error IS NOT NULL").select(*events.columns, "error")
-
-    def count_files(batch: DataFrame) -> DataFrame:
-        return _results(_lines_of(materialize(batch, "new_files"), lines.select("file_path", "body")))
-
-    return [
-        stream_sink_finished(new_files, count_files, table, run.part("counts")),
-        stream_sink_table(rejects, rejects_table or f"{table}_rejects", run.part("rejects")),
-    ]
+    spark, text = events.sparkSession, lines.select("file_path", "body")
+    results = BatchTable(spark, table, _RESULT_SCHEMA)
+    known_files = BatchTable(spark, f"{table}_files", "file_path string")
+    rejects = BatchTable(spark, f"{table}_rejects", f"{events.schema.toDDL()}, error string")
+
+    def count_new_files(batch: DataFrame, batch_id: int) -> None:
+        decoded = materialize(batch, "notifications")
+        rejects.write(decoded.where("error IS NOT NULL").select(*events.columns, "error"), batch_id)
+        announced = announcements(decoded).select("file_path").distinct()
+        repeated = _rows_of(announced, known_files.before(batch_id))
+        known_files.write(announced.join(repeated, "file_path", "left_anti"), batch_id)
+        results.write(_results(_rows_of(known_files.of(batch_id), text)), batch_id)
+
+    return [stream_sink_batches(decode_file_events(events), count_new_files, run)]
 
 
 def start_folder_watch(

@@ -147,7 +147,7 @@ def start_running_totals(messages: DataFrame, table: str, run: StreamRun) -> lis
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_into(batch, table, _add_totals, source=stream_id(batch), version=batch_id)
+        merge_into(_add_totals(batch), table, "word", _add_totals, source=stream_id(batch), version=batch_id)
         spark.catalog.refreshTable(table)
 
     return [stream_sink_batches(changes, upsert, run)]

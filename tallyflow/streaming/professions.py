@@ -54,11 +54,12 @@ def start_current_profession_counts(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(_keep_latest(batch), "arrived")
-        moves = join_left(_moves(arrived, spark.table(users_table)), homes, "id").drop("id")
+        movers = _moves(arrived, spark.table(users_table))
+        moves = join_left(movers, homes, "id").drop("id")
         # The counts go first: their moves are worked out from the users as they were before this
         # batch. If the batch is run again they are skipped, and merging the users twice is harmless.
-        merge_into(moves, table, _add_counts, source=stream_id(batch), version=batch_id)
-        merge_into(arrived, users_table, _keep_latest)
+        merge_into(moves, table, ["profession", "city"], _add_counts, source=stream_id(batch), version=batch_id)
+        merge_into(arrived, users_table, "id", _keep_latest)
         for changed in (table, users_table):
             spark.catalog.refreshTable(changed)
 

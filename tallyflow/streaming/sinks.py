@@ -5,9 +5,12 @@ from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyflow import storage
+from tallyflow.operators.schemas import Schema, as_struct
 from tallyflow.session import default_settings
 from tallyflow.sinks.tables import ensure_table, sink_table_partition
 
@@ -77,19 +80,32 @@ def stream_id(batch: DataFrame) -> str:
     return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
+class BatchTable:
+    """A table with one ``batch_id`` partition per batch, which a second attempt replaces."""
+
+    def __init__(self, spark: SparkSession, name: str, schema: Schema) -> None:
+        self._spark, self._name = spark, name
+        columns = StructType([*as_struct(schema), StructField(BATCH_COLUMN, LongType())])
+        ensure_table(spark, name, columns, partition_by=[BATCH_COLUMN])
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of one batch."""
+        sink_table_partition(rows, self._name, BATCH_COLUMN, batch_id)
+        self._spark.catalog.refreshTable(self._name)
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The rows of all earlier batches."""
+        return self._spark.table(self._name).where(F.col(BATCH_COLUMN) < batch_id).drop(BATCH_COLUMN)
+
+    def of(self, batch_id: int) -> DataFrame:
+        """The stored rows of one batch."""
+        return self._spark.table(self._name).where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
+
+
 def stream_sink_finished(
     rows: DataFrame, finish: Callable[[DataFrame], DataFrame], table: str, run: StreamRun
 ) -> StreamingQuery:
-    """Append ``finish(batch)`` to a table, for last steps that a streaming plan cannot hold.
-
-    Each batch has its own ``batch_id`` partition, which a second attempt replaces.
-    """
+    """Append ``finish(batch)`` to a :class:`BatchTable`, for steps that a streaming plan can't hold."""
     spark = rows.sparkSession
-    schema = finish(spark.createDataFrame([], rows.schema)).schema
-    ensure_table(spark, table, schema.add(BATCH_COLUMN, "long"), partition_by=[BATCH_COLUMN])
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        sink_table_partition(finish(batch), table, BATCH_COLUMN, batch_id)
-        spark.catalog.refreshTable(table)
-
-    return stream_sink_batches(rows, write, run)
+    output = BatchTable(spark, table, finish(spark.createDataFrame([], rows.schema)).schema)
+    return stream_sink_batches(rows, lambda batch, batch_id: output.write(finish(batch), batch_id), run)

@@ -37,7 +37,7 @@ def run_latest_upsert(lines: DataFrame, data_time: int, table: str) -> None:
     records = user_records(lines.where(F.col("file_path").startswith(folder)))
     day = F.col("data_time")
     changes = records.select(*USER_FIELDS, day.alias("first_day"), day.alias("last_day"), "place")
-    merge_into(changes, table, _keep_latest)
+    merge_into(changes, table, "id", _keep_latest)
 
 
 def _timeline():

@@ -1,6 +1,6 @@
 """Word counts over time: daily snapshots, running totals and day-to-day comparisons."""
 
-from datetime import date, datetime, time, timedelta, timezone
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,20 +46,35 @@ def _add_totals(rows: DataFrame) -> DataFrame:
     )
 
 
+def _merge_day(counts: DataFrame, day: date, table: str) -> bool:
+    one_day = {"first_day": F.lit(day), "last_day": F.lit(day), "days": F.lit(1).cast("bigint")}
+    changes = counts.select("word", "count").withColumns(one_day)
+    return merge_into(changes, table, "word", _add_totals, source=day.isoformat())
+
+
 def run_totals_merge(lines: DataFrame, files: DataFrame, day: date, table: str) -> bool:
     """Add the words of the files that landed on one UTC day to a table of all-time totals.
 
     Earlier days are not counted again. A day that the table already holds is skipped, so run it
     once the day is over. Returns whether the day was new.
     """
-    start = datetime.combine(day, time(), timezone.utc)
-    landed = (F.col("created_at") >= start) & (F.col("created_at") < start + timedelta(days=1))
-    new_files = files.where(landed).select("file_path")
-    counts = count_words(join_lookup(lines.select("file_path", "body"), new_files, "file_path"))
-    changes = counts.withColumns(
-        {"first_day": F.lit(day), "last_day": F.lit(day), "days": F.lit(1).cast("bigint")}
-    )
-    return merge_into(changes, table, _add_totals, source=day.isoformat())
+    new_files = files.where(utc_day("created_at") == day)
+    return _merge_day(count_words(dated_lines(lines, new_files)), day, table)
+
+
+def run_totals_backfill(lines: DataFrame, files: DataFrame, table: str) -> list[date]:
+    """Merge every day of a listing into the totals, in order, from one pass over the text.
+
+    Each day is committed by itself, so a backfill that was stopped can be run again. Returns the
+    listing's days.
+    """
+    ensure_table(lines.sparkSession, table, WORD_TOTALS_SCHEMA)
+    counts = count_words(dated_lines(lines, files), "day")
+    counts = materialize(counts.sortWithinPartitions("day"), "daily_counts")
+    days = sorted(files.agg(F.collect_set(utc_day("created_at"))).first()[0])
+    for day in days:
+        _merge_day(counts.where(F.col("day") == day), day, table)
+    return days
 
 
 def vocabulary_growth(lines: DataFrame, files: DataFrame) -> DataFrame:

@@ -42,7 +42,8 @@ def file_keywords(lines: DataFrame, k: int = 5) -> DataFrame:
     file_total = counts.agg(F.count_distinct("file_path")).scalar()
     telling = _with_word_files(counts).withColumn("files", file_total).where("word_files < files")
     scored = telling.withColumn("score", F.col("count") * F.ln(F.col("files") / F.col("word_files")))
-    best = top_k_per_group(scored, "file_path", [F.round("score", 6).desc(), "word"], k)
+    scored = scored.withColumn("millionths", F.floor(F.col("score") * 1_000_000 + 0.5))
+    best = top_k_per_group(scored, "file_path", [F.desc("millionths"), "word"], k)
     return best.select("file_path", "rank", "word", "count", "score")
 
 

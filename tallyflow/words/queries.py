@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow import sql_fragments as sql
-from tallyflow.functions.times import utc_day
 from tallyflow.plans.workspace import scratch_folder, scratch_table
 from tallyflow.sinks.files import read_csv_output
-from tallyflow.sinks.tables import ensure_table
 from tallyflow.sources.lake import load, load_text
 from tallyflow.words import custom, daily, estimates, files, neighbours, vocabulary
 
@@ -39,11 +37,9 @@ WORDCOUNT_DAILY_SNAPSHOTS_SQL = f"""
 def wordcount_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time word totals, merged in day by day. The last day is offered twice, as by a retry."""
     table = scratch_table(spark, "word_totals")
-    ensure_table(spark, table, daily.WORD_TOTALS_SCHEMA)
-    lines, listing = load(spark, data_dir, "text_lines"), load(spark, data_dir, "text_files")
-    days = sorted(listing.agg(F.collect_set(utc_day("created_at"))).first()[0])
-    for day in days + days[-1:]:
-        daily.run_totals_merge(lines, listing, day, table)
+    lines, listing = load_text(spark, data_dir), load(spark, data_dir, "text_files")
+    if days := daily.run_totals_backfill(lines, listing, table):
+        daily.run_totals_merge(lines, listing, days[-1], table)
     return spark.table(table)
 
 

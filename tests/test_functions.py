@@ -112,17 +112,13 @@ def test_broken_utf8_is_never_repaired(spark):
         evaluate(spark, decoding.decode_utf8("v"), broken)
 
 
-def fields_of(separator=","):
-    return F.transform(csv_fields.split_fields("v", separator), csv_fields.unquote)
-
-
 @few_examples
 @given(st.lists(st.lists(st.text('ab ,"\\ż'), min_size=2, max_size=5), min_size=50, max_size=50))
 def test_fields_written_by_python_read_back(spark, rows):
     written = io.StringIO()
     csv.writer(written).writerows(rows)
     lines = written.getvalue().splitlines()
-    assert evaluate(spark, fields_of(), lines) == rows
+    assert evaluate(spark, csv_fields.split_fields("v"), lines) == rows
     assert all(evaluate(spark, csv_fields.has_valid_quoting("v"), lines))
 
 
@@ -135,13 +131,13 @@ def test_misplaced_quotes_stay_and_unclosed_ones_run_to_the_end(spark):
         'a,"b"",c': ["a", 'b",c'],
         'a,"': ["a", ""],
     }
-    assert evaluate(spark, fields_of(), list(expected)) == list(expected.values())
+    assert evaluate(spark, csv_fields.split_fields("v"), list(expected)) == list(expected.values())
     assert not any(evaluate(spark, csv_fields.has_valid_quoting("v"), list(expected)))
 
 
 def test_long_quoted_fields_and_other_separators(spark):
     line = '"' + 'x""|' * 50_000 + '"|a,b'
-    assert evaluate(spark, fields_of("|"), [line]) == [['x"|' * 50_000, "a,b"]]
+    assert evaluate(spark, csv_fields.split_fields("v", "|"), [line]) == [['x"|' * 50_000, "a,b"]]
     assert evaluate(spark, csv_fields.has_valid_quoting("v", "|"), [line]) == [True]
 
 

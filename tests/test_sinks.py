@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallyflow.session import scoped_settings
 from tallyflow.sinks import files, tables
 from tallyflow.sinks.merge import merge_into
 from tests.comparing import bag
@@ -80,7 +81,7 @@ def add_up(rows):
 
 def test_a_merge_is_applied_once_per_source_and_version(spark, counts, table):
     attempts = [("x", 0), ("x", 0), ("y", 0), ("x", 2), ("x", 1), ("y", 0)]
-    applied = [merge_into(counts, table, add_up, source=name, version=n) for name, n in attempts]
+    applied = [merge_into(counts, table, "word", add_up, source=name, version=n) for name, n in attempts]
     assert applied == [True, False, True, True, False, False]
     assert bag(spark.table(table)) == bag([("a", 3), ("b", 6), ("", 9)])
 
@@ -88,7 +89,17 @@ def test_a_merge_is_applied_once_per_source_and_version(spark, counts, table):
 def test_a_merge_that_stops_midway_changes_nothing_and_can_be_rerun(spark, counts, table):
     tables.sink_table_overwrite(counts, table)
     with pytest.raises(PySparkException, match="interrupted"):
-        merge_into(failing(counts), table, add_up, source="x")
+        merge_into(failing(counts), table, "word", add_up, source="x")
     assert bag(spark.table(table)) == bag(counts)
-    assert merge_into(counts, table, add_up, source="x")
+    assert merge_into(counts, table, "word", add_up, source="x")
     assert bag(spark.table(table)) == bag([("a", 2), ("b", 4), ("", 6)])
+
+
+def test_few_changes_to_a_large_table(spark, table):
+    stored = spark.range(5000).select(F.when(F.col("id") > 0, F.col("id").cast("string")), "id")
+    tables.sink_table_overwrite(stored.toDF("word", "count"), table)
+    changes = spark.createDataFrame([("7", 1), ("7", 1), (None, 5), ("new", 1)], SCHEMA).coalesce(1)
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        merge_into(changes, table, "word", add_up)
+    expected = dict(stored.collect()) | {"7": 9, None: 5, "new": 1}
+    assert bag(spark.table(table)) == bag(list(expected.items()))
