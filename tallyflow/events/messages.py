@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.decoding import is_broken_utf8, try_decode_utf8
-from tallyflow.functions.times import format_utc, micros_between, utc_hour
+from tallyflow.functions.times import MICROS_PER_SECOND, floor_micros, format_utc, micros_between, utc_hour
 from tallyflow.operators.cleaning import row_error_policy
 
 # A quantile's place among the lags is off by at most one part in this many.
@@ -48,3 +48,52 @@ def delivery_lag_quantiles(
     quantiles = F.arrays_zip(F.lit(list(permilles)).alias("permille"), "lag_micros")
     listed = hours.select("hour_start", "deliveries", F.inline(quantiles))
     return listed.select("hour_start", "permille", "deliveries", "lag_micros")
+
+
+def late_messages_by_delay(
+    messages: DataFrame,
+    delays: Sequence[int] = (0, 30, 60, 300, 900, 1800, 3600, 7200),
+    window_seconds: int = 30,
+    batch_seconds: int = 60,
+) -> DataFrame:
+    """How many deliveries a windowed count would drop under each allowed delay, given in seconds.
+
+    A delivery is late if its window ended at least the delay before the latest publish time of the
+    earlier batches, a batch being ``batch_seconds`` of arrivals.
+    """
+    window_end = floor_micros("publish_time", window_seconds) + window_seconds * MICROS_PER_SECOND
+    batch = floor_micros("delivered_at", batch_seconds)
+    cells = messages.groupBy(batch.alias("batch"), window_end.alias("window_end")).agg(
+        F.count("*").alias("count"), F.max(F.unix_micros("publish_time")).alias("latest")
+    )
+    # The window has one row per batch interval, however many messages there are.
+    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    marks = cells.groupBy("batch").agg(F.max(F.max("latest")).over(earlier).alias("watermark"))
+
+    def outcome(delay: int) -> Column:
+        is_late = F.col("watermark") - F.col("window_end") >= delay * MICROS_PER_SECOND
+        return F.struct(
+            F.lit(delay).alias("delay_seconds"),
+            F.zeroifnull(F.sum("count")).alias("deliveries"),
+            F.zeroifnull(F.sum(F.when(is_late, F.col("count")))).alias("late_deliveries"),
+        )
+
+    outcomes = cells.join(marks, "batch").agg(F.array(*map(outcome, delays)).alias("outcomes"))
+    return outcomes.select(F.inline("outcomes"))
+
+
+def message_redeliveries(messages: DataFrame) -> DataFrame:
+    """Per hour of publishing: how many messages came more than once, and how far apart at most.
+
+    The longest gap is how long a consumer has to remember a message to recognize its repeats.
+    """
+    by_message = messages.groupBy("message_id", "publish_time", F.sha2("payload", 256)).agg(
+        F.count("*").alias("copies"),
+        micros_between(F.min("delivered_at"), F.max("delivered_at")).alias("gap"),
+    )
+    return by_message.groupBy(utc_hour("publish_time").alias("hour_start")).agg(
+        F.count("*").alias("messages"),
+        F.sum("copies").alias("deliveries"),
+        F.count_if(F.col("copies") > 1).alias("repeated_messages"),
+        F.max("gap").alias("longest_gap_micros"),
+    )

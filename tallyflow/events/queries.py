@@ -50,3 +50,34 @@ DECODE_MESSAGES_SQL = f"""
 def approx_delivery_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late messages arrive, hour by hour."""
     return messages.delivery_lag_quantiles(load(spark, data_dir, "topic_messages"))
+
+
+def late_messages_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many deliveries the windowed counts would lose under each of several allowed delays."""
+    return messages.late_messages_by_delay(load(spark, data_dir, "topic_messages"))
+
+
+LATE_MESSAGES_BY_DELAY_SQL = f"""
+    WITH margins AS (
+        SELECT max(epoch_us(publish_time)) OVER (ORDER BY epoch_us(delivered_at) // 60000000
+            RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - epoch_us(window_end) AS margin
+        FROM {sql.MESSAGES})
+    SELECT delay_seconds, (SELECT count(*) FROM margins) AS deliveries,
+        (SELECT count(*) FROM margins WHERE margin >= delay_seconds::BIGINT * 1000000) AS late_deliveries
+    FROM unnest([0, 30, 60, 300, 900, 1800, 3600, 7200]) d(delay_seconds)"""
+
+
+def message_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each hour's messages came more than once."""
+    return messages.message_redeliveries(load(spark, data_dir, "topic_messages"))
+
+
+MESSAGE_REDELIVERIES_SQL = f"""
+    SELECT {sql.time_bucket("publish_time", 3600)} AS hour_start, count(*) AS messages,
+        sum(copies)::BIGINT AS deliveries, count(*) FILTER (copies > 1) AS repeated_messages,
+        max(gap) AS longest_gap_micros
+    FROM (
+        SELECT publish_time, count(*) AS copies,
+            epoch_us(max(delivered_at)) - epoch_us(min(delivered_at)) AS gap
+        FROM topic_messages GROUP BY message_id, publish_time, payload)
+    GROUP BY 1"""

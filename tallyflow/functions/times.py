@@ -11,20 +11,21 @@ MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
-def _floor_micros(instant: ColumnOrName, unit: int) -> Column:
+def floor_micros(instant: ColumnOrName, seconds: int) -> Column:
+    """A timestamp rounded down to a multiple of some seconds, in microseconds since the epoch."""
     micros = F.unix_micros(instant)
-    return micros - F.pmod(micros, F.lit(unit))
+    return micros - F.pmod(micros, F.lit(seconds * MICROS_PER_SECOND))
 
 
 def utc_day(instant: ColumnOrName) -> Column:
     """The UTC date of a timestamp."""
-    days = _floor_micros(instant, MICROS_PER_DAY) / MICROS_PER_DAY
+    days = floor_micros(instant, 24 * 3600) / MICROS_PER_DAY
     return F.date_from_unix_date(days.cast("int"))
 
 
 def utc_hour(instant: ColumnOrName) -> Column:
     """The start of a timestamp's UTC hour."""
-    return F.timestamp_micros(_floor_micros(instant, MICROS_PER_HOUR))
+    return F.timestamp_micros(floor_micros(instant, 3600))
 
 
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:

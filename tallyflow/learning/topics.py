@@ -1,101 +1,88 @@
-"""Topics learned from per-file word counts, without labels, by latent Dirichlet allocation.
+"""Topics learned from per-file word counts, without labels, by non-negative matrix factorization.
 
-Words are hashed into a fixed number of buckets. Every word takes part, while the model and the
-vector of even the largest file keep a bounded size.
+Each pass fits every file's mixture to the current topics, in the tasks, and then refits the topics
+to the summed statistics of those mixtures.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tallyflow.learning.count_matrix import COLUMNS, CountMatrix, Fit, as_lists, column_of
 from tallyflow.operators.aggregates import sum_by_key
 from tallyflow.operators.ranking import top_k_per_group
 from tallyflow.operators.relational import union_tagged
-from tallyflow.plans.workspace import materialize
-from tallyflow.words.occurrences import lower_counts
-
-TOPIC_SCHEMA = "kind string, topic int, item string, rank int, weight double"
-
-
-def _file_vectors(weights: DataFrame, buckets: int) -> DataFrame:
-    cells = weights.groupBy("file_path", "bucket").agg(F.sum("weight").alias("weight"))
-    entries = F.sort_array(F.collect_list(F.struct("bucket", "weight")))
-    # The stored form of a sparse vector, which spares a trip through Python for every file.
-    vector = F.struct(
-        F.lit(0).cast("byte").alias("type"),
-        F.lit(buckets).alias("size"),
-        entries["bucket"].alias("indices"),
-        entries["weight"].alias("values"),
-    )
-    schema = StructType().add("file_path", "string").add("features", VectorUDT())
-    return materialize(cells.groupBy("file_path").agg(vector.alias("features")), "vectors", schema)
-
-
-def _leading_words(model: LDAModel, weights: DataFrame, k: int) -> DataFrame:
-    """The words that add most to each topic's divergence from the text as a whole."""
-    matrix = model.topicsMatrix().toArray()
-    in_topic, overall = matrix / matrix.sum(axis=0), matrix.sum(axis=1) / matrix.sum()
-    table = pa.table({"bucket": np.arange(len(matrix)), "in_topic": list(in_topic), "overall": overall})
-    buckets = weights.sparkSession.createDataFrame(table)
-    buckets = buckets.join(sum_by_key(weights, "bucket", "weight", "bucket_weight"), "bucket")
-
-    words = weights.groupBy("word", "bucket").agg(F.sum("weight").alias("word_weight"))
-    # There is one row per bucket. Its probability goes to its words in proportion to their weights.
-    by_topic = words.join(F.broadcast(buckets), "bucket").select(
-        "*", F.posexplode("in_topic").alias("topic", "probability")
-    )
-    weight = F.col("probability") * F.col("word_weight") / F.col("bucket_weight")
-    relevance = weight * F.ln(F.col("probability") / F.col("overall"))
-    scored = by_topic.select("topic", "word", weight.alias("weight"), relevance.alias("relevance"))
-    best = top_k_per_group(scored, "topic", [F.desc("relevance"), "word"], k)
-    return best.select("topic", F.col("word").alias("item"), "rank", "weight")
-
-
-def _file_mixtures(model: LDAModel, vectors: DataFrame) -> DataFrame:
-    shares = F.transform(
-        vector_to_array("topicDistribution"),
-        lambda share, topic: F.struct(share.alias("weight"), topic.alias("topic")),
-    )
-    ranked = model.transform(vectors).select("file_path", F.posexplode(F.sort_array(shares, False)))
+from tallyflow.words.occurrences import lower_counts, lower_occurrences
+
+_SMOOTHING = 20
+# No weight falls to zero, so every file has a mixture and an unused topic can come back.
+_LEAST_WEIGHT = 1e-12
+
+
+def _non_negative_fit(gram: np.ndarray) -> Fit:
+    """Least squares without negative weights, for a basis with this matrix of inner products.
+
+    The unconstrained solution is clipped and then improved one coordinate at a time.
+    """
+    inverse = np.linalg.pinv(gram)
+
+    def fit(products: np.ndarray) -> np.ndarray:
+        weights = np.maximum(np.einsum("ri,ij->rj", products, inverse, order="F"), 0)
+        for topic in [*range(len(gram))] * 3:
+            error = products[:, topic] - np.einsum("ri,i->r", weights, gram[topic])
+            step = error / max(gram[topic, topic], _LEAST_WEIGHT)
+            weights[:, topic] = np.maximum(weights[:, topic] + step, _LEAST_WEIGHT)
+        return weights
+
+    return fit
+
+
+def _learn(matrix: CountMatrix, topics: int, passes: int, seed: int) -> np.ndarray:
+    """The weight of every matrix column in every topic."""
+    basis = np.random.default_rng(seed).random((COLUMNS, topics))
+    for _ in range(passes):
+        products, gram = matrix.moments(basis, _non_negative_fit(basis.T @ basis))
+        basis = _non_negative_fit(gram)(products)
+        basis /= np.linalg.norm(basis, axis=0)
+    return basis
+
+
+def _leading_words(lines: DataFrame, basis: np.ndarray, k: int) -> DataFrame:
+    """The words that weigh most in each topic and little in the others."""
+    relevance = basis**2 / basis.sum(axis=1, keepdims=True)
+    table = pa.table({"column": np.arange(COLUMNS), "relevance": as_lists(relevance)})
+    words = lower_counts(lines).select("*", column_of("word"))
+    columns = lines.sparkSession.createDataFrame(table).join(sum_by_key(words, "column", "count"), "column")
+    by_topic = words.join(F.broadcast(columns), "column").select("*", F.posexplode("relevance"))
+    # Words that share a column share its relevance in proportion to their counts.
+    weight = (F.col("col") * F.col("count") / F.col("sum")).alias("weight")
+    scored = by_topic.select(F.col("pos").alias("topic"), F.col("word").alias("item"), weight)
+    return top_k_per_group(scored, "topic", [F.desc("weight"), "item"], k)
+
+
+def _file_mixtures(matrix: CountMatrix, basis: np.ndarray) -> DataFrame:
+    fit = _non_negative_fit(basis.T @ basis)
+
+    def shares(products: np.ndarray) -> np.ndarray:
+        weights = fit(products)
+        return weights / weights.sum(axis=1, keepdims=True)
+
+    parts = F.transform("vector", lambda share, topic: F.struct(share.alias("weight"), topic.alias("topic")))
+    ranked = matrix.coordinates(basis, shares).select("file_path", F.posexplode(F.sort_array(parts, False)))
     rank = (F.col("pos") + 1).alias("rank")
-    return ranked.select("col.topic", F.col("file_path").alias("item"), rank, "col.weight")
+    return ranked.select("col.topic", F.col("file_path").alias("item"), "col.weight", rank)
 
 
 def file_topics(
-    lines: DataFrame,
-    topics: int = 12,
-    leading_words: int = 10,
-    *,
-    buckets: int = 2**15,
-    passes: int = 12,
-    seed: int = 1,
+    lines: DataFrame, topics: int = 12, leading_words: int = 10, *, passes: int = 10, seed: int = 1
 ) -> DataFrame:
-    """Each topic's leading words and the mixture of topics of each file that has words.
+    """Each topic's leading words, and the mixture of topics of each file that has words.
 
-    A row of the ``kind`` ``word`` gives a word's probability in a ``topic``, and one of the kind
-    ``file`` a topic's share of a file; ``item`` is the word or the file. Counts are damped by a
-    logarithm, so that neither the commonest words nor one huge file take over the topics.
+    A row of the ``kind`` ``word`` gives the ``weight`` and ``rank`` of a word in a ``topic``, and
+    one of the kind ``file`` a topic's share and rank in a file. ``item`` is the word or the file.
     """
-    weights = lower_counts(lines, "file_path").select(
-        "file_path",
-        "word",
-        F.pmod(F.hash("word"), F.lit(buckets)).alias("bucket"),
-        (1 + F.ln("count")).alias("weight"),
-    )
-    weights = materialize(weights, "weights")
-    vectors = _file_vectors(weights, buckets)
-    if vectors.isEmpty():
-        return lines.sparkSession.createDataFrame([], TOPIC_SCHEMA)
-    # Every pass reads all files, so each may replace the model outright.
-    learner = LDA(k=topics, maxIter=passes, seed=seed, subsamplingRate=1.0, learningDecay=1e-9)
-    model = learner.fit(vectors)
-    parts = {
-        "word": _leading_words(model, weights, leading_words),
-        "file": _file_mixtures(model, vectors),
-    }
+    matrix = CountMatrix(lower_occurrences(lines, "file_path"), "file_path", "word", _SMOOTHING)
+    basis = _learn(matrix, topics, passes, seed)
+    parts = {"word": _leading_words(lines, basis, leading_words), "file": _file_mixtures(matrix, basis)}
     return union_tagged(parts, "kind")

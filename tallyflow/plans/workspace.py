@@ -6,11 +6,13 @@ works in a subfolder of its own, which :func:`release_workspace` removes.
 
 import re
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tallyflow.plans.sizing import shuffle_width
 from tallyflow.storage import OwnedFolder
@@ -18,6 +20,8 @@ from tallyflow.storage import OwnedFolder
 _MOST_BUCKETS = 100_000
 
 _workspaces: dict[str, OwnedFolder] = {}
+_workspaces_lock = Lock()
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,9 +38,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 def _workspace(spark: SparkSession) -> str:
     shared = shared_folder(spark)
-    if shared not in _workspaces:
-        _workspaces[shared] = OwnedFolder(spark, f"{shared}/tallyflow_{uuid4().hex}")
-    return _workspaces[shared].path
+    with _workspaces_lock:
+        if shared not in _workspaces:
+            _workspaces[shared] = OwnedFolder(spark, f"{shared}/tallyflow_{uuid4().hex}")
+        return _workspaces[shared].path
 
 
 def _database_of(workspace: str) -> str:
@@ -45,29 +50,41 @@ def _database_of(workspace: str) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path in this process's workspace."""
-    return f"{_workspace(spark)}/{label}-{uuid4().hex[:12]}"
+    return f"{_step_folder.get() or _workspace(spark)}/{label}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def transient_step(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders taken inside a ``with`` block at its end.
+
+    A stream never reaches :func:`release_workspace`, so each of its batches is such a step.
+    """
+    folder = OwnedFolder(spark, scratch_folder(spark, "step"))
+    outer = _step_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _step_folder.reset(outer)
+        folder.remove()
 
 
 def scratch_table(spark: SparkSession, label: str) -> str:
     """An unused table name, in a database whose files lie in this process's workspace."""
     workspace = _workspace(spark)
     database = _database_of(workspace)
-    if not spark.catalog.databaseExists(database):
-        spark.sql(f"CREATE DATABASE {database} LOCATION {{folder}}", folder=f"{workspace}/tables")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{folder}}", folder=f"{workspace}/tables")
     return f"{database}.{label}_{uuid4().hex[:12]}"
 
 
-def materialize(
-    rows: DataFrame, label: str = "stage", schema: StructType | None = None
-) -> DataFrame:
-    """Compute rows once into Parquet and read them back, under their own schema or a given one.
+def materialize(rows: DataFrame, label: str = "stage") -> DataFrame:
+    """Compute rows once into Parquet and read them back.
 
     Use it where a result has several readers or feeds a loop. Besides cutting the lineage, it
     gives the planner the result's true size and lets each reader take only its own columns.
     """
     folder = scratch_folder(rows.sparkSession, label)
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(schema or rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_bucketed(rows: DataFrame, keys: Sequence[str], label: str = "stage") -> DataFrame:

@@ -37,7 +37,7 @@ def _spare_folder(current: str) -> str:
     return f"{home}/{_FOLDERS[1 - _FOLDERS.index(folder)]}"
 
 
-def _combine_with_stored(stored: DataFrame, changes: DataFrame, keys: list[str], combine: Combine) -> DataFrame:
+def _merged(stored: DataFrame, changes: DataFrame, keys: list[str], combine: Combine) -> DataFrame:
     """Of a large table that gets few changes, only the rows with a changed key are shuffled."""
     untouched = []
     if not fits_broadcast(stored):
@@ -80,7 +80,7 @@ def merge_into(
         ledger[source] = version
 
     spare = _spare_folder(current)
-    merged = _combine_with_stored(spark.table(table), changes, as_names(key), combine)
+    merged = _merged(spark.table(table), changes, as_names(key), combine)
     merged.write.mode("overwrite").parquet(spare)
     storage.write_note(spark, f"{spare}/{_LEDGER}", json.dumps(ledger))
     _point_at(spark, table, spare)

@@ -13,6 +13,7 @@ from tallyflow.events.notifications import announcements, decode_file_events
 from tallyflow.functions.paths import folder_label
 from tallyflow.functions.text import format_count
 from tallyflow.operators.joins import join_lookup
+from tallyflow.plans.sizing import spread
 from tallyflow.plans.workspace import materialize
 from tallyflow.streaming.sinks import BatchTable, StreamRun, stream_sink_batches, stream_sink_finished
 from tallyflow.streaming.sources import stream_text_files
@@ -29,23 +30,23 @@ def _results(lines: DataFrame) -> DataFrame:
     return results.sortWithinPartitions("file_path")
 
 
-def _rows_of(files: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows that belong to some distinct files."""
+def _lines_of(files: DataFrame, lines: DataFrame) -> DataFrame:
+    lines = spread(lines.select("file_path", "body"))
     names = [row["file_path"] for row in files.take(_MOST_NAMED_FILES + 1)]
     if len(names) <= _MOST_NAMED_FILES:
-        return rows.where(F.col("file_path").isin(names))
-    return join_lookup(rows, files, "file_path")
+        return lines.where(F.col("file_path").isin(names))
+    return join_lookup(lines, files, "file_path")
 
 
 def start_file_arrivals(
-    events: DataFrame, table: str, run: StreamRun, lines: DataFrame
+    events: DataFrame, table: str, run: StreamRun, lines_table: str
 ) -> list[StreamingQuery]:
     """Count the words of each file when a notification first announces it.
 
-    ``TABLE_files`` lists the files that were announced, and invalid notifications are set aside in
-    ``TABLE_rejects``.
+    A file's content is its rows in ``lines_table`` at that time. ``TABLE_files`` lists the files
+    that were announced, and invalid notifications are set aside in ``TABLE_rejects``.
     """
-    spark, text = events.sparkSession, lines.select("file_path", "body")
+    spark = events.sparkSession
     results = BatchTable(spark, table, _RESULT_SCHEMA)
     known_files = BatchTable(spark, f"{table}_files", "file_path string")
     rejects = BatchTable(spark, f"{table}_rejects", f"{events.schema.toDDL()}, error string")
@@ -54,9 +55,11 @@ def start_file_arrivals(
         decoded = materialize(batch, "notifications")
         rejects.write(decoded.where("error IS NOT NULL").select(*events.columns, "error"), batch_id)
         announced = announcements(decoded).select("file_path").distinct()
-        repeated = _rows_of(announced, known_files.before(batch_id))
-        known_files.write(announced.join(repeated, "file_path", "left_anti"), batch_id)
-        results.write(_results(_rows_of(known_files.of(batch_id), text)), batch_id)
+        repeated = join_lookup(known_files.before(batch_id), announced, "file_path")
+        new_files = materialize(announced.join(repeated, "file_path", "left_anti"), "new_files")
+        spark.catalog.refreshTable(lines_table)
+        results.write(_results(_lines_of(new_files, spark.table(lines_table))), batch_id)
+        known_files.write(new_files, batch_id)
 
     return [stream_sink_batches(decode_file_events(events), count_new_files, run)]
 

@@ -26,7 +26,7 @@ RUNNING_TOTALS_SCHEMA = (
     "last_published timestamp"
 )
 
-# With one stateful step, Spark can judge late rows by the current watermark, not the one before.
+# With one stateful step, Spark can drop late rows by the current watermark, not the one before.
 _PROMPT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 # Sessions are merged in each task first, so a frequent word doesn't send all its rows to one task.
 _LOCAL_SESSIONS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}

@@ -15,6 +15,7 @@ COUNTS_SCHEMA = "profession string, city string, count bigint"
 CURRENT_SCHEMA = (
     "id int, profession string, place struct<data_time: int, file_path: string, byte_offset: bigint>"
 )
+_GROUP = ("profession", "city")
 
 
 def _keep_latest(records: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def _keep_latest(records: DataFrame) -> DataFrame:
 
 
 def _add_counts(rows: DataFrame) -> DataFrame:
-    totals = rows.groupBy("profession", "city").agg(F.sum("count").alias("count"))
+    totals = rows.groupBy(*_GROUP).agg(F.sum("count").alias("count"))
     return totals.where("count != 0")
 
 
@@ -58,7 +59,7 @@ def start_current_profession_counts(
         moves = join_left(movers, homes, "id").drop("id")
         # The counts go first: their moves are worked out from the users as they were before this
         # batch. If the batch is run again they are skipped, and merging the users twice is harmless.
-        merge_into(moves, table, ["profession", "city"], _add_counts, source=stream_id(batch), version=batch_id)
+        merge_into(moves, table, _GROUP, _add_counts, source=stream_id(batch), version=batch_id)
         merge_into(arrived, users_table, "id", _keep_latest)
         for changed in (table, users_table):
             spark.catalog.refreshTable(changed)

@@ -9,7 +9,7 @@ from tallyflow import sql_fragments as sql
 from tallyflow.functions.text import parse_count
 from tallyflow.functions.times import format_utc, utc_hour
 from tallyflow.plans.workspace import scratch_folder, scratch_table
-from tallyflow.sources.lake import load, load_text
+from tallyflow.sources.lake import load, load_text, register
 from tallyflow.streaming import jobs, sinks, sources, windows, word_windows
 from tallyflow.streaming.file_arrivals import start_file_arrivals
 from tallyflow.streaming.professions import start_current_profession_counts
@@ -196,7 +196,7 @@ STREAM_RUNNING_TOTALS_SQL = f"""
 
 def stream_file_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word counts of every announced file, read back from its stored lines."""
-    events, lines = load(spark, data_dir, "file_events"), load_text(spark, data_dir)
+    events, lines = load(spark, data_dir, "file_events"), register(spark, data_dir, "text_lines")
     table = scratch_table(spark, "file_results")
     batch = equal_spans(events, F.unix_seconds("publish_time"))
     replay(events, batch, lambda stream, run: start_file_arrivals(stream, table, run, lines))

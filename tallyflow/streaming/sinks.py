@@ -11,6 +11,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyflow import storage
 from tallyflow.operators.schemas import Schema, as_struct
+from tallyflow.plans.workspace import transient_step
 from tallyflow.session import default_settings
 from tallyflow.sinks.tables import ensure_table, sink_table_partition
 
@@ -71,8 +72,13 @@ def stream_sink_batches(
     rows: DataFrame, write: Callable[[DataFrame, int], None], run: StreamRun
 ) -> StreamingQuery:
     """Hand each batch and its id to ``write``. After a failure it gets the same batch again."""
+
+    def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with transient_step(batch.sparkSession):
+            write(batch, batch_id)
+
     with _defaults(rows.sparkSession, run):
-        return _writer(rows, run).foreachBatch(write).start()
+        return _writer(rows, run).foreachBatch(write_and_tidy).start()
 
 
 def stream_id(batch: DataFrame) -> str:
@@ -97,10 +103,6 @@ class BatchTable:
         """The rows of all earlier batches."""
         return self._spark.table(self._name).where(F.col(BATCH_COLUMN) < batch_id).drop(BATCH_COLUMN)
 
-    def of(self, batch_id: int) -> DataFrame:
-        """The stored rows of one batch."""
-        return self._spark.table(self._name).where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
-
 
 def stream_sink_finished(
     rows: DataFrame, finish: Callable[[DataFrame], DataFrame], table: str, run: StreamRun

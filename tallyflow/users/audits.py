@@ -7,15 +7,19 @@ count and never multiplies rows.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyflow.functions.text import parse_integer
+from tallyflow.functions.csv_fields import split_fields
+from tallyflow.functions.text import parse_integer, to_lower
 from tallyflow.operators.csv_lines import parse_csv_column
+from tallyflow.operators.joins import join_lookup
 from tallyflow.operators.relational import union_tagged
 from tallyflow.operators.schemas import check_schema, conform_schema
 from tallyflow.plans.workspace import materialize
 from tallyflow.sinks.tables import sink_table_truncate
 from tallyflow.users.records import (
+    CITY_SCHEMA,
     CITY_TEXT_SCHEMA,
     USER_DETAILS,
+    USER_FIELDS,
     USER_TEXT_SCHEMA,
     data_lines,
     first_version,
@@ -52,6 +56,55 @@ def warehouse_reconciliation(lines: DataFrame, users: DataFrame) -> DataFrame:
     return ids.select("id", "table_rows", "agreeing_rows", status.alias("status"))
 
 
+def city_reconciliation(city_lines: DataFrame, cities: DataFrame) -> DataFrame:
+    """For each id, whether the warehouse gives it the same distinct cities as the good city lines do."""
+    exported = parse_csv_column(data_lines(city_lines).select("body"), "body", CITY_SCHEMA, on_error="skip")
+    homes = _count_sides(exported=exported, stored=cities.withColumn("city", F.nullif("city", F.lit(""))))
+    in_files, in_table = F.col("exported") > 0, F.col("stored") > 0
+    status = (
+        F.when(~F.bool_or(in_table), "files_only")
+        .when(~F.bool_or(in_files), "table_only")
+        .when(F.bool_and(in_files & in_table), "same")
+        .otherwise("differs")
+    )
+    ids = homes.where("id IS NOT NULL").groupBy("id")
+    return ids.agg(
+        F.count_if(in_files).alias("file_cities"),
+        F.count_if(in_table).alias("table_cities"),
+        status.alias("status"),
+    )
+
+
+def file_layouts(lines: DataFrame) -> DataFrame:
+    """Each distinct header of the user files, and how it departs from the standard six fields.
+
+    Jobs that bind fields by position are right only for the files whose header is ``standard``.
+    """
+    headers = lines.where("byte_offset = 0").groupBy(F.col("body").alias("header"))
+    names, standard = split_fields("header"), F.lit(list(USER_FIELDS))
+    return headers.agg(F.count("*").alias("files"), F.min("file_path").alias("example_file")).withColumns(
+        {
+            "standard": names == standard,
+            "missing_fields": F.array_join(F.sort_array(F.array_except(standard, names)), ","),
+            "extra_fields": F.array_join(F.sort_array(F.array_except(names, standard)), ","),
+        }
+    )
+
+
+def spelling_corrections(users: DataFrame, cities: DataFrame) -> DataFrame:
+    """The professions and cities that differ from a commoner spelling only in case or outer spaces.
+
+    Each comes with that spelling, which makes the result a dictionary for ``lookup_replace``.
+    """
+    fields = {"profession": users.select("profession"), "city": cities.select("city")}
+    values = union_tagged({name: rows.toDF("value") for name, rows in fields.items()}, "field").dropna()
+    counts = values.groupBy("field", "value").count().withColumn("folded", to_lower(F.trim("value")))
+    commonest = F.min(F.struct((-F.col("count")).alias("negated"), "value"))["value"]
+    leaders = counts.groupBy("field", "folded").agg(commonest.alias("correction"))
+    corrected = join_lookup(counts, leaders, ["field", "folded"]).where("value != correction")
+    return corrected.select("field", "value", "correction", "count")
+
+
 def join_key_audit(user_lines: DataFrame, city_lines: DataFrame) -> DataFrame:
     """The user ids, as written, that match more city lines as numbers than as text."""
 

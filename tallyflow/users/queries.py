@@ -180,6 +180,49 @@ USERS_WAREHOUSE_RECONCILIATION_SQL = f"""
     GROUP BY 1"""
 
 
+def cities_warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the warehouse's city table disagrees with the city files."""
+    return audits.city_reconciliation(load(spark, data_dir, "city_lines"), load(spark, data_dir, "cities"))
+
+
+CITIES_WAREHOUSE_RECONCILIATION_SQL = f"""
+    SELECT id, coalesce(len(f.homes), 0) AS file_cities, coalesce(len(t.homes), 0) AS table_cities,
+        CASE WHEN t.homes IS NULL THEN 'files_only' WHEN f.homes IS NULL THEN 'table_only'
+            WHEN list_sort(f.homes) = list_sort(t.homes) THEN 'same' ELSE 'differs' END AS status
+    FROM (SELECT id, list(DISTINCT coalesce(city, '')) AS homes FROM cities GROUP BY id) t
+    FULL JOIN (SELECT id, list(DISTINCT coalesce(city, '')) AS homes FROM {sql.ACCEPTED_CITIES} GROUP BY id) f
+        USING (id)
+    WHERE id IS NOT NULL"""
+
+
+def user_file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headers of the user files, and how they depart from the standard one."""
+    return audits.file_layouts(load(spark, data_dir, "user_lines"))
+
+
+USER_FILE_LAYOUTS_SQL = f"""
+    SELECT body AS header, count(*) AS files, min(file_path) AS example_file, names = usual AS standard,
+        array_to_string(list_sort([n FOR n IN usual IF n NOT IN names]), ',') AS missing_fields,
+        array_to_string(list_sort(list_distinct([n FOR n IN names IF n NOT IN usual])), ',') AS extra_fields
+    FROM (SELECT *, {sql.CSV_FIELDS} AS names, {list(sql.USER_FIELDS)} AS usual FROM user_lines)
+    WHERE byte_offset = 0 GROUP BY ALL"""
+
+
+def spelling_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Case and padding variants of professions and cities, each with the spelling to use instead."""
+    return audits.spelling_corrections(*_users_and_cities(spark, data_dir))
+
+
+SPELLING_CORRECTIONS_SQL = """
+    SELECT field, value,
+        first(value) OVER (PARTITION BY field, lower(trim(value, ' ')) ORDER BY count(*) DESC, value)
+            AS correction,
+        count(*) AS count
+    FROM (SELECT 'profession' AS field, profession AS value FROM users
+        UNION ALL SELECT 'city', city FROM cities)
+    GROUP BY field, value QUALIFY value <> correction"""
+
+
 def join_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user ids that match more city lines as numbers than as text."""
     user_lines, city_lines = load(spark, data_dir, "user_lines"), load(spark, data_dir, "city_lines")

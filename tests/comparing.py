@@ -12,8 +12,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tallyflow.operators.joins import ROWS_PER_SLICE_SETTING
 from tallyflow.sources.lake import SCHEMAS
 
+# Makes small inputs take the paths meant for large ones: no broadcasts, and sliced keys.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_SLICE_SETTING: "3"}
+
 
 def bag(rows: DataFrame | list) -> Counter:
     """Rows as a multiset of tuples."""

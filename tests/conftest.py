@@ -1,12 +1,13 @@
 """The Spark session and the tables that all tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tallyflow.operators.joins import ROWS_PER_SLICE_SETTING
 from tallyflow.plans.workspace import release_workspace, scratch_table
 from tallyflow.session import get_session, scoped_settings
+from tests.comparing import AS_IF_LARGE, assert_matches_sql
 from tests.lakes import write_lake, write_odd_lake
 
 
@@ -14,6 +15,7 @@ from tests.lakes import write_lake, write_odd_lake
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "2",
         "spark.driver.memory": "4g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -56,8 +58,7 @@ def table(spark):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Makes small inputs take the paths meant for large ones: no broadcasts, and sliced keys."""
-    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_SLICE_SETTING: "3"}):
+    with scoped_settings(spark, AS_IF_LARGE):
         yield
 
 
@@ -71,3 +72,24 @@ def tiny_splits(spark):
     }
     with scoped_settings(spark, settings):
         yield
+
+
+@pytest.fixture(scope="module")
+def sql_comparisons(request, spark, small_lake, odd_lake, empty_lake):
+    """The outcome of each of a module's tests that has a ``query``, a ``statement`` and a ``lake``.
+
+    Small queries spend their time planning, so they run side by side, each in its own session.
+    """
+    lakes = {"small": (small_lake, {}), "odd": (odd_lake, AS_IF_LARGE), "empty": (empty_lake, {})}
+
+    def compare(query, statement, lake):
+        data_dir, settings = lakes[lake]
+        session = spark.newSession()
+        with scoped_settings(session, settings):
+            assert_matches_sql(query(session, data_dir), data_dir, statement)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected if "sql_comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {(case["query"], case["statement"], case["lake"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)

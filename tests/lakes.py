@@ -64,7 +64,8 @@ ODD_VALUES = [
     *[None, "", " ", "Ann", "ann", " Ann ", "NULL", "\\N", '""', '"', "a,b", "back\\", '\\"'],
     *["two\nlines", "cr\rlf\r\n", "\r", "#x", "Żółß", "Z\N{COMBINING DOT ABOVE}", "developer", "baker"],
 ]
-ODD_CITIES = [None, "", "Lodz", "lodz", "Lodz ", "a/b=c%", "007", "__HIVE_DEFAULT_PARTITION__", "ż" * 300, "a\nb"]
+ODD_CITIES = [None, "", "Lodz", "lodz", "Lodz ", "a/b=c%", "007", "ż" * 300, "a\nb"]
+ODD_CITIES += ["__HIVE_DEFAULT_PARTITION__"]
 ODD_ADDRESSES = [None, "", " ", "a@x.test", " A@X.test", "b@x.test", "Ż@y.test", "@x", "a@b@c", "a b@x.test"]
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyflow import sql_fragments as sql
 from tallyflow.learning import genres, queries
+from tallyflow.learning.count_matrix import as_matrix
 from tallyflow.learning.professions import impute_professions
-from tallyflow.learning.similar_words import closest_words, similar_words, unit_vectors, word_vectors
+from tallyflow.learning.similar_words import closest_words, similar_words, word_vectors
 from tallyflow.learning.topics import file_topics
 from tallyflow.plans.workspace import materialize
 from tallyflow.sources.lake import SCHEMAS, load
@@ -30,8 +31,8 @@ def test_genres_of_later_files(spark, medium_lake):
     known = sorted(records(run_sql(medium_lake, later)))
     rows = sorted(queries.file_genre_classifier(spark, medium_lake).collect())
     assert [row[:2] for row in rows] == [file[:2] for file in known]
-    hits = [row.predicted_genre == genre for row, (_, words, genre) in zip(rows, known) if genre and words >= 100]
-    assert np.mean(hits) >= 0.7
+    scored = [(row, genre) for row, (_, words, genre) in zip(rows, known) if genre and words >= 100]
+    assert np.mean([row.predicted_genre == genre for row, genre in scored]) >= 0.7
 
 
 def test_a_stored_model_labels_files_it_has_nothing_to_go_on(spark, tmp_path):
@@ -74,7 +75,7 @@ def test_planted_topics_are_found(spark):
 
     files = {f"{theme}/{n}": [line(theme) for _ in range(4)] for theme in ("sea", "law") for n in range(20)}
     lines = text_lines(spark, {**files, "odd": ODD_LINES[:2], "wordless": ["..."]})
-    rows = file_topics(lines, topics=2, leading_words=10, buckets=4096).collect()
+    rows = file_topics(lines, topics=2, leading_words=10).collect()
 
     themes, shares = defaultdict(set), Counter()
     for row in rows:
@@ -99,11 +100,23 @@ def test_words_of_one_planted_class_are_closest(spark):
 
 def test_the_search_comes_close_to_comparing_all_pairs(spark, small_lake):
     vectors = materialize(word_vectors(load(spark, small_lake, "text_lines")))
-    words, packed = zip(*vectors.select("word", "vector").collect())
-    cosines = unit_vectors(packed) @ unit_vectors(packed).T - 2 * np.eye(len(words), dtype=np.float32)
+    table = vectors.toArrow()
+    words, matrix = table["word"].to_pylist(), as_matrix(table["vector"])
+    cosines = matrix @ matrix.T - 2 * np.eye(len(words), dtype=np.float32)
     place = {word: n for n, word in enumerate(words)}
     found = closest_words(vectors, k=1).collect()
     assert sorted(row.word for row in found) == sorted(words)
     reported = np.array([row.similarity for row in found])
     assert reported == pytest.approx([cosines[place[r.word], place[r.similar_word]] for r in found], abs=1e-4)
     assert reported.mean() >= 0.85 * cosines.max(axis=1).mean()
+    assert np.mean(reported >= [cosines[place[row.word]].max() - 1e-4 for row in found]) >= 0.9
+
+
+def test_topics_follow_the_genres_that_they_never_saw(spark, medium_lake):
+    leading = queries.file_topics(spark, medium_lake).where("kind = 'file' AND rank = 1")
+    labelled = load(spark, medium_lake, "text_files").where("genre IS NOT NULL")
+    by_topic = defaultdict(Counter)
+    for row in leading.join(labelled, F.col("item") == F.col("file_path")).collect():
+        by_topic[row.topic][row.genre] += 1
+    in_majority = sum(max(files.values()) for files in by_topic.values())
+    assert in_majority >= 0.75 * sum(files.total() for files in by_topic.values())

@@ -5,23 +5,16 @@ from importlib import import_module
 import pytest
 
 from tallyflow.cli import QUERY_PACKAGES
-from tests.comparing import assert_matches_sql, queries_with_sql
+from tests.comparing import queries_with_sql
 
-every_query = pytest.mark.parametrize(
-    ("query", "statement"),
-    [
-        pytest.param(query, statement, id=query.__name__)
-        for package in QUERY_PACKAGES
-        for query, statement in queries_with_sql(import_module(f"tallyflow.{package}.queries"))
-    ],
-)
+CASES = [
+    pytest.param(query, statement, id=query.__name__)
+    for package in QUERY_PACKAGES
+    for query, statement in queries_with_sql(import_module(f"tallyflow.{package}.queries"))
+]
 
 
-@every_query
-def test_on_the_lake(spark, small_lake, query, statement):
-    assert_matches_sql(query(spark, small_lake), small_lake, statement)
-
-
-@every_query
-def test_on_odd_rows_without_broadcasts(spark, odd_lake, as_if_large, query, statement):
-    assert_matches_sql(query(spark, odd_lake), odd_lake, statement)
+@pytest.mark.parametrize("lake", ["small", "odd"])
+@pytest.mark.parametrize(("query", "statement"), CASES)
+def test_query_matches_its_sql(sql_comparisons, query, statement, lake):
+    sql_comparisons[query, statement, lake].result()

@@ -100,11 +100,14 @@ def test_a_repeated_batch_is_not_added_to_the_totals_twice(deploy):
     assert bag(totals) == bag([("a", 3, 2, 10), ("b", 1, 1, 50)])
 
 
-def test_a_file_is_counted_once_however_often_it_is_announced(spark, deploy, tmp_path):
-    text = [("b/one", 1, "x y x"), ("b/two", 1, "x"), ("b/silent", 1, "z")]
-    lines = spark.createDataFrame(text, SCHEMAS["text_lines"])
-    job = deploy("file_events", file_arrivals.start_file_arrivals, lines=lines)
+def test_a_file_is_counted_once_however_often_it_is_announced(spark, deploy, tmp_path, table):
+    def land(*lines):
+        spark.createDataFrame(lines, SCHEMAS["text_lines"]).write.saveAsTable(f"{table}_text", mode="append")
+
+    job = deploy("file_events", file_arrivals.start_file_arrivals, lines_table=f"{table}_text")
+    land(("b/one", 1, "x y x"), ("b/silent", 1, "z"))
     job.deliver([(1, START, announcing("b/one")), (2, START, "not base64")])
+    land(("b/two", 1, "x"))
     job.deliver([(3, START, announcing("b/one")), (4, START, announcing("b/two"))])
     job.repeat_last_batch()
     assert bag(job.rows()) == bag([("b/one", "x: 2"), ("b/one", "y: 1"), ("b/two", "x: 1")])

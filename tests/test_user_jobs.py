@@ -35,7 +35,8 @@ def test_the_city_report_compares_ids_as_text(spark, root, tmp_path):
     for _ in range(2):
         jobs.run_profession_city_counts(spark, f"{root}/{DAY}04", f"{root}/cities", str(tmp_path / "out"))
     assert len(list((tmp_path / "out").glob("*.csv"))) == 1
-    assert written_lines(tmp_path / "out") == ["developer,Oslo,1", "developer,Rome,1", "profession,city,count"]
+    expected = ["developer,Oslo,1", "developer,Rome,1", "profession,city,count"]
+    assert written_lines(tmp_path / "out") == expected
 
 
 def test_enriching_compares_ids_as_numbers_and_reloads(spark, root, table):
@@ -111,7 +112,8 @@ def test_a_reload_replaces_only_the_days_that_are_clean(spark, table):
 
 
 def test_an_older_day_never_overwrites_a_newer_record(spark, table):
-    lines = lines_of(spark, {"04/a": ["1,Old,,,,baker", "2,Bo,,,,"], "05/a": ["1,Mid,,,,"], "05/b": ["01,,,,,"]})
+    files = {"04/a": ["1,Old,,,,baker", "2,Bo,,,,"], "05/a": ["1,Mid,,,,"], "05/b": ["01,,,,,"]}
+    lines = lines_of(spark, files)
     for day in (20220305, 20220304, 20220304):
         history.run_latest_upsert(lines, day, table)
     latest = spark.table(table).select("id", "firstname", "profession", "first_day", "last_day")
