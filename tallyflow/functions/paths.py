@@ -11,14 +11,19 @@ _LONGEST_PLAIN_LABEL = 48
 
 def folder_of(path: ColumnOrName) -> Column:
     """A path up to and including its last slash; the empty string if it has none."""
-    return F.regexp_extract(path, r"(?s)\A.*/", 0)
+    return F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)))
 
 
 def enclosing_folders(path: ColumnOrName) -> Column:
     """The empty string and every prefix of a path that ends in a slash, shortest first."""
-    steps = F.regexp_extract_all(path, F.lit("[^/]*/"), 0)
-    depths = F.sequence(F.lit(0), F.array_size(steps))
-    return F.transform(depths, lambda depth: F.array_join(F.slice(steps, 1, depth), ""))
+    path, slash = as_column(path), F.lit("/")
+
+    def folder(depth: Column) -> Column:
+        prefix = F.call_function("substring_index", path, slash, depth)
+        return F.when(depth == 0, "").otherwise(F.concat(prefix, slash))
+
+    slashes = F.octet_length(path) - F.octet_length(F.replace(path, slash))
+    return F.transform(F.sequence(F.lit(0), slashes), folder)
 
 
 def uri_to_path(uri: ColumnOrName) -> Column:

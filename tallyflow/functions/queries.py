@@ -8,57 +8,55 @@ from tallyflow.functions import decoding, text, times, tokenizers
 from tallyflow.sources.lake import load, load_text
 
 
-def _placed_tokens(spark: SparkSession, data_dir: str, tokenizer: tokenizers.Tokenizer) -> DataFrame:
-    tokens = F.posexplode(tokenizer("body")).alias("place", "token")
-    return load_text(spark, data_dir).select("file_path", "line_no", tokens)
+def _tokenized(spark: SparkSession, data_dir: str, tokenizer: tokenizers.Tokenizer) -> DataFrame:
+    return load_text(spark, data_dir).select("file_path", "line_no", tokenizer("body").alias("tokens"))
 
 
-def _placed_tokens_sql(tokens: str) -> str:
-    return f"""
-        SELECT file_path, line_no, (generate_subscripts(tokens, 1) - 1)::INT AS place,
-            unnest(tokens) AS token
-        FROM (SELECT *, {tokens} AS tokens FROM text_lines)"""
+def _tokenized_sql(tokens: str) -> str:
+    return f"SELECT file_path, line_no, {tokens} AS tokens FROM text_lines"
 
 
 def tokens_space(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every piece between single spaces, with its place in its line, from 0."""
-    return _placed_tokens(spark, data_dir, tokenizers.tokens_space)
+    """Every line's pieces between single spaces."""
+    return _tokenized(spark, data_dir, tokenizers.tokens_space)
 
 
-TOKENS_SPACE_SQL = _placed_tokens_sql(sql.SPACE_TOKENS)
+TOKENS_SPACE_SQL = _tokenized_sql(sql.SPACE_TOKENS)
 
 
 def first_letter_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every piece between single spaces, with its first run of letters."""
-    return tokens_space(spark, data_dir).withColumn("letters", tokenizers.first_letter_run("token"))
+    """Every line's pieces between single spaces, each cut down to its first run of letters."""
+    runs = F.transform("tokens", tokenizers.first_letter_run)
+    return tokens_space(spark, data_dir).withColumn("tokens", runs)
 
 
-FIRST_LETTER_RUN_SQL = rf"""
-    SELECT *, regexp_extract(token, '\p{{L}}+') AS letters FROM ({TOKENS_SPACE_SQL})"""
+FIRST_LETTER_RUN_SQL = _tokenized_sql(
+    rf"list_transform({sql.SPACE_TOKENS}, lambda piece: regexp_extract(piece, '\p{{L}}+'))"
+)
 
 
 def tokens_word(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every Unicode word, with its place in its line."""
-    return _placed_tokens(spark, data_dir, tokenizers.tokens_word)
+    """Every line's Unicode words."""
+    return _tokenized(spark, data_dir, tokenizers.tokens_word)
 
 
-TOKENS_WORD_SQL = _placed_tokens_sql(sql.WORD_TOKENS)
+TOKENS_WORD_SQL = _tokenized_sql(sql.WORD_TOKENS)
 
 
 def tokens_nonword_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every piece between non-word characters, with its place in its line."""
-    return _placed_tokens(spark, data_dir, tokenizers.tokens_nonword_split)
+    """Every line's pieces between non-word characters."""
+    return _tokenized(spark, data_dir, tokenizers.tokens_nonword_split)
 
 
-TOKENS_NONWORD_SPLIT_SQL = _placed_tokens_sql(sql.NONWORD_TOKENS)
+TOKENS_NONWORD_SPLIT_SQL = _tokenized_sql(sql.NONWORD_TOKENS)
 
 
 def tokens_ascii(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every run of ASCII letters and apostrophes, with its place in its line."""
-    return _placed_tokens(spark, data_dir, tokenizers.tokens_ascii)
+    """Every line's runs of ASCII letters and apostrophes."""
+    return _tokenized(spark, data_dir, tokenizers.tokens_ascii)
 
 
-TOKENS_ASCII_SQL = _placed_tokens_sql(sql.ASCII_TOKENS)
+TOKENS_ASCII_SQL = _tokenized_sql(sql.ASCII_TOKENS)
 
 
 def to_upper(spark: SparkSession, data_dir: str) -> DataFrame:

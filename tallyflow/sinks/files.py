@@ -56,10 +56,13 @@ def _csv_writer(rows: DataFrame, rows_per_file: int = _ROWS_PER_CSV_FILE):
 
 def sink_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Replace a folder with CSV files, each with a header, optionally in ``key=value`` folders."""
-    if partition_by:
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        rows = rows.hint("rebalance", *partition_by)
-    _csv_writer(rows).partitionBy(*partition_by).csv(folder)
+    if not partition_by:
+        _csv_writer(rows).csv(folder)
+        return
+    # Rebalancing gives a small partition one file and spreads a large one over many tasks. Even few
+    # rows can mean many files, so the tasks are not merged for being small.
+    with default_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}):
+        _csv_writer(rows.hint("rebalance", *partition_by)).partitionBy(*partition_by).csv(folder)
 
 
 def sink_csv_single(report: DataFrame, folder: str) -> None:

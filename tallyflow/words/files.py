@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyflow.functions.columns import evaluated_once
 from tallyflow.functions.paths import enclosing_folders, folder_of
 from tallyflow.operators.joins import join_lookup
 from tallyflow.operators.ranking import top_k_per_group
@@ -82,7 +83,7 @@ def folder_word_rollup(lines: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("files"), F.sum("lines").alias("lines"), F.sum("bytes").alias("bytes"))
     )
     vocabularies = (
-        count_words(lines.withColumn("folder", folder_of("file_path")), "folder")
+        count_words(lines.withColumn("folder", evaluated_once(folder_of("file_path"))), "folder")
         .withColumn("folder", F.explode(enclosing_folders("folder")))
         .groupBy("folder")
         .agg(F.sum("count").alias("words"), F.count_distinct("word").alias("distinct_words"))
