@@ -97,8 +97,10 @@ def train_balanced_votes(
     only part of its vote. Unlike in naive Bayes, no rare feature can outweigh many others.
     """
     counts = _co_occurrences(examples, features, key)
-    labels = materialize(sum_by_key(counts, "label", "count", "size"), "labels")
-    scale = labels.agg(F.sum("size") / F.nullif(F.count("*"), F.lit(0))).scalar() / F.col("size")
+    featureless = examples.select("label", F.lit(0).alias("count"))
+    sizes = sum_by_key(counts.drop("feature").unionByName(featureless), "label", "count", "size")
+    labels = materialize(sizes, "labels")
+    scale = F.try_divide(labels.agg(F.avg("size")).scalar(), "size")
     labels = labels.withColumns({"scale": scale, "bias": F.lit(0).cast("bigint")})
     scaled = join_lookup(counts, labels, "label")
     scaled = scaled.withColumn("evidence", _millionths(F.col("count") * F.col("scale")))

@@ -17,7 +17,7 @@ from tallyflow.functions.columns import Names, as_names
 from tallyflow.operators.relational import union_all
 from tallyflow.plans.sizing import fits_broadcast
 from tallyflow.plans.workspace import materialize
-from tallyflow.sinks.tables import ensure_table
+from tallyflow.sinks.tables import ensure_table, table_location
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -25,15 +25,11 @@ _FOLDERS = ("copy-a", "copy-b")
 _LEDGER = "_merged.json"
 
 
-def _location(spark: SparkSession, table: str) -> str:
-    details = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table) AS JSON", args={"table": table})
-    return json.loads(details.first()[0])["location"].rstrip("/")
-
-
 def _spare_folder(current: str) -> str:
     home, _, folder = current.rpartition("/")
     if folder not in _FOLDERS:
-        return f"{current}.merged/{_FOLDERS[0]}"
+        # The underscore hides the copies from the table for as long as it points at its first folder.
+        return f"{current}/_copies/{_FOLDERS[0]}"
     return f"{home}/{_FOLDERS[1 - _FOLDERS.index(folder)]}"
 
 
@@ -72,7 +68,7 @@ def merge_into(
     spark = changes.sparkSession
     ensure_table(spark, table, combine(changes).schema)
     spark.catalog.refreshTable(table)
-    current = _location(spark, table)
+    current = table_location(spark, table)
     ledger = json.loads(storage.read_note(spark, f"{current}/{_LEDGER}") or "{}")
     if source is not None:
         if source in ledger and ledger[source] >= version:

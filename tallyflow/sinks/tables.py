@@ -1,5 +1,6 @@
 """Writing results to catalog tables."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,12 @@ class SchemaMismatch(ValueError):
     """An existing table has other columns or types than the job declares."""
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder that holds a table's files."""
+    details = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", args={"name": name})
+    return json.loads(details.first()[0])["location"].rstrip("/")
+
+
 def require_schema(spark: SparkSession, name: str, schema: Schema) -> None:
     """Refuse a table whose column names, order or types differ from the declared ones."""
     found, declared = spark.table(name).schema.simpleString(), as_struct(schema).simpleString()

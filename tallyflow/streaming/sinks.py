@@ -13,7 +13,7 @@ from tallyflow import storage
 from tallyflow.operators.schemas import Schema, as_struct
 from tallyflow.plans.workspace import transient_step
 from tallyflow.session import default_settings
-from tallyflow.sinks.tables import ensure_table, sink_table_partition
+from tallyflow.sinks.tables import ensure_table, sink_table_partition, table_location
 
 BATCH_COLUMN = "batch_id"
 
@@ -62,10 +62,12 @@ def _defaults(spark: SparkSession, run: StreamRun) -> AbstractContextManager:
 
 
 def stream_sink_table(rows: DataFrame, table: str, run: StreamRun) -> StreamingQuery:
-    """Append a stream to a table of its own, which is created if it is missing."""
-    ensure_table(rows.sparkSession, table, rows.schema)
-    with _defaults(rows.sparkSession, run):
-        return _writer(rows, run).toTable(table)
+    """Append a stream to a Parquet table of its own, which is created if it is missing."""
+    spark = rows.sparkSession
+    ensure_table(spark, table, rows.schema)
+    with _defaults(spark, run):
+        # toTable percent-encodes the location, and so misses a folder with a space in its path.
+        return _writer(rows, run).format("parquet").start(table_location(spark, table))
 
 
 def stream_sink_batches(

@@ -43,8 +43,14 @@ def test_a_stored_model_labels_files_it_has_nothing_to_go_on(spark, tmp_path):
     predicted = genres.predict_genres(lines, asked, str(tmp_path)).drop("words")
     assert dict(predicted.collect()) == {"new": "verse", "odd": "tale", "no lines": "tale"}
 
-    genres.run_genre_training(lines, labelled.limit(0), str(tmp_path))
-    assert bag(genres.predict_genres(lines, asked, str(tmp_path)).select("predicted_genre")) == {(None,): 3}
+
+@pytest.mark.parametrize("genre", ["tale", None])
+def test_training_on_a_file_without_words(spark, tmp_path, table, genre):
+    lines = text_lines(spark, {"a": ["..."]})
+    files = spark.createDataFrame([("a", genre)], "file_path string, genre string")
+    genres.run_genre_training(lines, files, str(tmp_path))
+    genres.run_genre_labelling(lines, files, str(tmp_path), table)
+    assert bag(spark.table(table)) == bag([("a", 0, genre)])
 
 
 def test_professions_of_held_out_users(spark, medium_lake):

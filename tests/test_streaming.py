@@ -144,10 +144,11 @@ def test_users_move_between_groups_despite_a_failure_between_the_two_tables(spar
     assert bag(job.rows()) == bag([("pilot", "Lodz", 1), ("pilot", "Rome", 1), ("cook", None, 1)])
 
 
-def test_messages_can_come_from_a_source_with_other_columns(spark, tmp_path, table):
+def test_messages_from_a_source_with_other_columns_reach_a_table_anywhere(spark, tmp_path, table):
     folder = write_files(tmp_path / "in", {"a.txt": ["hello"]})
     columns = {"payload": "value", "publish_time": "timestamp_seconds(5)"}
     stream = stream_messages(spark, folder, source="text", columns=columns)
+    spark.catalog.createTable(table, str(tmp_path / "with space"), "parquet", stream.schema)
     stream_sink_table(stream, table, StreamRun(str(tmp_path / "progress"))).awaitTermination()
     spark.catalog.refreshTable(table)
     rows = spark.table(table).selectExpr("message_id", "unix_seconds(publish_time)", "string(payload)")
