@@ -122,6 +122,15 @@ def join_lookup(
     return _assign_slices(rows, heavy, keys, "_slice").join(copies, [*keys, "_slice"], how).drop("_slice")
 
 
+def narrow_to(rows: DataFrame, wanted: DataFrame, on: Names) -> DataFrame:
+    """Ahead of a join with ``wanted``, drop the rows that cannot match, if that takes no shuffle.
+
+    When the wanted keys are too many to broadcast, all rows are passed on and the join does it.
+    """
+    keys = wanted.select(as_names(on))
+    return rows.join(F.broadcast(keys), as_names(on), "left_semi") if fits_broadcast(keys) else rows
+
+
 def lookup_replace(
     rows: DataFrame, column: str, dictionary: DataFrame, output: str | None = None
 ) -> DataFrame:

@@ -39,12 +39,13 @@ def _lines_of(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def start_file_arrivals(
-    events: DataFrame, table: str, run: StreamRun, lines_table: str
+    events: DataFrame, table: str, run: StreamRun, lines_table: str, text_output: str | None = None
 ) -> list[StreamingQuery]:
     """Count the words of each file when a notification first announces it.
 
     A file's content is its rows in ``lines_table`` at that time. ``TABLE_files`` lists the files
-    that were announced, and invalid notifications are set aside in ``TABLE_rejects``.
+    that were announced, and invalid notifications are set aside in ``TABLE_rejects``. With
+    ``text_output``, every result is also written there as a text folder of its own.
     """
     spark = events.sparkSession
     results = BatchTable(spark, table, _RESULT_SCHEMA)
@@ -55,10 +56,12 @@ def start_file_arrivals(
         decoded = materialize(batch, "notifications")
         rejects.write(decoded.where("error IS NOT NULL").select(*events.columns, "error"), batch_id)
         announced = announcements(decoded).select("file_path").distinct()
-        repeated = join_lookup(known_files.before(batch_id), announced, "file_path")
+        repeated = join_lookup(known_files.rows_before(batch_id), announced, "file_path")
         new_files = materialize(announced.join(repeated, "file_path", "left_anti"), "new_files")
         spark.catalog.refreshTable(lines_table)
         results.write(_results(_lines_of(new_files, spark.table(lines_table))), batch_id)
+        if text_output:
+            run_file_results_export(results.rows_of(batch_id), text_output)
         known_files.write(new_files, batch_id)
 
     return [stream_sink_batches(decode_file_events(events), count_new_files, run)]

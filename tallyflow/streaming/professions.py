@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyflow.operators.joins import join_left
+from tallyflow.operators.joins import join_left, narrow_to
 from tallyflow.plans.workspace import materialize
 from tallyflow.sinks.merge import merge_into
 from tallyflow.sinks.tables import ensure_table
@@ -55,8 +55,8 @@ def start_current_profession_counts(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(_keep_latest(batch), "arrived")
-        movers = _moves(arrived, spark.table(users_table))
-        moves = join_left(movers, homes, "id").drop("id")
+        movers = _moves(arrived, narrow_to(spark.table(users_table), arrived, "id"))
+        moves = join_left(movers, narrow_to(homes, arrived, "id"), "id", compute_once=True).drop("id")
         # The counts go first: their moves are worked out from the users as they were before this
         # batch. If the batch is run again they are skipped, and merging the users twice is harmless.
         merge_into(moves, table, _GROUP, _add_counts, source=stream_id(batch), version=batch_id)

@@ -101,8 +101,12 @@ class BatchTable:
         sink_table_partition(rows, self._name, BATCH_COLUMN, batch_id)
         self._spark.catalog.refreshTable(self._name)
 
-    def before(self, batch_id: int) -> DataFrame:
-        """The rows of all earlier batches."""
+    def rows_of(self, batch_id: int) -> DataFrame:
+        """The stored rows of one batch."""
+        return self._spark.table(self._name).where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
+
+    def rows_before(self, batch_id: int) -> DataFrame:
+        """The stored rows of all earlier batches."""
         return self._spark.table(self._name).where(F.col(BATCH_COLUMN) < batch_id).drop(BATCH_COLUMN)
 
 

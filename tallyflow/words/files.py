@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.columns import evaluated_once
 from tallyflow.functions.paths import enclosing_folders, folder_of
-from tallyflow.operators.joins import join_lookup
+from tallyflow.operators.joins import join_lookup, narrow_to
 from tallyflow.operators.ranking import top_k_per_group
-from tallyflow.plans.sizing import fits_broadcast
 from tallyflow.plans.workspace import materialize
 from tallyflow.sinks.tables import sink_table_overwrite
 from tallyflow.words.counts import count_words
@@ -96,8 +95,7 @@ def name_mentions(users: DataFrame, lines: DataFrame) -> DataFrame:
     names = users.select("firstname").dropna().groupBy("firstname")
     names = names.agg(F.count("*").alias("name_count"))
     words = occurrences(lines, "file_path").withColumnRenamed("word", "firstname")
-    if fits_broadcast(names):
-        words = words.join(F.broadcast(names), "firstname", "left_semi")
+    words = narrow_to(words, names, "firstname")
     mentions = words.groupBy("firstname").agg(
         F.count("*").alias("mentions"), F.count_distinct("file_path").alias("files")
     )

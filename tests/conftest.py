@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
         "spark.log.level": "OFF",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # As on a cluster, Python workers cannot import the package from the working directory.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         # No result may depend on the session's time zone, so the tests run in an unusual one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

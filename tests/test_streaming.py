@@ -104,7 +104,8 @@ def test_a_file_is_counted_once_however_often_it_is_announced(spark, deploy, tmp
     def land(*lines):
         spark.createDataFrame(lines, SCHEMAS["text_lines"]).write.saveAsTable(f"{table}_text", mode="append")
 
-    job = deploy("file_events", file_arrivals.start_file_arrivals, lines_table=f"{table}_text")
+    places = {"lines_table": f"{table}_text", "text_output": str(tmp_path / "out")}
+    job = deploy("file_events", file_arrivals.start_file_arrivals, **places)
     land(("b/one", 1, "x y x"), ("b/silent", 1, "z"))
     job.deliver([(1, START, announcing("b/one")), (2, START, "not base64")])
     land(("b/two", 1, "x"))
@@ -112,8 +113,7 @@ def test_a_file_is_counted_once_however_often_it_is_announced(spark, deploy, tmp
     job.repeat_last_batch()
     assert bag(job.rows()) == bag([("b/one", "x: 2"), ("b/one", "y: 1"), ("b/two", "x: 1")])
     assert bag(job.rows("_rejects").select("message_id", "error")) == bag([(2, "base64")])
-
-    file_arrivals.run_file_results_export(job.rows(), str(tmp_path / "out"))
+    assert written_lines(tmp_path / "out/source=b%2Ftwo") == ["x: 1"]
     assert written_lines(tmp_path / "out/source=b%2Fone") == ["x: 2", "y: 1"]
 
 
