@@ -13,10 +13,12 @@ from importlib import import_module
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyflow.plans.workspace import release_workspace
 from tallyflow.session import get_session
 from tallyflow.sources.text import scan_text_recursive
+from tallyflow.streaming.replay import replay_messages
 from tallyflow.streaming.sinks import StreamRun
 from tallyflow.streaming.sources import stream_messages, stream_rows
 
@@ -52,6 +54,7 @@ _STREAM_PARAMETERS = {"messages": "topic_messages", "events": "file_events", "us
 _PARSERS = {int: int, date: date.fromisoformat, datetime: datetime.fromisoformat, Mapping: json.loads}
 _INPUT_HELP = "a Parquet path, table:NAME, or text:FOLDER for the lines of a tree of files"
 _STREAM_HELP = "a folder in which Parquet files arrive"
+_BACKFILL_HELP = "take the messages as an archive: replay them in order of delivery and close all windows"
 
 
 def _functions(module_name: str) -> dict[str, Callable]:
@@ -87,18 +90,25 @@ def _is_stream(job: Callable) -> bool:
     return job.__name__.startswith("start_")
 
 
+def _takes_stream(job: Callable, parameter: inspect.Parameter) -> bool:
+    return _is_stream(job) and parameter.name in _STREAM_PARAMETERS
+
+
 def _add_option(parser: argparse.ArgumentParser, job: Callable, parameter: inspect.Parameter) -> None:
     kind, flag = parameter.annotation, "--" + parameter.name.replace("_", "-")
     required = parameter.default is parameter.empty
     presence = {"required": True} if required else {"default": parameter.default}
     if kind is StreamRun:
-        parser.add_argument("--checkpoint", required=True, help="where the job keeps its progress")
+        mode = parser.add_mutually_exclusive_group(required=True)
+        mode.add_argument("--checkpoint", help="where the job keeps its progress")
+        if "messages" in inspect.signature(job).parameters:
+            mode.add_argument("--backfill", action="store_true", help=_BACKFILL_HELP)
         parser.add_argument("--interval", help="like '10 seconds'; without it, stop when caught up")
     elif kind is bool:
         parser.add_argument(flag, action="store_true")
     elif kind is DataFrame:
-        is_stream = _is_stream(job) and parameter.name in _STREAM_PARAMETERS
-        parser.add_argument(flag, help=_STREAM_HELP if is_stream else _INPUT_HELP, **presence)
+        explanation = _STREAM_HELP if _takes_stream(job, parameter) else _INPUT_HELP
+        parser.add_argument(flag, help=explanation, **presence)
     elif get_origin(kind) is list:
         parser.add_argument(flag, nargs="+", type=_PARSERS.get(get_args(kind)[0], str), **presence)
     elif job is run_query and parameter.name == "name":
@@ -114,7 +124,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in commands().items():
         text = inspect.getdoc(job)
         subparser = subparsers.add_parser(name, help=text.partition("\n\n")[0], description=text)
-        subparser.set_defaults(job=job)
+        subparser.set_defaults(job=job, backfill=False)
         for parameter in inspect.signature(job).parameters.values():
             _add_option(subparser, job, parameter)
     return parser
@@ -138,26 +148,32 @@ def _argument(spark: SparkSession, options: argparse.Namespace, parameter: inspe
     value = getattr(options, parameter.name)
     if parameter.annotation is not DataFrame:
         return value
-    if not (_is_stream(options.job) and parameter.name in _STREAM_PARAMETERS):
+    if options.backfill or not _takes_stream(options.job, parameter):
         return _open_input(spark, value)
     if parameter.name == "messages" and value.startswith("{"):
         return stream_messages(spark, **json.loads(value))
     return stream_rows(spark, value, _STREAM_PARAMETERS[parameter.name])
 
 
+def _await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for a job's queries by turns, so that the failure of any of them ends the wait."""
+    running = list(queries)
+    while running:
+        running = [query for query in running if not query.awaitTermination(1)]
+
+
 def execute(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the job of a parsed command line to its end, and show its report if it has one."""
-    parameters = inspect.signature(options.job).parameters.values()
-    spark.streams.resetTerminated()
-    result = options.job(**{p.name: _argument(spark, options, p) for p in parameters})
-    if _is_stream(options.job):
-        while any(query.isActive for query in result):
-            spark.streams.awaitAnyTermination(10)
-            spark.streams.resetTerminated()
-        for query in result:
-            query.awaitTermination()
-    elif isinstance(result, DataFrame):
-        result.show(truncate=False)
+    job = options.job
+    arguments = {name: _argument(spark, options, p) for name, p in inspect.signature(job).parameters.items()}
+    if options.backfill:
+        replay_messages(
+            arguments["messages"], lambda stream, run: job(**arguments | {"messages": stream, "run": run})
+        )
+    elif _is_stream(job):
+        _await_all(job(**arguments))
+    elif isinstance(report := job(**arguments), DataFrame):
+        report.show(truncate=False)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -39,8 +39,8 @@ def decode_file_events(events: DataFrame, scheme: str = "gs") -> DataFrame:
     )
     path = F.concat(F.lit(f"{scheme}://"), bucket, F.lit("/"), name)
     announced = F.when(F.col("error").isNull(), F.struct(bucket, name, path.alias("path")))
-    judged = steps.withColumn("error", evaluated_once(error)).withColumn("_announced", announced)
-    return judged.select(*events.columns, "_announced.*", "error")
+    checked = steps.withColumn("error", evaluated_once(error)).withColumn("_announced", announced)
+    return checked.select(*events.columns, "_announced.*", "error")
 
 
 def announcements(decoded: DataFrame) -> DataFrame:

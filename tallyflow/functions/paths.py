@@ -28,7 +28,8 @@ def enclosing_folders(path: ColumnOrName) -> Column:
 
 def uri_to_path(uri: ColumnOrName) -> Column:
     """Undo the percent-encoding of a file's URI. A plus sign is part of the name, not a space."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    uri = as_column(uri)
+    return F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
 
 
 def folder_label(value: ColumnOrName) -> Column:

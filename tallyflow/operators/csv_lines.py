@@ -66,7 +66,7 @@ def parse_csv_column(
 def fields_by_position(
     lines: DataFrame, names: Sequence[str], positions: Column | None = None, *, separator: str = ","
 ) -> DataFrame:
-    """Replace the ``body`` of each line by the named fields, as text, without judging the line.
+    """Replace the ``body`` of each line by the named fields, as text, without checking the line.
 
     The fields are the first ones, unless ``positions`` is an array that says where each stands.
     Blank lines are skipped, empty and missing fields are null, and extra ones are ignored.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyflow.operators.joins import join_lookup, slice_count
+from tallyflow.plans.sizing import partitions_for
 from tallyflow.plans.workspace import materialize, materialize_bucketed
 
 _LINKS_IN_MEMORY = 2_000_000
@@ -102,7 +103,7 @@ def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) ->
     nodes = materialize(nodes.withColumn("inflow", F.lit(0.0)), "nodes")
     sliced = join_lookup(arcs, nodes.select(F.col("node").alias("source"), "slices"), "source")
     sliced = sliced.withColumn("slice", F.pmod(F.hash("target"), "slices")).drop("slices")
-    layout = materialize_bucketed(sliced, ["source", "slice"], "edges")
+    layout = materialize_bucketed(sliced, ["source", "slice"], partitions_for(edges), "edges")
 
     node_count = max(nodes.count(), 1)
     state, shared = nodes, 1 / node_count

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Spark does not split a scan into pieces smaller than this by default.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+# Below this, starting a task costs more than the work that it takes on.
+_WORTH_A_TASK_BYTES = 256 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -27,6 +29,16 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def partitions_for(rows: DataFrame) -> int:
+    """A partition count for layouts that adaptive execution cannot resize, such as buckets or state.
+
+    It is the shuffle width for large inputs. Small ones get fewer, as each partition costs files.
+    """
+    spark, size = rows.sparkSession, estimated_bytes(rows)
+    busy_cores = min(spark.sparkContext.defaultParallelism, size // _WORTH_A_TASK_BYTES + 2)
+    return min(shuffle_width(spark), max(busy_cores, size // _SMALLEST_SPLIT_BYTES))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal an input that is too small to be split over all cores, ahead of costly per-row work.
 
@@ -34,6 +46,6 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
-    if _SMALLEST_SPLIT_BYTES // 16 < size < cores * _SMALLEST_SPLIT_BYTES // 2:
+    if _WORTH_A_TASK_BYTES < size < cores * _SMALLEST_SPLIT_BYTES // 2:
         return rows.repartition(cores)
     return rows

@@ -14,7 +14,6 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyflow.plans.sizing import shuffle_width
 from tallyflow.storage import OwnedFolder
 
 _MOST_BUCKETS = 100_000
@@ -87,10 +86,10 @@ def materialize(rows: DataFrame, label: str = "stage") -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_bucketed(rows: DataFrame, keys: Sequence[str], label: str = "stage") -> DataFrame:
+def materialize_bucketed(rows: DataFrame, keys: Sequence[str], buckets: int, label: str) -> DataFrame:
     """Like :func:`materialize`, but laid out so that repeated joins on the keys don't shuffle it."""
     spark = rows.sparkSession
-    table, buckets = scratch_table(spark, label), min(shuffle_width(spark), _MOST_BUCKETS)
+    table, buckets = scratch_table(spark, label), min(buckets, _MOST_BUCKETS)
     writer = rows.repartition(buckets, *keys).write.format("parquet")
     writer.bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(table)
     return spark.table(table)

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timezone
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow import storage
@@ -48,7 +48,7 @@ def read_count_lines(spark: SparkSession, paths: Paths, key: str = "word") -> Da
     return parsed.select(F.col("line.key").alias(key), "line.count")
 
 
-def _csv_writer(rows: DataFrame, rows_per_file: int = _ROWS_PER_CSV_FILE):
+def _csv_writer(rows: DataFrame, rows_per_file: int = _ROWS_PER_CSV_FILE) -> DataFrameWriter:
     return rows.write.mode("overwrite").options(
         **_CSV_DIALECT, maxRecordsPerFile=rows_per_file, partitionOverwriteMode="static"
     )

@@ -12,7 +12,7 @@ from tallyflow.operators.csv_lines import fields_by_position, parse_csv_column
 from tallyflow.operators.joins import join_lookup
 from tallyflow.operators.schemas import Schema
 from tallyflow.plans.workspace import materialize
-from tallyflow.sources.text import Paths, scan_text_with_headers
+from tallyflow.sources.text import Paths, scan_data_lines, scan_headers
 
 # Beyond this many different names, the first lines of the files are data rather than headers.
 _MOST_COLUMNS = 10_000
@@ -22,11 +22,6 @@ def _text_schema(names: Sequence[str]) -> str:
     return ", ".join(f"`{name}` string" for name in names)
 
 
-def scan_data_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The ``file_path`` and ``body`` of every line but each file's first."""
-    return scan_text_with_headers(spark, paths).where("NOT is_header").drop("is_header")
-
-
 def _all_names(headers: DataFrame) -> list[str]:
     names = headers.select(F.posexplode(split_fields("body")))
     places = names.where("col != ''").groupBy("col").agg(F.min("pos").alias("pos"))
@@ -45,21 +40,20 @@ def scan_csv_header(
     layouts differ. Here a name that a header lacks gives nulls, and of a repeated name the first
     counts. Without ``names`` the result has every field that any header names.
     """
-    lines = scan_text_with_headers(spark, paths, root)
+    headers, lines = scan_headers(spark, paths, root), scan_data_lines(spark, paths, root)
+    if names is None:
+        headers = materialize(headers, "headers")
+        names = _all_names(headers)
+
     seen = Observation()
-    headers = lines.where("is_header").select("file_path", "body")
-    headers = headers.observe(seen, F.min("body").alias("least"), F.max("body").alias("greatest"))
-    headers = materialize(headers, "headers")
-    names = names or _all_names(headers)
-
-    data = lines.where("NOT is_header").drop("is_header")
-    if seen.get["least"] == seen.get["greatest"]:
-        # All files share one header, so no line has to be joined to its own.
-        shared = spark.sql("VALUES (?) AS t(body)", [seen.get["least"] or ""])
-        [positions] = shared.select(header_positions("body", names)).first()
-        return fields_by_position(data, names, F.lit(positions))
     layouts = headers.select("file_path", header_positions("body", names).alias("_positions"))
-    placed = join_lookup(data, layouts, "file_path")
+    layouts = layouts.observe(seen, F.min("_positions").alias("least"), F.max("_positions").alias("greatest"))
+    layouts = materialize(layouts, "layouts")
+    least, greatest = (list(seen.get[name] or [-1] * len(names)) for name in ("least", "greatest"))
+    if least == greatest:
+        # All files have the fields in the same places, so no line has to be joined to its header.
+        return fields_by_position(lines, names, F.lit(least))
+    placed = join_lookup(lines, layouts, "file_path")
     return fields_by_position(placed, names, F.col("_positions")).drop("_positions")
 
 

@@ -73,16 +73,16 @@ def _file_path(spark: SparkSession, root: str | None) -> Column:
     return F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path)
 
 
-def scan_text_with_headers(spark: SparkSession, paths: Paths, root: str | None = None) -> DataFrame:
-    """Lines as ``file_path``, ``is_header`` and ``body``, a header being a file's first line.
+def scan_headers(spark: SparkSession, paths: Paths, root: str | None = None) -> DataFrame:
+    """Each file's first line, as ``file_path`` and ``body``. Paths are relative to ``root``, if given."""
+    lines = _with_offset_in_split(_split_lines(spark, paths).where("split_start = 0"))
+    return lines.where("offset_in_split = 0").select(_file_path(spark, root).alias("file_path"), "body")
 
-    This takes one pass and no shuffle. Paths are given relative to ``root``, if there is one.
-    """
-    lines = _with_offset_in_split(_split_lines(spark, paths))
-    is_header = (F.col("split_start") == 0) & (F.col("offset_in_split") == 0)
-    return lines.select(
-        _file_path(spark, root).alias("file_path"), is_header.alias("is_header"), "body"
-    )
+
+def scan_data_lines(spark: SparkSession, paths: Paths, root: str | None = None) -> DataFrame:
+    """The lines that :func:`scan_headers` leaves, from one pass without a shuffle."""
+    lines = _with_offset_in_split(_split_lines(spark, paths)).where("split_start > 0 OR offset_in_split > 0")
+    return lines.select(_file_path(spark, root).alias("file_path"), "body")
 
 
 def _later_split_offsets(lines: DataFrame) -> DataFrame:

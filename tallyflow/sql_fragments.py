@@ -84,7 +84,7 @@ DECODED_EVENTS = """(
             try(decode(bytes)) AS text,
             CASE WHEN json_valid(text) THEN text::JSON END AS document
         FROM file_events),
-    judged AS (
+    checked AS (
         SELECT *, CASE
             WHEN coalesce(event_data, '') = '' THEN 'missing'
             WHEN bytes IS NULL THEN 'base64'
@@ -99,7 +99,7 @@ DECODED_EVENTS = """(
         CASE WHEN error IS NULL THEN document ->> 'bucket' END AS bucket,
         CASE WHEN error IS NULL THEN document ->> 'name' END AS name,
         bucket || '/' || name AS file_path
-    FROM judged)"""
+    FROM checked)"""
 
 
 def time_bucket(instant: str, seconds: int = 30) -> str:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyflow.functions.decoding import is_broken_utf8
+from tallyflow.plans.sizing import partitions_for
 from tallyflow.plans.workspace import materialize_bucketed
 from tallyflow.session import scoped_settings
 from tallyflow.sinks.merge import merge_into
@@ -103,7 +104,8 @@ def start_unknown_words(
 
     The vocabulary is fixed at the start and stored by bucket, so no batch shuffles it.
     """
-    vocabulary = materialize_bucketed(word_windows.known_words(lines), ["word"], "vocabulary")
+    known = word_windows.known_words(lines)
+    vocabulary = materialize_bucketed(known, ["word"], partitions_for(lines), "vocabulary")
     return [stream_sink_table(word_windows.unknown_words(messages, delay, vocabulary), table, run)]
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyflow import storage
 from tallyflow.events.messages import delivery_lag
 from tallyflow.functions.times import MICROS_PER_SECOND
-from tallyflow.plans.sizing import estimated_bytes, shuffle_width, spread
+from tallyflow.plans.sizing import estimated_bytes, partitions_for, shuffle_width, spread
 from tallyflow.plans.workspace import scratch_folder
 from tallyflow.session import scoped_settings
 from tallyflow.streaming.sinks import StreamRun
@@ -22,8 +22,9 @@ Start = Callable[[DataFrame, StreamRun], list[StreamingQuery]]
 END_OF_INPUT = datetime(9999, 12, 1, tzinfo=timezone.utc)
 
 _BYTES_PER_TASK = 32 * 1024 * 1024
-_LEAST_BYTES_PER_TASK = 128 * 1024
 _FIRST_CLOSING_BATCH = 2**62
+# The next batch follows at once, so there is no use in an empty one that only moves the watermark.
+_NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 def equal_spans(archive: DataFrame, arrival: Column) -> Column:
@@ -44,17 +45,6 @@ def sufficient_delay(messages: DataFrame) -> str:
     return f"{(spread_micros or 0) // MICROS_PER_SECOND + 2} seconds"
 
 
-def _replay_settings(archive: DataFrame) -> dict[str, str]:
-    """Every state partition costs a commit per batch, so a small archive gets only a few."""
-    spark, size = archive.sparkSession, estimated_bytes(archive)
-    busy_cores = min(spark.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_TASK + 2)
-    partitions = min(shuffle_width(spark), max(busy_cores, size // _BYTES_PER_TASK))
-    return {
-        "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
-
-
 def _stage(archive: DataFrame, batch: Column, closing: DataFrame | None, folder: str) -> list[str]:
     """Write each batch to a folder of its own, and return these folders in order."""
     spark = archive.sparkSession
@@ -100,7 +90,7 @@ def replay(
         for number, waiting in enumerate(batches):
             storage.rename(spark, waiting, f"{folder}/inbox/{number}")
             if not queries:
-                with scoped_settings(spark, _replay_settings(archive)):
+                with scoped_settings(spark, _NO_EMPTY_BATCHES):
                     queries = start(stream, run)
             for query in queries:
                 query.processAllAvailable()
@@ -121,4 +111,6 @@ def replay_messages(
         batch = equal_spans(messages, F.unix_seconds("delivered_at"))
     times = (F.lit(END_OF_INPUT).alias(name) for name in ("publish_time", "delivered_at"))
     closing = messages.sparkSession.range(1, numPartitions=1).select(*times)
-    replay(messages, batch, start, closing=closing, restart=restart)
+    state_partitions = {"spark.sql.shuffle.partitions": str(partitions_for(messages))}
+    with scoped_settings(messages.sparkSession, state_partitions):
+        replay(messages, batch, start, closing=closing, restart=restart)

@@ -75,8 +75,9 @@ def rank_closed_windows(counts: DataFrame, k: int = 5) -> DataFrame:
 
 
 def trending_words(messages: DataFrame, delay: str, minimum: int = 5, factor: int = 3) -> DataFrame:
-    """The words with at least ``minimum`` occurrences in a window and ``factor`` times as many as
-    in the window before. A sliding window of twice the length holds both counts, in its halves.
+    """The words seen ``minimum`` times in a window, and ``factor`` times as often as in the one before.
+
+    A sliding window of twice the length holds both counts, in its halves.
     """
     both = F.window("publish_time", f"{2 * WINDOW_SECONDS} seconds", WINDOW)
     middle = F.col("window.start") + F.expr(f"INTERVAL {WINDOW}")
@@ -94,7 +95,7 @@ def trending_words(messages: DataFrame, delay: str, minimum: int = 5, factor: in
 
 
 def word_sessions(messages: DataFrame, delay: str, gap: str = WINDOW, minimum: int = 2) -> DataFrame:
-    """The stretches in which a word occurs at least ``minimum`` times, never ``gap`` apart or more."""
+    """The stretches in which a word occurs at least ``minimum`` times, at most ``gap`` apart."""
     sessions = (
         message_words(messages, delay)
         .groupBy(F.session_window("publish_time", gap), "word")

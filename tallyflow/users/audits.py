@@ -4,7 +4,7 @@ The comparisons stack their two sides and group them instead of joining, so a re
 count and never multiplies rows.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.csv_fields import split_fields
@@ -156,7 +156,7 @@ def column_profile(table: DataFrame) -> DataFrame:
     value, rows = F.col("value"), F.col("rows")
     commonest = F.min(F.when(value.isNotNull(), F.struct((-rows).alias("negated"), value)))
 
-    def rows_where(condition):
+    def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, rows).otherwise(0))
 
     return values.groupBy("column_name").agg(

@@ -1,6 +1,6 @@
 """What the daily exports say over time: latest records, profession periods and a change feed."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyflow.sinks.merge import merge_into
@@ -40,7 +40,7 @@ def run_latest_upsert(lines: DataFrame, data_time: int, table: str) -> None:
     merge_into(changes, table, "id", _keep_latest)
 
 
-def _timeline():
+def _timeline() -> WindowSpec:
     """A user's days in order. There is one row per day, which bounds the window."""
     return Window.partitionBy("id").orderBy("data_time")
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tallyflow.operators.csv_lines import check_csv_column, parse_csv_column
 from tallyflow.plans.workspace import materialize
-from tallyflow.sinks.files import sink_fanout
 from tallyflow.sinks.tables import (
     sink_table_overwrite,
     sink_table_partition,
@@ -27,15 +26,13 @@ def run_load_with_quarantine(lines: DataFrame, users_table: str, quarantine_tabl
     A bad line keeps its text, its place and the reason, so that it can be repaired at the source.
     """
     is_bad = F.col("reason").isNotNull()
-    judged = checked_user_lines(lines).select(
+    checked = checked_user_lines(lines).select(
         F.when(~is_bad, F.struct(*USER_FIELDS)).alias("user"),
         F.when(is_bad, F.struct("file_path", "byte_offset", "body", "reason")).alias("rejected"),
     )
-
-    def sink_part(part: str, table: str):
-        return lambda rows: sink_table_overwrite(rows.dropna(subset=part).select(f"{part}.*"), table)
-
-    sink_fanout(judged, sink_part("user", users_table), sink_part("rejected", quarantine_table))
+    checked = materialize(checked, "checked")
+    for part, table in (("user", users_table), ("rejected", quarantine_table)):
+        sink_table_overwrite(checked.where(F.col(part).isNotNull()).select(f"{part}.*"), table)
 
 
 def _dated(lines: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.text import to_upper
@@ -86,7 +86,7 @@ def _counts_by_tokenizer(lines: DataFrame, names: Iterable[str]) -> DataFrame:
 def tokenizer_comparison(lines: DataFrame) -> DataFrame:
     """For each tokenizer: its tokens, and how many of them are distinct, empty or seen once."""
 
-    def figures(name: str):
+    def figures(name: str) -> Column:
         count = F.col(f"{name}_count")
         return F.struct(
             F.lit(name).alias("tokenizer"),

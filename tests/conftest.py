@@ -1,13 +1,14 @@
 """The Spark session and the tables that all tests share."""
 
 import os
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallyflow.plans.workspace import release_workspace, scratch_table
 from tallyflow.session import get_session, scoped_settings
-from tests.comparing import AS_IF_LARGE, assert_matches_sql
+from tests.comparing import AS_IF_LARGE, assert_matches_sql, plan_of
 from tests.lakes import write_lake, write_odd_lake
 
 
@@ -88,7 +89,9 @@ def sql_comparisons(request, spark, small_lake, odd_lake, empty_lake):
         data_dir, settings = lakes[lake]
         session = spark.newSession()
         with scoped_settings(session, settings):
-            assert_matches_sql(query(session, data_dir), data_dir, statement)
+            rows = query(session, data_dir)
+            assert_matches_sql(rows, data_dir, statement)
+            assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(rows))
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params for item in selected if "sql_comparisons" in item.fixturenames]

@@ -39,6 +39,13 @@ def test_a_stream_stops_when_it_has_caught_up(spark, odd_lake, tmp_path, table):
     assert spark.table(table).where("word = 'up' AND count = 5 * deliveries").count() == 1
 
 
+def test_a_backfill_closes_every_window(spark, odd_lake, table):
+    archive = f"{odd_lake}/topic_messages.parquet"
+    run(spark, "stream-topic-health", "--messages", archive, "--table", table, "--backfill")
+    spark.catalog.refreshTable(table)
+    assert sum(row.deliveries for row in spark.table(table).collect()) == spark.read.parquet(archive).count()
+
+
 def test_a_query_over_the_lake(spark, small_lake, tmp_path):
     run(spark, "query", "--name", "top_words", "--data-dir", small_lake, "--output", tmp_path)
     assert spark.read.parquet(str(tmp_path)).count() == 100
