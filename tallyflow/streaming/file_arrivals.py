@@ -44,8 +44,9 @@ def start_file_arrivals(
     """Count the words of each file when a notification first announces it.
 
     A file's content is its rows in ``lines_table`` at that time. ``TABLE_files`` lists the files
-    that were announced, and invalid notifications are set aside in ``TABLE_rejects``. With
-    ``text_output``, every result is also written there as a text folder of its own.
+    that have a result, so one that wasn't there yet is tried again when it is next announced.
+    Invalid notifications are set aside in ``TABLE_rejects``. With ``text_output``, every result is
+    also written there as a text folder of its own.
     """
     spark = events.sparkSession
     results = BatchTable(spark, table, _RESULT_SCHEMA)
@@ -60,9 +61,10 @@ def start_file_arrivals(
         new_files = materialize(announced.join(repeated, "file_path", "left_anti"), "new_files")
         spark.catalog.refreshTable(lines_table)
         results.write(_results(_lines_of(new_files, spark.table(lines_table))), batch_id)
+        written = results.rows_of(batch_id)
         if text_output:
-            run_file_results_export(results.rows_of(batch_id), text_output)
-        known_files.write(new_files, batch_id)
+            run_file_results_export(written, text_output)
+        known_files.write(written.select("file_path").distinct(), batch_id)
 
     return [stream_sink_batches(decode_file_events(events), count_new_files, run)]
 

@@ -43,6 +43,12 @@ def test_only_the_first_line_of_a_file_is_its_header(spark, tmp_path, tiny_split
     assert bag(rows) == bag([line.split(",") for line in [*lines[1:], "1,"]])
 
 
+def test_a_later_filter_does_not_change_which_line_is_the_header(spark, tmp_path):
+    root = write_files(tmp_path, {"a.csv": ["id", "1", "2"], "b.csv": ["", "1"]})
+    assert text.scan_data_lines(spark, root).where("body = '1'").count() == 2
+    assert text.scan_headers(spark, root).where("body = '1'").count() == 0
+
+
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     files = {"a.csv": ["id,city", "1,Lodz,extra", " ", "2"], "b.csv": ['"city",zip,id,id', "Rome,00100,3,4"]}
     rows = csv_files.scan_csv_header(spark, write_files(tmp_path, files)).drop("file_path")

@@ -107,7 +107,7 @@ def test_a_file_is_counted_once_however_often_it_is_announced(spark, deploy, tmp
     places = {"lines_table": f"{table}_text", "text_output": str(tmp_path / "out")}
     job = deploy("file_events", file_arrivals.start_file_arrivals, **places)
     land(("b/one", 1, "x y x"), ("b/silent", 1, "z"))
-    job.deliver([(1, START, announcing("b/one")), (2, START, "not base64")])
+    job.deliver([(0, START, announcing("b/one")), (1, START, announcing("b/two")), (2, START, "not base64")])
     land(("b/two", 1, "x"))
     job.deliver([(3, START, announcing("b/one")), (4, START, announcing("b/two"))])
     job.repeat_last_batch()
