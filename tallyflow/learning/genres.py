@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyflow.learning.classifier import Classifier, train_balanced_votes
 from tallyflow.operators.aggregates import sum_by_key
 from tallyflow.operators.joins import join_lookup
+from tallyflow.operators.relational import union_all
 from tallyflow.plans.workspace import materialize
 from tallyflow.sinks.tables import sink_table_overwrite
 from tallyflow.words.occurrences import lower_counts
@@ -20,9 +21,13 @@ def _features(lines: DataFrame, files: DataFrame) -> DataFrame:
     return lower_counts(chosen, "file_path").withColumnRenamed("word", "feature")
 
 
+def _examples(files: DataFrame) -> DataFrame:
+    return files.where("genre IS NOT NULL").select("file_path", F.col("genre").alias("label"))
+
+
 def run_genre_training(lines: DataFrame, files: DataFrame, model_folder: str) -> None:
     """Learn genres from those of the files that have one, and store the model."""
-    examples = files.where("genre IS NOT NULL").select("file_path", F.col("genre").alias("label"))
+    examples = _examples(files)
     train_balanced_votes(examples, _features(lines, examples), "file_path").save(model_folder)
 
 
@@ -38,3 +43,23 @@ def predict_genres(lines: DataFrame, files: DataFrame, model_folder: str) -> Dat
 def run_genre_labelling(lines: DataFrame, files: DataFrame, model_folder: str, table: str) -> None:
     """Replace a table with the genres that a stored model predicts for the files."""
     sink_table_overwrite(predict_genres(lines, files, model_folder), table)
+
+
+def doubtful_genres(lines: DataFrame, files: DataFrame, folds: int = 3) -> DataFrame:
+    """The labelled files with words whose genre a model of the other files would not have given.
+
+    The files are dealt into folds, and each fold is labelled by a model that never saw it. The more
+    ``words`` a listed file has, the likelier it is that its label is what's wrong.
+    """
+    examples = _examples(files)
+    features = materialize(_features(lines, examples), "features")
+    sizes = sum_by_key(features, "file_path", "count", "words")
+    items = sizes.join(files.select("file_path", "genre"), "file_path")
+    fold = F.pmod(F.hash("file_path"), F.lit(folds))
+
+    def label_fold(number: int) -> DataFrame:
+        model = train_balanced_votes(examples.where(fold != number), features, "file_path")
+        return model.predict(items.where(fold == number), features.where(fold == number), "file_path")
+
+    labelled = union_all(*map(label_fold, range(folds)))
+    return labelled.where("label != genre").withColumnRenamed("label", "predicted_genre")

@@ -23,6 +23,11 @@ def file_genre_classifier(
     return genres.predict_genres(lines, files.where(~earlier), model_folder)
 
 
+def doubtful_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hand-given genres that the other files' words speak against, to be checked again."""
+    return genres.doubtful_genres(load_text(spark, data_dir), load(spark, data_dir, "text_files"))
+
+
 def profession_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested profession for the users who have none, and for a held-out fifth of the others."""
     users, cities = load(spark, data_dir, "users"), load(spark, data_dir, "cities")

@@ -67,6 +67,18 @@ def run_profession_history(lines: DataFrame, table: str) -> None:
     sink_table_overwrite(profession_history(lines), table)
 
 
+def profession_headcounts(history: DataFrame) -> DataFrame:
+    """For each day on which a profession's users changed: who joined, who left, and how many stay."""
+    ends = history.unpivot("profession", ["valid_from", "valid_to"], "end", "data_time")
+    days = ends.where("data_time IS NOT NULL").groupBy("profession", "data_time")
+    moves = days.agg(
+        F.count_if(F.col("end") == "valid_from").alias("joined"),
+        F.count_if(F.col("end") == "valid_to").alias("left"),
+    )
+    so_far = Window.partitionBy("profession").orderBy("data_time")
+    return moves.withColumn("headcount", F.sum(F.col("joined") - F.col("left")).over(so_far))
+
+
 def daily_changes(lines: DataFrame) -> DataFrame:
     """An ``insert`` for each user's first day, and an ``update`` for each day that changed fields."""
     previous = F.lag(F.struct(*USER_DETAILS)).over(_timeline())

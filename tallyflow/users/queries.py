@@ -144,6 +144,20 @@ USER_PROFESSION_HISTORY_SQL = f"""
         QUALIFY row_number() OVER days = 1 OR profession IS DISTINCT FROM lag(profession) OVER days)"""
 
 
+def profession_headcounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users took up, left and held each profession, day by day."""
+    return history.profession_headcounts(history.profession_history(load(spark, data_dir, "user_lines")))
+
+
+PROFESSION_HEADCOUNTS_SQL = f"""
+    WITH periods AS ({USER_PROFESSION_HISTORY_SQL})
+    SELECT profession, data_time, count(*) FILTER (valid_from = data_time) AS joined,
+        count(*) FILTER (valid_to = data_time) AS "left",
+        count(*) FILTER (valid_to IS NULL OR valid_to > data_time) AS headcount
+    FROM periods JOIN (SELECT DISTINCT valid_from AS data_time FROM periods) ON valid_from <= data_time
+    GROUP BY ALL HAVING joined + "left" > 0"""
+
+
 def user_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which users are new each day, and which fields changed."""
     return history.daily_changes(load(spark, data_dir, "user_lines"))

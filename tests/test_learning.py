@@ -53,6 +53,16 @@ def test_training_on_a_file_without_words(spark, tmp_path, table, genre):
     assert bag(spark.table(table)) == bag([("a", 0, genre)])
 
 
+def test_a_planted_wrong_label_is_the_only_one_doubted(spark):
+    pick = random.Random(6)
+    labels = {f"{genre}/{n}": genre for genre in ("tale", "verse") for n in range(15)}
+    texts = {path: [f"{genre}{pick.randrange(20)} and" for _ in range(30)] for path, genre in labels.items()}
+    labels |= {"tale/0": "verse", "tale/1": None, "no lines": "tale"}
+    files = spark.createDataFrame(list(labels.items()), "file_path string, genre string")
+    doubted = genres.doubtful_genres(text_lines(spark, {**texts, "unlisted": ODD_LINES}), files)
+    assert bag(doubted) == bag([("tale/0", 60, "verse", "tale")])
+
+
 def test_professions_of_held_out_users(spark, medium_lake):
     professions = defaultdict(set)
     for user in load(spark, medium_lake, "users").where("id IS NOT NULL").collect():
