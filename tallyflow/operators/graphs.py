@@ -83,47 +83,58 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = _small_star(materialize(_large_star(links), "links"))
 
 
+def _numbered_nodes(edges: DataFrame) -> DataFrame:
+    """Every ``node`` with an ``id``, its ``outgoing`` weight, and the ``slices`` its edges are cut into."""
+    sources = edges.select("source", F.when(F.col("target").isNotNull(), F.col("weight")))
+    targets = edges.where("target IS NOT NULL").select("target", F.lit(None))
+    nodes = sources.union(targets).toDF("node", "weight").groupBy("node").agg(
+        F.sum("weight").alias("outgoing"), slice_count(edges, F.count("weight")).alias("slices")
+    )
+    return materialize(nodes.withColumn("id", F.monotonically_increasing_id()), "nodes")
+
+
+def _edge_layout(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edges between ids, with their ``share`` of the source's weight, bucketed by source and slice."""
+    sources = nodes.withColumnsRenamed({"node": "source", "id": "source_id"})
+    targets = nodes.select(F.col("node").alias("target"), F.col("id").alias("target_id"))
+    numbered = join_lookup(join_lookup(edges, targets, "target"), sources, "source").select(
+        "source_id",
+        F.pmod(F.hash("target_id"), "slices").alias("slice"),
+        "target_id",
+        (F.col("weight") / F.col("outgoing")).alias("share"),
+    )
+    return materialize_bucketed(numbered, ["source_id", "slice"], partitions_for(edges), "edges")
+
+
 def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """The ``score`` of every ``node`` after a fixed number of iterations from a uniform start.
 
     ``edges`` has one row per ``source`` and ``target`` with a positive ``weight``; a null target
     just declares its source as a node. The score of nodes without outgoing edges is shared by all.
 
-    The edges are laid out once, bucketed by source and with busy sources cut into slices, so an
-    iteration shuffles only scores and partial sums.
+    The edges are laid out once, with busy sources cut into slices, so an iteration neither shuffles
+    nor sorts them. It moves only scores and partial sums.
     """
-    arcs = edges.where("target IS NOT NULL")
-    outgoing = F.when(F.col("target").isNotNull(), F.col("weight"))
-    mentions = edges.select(F.col("source").alias("node"), outgoing.alias("weight")).unionByName(
-        arcs.select(F.col("target").alias("node")), allowMissingColumns=True
-    )
-    nodes = mentions.groupBy("node").agg(
-        F.sum("weight").alias("outgoing"), slice_count(edges, F.count("weight")).alias("slices")
-    )
-    nodes = materialize(nodes.withColumn("inflow", F.lit(0.0)), "nodes")
-    sliced = join_lookup(arcs, nodes.select(F.col("node").alias("source"), "slices"), "source")
-    sliced = sliced.withColumn("slice", F.pmod(F.hash("target"), "slices")).drop("slices")
-    layout = materialize_bucketed(sliced, ["source", "slice"], partitions_for(edges), "edges")
-
+    nodes = _numbered_nodes(edges)
+    layout = _edge_layout(edges, nodes)
+    no_inflow = nodes.select("id", "slices", F.lit(0.0).alias("inflow"))
     node_count = max(nodes.count(), 1)
-    state, shared = nodes, 1 / node_count
+
+    state, shared = no_inflow, 1 / node_count
     for _ in range(iterations):
-        sent = state.where("outgoing IS NOT NULL").select(
-            F.col("node").alias("source"),
+        sent = state.select(
+            F.col("id").alias("source_id"),
             F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
-            ((shared + damping * F.col("inflow")) / F.col("outgoing")).alias("per_weight"),
+            (shared + damping * F.col("inflow")).alias("score"),
         )
-        received = layout.join(sent, ["source", "slice"]).select(
-            F.col("target").alias("node"), (F.col("weight") * F.col("per_weight")).alias("inflow")
+        received = layout.join(sent.hint("shuffle_hash"), ["source_id", "slice"]).select(
+            F.col("target_id").alias("id"), (F.col("share") * F.col("score")).alias("inflow")
         )
-        summed = (
-            nodes.unionByName(received, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(*(F.sum(name).alias(name) for name in ("outgoing", "slices", "inflow")))
-            .withColumn("slices", F.col("slices").cast("int"))
+        summed = no_inflow.unionByName(received, allowMissingColumns=True).groupBy("id").agg(
+            F.max("slices").alias("slices"), F.sum("inflow").alias("inflow")
         )
         flow = Observation()
         state = materialize(summed.observe(flow, F.sum("inflow").alias("total")), "scores")
         # Scores sum to 1, so whatever did not arrive along an edge is what all nodes share.
         shared = (1 - damping * (flow.get.get("total") or 0)) / node_count
-    return state.select("node", (shared + damping * F.col("inflow")).alias("score"))
+    return nodes.join(state, "id").select("node", (shared + damping * F.col("inflow")).alias("score"))

@@ -12,11 +12,10 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
 
 from tallyflow.functions.columns import Names, as_names
 from tallyflow.operators.cleaning import row_error_policy
-from tallyflow.plans.sizing import fits_broadcast, shuffle_width
+from tallyflow.plans.sizing import fits_broadcast, salt, shuffle_width
 from tallyflow.plans.workspace import materialize
 
 JoinType = Literal["inner", "left"]
@@ -43,17 +42,11 @@ def _heavy_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     return F.broadcast(heavy.orderBy(F.desc("_size"), *keys).limit(_MOST_SLICED_KEYS).drop("_size"))
 
 
-def _scatter(rows: DataFrame) -> Column:
-    """A number that spreads rows, copies included, and is the same when a task is run again."""
-    plain = [f.name for f in rows.schema if isinstance(f.dataType, (NumericType, StringType))]
-    return F.hash(F.lit(0), *plain).cast("bigint") + F.spark_partition_id()
-
-
 def _assign_slices(rows: DataFrame, heavy: DataFrame, keys: list[str], name: str) -> DataFrame:
     """Put each row in one slice of its key. Null keys match nothing, so they may go anywhere."""
     keyless = reduce(or_, (F.col(key).isNull() for key in keys))
     slices = F.when(keyless, 4 * shuffle_width(rows.sparkSession)).otherwise(F.col("_slices"))
-    chosen = F.pmod(_scatter(rows), F.coalesce(slices, F.lit(1)))
+    chosen = salt(rows, F.coalesce(slices, F.lit(1)))
     return rows.join(heavy, keys, "left").withColumn(name, chosen).drop("_slices")
 
 

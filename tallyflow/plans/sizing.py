@@ -1,6 +1,8 @@
 """Size checks that decide between a broadcast and a shuffle, and how far work is spread."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 # Spark does not split a scan into pieces smaller than this by default.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
@@ -49,3 +51,13 @@ def spread(rows: DataFrame) -> DataFrame:
     if _WORTH_A_TASK_BYTES < size < cores * _SMALLEST_SPLIT_BYTES // 2:
         return rows.repartition(cores)
     return rows
+
+
+def salt(rows: DataFrame, ways: Column | int) -> Column:
+    """A number below ``ways`` for each row, to split up rows that share a key.
+
+    The row's content spreads different rows and its partition spreads copies. Unlike a random
+    number it comes out the same when a lost task is run again, so no row is lost or doubled.
+    """
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, (NumericType, StringType))]
+    return F.pmod(F.hash(F.lit(0), *plain).cast("bigint") + F.spark_partition_id(), F.lit(ways))
