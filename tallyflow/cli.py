@@ -86,6 +86,10 @@ def commands() -> dict[str, Callable]:
     }
 
 
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).partition("\n")[0]
+
+
 def _is_stream(job: Callable) -> bool:
     return job.__name__.startswith("start_")
 
@@ -112,7 +116,8 @@ def _add_option(parser: argparse.ArgumentParser, job: Callable, parameter: inspe
     elif get_origin(kind) is list:
         parser.add_argument(flag, nargs="+", type=_PARSERS.get(get_args(kind)[0], str), **presence)
     elif job is run_query and parameter.name == "name":
-        parser.add_argument(flag, choices=sorted(lake_queries()), **presence)
+        parser.add_argument(flag, choices=list(lake_queries()), metavar="NAME", **presence)
+        parser.epilog = "\n".join(f"{name}: {_summary(query)}" for name, query in lake_queries().items())
     elif kind is not SparkSession:
         parser.add_argument(flag, type=_PARSERS.get(get_origin(kind) or kind, str), **presence)
 
@@ -122,8 +127,12 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyflow", description="Run a job on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in commands().items():
-        text = inspect.getdoc(job)
-        subparser = subparsers.add_parser(name, help=text.partition("\n\n")[0], description=text)
+        subparser = subparsers.add_parser(
+            name,
+            help=_summary(job),
+            description=inspect.getdoc(job),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         subparser.set_defaults(job=job, backfill=False)
         for parameter in inspect.signature(job).parameters.values():
             _add_option(subparser, job, parameter)

@@ -22,8 +22,10 @@ def _misra_gries(values: DataFrame, counters: int) -> DataFrame:
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept, total = schema.empty_table(), 0
         for batch in batches:
-            total += batch.num_rows
-            fresh = pa.table(batch.column(0).value_counts().flatten(), schema=schema)
+            [column] = batch.columns
+            items = (column.flatten() if pa.types.is_list(column.type) else column).drop_null()
+            total += len(items)
+            fresh = pa.table(items.value_counts().flatten(), schema=schema)
             grouped = pa.concat_tables([kept, fresh]).group_by("value", use_threads=False)
             merged = grouped.aggregate([("count", "sum")])
             counts = merged["count_sum"].to_numpy()
@@ -39,12 +41,12 @@ def _misra_gries(values: DataFrame, counters: int) -> DataFrame:
 def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     """The strings that make up at least ``share`` of a column, with an ``estimate`` and the ``total``.
 
-    One pass with ``4 / share`` counters per task (Misra and Gries, 1982). In any row order, no
-    such value is missed, none below three quarters of the share is reported, and an estimate is
-    too low by at most a quarter of the share of the total.
+    The column holds strings or arrays of them. It is read once, with ``4 / share`` counters per
+    task (Misra and Gries, 1982). In any row order, no such value is missed, none below three
+    quarters of the share is reported, and an estimate is too low by at most a quarter of the share
+    of the total.
     """
-    values = rows.select(column).where(F.col(column).isNotNull())
-    summaries = materialize(_misra_gries(values, int(np.ceil(4 / share))), "counters")
+    summaries = materialize(_misra_gries(rows.select(column), int(np.ceil(4 / share))), "counters")
     total = summaries.where("value IS NULL").agg(F.sum("count")).scalar()
     estimates = summaries.where("value IS NOT NULL").groupBy(F.col("value").alias(column))
     estimates = estimates.agg(F.sum("count").alias("estimate")).withColumn("total", total)

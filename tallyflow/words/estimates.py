@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyflow.functions.tokenizers import tokens_word
 from tallyflow.operators.sketches import count_min_lookup, count_min_table, frequent_values
 from tallyflow.sinks.tables import sink_table_overwrite, sink_table_partitions
 from tallyflow.words.occurrences import dated_lines, occurrences
@@ -47,7 +48,7 @@ def vocabulary_between(summaries: DataFrame, first_day: date, last_day: date) ->
 
 def frequent_words(lines: DataFrame, share: float = 0.001) -> DataFrame:
     """The words that make up at least ``share`` of the text, without counting the vocabulary."""
-    frequent = frequent_values(occurrences(lines), "word", share)
+    frequent = frequent_values(lines.select(tokens_word("body").alias("word")), "word", share)
     return frequent.withColumnRenamed("total", "total_words")
 
 
