@@ -82,7 +82,8 @@ def file_topics(
     A row of the ``kind`` ``word`` gives the ``weight`` and ``rank`` of a word in a ``topic``, and
     one of the kind ``file`` a topic's share and rank in a file. ``item`` is the word or the file.
     """
-    matrix = CountMatrix(lower_occurrences(lines, "file_path"), "file_path", "word", _SMOOTHING)
+    sightings = lower_occurrences(lines, "file_path").withColumn("count", F.lit(1))
+    matrix = CountMatrix(sightings, "file_path", "word", _SMOOTHING)
     basis = _learn(matrix, topics, passes, seed)
     parts = {"word": _leading_words(lines, basis, leading_words), "file": _file_mixtures(matrix, basis)}
     return union_tagged(parts, "kind")

@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 from tallyflow import storage
 from tallyflow.operators.schemas import Schema, as_struct
 
+# RFC 4180 files in a tree, each with a header. Spark fails on a line with more than maxColumns fields,
+# even though it would ignore them.
+_CSV_TABLE = {
+    "header": "true",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "maxColumns": "1000000",
+    "recursiveFileLookup": "true",
+}
+
 
 def scan_table(
     spark: SparkSession,
@@ -30,16 +40,7 @@ def define_csv_table(spark: SparkSession, name: str, path: str, schema: Schema)
     columns bind by position. Dropping the table leaves the files alone.
     """
     if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(
-            name,
-            path=storage.qualify(spark, path),
-            source="csv",
-            schema=as_struct(schema),
-            header="true",
-            escape='"',
-            charToEscapeQuoteEscaping='"',
-            recursiveFileLookup="true",
-        )
+        spark.catalog.createTable(name, storage.qualify(spark, path), "csv", as_struct(schema), **_CSV_TABLE)
 
 
 def scan_external_table(spark: SparkSession, name: str, path: str, schema: Schema) -> DataFrame:

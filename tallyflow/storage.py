@@ -40,11 +40,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def has_entries(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder is there and holds anything, hidden files included."""
+    filesystem, location = _resolve(spark, folder)
+    return filesystem.exists(location) and len(filesystem.listStatus(location)) > 0
+
+
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of the folders directly in a folder; none if it is missing."""
+    """The sorted names of the folders directly in a folder."""
     filesystem, location = _resolve(spark, folder)
     if not filesystem.exists(location):
-        return []
+        raise FileNotFoundError(folder)
     entries = filesystem.listStatus(location)
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 

@@ -49,9 +49,9 @@ def start_file_arrivals(
     also written there as a text folder of its own.
     """
     spark = events.sparkSession
-    results = BatchTable(spark, table, _RESULT_SCHEMA)
-    known_files = BatchTable(spark, f"{table}_files", "file_path string")
-    rejects = BatchTable(spark, f"{table}_rejects", f"{events.schema.toDDL()}, error string")
+    results = BatchTable(spark, table, _RESULT_SCHEMA, run)
+    known_files = BatchTable(spark, f"{table}_files", "file_path string", run)
+    rejects = BatchTable(spark, f"{table}_rejects", f"{events.schema.toDDL()}, error string", run)
 
     def count_new_files(batch: DataFrame, batch_id: int) -> None:
         decoded = materialize(batch, "notifications")

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyflow import storage
 from tallyflow.events.messages import delivery_lag
 from tallyflow.functions.times import MICROS_PER_SECOND
-from tallyflow.plans.sizing import estimated_bytes, partitions_for, salt, shuffle_width
+from tallyflow.plans.sizing import estimated_bytes, partitions_for, shuffle_width
 from tallyflow.plans.workspace import scratch_folder
 from tallyflow.session import scoped_settings
 from tallyflow.streaming.sinks import StreamRun
@@ -48,10 +48,8 @@ def sufficient_delay(messages: DataFrame) -> str:
 def _stage(archive: DataFrame, batch: Column, closing: DataFrame | None, folder: str) -> list[str]:
     """Write each batch to a folder of its own, and return these folders in order."""
     spark = archive.sparkSession
-    # The shuffle gives each batch a file per task, however the archive itself is ordered.
-    files = partitions_for(archive)
-    rows = archive.withColumns({"batch": batch.cast("bigint"), "file": salt(archive, files)})
-    rows = rows.repartition(files, "batch", "file").drop("file")
+    # The shuffle gives each batch one file per task, of even size, however the archive is laid out.
+    rows = archive.repartition(partitions_for(archive)).withColumn("batch", batch.cast("bigint"))
     if closing is not None:
         twice = F.explode(F.lit([_FIRST_CLOSING_BATCH, _FIRST_CLOSING_BATCH + 1]))
         rows = rows.unionByName(closing.withColumn("batch", twice), allowMissingColumns=True)

@@ -1,6 +1,6 @@
 """Starting streaming queries whose output holds every row exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 
@@ -61,10 +61,20 @@ def _defaults(spark: SparkSession, run: StreamRun) -> AbstractContextManager:
     return default_settings(spark, _STATE_DEFAULTS | (_LOCAL_DISK_DEFAULTS if is_local else {}))
 
 
+def _claim_table(
+    spark: SparkSession, table: str, schema: Schema, run: StreamRun, partition_by: Sequence[str] = ()
+) -> None:
+    """A new checkpoint numbers its batches from 0, so it would skip or replace another one's output."""
+    ensure_table(spark, table, schema, partition_by)
+    is_new = not storage.has_entries(spark, run.checkpoint)
+    if is_new and storage.has_entries(spark, table_location(spark, table)):
+        raise ValueError(f"table {table} was not written from the checkpoint {run.checkpoint}")
+
+
 def stream_sink_table(rows: DataFrame, table: str, run: StreamRun) -> StreamingQuery:
     """Append a stream to a Parquet table of its own, which is created if it is missing."""
     spark = rows.sparkSession
-    ensure_table(spark, table, rows.schema)
+    _claim_table(spark, table, rows.schema, run)
     with _defaults(spark, run):
         # toTable percent-encodes the location, and so misses a folder with a space in its path.
         return _writer(rows, run).format("parquet").start(table_location(spark, table))
@@ -91,10 +101,10 @@ def stream_id(batch: DataFrame) -> str:
 class BatchTable:
     """A table with one ``batch_id`` partition per batch, which a second attempt replaces."""
 
-    def __init__(self, spark: SparkSession, name: str, schema: Schema) -> None:
+    def __init__(self, spark: SparkSession, name: str, schema: Schema, run: StreamRun) -> None:
         self._spark, self._name = spark, name
         columns = StructType([*as_struct(schema), StructField(BATCH_COLUMN, LongType())])
-        ensure_table(spark, name, columns, partition_by=[BATCH_COLUMN])
+        _claim_table(spark, name, columns, run, partition_by=[BATCH_COLUMN])
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch."""
@@ -115,5 +125,5 @@ def stream_sink_finished(
 ) -> StreamingQuery:
     """Append ``finish(batch)`` to a :class:`BatchTable`, for steps that a streaming plan can't hold."""
     spark = rows.sparkSession
-    output = BatchTable(spark, table, finish(spark.createDataFrame([], rows.schema)).schema)
+    output = BatchTable(spark, table, finish(spark.createDataFrame([], rows.schema)).schema, run)
     return stream_sink_batches(rows, lambda batch, batch_id: output.write(finish(batch), batch_id), run)

@@ -69,6 +69,15 @@ def test_a_window_is_emitted_once_and_later_rows_are_dropped(deploy):
     assert [bytes(row.payload) for row in job.rows("_rejects").collect()] == [b"\xff"]
 
 
+@pytest.mark.parametrize("start", [jobs.start_sliding_counts, jobs.start_window_top_words])
+def test_a_new_checkpoint_cannot_take_over_a_filled_table(deploy, tmp_path, start):
+    job = deploy("topic_messages", start, delay="0 seconds")
+    job.deliver([message(0, b"a a"), message(999, None)])
+    job.folder = tmp_path / "elsewhere"
+    with pytest.raises(ValueError, match="not written from the checkpoint"):
+        job.deliver([message(1000)])
+
+
 def test_a_redelivery_is_recognized_after_a_restart(deploy):
     job = deploy("topic_messages", jobs.start_wordcount_once, delay="1 minute")
     job.deliver([message(1), message(1)])

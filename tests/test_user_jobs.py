@@ -72,6 +72,8 @@ def test_translated_counts_are_not_regrouped(spark, root, tmp_path):
 def test_versions_are_united_by_header(spark, root, table):
     for _ in range(2):
         jobs.run_user_versions_union(spark, f"{root}/users", table)
+    with pytest.raises(FileNotFoundError):
+        jobs.run_user_versions_union(spark, f"{root}/mistyped", table)
     second = spark.table(table).where("version = 2").select("data_time", "id", "firstname", "newsletter")
     assert bag(second) == bag([(20220305, "4", None, "yes"), (20220305, "5", "Di", None)])
     assert spark.table(table).count() == 9 and spark.sql(f"SHOW PARTITIONS {table}").count() == 3
