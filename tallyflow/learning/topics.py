@@ -54,6 +54,7 @@ def _leading_words(lines: DataFrame, basis: np.ndarray, k: int) -> DataFrame:
     table = pa.table({"column": np.arange(COLUMNS), "relevance": as_lists(relevance)})
     words = lower_counts(lines).select("*", column_of("word"))
     columns = lines.sparkSession.createDataFrame(table).join(sum_by_key(words, "column", "count"), "column")
+    # There is one row per matrix column, however large the vocabulary is.
     by_topic = words.join(F.broadcast(columns), "column").select("*", F.posexplode("relevance"))
     # Words that share a column share its relevance in proportion to their counts.
     weight = (F.col("col") * F.col("count") / F.col("sum")).alias("weight")

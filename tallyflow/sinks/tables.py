@@ -50,7 +50,10 @@ def sink_table_overwrite(rows: DataFrame, name: str, partition_by: Sequence[str]
 
 
 def sink_table_truncate(rows: DataFrame, name: str, schema: Schema) -> None:
-    """Replace all rows of a table whose schema may not change. A row that doesn't fit fails."""
+    """Replace all rows of a table whose schema may not change. A row that doesn't fit fails.
+
+    The old rows go first, so a failed write leaves the table empty until the job is run again.
+    """
     spark = rows.sparkSession
     ensure_table(spark, name, schema)
     with scoped_settings(spark, {_OVERWRITE_MODE: "static"}):

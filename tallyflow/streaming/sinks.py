@@ -95,7 +95,10 @@ def stream_sink_batches(
 
 def stream_id(batch: DataFrame) -> str:
     """The id of the query that is delivering a batch. It lasts as long as the checkpoint does."""
-    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if query_id is None:
+        raise RuntimeError("the query's id is known only on the thread that delivers its batches")
+    return query_id
 
 
 class BatchTable:
