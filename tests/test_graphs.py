@@ -33,6 +33,14 @@ def test_components_of_a_long_chain_a_hub_and_loops(spark, as_if_large):
         assert bag(connected_components(rows)) == bag(expected)
 
 
+def test_components_when_a_task_cannot_hold_its_links(spark, monkeypatch):
+    monkeypatch.setattr("tallyflow.operators.graphs._LINKS_IN_MEMORY", 4)
+    chain = random.Random(8).sample(range(24), 24)
+    with scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        rows = spark.createDataFrame(list(zip(chain, chain[1:])), "a bigint, b bigint")
+        assert bag(connected_components(rows)) == bag([(node, 0) for node in range(1, 24)])
+
+
 @pytest.mark.parametrize("lake", ["medium_lake", "odd_lake", "empty_lake"])
 def test_linked_accounts(spark, request, lake):
     data_dir = request.getfixturevalue(lake)

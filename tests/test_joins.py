@@ -19,8 +19,10 @@ def skewed_rows(seed, heavy_keys):
     return [(key, pick.choice("ab")) for key in keys]
 
 
+@pytest.mark.parametrize("sliced_keys", [1, 1000])
 @pytest.mark.parametrize("keeps_left", [False, True])
-def test_keys_that_are_heavy_on_either_side_or_both(spark, as_if_large, keeps_left):
+def test_keys_that_are_heavy_on_either_side_or_both(spark, as_if_large, monkeypatch, keeps_left, sliced_keys):
+    monkeypatch.setattr(joins, "_MOST_SLICED_KEYS", sliced_keys)
     left, right = skewed_rows(1, [0, 1, 50]), skewed_rows(2, [0, 2, 60]) + [(1, "c")]
     left.append((2, "c"))
     expected = []
@@ -66,6 +68,11 @@ def test_only_a_side_within_the_limit_is_broadcast(spark, small_lake):
         assert "SortMergeJoin" in plan_of(joins.join_left(users, cities, "id"))
 
 
+def test_rows_are_narrowed_only_to_keys_that_can_be_broadcast(spark):
+    assert bag(joins.narrow_to(spark.range(5), spark.range(2), "id")) == bag([(0,), (1,)])
+    assert joins.narrow_to(spark.range(5), spark.range(3, 10**9), "id").count() == 5
+
+
 def test_a_translation_is_not_looked_up_again(spark):
     rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, "z"), (4, None)], "id int, v string")
     translated = joins.lookup_replace(rows, "v", inline_table(spark, {"a": "b", "b": "c"}))

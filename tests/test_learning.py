@@ -128,6 +128,16 @@ def test_the_search_comes_close_to_comparing_all_pairs(spark, small_lake):
     assert np.mean(reported >= [cosines[place[row.word]].max() - 1e-4 for row in found]) >= 0.9
 
 
+def test_neighbours_are_found_across_the_cuts_between_blocks(spark, monkeypatch):
+    monkeypatch.setattr("tallyflow.learning.similar_words._WORDS_PER_BLOCK", 16)
+    directions = np.random.default_rng(9).normal(size=(50, 24))
+    units = (directions / np.linalg.norm(directions, axis=1, keepdims=True)).tolist()
+    twins = [(f"{n}{twin}", unit) for n, unit in enumerate(units) for twin in "ab"]
+    vectors = spark.createDataFrame(twins, "word string, vector array<float>")
+    found = closest_words(vectors, k=1, orderings=1, reach=2).collect()
+    assert len(found) == 100 and all(row.word[:-1] == row.similar_word[:-1] for row in found)
+
+
 def test_topics_follow_the_genres_that_they_never_saw(spark, medium_lake):
     leading = queries.file_topics(spark, medium_lake).where("kind = 'file' AND rank = 1")
     labelled = load(spark, medium_lake, "text_files").where("genre IS NOT NULL")

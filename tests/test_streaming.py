@@ -126,6 +126,12 @@ def test_a_file_is_counted_once_however_often_it_is_announced(spark, deploy, tmp
     assert written_lines(tmp_path / "out/source=b%2Fone") == ["x: 2", "y: 1"]
 
 
+def test_too_many_new_files_to_name_are_joined(spark, odd_lake, as_if_large, monkeypatch):
+    monkeypatch.setattr(file_arrivals, "_MOST_NAMED_FILES", 2)
+    counts = queries.stream_file_arrivals(spark, odd_lake)
+    assert_matches_sql(counts, odd_lake, queries.STREAM_FILE_ARRIVALS_SQL)
+
+
 def test_a_watched_folder_has_each_new_file_counted(spark, tmp_path, table):
     for name in ("a b.txt", "sub/c.txt"):
         folder, run = write_files(tmp_path / "in", {name: ["x", "x"]}), StreamRun(str(tmp_path / "progress"))

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from tallyflow import storage
-from tallyflow.plans.workspace import materialize, shared_folder
+from tallyflow.plans.workspace import materialize, shared_folder, transient_step
 from tallyflow.session import scoped_settings
 
 
@@ -20,6 +20,14 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert files and all(storage.qualify(spark, file).startswith(f"{shared}/") for file in files)
 
 
+def test_a_transient_step_removes_its_own_results_only(spark):
+    before = materialize(spark.range(1))
+    with transient_step(spark):
+        files = materialize(spark.range(2)).inputFiles()
+    assert files and not any(storage.exists(spark, file) for file in files)
+    assert (before.count(), materialize(spark.range(3)).count()) == (1, 3)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     assert shared_folder(session_on(master, {"spark.checkpoint.dir": "hdfs:///work/"})) == "hdfs:///work"
