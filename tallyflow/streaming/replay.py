@@ -41,8 +41,11 @@ def equal_spans(archive: DataFrame, arrival: Column) -> Column:
 
 def sufficient_delay(messages: DataFrame) -> str:
     """An allowed delay under which no message is late if they are read in order of delivery."""
-    spread_micros = messages.agg(F.max(delivery_lag()) - F.min(delivery_lag())).first()[0]
-    return f"{(spread_micros or 0) // MICROS_PER_SECOND + 2} seconds"
+    lag_range = F.max(delivery_lag()) - F.min(delivery_lag())
+    micros, too_old = messages.agg(lag_range, F.count_if(F.unix_micros("publish_time") < 0)).first()
+    if too_old:
+        raise ValueError(f"{too_old} messages date from before 1970, which Spark always takes for late")
+    return f"{(micros or 0) // MICROS_PER_SECOND + 2} seconds"
 
 
 def _stage(archive: DataFrame, batch: Column, closing: DataFrame | None, folder: str) -> list[str]:

@@ -85,6 +85,12 @@ def test_a_redelivery_is_recognized_after_a_restart(deploy):
     assert bag(job.rows().select("word", "count")) == bag([("word", 3), ("other", 1)])
 
 
+def test_no_delay_is_promised_for_a_message_from_before_the_first_watermark(spark):
+    messages = spark.createDataFrame([message(0), message(-2 * 10**9)], SCHEMAS["topic_messages"])
+    with pytest.raises(ValueError, match="before 1970"):
+        sufficient_delay(messages)
+
+
 def test_a_late_row_joins_two_sessions(deploy):
     job = deploy("topic_messages", jobs.start_word_sessions, delay="5 minutes")
     job.deliver([message(0), message(60), message(90.000001)])
