@@ -1,16 +1,17 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-A right side within the session's broadcast limit is broadcast. Otherwise the heaviest keys are
-counted first, and each is cut into slices that go to different tasks, with the other side's rows
-for that key copied to every slice. Adaptive execution alone is not enough for this: it cannot
-split the right side of a left join, nor a join whose side ends in an aggregate.
+A right side within the session's broadcast limit is broadcast, unless it repeats a key often.
+Otherwise the keys are counted first, and each that yields many rows is cut into slices that go to
+different tasks, with the other side's rows for that key copied to every slice. Adaptive execution
+alone is not enough for this: it sees only what a task reads, and it can split neither the right
+side of a left join nor a join whose side ends in an aggregate.
 """
 
 from functools import reduce
 from operator import or_
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.columns import Names, as_names
@@ -23,60 +24,112 @@ JoinType = Literal["inner", "left"]
 ROWS_PER_SLICE_SETTING = "spark.tallyflow.join.rowsPerSlice"
 _DEFAULT_ROWS_PER_SLICE = 100_000
 
-# Bounds the broadcast list of heavy keys. Any further key holds less than a thousandth of the
-# rows and is joined whole.
-_MOST_SLICED_KEYS = 1000
+# A broadcast join cannot move work between tasks, so it may multiply a task's rows only this often.
+_MOST_BROADCAST_PARTNERS = 32
+
+
+def _rows_per_slice(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(_DEFAULT_ROWS_PER_SLICE)))
+
+
+def _quarter_tasks(spark: SparkSession) -> int:
+    """Bounds both the slices of one key and the broadcast list of heavy keys.
+
+    No more keys than this can each hold a quarter of an average task's load, and a lighter key
+    unbalances nothing.
+    """
+    return 4 * shuffle_width(spark)
 
 
 def slice_count(rows: DataFrame, size: Column) -> Column:
     """Into how many slices a key with ``size`` rows is cut."""
     spark = rows.sparkSession
-    rows_per_slice = int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(_DEFAULT_ROWS_PER_SLICE)))
-    wanted = F.greatest(F.ceil(size / rows_per_slice), F.lit(1))
-    return F.least(wanted, F.lit(4 * shuffle_width(spark))).cast("int")
+    wanted = F.greatest(F.ceil(size / _rows_per_slice(spark)), F.lit(1))
+    return F.least(wanted, F.lit(_quarter_tasks(spark))).cast("int")
 
 
-def _heavy_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    sizes = rows.select(keys).dropna().groupBy(keys).agg(F.count("*").alias("_size"))
-    heavy = sizes.withColumn("_slices", slice_count(rows, F.col("_size"))).where("_slices > 1")
-    return F.broadcast(heavy.orderBy(F.desc("_size"), *keys).limit(_MOST_SLICED_KEYS).drop("_size"))
+def _heavy_keys(sizes: DataFrame, keys: list[str]) -> DataFrame:
+    """Of keys with their ``_size``, those that need several ``_slices``."""
+    heavy = sizes.withColumn("_slices", slice_count(sizes, F.col("_size"))).where("_slices > 1")
+    return heavy.orderBy(F.desc("_size"), *keys).limit(_quarter_tasks(sizes.sparkSession)).drop("_size")
+
+
+def _grids(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """The heavy keys by the rows they yield, each with a grid of left slices by right slices."""
+    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
+    counts = sides.dropna().groupBy(keys).agg(
+        F.count_if("_is_left").cast("double").alias("_left"),
+        F.count_if(~F.col("_is_left")).cast("double").alias("_right"),
+    )
+    lefts, rights = (F.greatest(side, F.lit(1.0)) for side in ("_left", "_right"))
+    cells = F.col("_slices")
+    # Square cells copy the fewest rows.
+    left_slices = F.least(F.ceil(F.sqrt(cells * lefts / rights)), cells)
+    return _heavy_keys(counts.withColumn("_size", lefts * rights), keys).select(
+        *keys,
+        left_slices.cast("int").alias("_left_slices"),
+        F.ceil(cells / left_slices).cast("int").alias("_right_slices"),
+        (F.least(lefts, rights) > _MOST_BROADCAST_PARTNERS).alias("_multiplies"),
+    )
 
 
-def _assign_slices(rows: DataFrame, heavy: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Put each row in one slice of its key. Null keys match nothing, so they may go anywhere."""
+def _assign_slices(
+    rows: DataFrame, heavy: DataFrame, keys: list[str], name: str, *, in_turn: bool = False
+) -> DataFrame:
+    """Put each row in one slice of its key. Null keys match nothing, so they may go anywhere.
+
+    ``in_turn`` also parts the equal rows of one task. It sorts them first, so that a task that is
+    run again deals them out in the same way.
+    """
     keyless = reduce(or_, (F.col(key).isNull() for key in keys))
-    slices = F.when(keyless, 4 * shuffle_width(rows.sparkSession)).otherwise(F.col("_slices"))
-    chosen = salt(rows, F.coalesce(slices, F.lit(1)))
-    return rows.join(heavy, keys, "left").withColumn(name, chosen).drop("_slices")
+    slices = F.when(keyless, _quarter_tasks(rows.sparkSession)).otherwise(F.coalesce("_slices", F.lit(1)))
+    marked = rows.join(F.broadcast(heavy), keys, "left")
+    if in_turn:
+        marked = marked.sortWithinPartitions(*keys, F.struct(*rows.columns).cast("string"))
+    chosen = F.pmod(F.monotonically_increasing_id(), slices) if in_turn else salt(rows, slices)
+    return marked.withColumn(name, chosen.cast("int")).drop("_slices")
 
 
 def _copy_to_slices(rows: DataFrame, heavy: DataFrame, keys: list[str], name: str) -> DataFrame:
     every_slice = F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1)
-    return rows.join(heavy, keys, "left").withColumn(name, F.explode(every_slice)).drop("_slices")
+    marked = rows.join(F.broadcast(heavy), keys, "left")
+    return marked.withColumn(name, F.explode(every_slice)).drop("_slices")
+
+
+def _has_few_partners(rows: DataFrame, keys: list[str]) -> bool:
+    sizes = rows.select(keys).dropna().groupBy(keys).agg(F.count("*").alias("_size"))
+    return sizes.where(F.col("_size") > _MOST_BROADCAST_PARTNERS).isEmpty()
 
 
 def _join_many_to_many(
     left: DataFrame, right: DataFrame, keys: list[str], how: JoinType, compute_once: bool
 ) -> DataFrame:
-    if compute_once and not fits_broadcast(right):
+    if compute_once:
         right = materialize(right, "right_side")
-    if fits_broadcast(right):
+    if fits_broadcast(right) and _has_few_partners(right, keys):
         return left.join(F.broadcast(right), keys, how)
     if compute_once:
         left = materialize(left, "left_side")
 
-    # A key that is heavy on both sides becomes a grid of left slices by right slices.
-    heavy_left, heavy_right = _heavy_keys(left, keys), _heavy_keys(right, keys)
-    left = _assign_slices(left, heavy_left, keys, "_left_slice")
-    right = _assign_slices(right, heavy_right, keys, "_right_slice")
-    joined = _copy_to_slices(left, heavy_right, keys, "_right_slice").join(
-        _copy_to_slices(right, heavy_left, keys, "_left_slice").withColumn("_matched", F.lit(True)),
-        [*keys, "_left_slice", "_right_slice"],
-        how,
+    grids = materialize(_grids(left, right, keys), "heavy_keys")
+    multiplies = not grids.where("_multiplies").isEmpty()
+    heavy_left, heavy_right = (
+        grids.select(*keys, F.col(side).alias("_slices")).where("_slices > 1")
+        for side in ("_left_slices", "_right_slices")
     )
+    left = _assign_slices(left, heavy_left, keys, "_left_slice", in_turn=multiplies)
+    left = _copy_to_slices(left, heavy_right, keys, "_right_slice")
+    right = _assign_slices(right, heavy_right, keys, "_right_slice", in_turn=multiplies)
+    right = _copy_to_slices(right, heavy_left, keys, "_left_slice").withColumn("_matched", F.lit(True))
+    cell = [*keys, "_left_slice", "_right_slice"]
+    if multiplies:
+        # Adaptive execution sizes tasks by what they read, and would merge these small cells again.
+        left, right = (side.repartition(shuffle_width(side.sparkSession), *cell) for side in (left, right))
+        right = right.hint("merge")
+    joined = left.join(right, cell, how)
     if how == "left":
         # A copied row has partners for certain, but a single one of its slices may hold none.
-        joined = joined.join(heavy_right, keys, "left").where("_matched OR _slices IS NULL")
+        joined = joined.join(F.broadcast(heavy_right), keys, "left").where("_matched OR _slices IS NULL")
     return joined.drop("_left_slice", "_right_slice", "_matched", "_slices")
 
 
@@ -95,11 +148,18 @@ def join_left(left: DataFrame, right: DataFrame, on: Names, *, compute_once: boo
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Names, how: JoinType = "inner", *, null_is_value: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Names,
+    how: JoinType = "inner",
+    *,
+    null_is_value: bool = False,
+    row_count: str | None = None,
 ) -> DataFrame:
     """Add the columns of a table that has one row per key, such as per-key totals.
 
-    Only ``rows`` is searched for heavy keys. With ``null_is_value`` a null key matches a null key.
+    Only ``rows`` is searched for heavy keys, and not even that if the lookup has a column that says
+    how many rows each key has: ``row_count``. With ``null_is_value`` a null key matches a null key.
     """
     keys = as_names(on)
     if how not in ("inner", "left"):
@@ -107,10 +167,15 @@ def join_lookup(
     if null_is_value:
         packed = F.struct(*keys)
         keyed_lookup = lookup.withColumn("_key", packed).drop(*keys)
-        return join_lookup(rows.withColumn("_key", packed), keyed_lookup, "_key", how).drop("_key")
+        keyed_rows = rows.withColumn("_key", packed)
+        return join_lookup(keyed_rows, keyed_lookup, "_key", how, row_count=row_count).drop("_key")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    heavy = _heavy_keys(rows, keys)
+    if row_count:
+        sizes = lookup.select(*keys, F.col(row_count).alias("_size"))
+    else:
+        sizes = rows.select(keys).dropna().groupBy(keys).agg(F.count("*").alias("_size"))
+    heavy = _heavy_keys(sizes, keys)
     copies = _copy_to_slices(lookup, heavy, keys, "_slice")
     return _assign_slices(rows, heavy, keys, "_slice").join(copies, [*keys, "_slice"], how).drop("_slice")
 

@@ -8,6 +8,8 @@ from pyspark.sql.types import NumericType, StringType
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 # Below this, starting a task costs more than the work that it takes on.
 _WORTH_A_TASK_BYTES = 256 * 1024
+# No row takes less than this in memory, however well its file compresses.
+_SMALLEST_ROW_BYTES = 8
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -21,8 +23,12 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's broadcast limit."""
-    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
+    """Whether the rows are within the session's broadcast limit, by their files' size and by number.
+
+    Millions of similar rows compress to almost nothing, so rows that pass by size are counted too.
+    """
+    limit = broadcast_limit(rows.sparkSession)
+    return estimated_bytes(rows) <= limit and rows.count() * _SMALLEST_ROW_BYTES <= limit
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -53,11 +59,16 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def content_hash(rows: DataFrame) -> Column:
+    """A hash of a row's numbers and strings."""
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, (NumericType, StringType))]
+    return F.xxhash64(F.lit(0), *plain)
+
+
 def salt(rows: DataFrame, ways: Column | int) -> Column:
     """A number below ``ways`` for each row, to split up rows that share a key.
 
     The row's content spreads different rows and its partition spreads copies. Unlike a random
     number it comes out the same when a lost task is run again, so no row is lost or doubled.
     """
-    plain = [field.name for field in rows.schema if isinstance(field.dataType, (NumericType, StringType))]
-    return F.pmod(F.hash(F.lit(0), *plain).cast("bigint") + F.spark_partition_id(), F.lit(ways))
+    return F.pmod(F.shiftright(content_hash(rows), 1) + F.spark_partition_id(), F.lit(ways))
