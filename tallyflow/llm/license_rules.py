@@ -44,7 +44,7 @@ _WORDINGS = (
     ("blessing", "forgiveness", "may you find forgiveness for yourself and forgive others"),
     ("boost-1.0", "organization", "free of charge to any person or organization obtaining a copy of the software"),
     ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification"),
-    ("bsd", "redistributions", "redistributions (?:of source code must retain|in binary form must reproduce) the above"),
+    ("bsd", "redistributions", "redistributions (?:of source code must retain|in binary form must reproduce)"),
     ("bsd-3-clause", "endorse", "be used to endorse or promote products derived from this software"),
     ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this software"),
     ("bsd-3-clause-clear", "patent", "no express or implied licenses to any party s patent rights are granted"),

@@ -31,7 +31,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance of being toxic, learned from two thirds of the labels."""
     docs = _documents(spark, data_dir)
     scored = score_toxicity(docs, tables.toxicity_model(docs, data_dir))
-    return scored.select("doc_id", tables.held_out("toxic").alias("held_out"), "score", "predicted", "toxic_windows")
+    return scored.select("doc_id", tables.held_out("toxic").alias("held_out"), "score", "predicted")
 
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:

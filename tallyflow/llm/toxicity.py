@@ -1,10 +1,11 @@
 """Toxicity by compression distance.
 
 One zstandard dictionary is trained on ordinary text and another on toxic text. Every window of a
-document is compressed with and without the toxic one, and the bytes that it saves are the evidence.
+document is compressed with and without the toxic one. The evidence is the most bytes that it saves on
+any run of windows, which finds both a single outburst and insults that are spread thinly.
 
 Two things make a few insults stand out in pages of harmless prose. Words are written as fixed-width
-codes first, one for the stem and one for the whole word, so that only whole codes match and a short
+codes first, two for their stems and one for the whole word, so that only whole codes match and a short
 word counts as much as a long one. And since a toxic document is mostly ordinary, the toxic dictionary
 is trained only on those of its parts that tell the two kinds apart.
 """
@@ -17,24 +18,30 @@ from pyspark.sql import DataFrame
 
 from tallyflow.llm.frames import Columns, per_text, text_of, with_fields
 from tallyflow.llm.labelled import LabelledSample
-from tallyflow.llm.words import enumerate_runs, plain_words
+from tallyflow.llm.words import bounds_of, mix, plain_words
 
-_STEM_BYTES = 5
+# How many of a word's bytes each of its codes stands for; None is all.
+_PREFIXES = (5, 7, None)
 _WINDOW_WORDS = 32
-_WINDOW_BYTES = _WINDOW_WORDS * 2 * 8
+_WINDOW_BYTES = _WINDOW_WORDS * len(_PREFIXES) * 8
+# Each window of a run must earn this many bytes, so that stray matches in a long text don't add up.
+_WINDOW_ALLOWANCE = 1
 _DICTIONARY_BYTES = 16 * 1024
 # zstandard stores a window raw unless it saves a few bytes; this run makes sure that it always does.
 _LEAD_IN = bytes(64)
 _FOLDS = 4
 # A code is telling from this log-likelihood ratio on, and at most this many are chosen.
-_LEAST_EVIDENCE = 6.0
+_LEAST_EVIDENCE = 9.0
 _MOST_TELLING_CODES = 1000
+# A document votes for a code once for each use up to this many, and the vote fades by this factor.
+_MOST_VOTES = 3
+_FADING = 0.7
 
 
 def _encode(texts: list[bytes]) -> list[np.ndarray]:
     words = plain_words(texts)
-    codes = np.column_stack([~words.hashes(_STEM_BYTES), words.hashes()]).ravel()
-    return np.split(codes, 2 * words.bounds[1:])[:-1]
+    codes = np.column_stack([mix(words.hashes(prefix) + kind) for kind, prefix in enumerate(_PREFIXES)])
+    return np.split(codes.ravel(), len(_PREFIXES) * words.bounds[1:])[:-1]
 
 
 def _windows(codes: np.ndarray) -> list[bytes]:
@@ -42,32 +49,39 @@ def _windows(codes: np.ndarray) -> list[bytes]:
     return [data[start : start + _WINDOW_BYTES] for start in range(0, len(data), _WINDOW_BYTES)]
 
 
+def _ballots(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every document's distinct codes: the document's number, the code, and its votes for it."""
+    codes, uses = zip(*(np.unique(own, return_counts=True) for own in documents))
+    voters = np.repeat(np.arange(len(documents), dtype=np.int32), list(map(len, codes)))
+    return voters, np.concatenate(codes), np.minimum(np.concatenate(uses), _MOST_VOTES).astype(np.int8)
+
+
 def _telling_codes(toxic: list[np.ndarray], ordinary: list[np.ndarray]) -> np.ndarray:
     """Codes that are in many toxic documents and hardly any others, chosen greedily.
 
     A document's vote fades with every chosen code that explains it, so the rare but harmless words of
     a toxic document that was copied many times are not learned along with its insults.
     """
-    toxic, ordinary = ([np.unique(codes) for codes in side] for side in (toxic, ordinary))
-    voters = enumerate_runs(np.fromiter(map(len, toxic), np.int64))[0]
-    codes, voted = np.unique(np.concatenate(toxic), return_inverse=True)
-    others = np.sort(np.concatenate(ordinary))
+    voters, ballots, votes = _ballots(toxic)
+    codes, voted = np.unique(ballots, return_inverse=True)
+    others = np.sort(np.repeat(*_ballots(ordinary)[1:]))
     against = np.searchsorted(others, codes, "right") - np.searchsorted(others, codes)
-    chance = (len(voters) + 1) / (len(voters) + len(others) + 2)
+    chance = (votes.sum() + 1) / (votes.sum() + len(others) + 2)
 
-    counts = np.bincount(voted, minlength=len(codes))
-    eligible = ((counts > 1) & (counts * (1 - chance) > 20 * against * chance))[voted]
-    voters, (candidates, voted) = voters[eligible], np.unique(voted[eligible], return_inverse=True)
-    against, votes, chosen = against[candidates], np.ones(len(toxic)), []
+    is_lopsided = np.bincount(voted, votes) * (1 - chance) > 10 * against * chance
+    eligible = (is_lopsided & (np.bincount(voted) > 1))[voted]
+    candidates, voted = np.unique(voted[eligible], return_inverse=True)
+    voters, votes, against = voters[eligible], votes[eligible], against[candidates]
+    strengths, chosen = np.ones(len(toxic)), []
     while len(chosen) < min(len(candidates), _MOST_TELLING_CODES):
-        support = np.bincount(voted, votes[voters])
+        support = np.bincount(voted, strengths[voters] * votes)
         share = np.clip(support / (support + against), 1e-12, 1 - 1e-12)
         evidence = support * np.log(share / chance) + against * np.log((1 - share) / (1 - chance))
         evidence[share < chance] = evidence[chosen] = 0
         if evidence.max() < _LEAST_EVIDENCE:
             break
         chosen.append(evidence.argmax())
-        votes[voters[voted == chosen[-1]]] *= 0.6
+        strengths[voters[voted == chosen[-1]]] *= _FADING
     return codes[candidates[chosen]]
 
 
@@ -117,6 +131,14 @@ class Dictionaries:
         ]
 
 
+def _best_run(savings: list[int]) -> tuple[int, int, int]:
+    """The most that a run of windows saves beyond its allowance, its first window and the one after it."""
+    totals = bounds_of(np.array(savings, np.int64) - _WINDOW_ALLOWANCE)
+    end = int((totals - np.minimum.accumulate(totals)).argmax())
+    start = int(totals[: end + 1].argmin())
+    return int(totals[end] - totals[start]), start, end
+
+
 def _calibrate(savings: np.ndarray, is_toxic: np.ndarray, prior: float) -> tuple[np.ndarray, np.ndarray]:
     """Isotonic regression of the label on the saving, with the classes reweighted to their true shares."""
     share = is_toxic.mean()
@@ -134,7 +156,7 @@ def _calibrate(savings: np.ndarray, is_toxic: np.ndarray, prior: float) -> tuple
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Dictionaries, and the chance of being toxic from each threshold on a document's best saving."""
+    """Dictionaries, and the chance of being toxic from each threshold on a document's evidence."""
 
     dictionaries: Dictionaries
     thresholds: np.ndarray
@@ -142,12 +164,14 @@ class ToxicityModel:
 
     def judge(self, texts: list[bytes], cutoff: float) -> Columns:
         """The columns of :func:`score_toxicity`."""
-        scores, counts = [], []
-        for savings in self.dictionaries.savings(_encode(texts)):
-            chances = self.chances[self.thresholds[1:].searchsorted(savings, "right")]
-            scores.append(chances.max(initial=0.0))
-            counts.append(np.count_nonzero(chances >= cutoff))
-        return {"score": scores, "predicted": [int(score >= cutoff) for score in scores], "toxic_windows": counts}
+        saved, starts, ends = np.transpose([_best_run(own) for own in self.dictionaries.savings(_encode(texts))])
+        scores = self.chances[self.thresholds[1:].searchsorted(saved, "right")]
+        return {
+            "score": scores,
+            "predicted": (scores >= cutoff).astype(np.int32),
+            "worst_start": starts * _WINDOW_WORDS,
+            "worst_end": ends * _WINDOW_WORDS,
+        }
 
 
 def train_toxicity(sample: LabelledSample) -> ToxicityModel:
@@ -163,7 +187,7 @@ def train_toxicity(sample: LabelledSample) -> ToxicityModel:
         rest = ([codes for at, codes in enumerate(side) if at % _FOLDS != fold] for side in sides)
         dictionaries = Dictionaries.train(*rest)
         for side, label in zip(sides, (True, False)):
-            best = [max([0, *own]) for own in dictionaries.savings(side[fold::_FOLDS])]
+            best = [_best_run(own)[0] for own in dictionaries.savings(side[fold::_FOLDS])]
             savings += best
             is_toxic += [label] * len(best)
     calibration = _calibrate(np.array(savings), np.array(is_toxic), sample.positive_share)
@@ -173,12 +197,13 @@ def train_toxicity(sample: LabelledSample) -> ToxicityModel:
 def score_toxicity(
     docs: DataFrame, model: ToxicityModel, *, cutoff: float = 0.7, text_column: str = "text"
 ) -> DataFrame:
-    """Score every document by its worst window, in one pass without a shuffle.
+    """Score every document by its worst passage, in one pass without a shuffle.
 
-    Adds ``score`` from 0 to 1, ``predicted`` (1 from the cutoff on), and the number of ``toxic_windows``
-    of 32 words. Null and wordless texts score 0, and equal texts score the same.
+    Adds ``score`` from 0 to 1, ``predicted`` (1 from the cutoff on), and that passage's ``worst_start``
+    and ``worst_end`` in words, rounded to windows of 32. Null and wordless texts get the lowest score,
+    and equal texts the same one.
     """
-    columns = "score double, predicted int, toxic_windows bigint"
+    columns = "score double, predicted int, worst_start bigint, worst_end bigint"
     return with_fields(docs, per_text(lambda texts: model.judge(texts, cutoff), columns, text_of(text_column)))
 
 
