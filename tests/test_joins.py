@@ -7,6 +7,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyflow.operators import joins
+from tallyflow.plans.sizing import broadcast_limit, estimated_bytes, fits_broadcast
+from tallyflow.plans.workspace import materialize
 from tallyflow.session import scoped_settings
 from tallyflow.sources.catalog import inline_table
 from tallyflow.sources.lake import load
@@ -19,10 +21,10 @@ def skewed_rows(seed, heavy_keys):
     return [(key, pick.choice("ab")) for key in keys]
 
 
-@pytest.mark.parametrize("sliced_keys", [1, 1000])
+@pytest.mark.parametrize("sliced_keys", [2, 1000])
 @pytest.mark.parametrize("keeps_left", [False, True])
 def test_keys_that_are_heavy_on_either_side_or_both(spark, as_if_large, monkeypatch, keeps_left, sliced_keys):
-    monkeypatch.setattr(joins, "_MOST_SLICED_KEYS", sliced_keys)
+    monkeypatch.setattr(joins, "_quarter_tasks", lambda _: sliced_keys)
     left, right = skewed_rows(1, [0, 1, 50]), skewed_rows(2, [0, 2, 60]) + [(1, "c")]
     left.append((2, "c"))
     expected = []
@@ -54,6 +56,26 @@ def test_a_third_of_the_rows_as_copies_are_spread_over_tasks(spark, heavy_key):
     assert sum(loads) == 30_000 and max(loads) < 30_000 / 8
 
 
+@pytest.mark.parametrize("value", ["id", "id * 0"])
+def test_a_key_is_spread_by_the_rows_it_yields(spark, value):
+    side = materialize(spark.range(4000, numPartitions=1).selectExpr("0 AS key", value))
+    left, right = side.toDF("key", "x"), side.toDF("key", "y")
+    joined = joins.join_inner(left, right, "key")
+    loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 4000**2 and max(loads) < 4000**2 / 3
+
+
+def test_many_rows_are_not_broadcast_however_well_they_compress(spark):
+    copies = materialize(spark.range(30_000_000).select(F.lit(7).alias("id")))
+    assert estimated_bytes(copies) < broadcast_limit(spark) and not fits_broadcast(copies)
+
+
+def test_a_lookup_can_bring_its_own_row_counts(spark, as_if_large):
+    rows = spark.createDataFrame([("a",)] * 9 + [("b",)], "city string")
+    joined = joins.join_lookup(rows, rows.groupBy("city").count(), "city", row_count="count")
+    assert bag(joined) == bag([("a", 9)] * 9 + [("b", 1)])
+
+
 def test_null_can_be_a_lookup_key(spark, as_if_large):
     rows = spark.createDataFrame([(None,)] * 9 + [("a",), ("b",)], "city string")
     totals = spark.createDataFrame([(None, 9), ("a", 1)], "city string, total int")
