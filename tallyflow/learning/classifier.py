@@ -10,13 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.operators.aggregates import sum_by_key
-from tallyflow.operators.joins import join_lookup
+from tallyflow.operators.joins import join_inner, join_lookup
 from tallyflow.plans.workspace import materialize
 
-# A feature speaks for a label only if that label has this share of it. That treats stray
-# co-occurrences as noise, and leaves a feature at most a hundred weights.
-_LEAST_SHARE = 0.01
-
 
 def _millionths(value: Column) -> Column:
     return F.round(value * 1_000_000).cast("bigint")
@@ -24,7 +20,7 @@ def _millionths(value: Column) -> Column:
 
 @dataclass(frozen=True)
 class Classifier:
-    """``weights`` lists each ``feature``'s votes; ``default`` is the one label with the best bias."""
+    """``weights`` has a row for each ``feature`` and ``label``; ``default`` is the label with the best bias."""
 
     weights: DataFrame
     default: DataFrame
@@ -43,22 +39,25 @@ class Classifier:
         """Add the best ``label`` to items that have one row per key, from their distinct features.
 
         No weight is negative, so only a label that gets a vote can beat the default, and only
-        those labels are scored. Ties go to the least label.
+        those labels are scored, once for each distinct set of features. Ties go to the least label.
         """
-        votes = join_lookup(features.select(key, "feature"), self.weights, "feature")
-        scores = votes.select(key, F.inline("votes")).groupBy(key, "label")
-        scores = scores.agg((-F.max("bias") - F.sum("weight")).alias("cost"))
+        features = features.select(key, "feature")
+        digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "feature")).alias(half) for half in ("high", "low")))
+        sets = materialize(features.groupBy(key).agg(digest.alias("feature_set")), "feature_sets")
+        examples = materialize(sets.groupBy("feature_set").agg(F.min(key).alias(key)), "distinct_sets")
+
+        votes = join_inner(join_lookup(features, examples.select(key), key), self.weights, "feature", compute_once=True)
+        scores = votes.groupBy(key, "label").agg((-F.max("bias") - F.sum("weight")).alias("cost"))
         best = scores.groupBy(key).agg(F.min(F.struct("cost", "label")).alias("best"))
+        decided = join_lookup(sets, materialize(examples.join(best, key).drop(key), "best"), "feature_set")
         default = self.default.select(F.struct((-F.col("bias")).alias("cost"), "label")).scalar()
         label = F.least("best", default)["label"].alias("label")
-        return items.join(best, key, "left").select(*items.columns, label)
+        return items.join(decided, key, "left").select(*items.columns, label)
 
 
 def _assemble(votes: DataFrame, labels: DataFrame) -> Classifier:
-    listed = F.collect_list(F.struct("label", "bias", "weight")).alias("votes")
-    weights = votes.where(F.col("share") >= _LEAST_SHARE).groupBy("feature").agg(listed)
     default = labels.orderBy(F.desc("bias"), F.desc("size"), "label").limit(1)
-    return Classifier(weights, default.select("label", "bias"))
+    return Classifier(votes.select("feature", "label", "bias", "weight"), default.select("label", "bias"))
 
 
 def _co_occurrences(examples: DataFrame, features: DataFrame, key: str) -> DataFrame:
@@ -78,14 +77,8 @@ def train_naive_bayes(
     labels = materialize(examples.groupBy("label").agg(F.count("*").alias("size")), "labels")
     labels = labels.withColumn("prior", F.col("size") / labels.agg(F.sum("size")).scalar())
     labels = labels.withColumn("bias", _millionths(F.ln("prior")))
-    totals = sum_by_key(counts, "feature", "count", "total")
-    votes = join_lookup(join_lookup(counts, labels, "label"), totals, "feature").withColumns(
-        {
-            "share": F.col("count") / F.col("total"),
-            "weight": _millionths(F.log1p(F.col("count") / (smoothing * F.col("prior")))),
-        }
-    )
-    return _assemble(votes, labels)
+    weight = _millionths(F.log1p(F.col("count") / (smoothing * F.col("prior"))))
+    return _assemble(join_lookup(counts, labels, "label").withColumn("weight", weight), labels)
 
 
 def train_balanced_votes(
@@ -107,4 +100,4 @@ def train_balanced_votes(
     totals = sum_by_key(scaled, "feature", "evidence", "total")
     share = F.col("evidence") / (F.col("total") + _millionths(F.lit(smoothing)))
     votes = join_lookup(scaled, totals, "feature")
-    return _assemble(votes.withColumns({"share": share, "weight": _millionths(share)}), labels)
+    return _assemble(votes.withColumn("weight", _millionths(share)), labels)

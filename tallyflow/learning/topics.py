@@ -1,19 +1,17 @@
 """Topics learned from per-file word counts, without labels, by non-negative matrix factorization.
 
-Each pass fits every file's mixture to the current topics, in the tasks, and then refits the topics
-to the summed statistics of those mixtures.
+Each pass fits every file's mixture to the current topics, and then every word's weights in the
+topics to those mixtures. Both are tables, so every word has weights of its own.
 """
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.learning.count_matrix import COLUMNS, CountMatrix, Fit, as_lists, column_of
-from tallyflow.operators.aggregates import sum_by_key
+from tallyflow.learning.count_matrix import CountMatrix, Fit, gram_matrix
 from tallyflow.operators.ranking import top_k_per_group
 from tallyflow.operators.relational import union_tagged
-from tallyflow.words.occurrences import lower_counts, lower_occurrences
+from tallyflow.words.occurrences import lower_occurrences
 
 _SMOOTHING = 20
 # No weight falls to zero, so every file has a mixture and an unused topic can come back.
@@ -38,41 +36,26 @@ def _non_negative_fit(gram: np.ndarray) -> Fit:
     return fit
 
 
-def _learn(matrix: CountMatrix, topics: int, passes: int, seed: int) -> np.ndarray:
-    """The weight of every matrix column in every topic."""
-    basis = np.random.default_rng(seed).random((COLUMNS, topics))
-    for _ in range(passes):
-        products, gram = matrix.moments(basis, _non_negative_fit(basis.T @ basis))
-        basis = _non_negative_fit(gram)(products)
-        basis /= np.linalg.norm(basis, axis=0)
-    return basis
+def _scaled(factors: DataFrame, scales: np.ndarray) -> DataFrame:
+    """Each key as an ``item``, with its scaled ``vector`` and that vector's ``total``."""
+    vector = F.zip_with("vector", F.lit(scales.tolist()), lambda value, scale: value * scale)
+    scaled = factors.select(F.col("key").alias("item"), vector.alias("vector"))
+    return scaled.withColumn("total", F.aggregate("vector", F.lit(0.0), lambda total, value: total + value))
 
 
-def _leading_words(lines: DataFrame, basis: np.ndarray, k: int) -> DataFrame:
+def _leading_words(words: DataFrame, k: int) -> DataFrame:
     """The words that weigh most in each topic and little in the others."""
-    relevance = basis**2 / basis.sum(axis=1, keepdims=True)
-    table = pa.table({"column": np.arange(COLUMNS), "relevance": as_lists(relevance)})
-    words = lower_counts(lines).select("*", column_of("word"))
-    columns = lines.sparkSession.createDataFrame(table).join(sum_by_key(words, "column", "count"), "column")
-    # There is one row per matrix column, however large the vocabulary is.
-    by_topic = words.join(F.broadcast(columns), "column").select("*", F.posexplode("relevance"))
-    # Words that share a column share its relevance in proportion to their counts.
-    weight = (F.col("col") * F.col("count") / F.col("sum")).alias("weight")
-    scored = by_topic.select(F.col("pos").alias("topic"), F.col("word").alias("item"), weight)
+    by_topic = words.select("item", "total", F.posexplode("vector").alias("topic", "value"))
+    scored = by_topic.select("topic", "item", (F.col("value") ** 2 / F.col("total")).alias("weight"))
     return top_k_per_group(scored, "topic", [F.desc("weight"), "item"], k)
 
 
-def _file_mixtures(matrix: CountMatrix, basis: np.ndarray) -> DataFrame:
-    fit = _non_negative_fit(basis.T @ basis)
-
-    def shares(products: np.ndarray) -> np.ndarray:
-        weights = fit(products)
-        return weights / weights.sum(axis=1, keepdims=True)
+def _file_mixtures(files: DataFrame) -> DataFrame:
+    def part(value: Column, topic: Column) -> Column:
+        return F.struct((value / F.col("total")).alias("weight"), topic.alias("topic"))
 
-    parts = F.transform("vector", lambda share, topic: F.struct(share.alias("weight"), topic.alias("topic")))
-    ranked = matrix.coordinates(basis, shares).select("file_path", F.posexplode(F.sort_array(parts, False)))
-    rank = (F.col("pos") + 1).alias("rank")
-    return ranked.select("col.topic", F.col("file_path").alias("item"), "col.weight", rank)
+    ranked = files.select("item", F.posexplode(F.sort_array(F.transform("vector", part), False)))
+    return ranked.select("col.topic", "item", "col.weight", (F.col("pos") + 1).alias("rank"))
 
 
 def file_topics(
@@ -84,7 +67,12 @@ def file_topics(
     one of the kind ``file`` a topic's share and rank in a file. ``item`` is the word or the file.
     """
     sightings = lower_occurrences(lines, "file_path").withColumn("count", F.lit(1))
-    matrix = CountMatrix(sightings, "file_path", "word", _SMOOTHING)
-    basis = _learn(matrix, topics, passes, seed)
-    parts = {"word": _leading_words(lines, basis, leading_words), "file": _file_mixtures(matrix, basis)}
-    return union_tagged(parts, "kind")
+    matrix = CountMatrix(sightings, "file_path", "word", _SMOOTHING, topics)
+    words = matrix.random_columns(seed)
+    for _ in range(passes):
+        files = matrix.factors("row", words, _non_negative_fit(gram_matrix(words, topics)))
+        words = matrix.factors("column", files, _non_negative_fit(gram_matrix(files, topics)))
+    # Shares are comparable between topics only if all topics' word vectors are equally long.
+    lengths = np.sqrt(gram_matrix(words, topics).diagonal()).clip(_LEAST_WEIGHT)
+    leading = _leading_words(_scaled(words, 1 / lengths), leading_words)
+    return union_tagged({"word": leading, "file": _file_mixtures(_scaled(files, lengths))}, "kind")

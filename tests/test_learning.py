@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyflow import sql_fragments as sql
 from tallyflow.learning import genres, queries
+from tallyflow.learning.classifier import train_naive_bayes
 from tallyflow.learning.count_matrix import as_matrix
 from tallyflow.learning.professions import impute_professions
 from tallyflow.learning.similar_words import closest_words, similar_words, word_vectors
@@ -83,13 +84,24 @@ def test_neither_held_out_labels_nor_row_order_affect_predictions(spark, odd_lak
     assert other.where("predicted_profession IS NULL").isEmpty()
 
 
-def test_planted_topics_are_found(spark):
+def test_a_feature_with_many_equally_common_labels_still_decides(spark):
+    rows = [(n, f"rare{n:03}", "town") for n in range(150)] * 3 + [(n, "common", "city") for n in range(200)]
+    examples = spark.createDataFrame([(n, *row[1:]) for n, row in enumerate(rows)], "id int, label string, feature string")
+    asked = spark.createDataFrame([(-1, "town"), (-2, "town"), (-3, "moon")], "id int, feature string")
+    predicted = train_naive_bayes(examples, examples, "id", smoothing=1).predict(asked.select("id"), asked, "id")
+    assert dict(predicted.collect()) == {-1: "rare000", -2: "rare000", -3: "common"}
+
+
+@pytest.mark.parametrize(("size", "rare_words"), [(20, 0), (1000, 70_000)])
+def test_planted_topics_are_found(spark, size, rare_words):
     pick = random.Random(2)
 
     def line(theme):
         return " ".join(f"{pick.choice([theme] * 3 + ['any'])}{pick.randrange(25)}" for _ in range(20))
 
-    files = {f"{theme}/{n}": [line(theme) for _ in range(4)] for theme in ("sea", "law") for n in range(20)}
+    files = {f"{theme}/{n}": [line(theme) for _ in range(4)] for theme in ("sea", "law") for n in range(size)}
+    for number, own in enumerate(files.values()):
+        own.append(" ".join(f"rare{n}" for n in range(number, rare_words, len(files))))
     lines = text_lines(spark, {**files, "odd": ODD_LINES[:2], "wordless": ["..."]})
     rows = file_topics(lines, topics=2, leading_words=10).collect()
 
@@ -128,13 +140,26 @@ def test_the_search_comes_close_to_comparing_all_pairs(spark, small_lake):
     assert np.mean(reported >= [cosines[place[row.word]].max() - 1e-4 for row in found]) >= 0.9
 
 
+def test_a_narrow_search_goes_on_until_it_has_the_recall(spark):
+    directions = np.random.default_rng(3).normal(size=(3000, 8))
+    units = directions / np.linalg.norm(directions, axis=1, keepdims=True)
+    vectors = spark.createDataFrame([(str(n), u) for n, u in enumerate(units.tolist())], "word string, vector array<float>")
+    closest = np.argsort(-units @ units.T, axis=1)[:, 1:6]
+
+    def measured(recall):
+        found = closest_words(vectors, recall=recall, orderings=3, reach=32).collect()
+        return np.mean([int(row.similar_word) in closest[int(row.word)] for row in found])
+
+    assert measured(0) < 0.8 and measured(0.93) >= 0.91
+
+
 def test_neighbours_are_found_across_the_cuts_between_blocks(spark, monkeypatch):
     monkeypatch.setattr("tallyflow.learning.similar_words._WORDS_PER_BLOCK", 16)
     directions = np.random.default_rng(9).normal(size=(50, 24))
     units = (directions / np.linalg.norm(directions, axis=1, keepdims=True)).tolist()
     twins = [(f"{n}{twin}", unit) for n, unit in enumerate(units) for twin in "ab"]
     vectors = spark.createDataFrame(twins, "word string, vector array<float>")
-    found = closest_words(vectors, k=1, orderings=1, reach=2).collect()
+    found = closest_words(vectors, k=1, recall=0, orderings=1, reach=2).collect()
     assert len(found) == 100 and all(row.word[:-1] == row.similar_word[:-1] for row in found)
 
 
