@@ -22,7 +22,6 @@ from tallyflow.operators.cleaning import row_error_policy
 from tallyflow.operators.joins import join_lookup
 from tallyflow.operators.relational import split_outputs
 from tallyflow.operators.schemas import Schema, as_struct
-from tallyflow.plans.sizing import broadcast_limit
 
 # About what a Python dictionary needs for one entry, besides the text of its key and value.
 _ENTRY_OVERHEAD_BYTES = 200
@@ -87,6 +86,22 @@ def _dictionary_bytes(entries: DataFrame) -> int:
     return entries.agg(F.sum(F.octet_length(text) + _ENTRY_OVERHEAD_BYTES)).first()[0] or 0
 
 
+def _by_tag(
+    rows: DataFrame, function: Callable, columns: Names, schema: Schema, tags: Sequence[str]
+) -> dict[str, DataFrame]:
+    def flattened(*values: Any) -> Iterator[tuple]:
+        return ((tag, *record) for tag, record in function(*values))
+
+    def output(tag: str) -> Callable[[DataFrame], DataFrame]:
+        return lambda shared: shared.where(F.col("_tag") == tag).drop("_tag")
+
+    tagged_schema = StructType([StructField("_tag", StringType()), *as_struct(schema)])
+    undeclared = F.col("_tag").isNull() | ~F.col("_tag").isin(*tags)
+    message = F.concat_ws(" ", F.lit("the function used an undeclared tag:"), "_tag")
+    checked = row_error_policy(udtf_flat_map(rows, flattened, columns, tagged_schema), undeclared, "fail", message)
+    return split_outputs(checked, {tag: output(tag) for tag in tags})
+
+
 def udtf_side_input(
     rows: DataFrame,
     function: Callable[..., Iterable[tuple[str, tuple]]],
@@ -95,44 +110,35 @@ def udtf_side_input(
     schema: Schema,
     tags: Sequence[str],
     *,
-    lookup_key: str | None = None,
+    most_bytes: int = 256 * 1024 * 1024,
 ) -> dict[str, DataFrame]:
     """Run ``function(mapping, *columns)``, which yields ``(tag, tuple)``, and return each tag's rows.
 
-    ``dictionary`` has a key column, with one row per key, and a value column. If its measured size
-    is within the session's broadcast limit, ``mapping`` is all of it. A larger one is joined on
-    the column ``lookup_key`` instead, and ``mapping`` then holds only that row's entry, if any.
+    ``dictionary`` has a key column, with one row per key, and a value column. ``mapping`` is always
+    all of it, so one that would take more than ``most_bytes`` in memory is refused.
     """
-    inputs, spark = as_names(columns), rows.sparkSession
     entries = dictionary.toDF("key", "value")
-    tagged_schema = StructType([StructField("_tag", StringType()), *as_struct(schema)])
+    if (size := _dictionary_bytes(entries)) > most_bytes:
+        raise ValueError(f"the dictionary takes {size} bytes, more than {most_bytes}; see udtf_lookup")
+    whole = rows.sparkSession.sparkContext.broadcast(dict(entries.collect()))
+    return _by_tag(rows, lambda *values: function(whole.value, *values), columns, schema, tags)
 
-    def tagged(mapping: Mapping, values: tuple) -> Iterator[tuple]:
-        return ((tag, *record) for tag, record in function(mapping, *values))
-
-    if _dictionary_bytes(entries) <= broadcast_limit(spark):
-        whole = spark.sparkContext.broadcast(dict(entries.collect()))
-        results = udtf_flat_map(
-            rows, lambda *values: tagged(whole.value, values), inputs, tagged_schema
-        )
-    elif lookup_key:
-        keyed = entries.select(F.col("key").alias(lookup_key), F.struct("*").alias("_entry"))
-        results = udtf_flat_map(
-            join_lookup(rows, keyed, lookup_key, "left"),
-            lambda entry, *values: tagged(dict([entry] if entry else []), values),
-            ["_entry", *inputs],
-            tagged_schema,
-        )
-    else:
-        raise ValueError("the dictionary is too large to broadcast; name a lookup_key to join on")
 
-    def output(tag: str) -> Callable[[DataFrame], DataFrame]:
-        return lambda shared: shared.where(F.col("_tag") == tag).drop("_tag")
+def udtf_lookup(
+    rows: DataFrame,
+    function: Callable[..., Iterable[tuple[str, tuple]]],
+    columns: Names,
+    dictionary: DataFrame,
+    key: str,
+    schema: Schema,
+    tags: Sequence[str],
+) -> dict[str, DataFrame]:
+    """Like :func:`udtf_side_input` for a dictionary of any size, of which a row sees only its own entry.
 
-    undeclared = F.col("_tag").isNull() | ~F.col("_tag").isin(*tags)
-    message = F.concat_ws(" ", F.lit("the function used an undeclared tag:"), "_tag")
-    checked = row_error_policy(results, undeclared, "fail", message)
-    return split_outputs(checked, {tag: output(tag) for tag in tags})
+    The call is ``function(value, *columns)``, with the value for the row's ``key`` column or ``None``.
+    """
+    looked_up = join_lookup(rows, dictionary.toDF(key, "_value"), key, "left")
+    return _by_tag(looked_up, function, ["_value", *as_names(columns)], schema, tags)
 
 
 def udaf_combine(

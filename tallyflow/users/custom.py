@@ -35,5 +35,4 @@ def translated_professions(users: DataFrame, dictionary: DataFrame) -> dict[str,
         dictionary,
         "id bigint, profession string",
         tags=["original", "mapped"],
-        lookup_key="profession",
     )

@@ -50,11 +50,18 @@ def test_a_small_dictionary_is_seen_whole(spark):
         tagged(spark, ["known"])
 
 
-def test_a_large_dictionary_is_joined(spark, as_if_large):
-    outputs = tagged(spark, ["known", "unknown"], lookup_key="v")
-    assert bag(outputs["known"]) == bag([("A", 1)]) and outputs["unknown"].count() == 2
-    with pytest.raises(ValueError, match="too large to broadcast"):
-        tagged(spark, ["known", "unknown"])
+def test_the_dictionary_is_whole_without_broadcast_joins_and_refused_past_its_limit(spark, as_if_large):
+    assert bag(tagged(spark, ["known", "unknown"])["known"]) == bag([("A", 2)])
+    with pytest.raises(ValueError, match="more than 300"):
+        tagged(spark, ["known", "unknown"], most_bytes=300)
+
+
+def test_a_lookup_hands_each_row_its_own_value(spark, as_if_large):
+    rows, dictionary = spark.createDataFrame([("a",), ("z",), (None,)], "v string"), inline_table(spark, {"a": "A"})
+    outputs = user_functions.udtf_lookup(
+        rows, lambda label, value: [("out", (label or value,))], "v", dictionary, "v", "label string", ["out"]
+    )
+    assert bag(outputs["out"]) == bag([("A",), ("z",), (None,)])
 
 
 @pytest.mark.parametrize("keys_in_memory", [2, 1000])
