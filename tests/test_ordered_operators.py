@@ -73,7 +73,9 @@ def test_a_mergeable_fold_keeps_the_order(groups, shuffled):
     assert dict(folded.collect()) == expected
 
 
-def test_any_fold_works_without_a_merge(groups, shuffled):
+@pytest.mark.parametrize("range_bits", [11, 20])
+def test_any_fold_works_without_a_merge(groups, shuffled, monkeypatch, range_bits):
+    monkeypatch.setattr("tallyflow.operators.sequences._RANGE_BITS", range_bits)
     expected = dict.fromkeys(by_key(groups), 1)
     for key, _, value in groups:
         expected[key] = (expected[key] ** 2 + (value or 0)) % 1_000_003
@@ -83,3 +85,14 @@ def test_any_fold_works_without_a_merge(groups, shuffled):
 
     folded = group_and_fold(shuffled, "key", "at", "value", F.lit(1).cast("bigint"), step)
     assert dict(folded.collect()) == expected
+
+
+def test_a_million_values_of_one_key_are_folded_in_a_few_jobs(spark):
+    rows, expected = spark.range(1_000_000).selectExpr("id div 2000000 AS key", "id"), 0
+    for value in range(1_000_000):
+        expected = (3 * expected + value) % 1_000_003
+    spark.sparkContext.setJobGroup("fold", "")
+    folded = group_and_fold(rows, "key", "id", "id", F.lit(0).cast("bigint"), lambda s, v: (3 * s + v) % 1_000_003)
+    assert folded.first().result == expected
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("fold")) <= 14
