@@ -33,6 +33,10 @@ JOB_MODULES = (
     "users.audits",
     "users.export",
     "learning.genres",
+    "sources.named_files",
+    "sinks.compaction",
+    "sinks.data_source",
+    "sinks.merge",
     "streaming.jobs",
     "streaming.file_arrivals",
     "streaming.professions",
@@ -103,10 +107,9 @@ def _add_option(parser: argparse.ArgumentParser, job: Callable, parameter: inspe
     required = parameter.default is parameter.empty
     presence = {"required": True} if required else {"default": parameter.default}
     if kind is StreamRun:
-        mode = parser.add_mutually_exclusive_group(required=True)
-        mode.add_argument("--checkpoint", help="where the job keeps its progress")
+        parser.add_argument("--checkpoint", required=True, help="where the job keeps its progress")
         if "messages" in inspect.signature(job).parameters:
-            mode.add_argument("--backfill", action="store_true", help=_BACKFILL_HELP)
+            parser.add_argument("--backfill", action="store_true", help=_BACKFILL_HELP)
         parser.add_argument("--interval", help="like '10 seconds'; without it, stop when caught up")
     elif kind is bool:
         parser.add_argument(flag, action="store_true")
@@ -177,7 +180,9 @@ def execute(spark: SparkSession, options: argparse.Namespace) -> None:
     arguments = {name: _argument(spark, options, p) for name, p in inspect.signature(job).parameters.items()}
     if options.backfill:
         replay_messages(
-            arguments["messages"], lambda stream, run: job(**arguments | {"messages": stream, "run": run})
+            arguments["messages"],
+            lambda stream, run: job(**arguments | {"messages": stream, "run": run}),
+            progress=options.checkpoint,
         )
     elif _is_stream(job):
         _await_all(job(**arguments))

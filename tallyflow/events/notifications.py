@@ -1,6 +1,6 @@
 """Notifications that a file has landed: base64 of a JSON object with ``bucket`` and ``name``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.columns import evaluated_once
@@ -43,9 +43,14 @@ def decode_file_events(events: DataFrame, scheme: str = "gs") -> DataFrame:
     return checked.select(*events.columns, "_announced.*", "error")
 
 
+def announced_path() -> Column:
+    """The ``file_path`` that a decoded notification announces; null if it is invalid."""
+    return F.concat("bucket", F.lit("/"), "name").alias("file_path")
+
+
 def announcements(decoded: DataFrame) -> DataFrame:
     """The valid ones of some decoded notifications, each with the ``file_path`` it announces."""
-    return decoded.where("error IS NULL").withColumn("file_path", F.concat_ws("/", *_MEMBERS))
+    return decoded.where("error IS NULL").withColumn("file_path", announced_path())
 
 
 def file_event_reconciliation(events: DataFrame, files: DataFrame) -> DataFrame:

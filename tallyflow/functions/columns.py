@@ -1,5 +1,6 @@
 """Small helpers for functions that take a column or its name."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -19,6 +20,14 @@ def as_names(names: Names) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
 
 
+def sql_string(text: str) -> str:
+    """A text as a SQL literal, for statements that take no parameters, such as a view's definition.
+
+    Braces are escaped too, or Spark would put a setting's value in place of ``${name}``.
+    """
+    return "'" + re.sub(r"([\\'{])", r"\\\1", text) + "'"
+
+
 def evaluated_once(value: Column) -> Column:
     """Select a costly expression so that later filters read its result instead of repeating it.
 

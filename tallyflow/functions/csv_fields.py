@@ -10,11 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyflow.functions.columns import ColumnOrName, as_column
+from tallyflow.functions.columns import ColumnOrName, as_column, sql_string
 from tallyflow.functions.text import matches_whole
 
 # What may stand between a field's quotes. Possessive, so that a long field needs no deep stack.
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
+_QUOTED_FIELD = rf'\A"({_QUOTED_TEXT})"?\z'
 
 
 def _escaped(separator: str) -> str:
@@ -35,10 +36,13 @@ def has_valid_quoting(line: ColumnOrName, separator: str = ",") -> Column:
     return ~as_column(line).contains('"') | matches_whole(line, f"{field}(?:{comma}{field})*+")
 
 
+def _next_field(comma: str) -> str:
+    return f'{comma}((?:"{_QUOTED_TEXT})?+[^{comma}]*+)'
+
+
 def _unquote(field: Column) -> Column:
-    quoted = rf'\A"({_QUOTED_TEXT})"?\z'
-    text = F.replace(F.regexp_extract(field, quoted, 1), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.rlike(quoted), text).otherwise(field)
+    text = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.rlike(_QUOTED_FIELD), text).otherwise(field)
 
 
 def split_fields(line: ColumnOrName, separator: str = ",") -> Column:
@@ -49,11 +53,18 @@ def split_fields(line: ColumnOrName, separator: str = ",") -> Column:
     """
     line = as_column(line)
     comma = _escaped(separator)
-    next_field = f'{comma}((?:"{_QUOTED_TEXT})?+[^{comma}]*+)'
-    quoted = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(next_field), 1)
+    quoted = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(_next_field(comma)), 1)
     return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, comma))
 
 
+def split_fields_sql(line: str) -> str:
+    """:func:`split_fields` for commas as SQL text, which a view can store."""
+    next_field, quoted = sql_string(_next_field(",")), sql_string(_QUOTED_FIELD)
+    unquoted = f"""IF(field RLIKE {quoted}, replace(regexp_extract(field, {quoted}, 1), '""', '"'), field)"""
+    fields = f"transform(regexp_extract_all(',' || {line}, {next_field}, 1), field -> {unquoted})"
+    return f"""IF(contains({line}, '"'), {fields}, split({line}, ','))"""
+
+
 def field_at(fields: ColumnOrName, position: Column | int) -> Column:
     """The field at a position counted from 0; null if it is empty or missing."""
     field = F.get(fields, position)

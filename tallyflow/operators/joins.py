@@ -26,6 +26,7 @@ _DEFAULT_ROWS_PER_SLICE = 100_000
 
 # A broadcast join cannot move work between tasks, so it may multiply a task's rows only this often.
 _MOST_BROADCAST_PARTNERS = 32
+_BITMAP_WORDS = 2**20
 
 
 def _rows_per_slice(spark: SparkSession) -> int:
@@ -186,12 +187,21 @@ def join_lookup(
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, on: Names) -> DataFrame:
-    """Ahead of a join with ``wanted``, drop the rows that cannot match, if that takes no shuffle.
+    """Ahead of a join with ``wanted``, drop rows that cannot match, without shuffling any.
 
-    When the wanted keys are too many to broadcast, all rows are passed on and the join does it.
+    When the wanted keys are too many to broadcast, a bitmap of their hashes is, which has a fixed
+    bound. It lets a few other rows pass, and the join drops those.
     """
-    keys = wanted.select(as_names(on))
-    return rows.join(F.broadcast(keys), as_names(on), "left_semi") if fits_broadcast(keys) else rows
+    names = as_names(on)
+    keys = wanted.select(names)
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), names, "left_semi")
+    keys = keys.select(*(F.col(name).try_cast(rows.schema[name].dataType) for name in names))
+    word = F.pmod(F.xxhash64(*names), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(*names), F.lit(64)))
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
 def lookup_replace(

@@ -11,10 +11,9 @@ from tallyflow import storage
 from tallyflow.functions.columns import evaluated_once
 from tallyflow.functions.text import format_count, parse_count
 from tallyflow.operators.schemas import Schema
-from tallyflow.plans.sizing import shuffle_width
 from tallyflow.plans.workspace import materialize
 from tallyflow.session import default_settings
-from tallyflow.sources.text import Paths, scan_text
+from tallyflow.sources.text import Paths, scan_text, wide_listing
 
 # How a run's time is written in the name of its folder.
 RUN_STAMP_FORMAT = "%Y%m%d-%H%M%S"
@@ -30,6 +29,8 @@ _CSV_DIALECT = {
 # A file whose values may hold line breaks cannot be split, so none is allowed to grow large.
 _ROWS_PER_CSV_FILE = 2_000_000
 _COMPLETE = "_SUCCESS"
+# Even few rows can mean many folders, so the tasks that write them are not merged for being small.
+MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
 
 
 def sink_text(lines: DataFrame, folder: str) -> None:
@@ -59,9 +60,8 @@ def sink_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) ->
     if not partition_by:
         _csv_writer(rows).csv(folder)
         return
-    # Rebalancing gives a small partition one file and spreads a large one over many tasks. Even few
-    # rows can mean many files, so the tasks are not merged for being small.
-    with default_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}):
+    # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+    with default_settings(rows.sparkSession, MANY_FOLDERS):
         _csv_writer(rows.hint("rebalance", *partition_by)).partitionBy(*partition_by).csv(folder)
 
 
@@ -88,9 +88,7 @@ def read_csv_output(
         # Left unset, this is the NUL character, which is then lost when it stands beside a quote.
         charToEscapeQuoteEscaping='"',
     )
-    # Left alone, Spark would list the partition folders with one task for each.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_width(spark))}
-    with default_settings(spark, listing):
+    with wide_listing(spark):
         return reader.csv(folder)
 
 

@@ -1,83 +1,87 @@
-"""All-or-nothing upserts into plain Parquet tables, which have no ``MERGE``.
+"""Upserts that cost only what changed, in a plain partitioned table and a view.
 
-A table has two folders and points at one of them. A merge writes the new content into the other
-and then moves the pointer, so a merge that stops midway has changed nothing. Beside the rows lies
-a ledger of the loads they contain, which therefore changes in the same step as they do.
-One writer per table is assumed.
+Each load writes its changed keys to a partition of its own in ``TABLE_changes``, and the view
+``TABLE`` reduces them to one row per key. A partition appears only once it is complete, so the list of
+partitions also tells which loads are in. One writer per table is assumed.
 """
 
-import json
-from collections.abc import Callable
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyflow import storage
-from tallyflow.functions.columns import Names, as_names
-from tallyflow.operators.relational import union_all
-from tallyflow.plans.sizing import fits_broadcast
 from tallyflow.plans.workspace import materialize
-from tallyflow.sinks.tables import ensure_table, table_location
+from tallyflow.sinks.tables import ensure_table, require_schema, sink_table_partition, table_properties
+from tallyflow.functions.columns import sql_string
 
-Combine = Callable[[DataFrame], DataFrame]
+_PARTITIONS = ("generation", "load_id")
+_COMPACTED = -1
 
-_FOLDERS = ("copy-a", "copy-b")
-_LEDGER = "_merged.json"
 
+@dataclass(frozen=True)
+class MergeRule:
+    """A table's schema, and for each column but the keys the SQL aggregate that merges its values.
 
-def _spare_folder(current: str) -> str:
-    home, _, folder = current.rpartition("/")
-    if folder not in _FOLDERS:
-        # The underscore hides the copies from the table for as long as it points at its first folder.
-        return f"{current}/_copies/{_FOLDERS[0]}"
-    return f"{home}/{_FOLDERS[1 - _FOLDERS.index(folder)]}"
+    Merging merged rows must give the same as merging their parts. Aggregates may use ``load_id``.
+    """
 
+    schema: str
+    keys: Sequence[str]
+    aggregates: Mapping[str, str]
+    keep: str = "true"
 
-def _merged(stored: DataFrame, changes: DataFrame, keys: list[str], combine: Combine) -> DataFrame:
-    """Of a large table that gets few changes, only the rows with a changed key are shuffled."""
-    untouched = []
-    if not fits_broadcast(stored):
-        changes = materialize(changes, "changes")
-        changed = changes.select(F.struct(*keys).alias("_changed"))
-        if fits_broadcast(changed):
-            is_changed = F.struct(*keys) == F.col("_changed")
-            untouched = [stored.join(F.broadcast(changed), is_changed, "left_anti")]
-            stored = stored.join(F.broadcast(changed), is_changed, "left_semi")
-    return union_all(combine(stored.unionByName(changes, allowMissingColumns=True)), *untouched)
-
-
-def _point_at(spark: SparkSession, table: str, folder: str) -> None:
-    spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION {folder}", args={"table": table}, folder=folder)
-
-
-def merge_into(
-    changes: DataFrame,
-    table: str,
-    key: Names,
-    combine: Combine,
-    *,
-    source: str | None = None,
-    version: int = 0,
-) -> bool:
-    """Merge rows into a table, creating it if it is missing. Returns whether anything was done.
-
-    ``combine`` gets stored rows and changes together and reduces those of each ``key`` to the new
-    row, or to none. Where merging twice would count twice, name the changes' ``source``: they are
-    skipped if the table already holds that source at this ``version`` or a later one.
+    def statement(self) -> str:
+        """The reduction of the relation ``changes``."""
+        keys, values = ", ".join(self.keys), (f"{value} AS {name}" for name, value in self.aggregates.items())
+        return f"SELECT * FROM (SELECT {keys}, {', '.join(values)} FROM changes GROUP BY {keys}) WHERE {self.keep}"
+
+
+def changes_table(table: str) -> str:
+    """The table that holds the loads behind a merged table."""
+    return f"{table}_changes"
+
+
+def _publish(spark: SparkSession, table: str, statement: str, generation: int) -> None:
+    spark.sql(
+        f"""CREATE OR REPLACE VIEW {table}
+        TBLPROPERTIES ('generation' = '{generation}', 'reduction' = {sql_string(statement)})
+        AS WITH changes AS (SELECT * FROM {changes_table(table)} WHERE generation = {generation}) {statement}"""
+    )
+
+
+def ensure_merged_table(spark: SparkSession, table: str, rule: MergeRule) -> None:
+    """Create an empty merged table if it is missing, and refuse any other table of that name."""
+    if not spark.catalog.tableExists(table):
+        ensure_table(spark, changes_table(table), f"{rule.schema}, generation int, load_id bigint", _PARTITIONS)
+        _publish(spark, table, rule.statement(), 0)
+    elif table_properties(spark, table).get("reduction") != rule.statement():
+        raise ValueError(f"table {table} is not merged by this job's rule")
+    require_schema(spark, table, rule.schema)
+
+
+def merge_into(changes: DataFrame, table: str, rule: MergeRule, load_id: int, *, replace: bool = False) -> bool:
+    """Add one numbered load to a table, creating it if it is missing. No stored row is read or rewritten.
+
+    A load that is already in is skipped, unless it is to ``replace`` its earlier self. Returns whether
+    anything was written.
     """
-    spark = changes.sparkSession
-    ensure_table(spark, table, combine(changes).schema)
-    spark.catalog.refreshTable(table)
-    current = table_location(spark, table)
-    ledger = json.loads(storage.read_note(spark, f"{current}/{_LEDGER}") or "{}")
-    if source is not None:
-        if source in ledger and ledger[source] >= version:
+    spark, log = changes.sparkSession, changes_table(table)
+    ensure_merged_table(spark, table, rule)
+    if spark.sql(f"SHOW PARTITIONS {log} PARTITION (load_id = {int(load_id)})").collect():
+        if not replace:
             return False
-        ledger[source] = version
-
-    spare = _spare_folder(current)
-    merged = _merged(spark.table(table), changes, as_names(key), combine)
-    merged.write.mode("overwrite").parquet(spare)
-    storage.write_note(spark, f"{spare}/{_LEDGER}", json.dumps(ledger))
-    _point_at(spark, table, spare)
+        changes = materialize(changes, "changes")
+    sink_table_partition(changes, log, generation=table_properties(spark, table)["generation"], load_id=load_id)
     return True
+
+
+def run_merge_compaction(spark: SparkSession, table: str) -> None:
+    """Fold a merged table's loads into one, which makes reading it cheap again.
+
+    The result starts a new generation, and the view moves to it in one step. The files of earlier
+    generations may then be truncated; their empty partitions still mark their loads as merged.
+    """
+    properties = table_properties(spark, table)
+    generation, merged = int(properties["generation"]) + 1, materialize(spark.table(table), "merged")
+    sink_table_partition(merged, changes_table(table), generation=generation, load_id=_COMPACTED)
+    _publish(spark, table, properties["reduction"], generation)

@@ -5,8 +5,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyflow.operators.relational import union_tagged
 from tallyflow.plans.workspace import scratch_folder, scratch_table
-from tallyflow.sinks import files, tables
+from tallyflow.sinks import data_source, files, tables
 from tallyflow.sources.lake import SCHEMAS, load
 from tallyflow.sources.text import scan_text
 
@@ -106,3 +107,18 @@ SINK_RUN_SNAPSHOT_SQL = """
     SELECT file_path, strftime(run_time, '%Y%m%d-%H%M%S') AS run
     FROM text_files JOIN unnest([TIMESTAMP '2022-03-07', TIMESTAMP '2022-03-11']) r(run_time)
         ON timezone('UTC', created_at) < run_time"""
+
+
+def sink_data_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All users, delivered twice to an ORC target that is replaced and to a JSON target that is appended to."""
+    users, read_back = load(spark, data_dir, "users"), {}
+    targets = {"replaced": ("orc", {}, "replace"), "appended": ("json", {"compression": "gzip"}, "append")}
+    for target, (source, options, mode) in targets.items():
+        options = options | {"path": scratch_folder(spark, target)}
+        for _ in range(2):
+            data_source.sink_data_source(users, source, options, mode)
+        read_back[target] = spark.read.load(options["path"], source, users.schema)
+    return union_tagged(read_back, "target").select("target", *users.columns)
+
+
+SINK_DATA_SOURCE_SQL = "SELECT unnest(['replaced', 'appended', 'appended']) AS target, * FROM users"

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow.operators.schemas import Schema, as_struct, conform_schema
+from tallyflow.plans.workspace import materialize
 from tallyflow.session import scoped_settings
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
@@ -15,10 +16,20 @@ class SchemaMismatch(ValueError):
     """An existing table has other columns or types than the job declares."""
 
 
+def table_details(spark: SparkSession, name: str) -> dict:
+    """What the catalog knows about a table or view."""
+    details = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", args={"name": name})
+    return json.loads(details.first()[0])
+
+
 def table_location(spark: SparkSession, name: str) -> str:
     """The folder that holds a table's files."""
-    details = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", args={"name": name})
-    return json.loads(details.first()[0])["location"].rstrip("/")
+    return table_details(spark, name)["location"].rstrip("/")
+
+
+def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    """The properties that a table or view was given."""
+    return dict(spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", args={"name": name}).collect())
 
 
 def require_schema(spark: SparkSession, name: str, schema: Schema) -> None:
@@ -45,19 +56,20 @@ def ensure_table(
 
 
 def sink_table_overwrite(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace a table, schema and all."""
-    rows.write.saveAsTable(name, mode="overwrite", partitionBy=list(partition_by) or None)
+    """Replace a table, schema and all. The rows are computed first, so a failing one leaves it intact."""
+    materialize(rows, "load").write.saveAsTable(name, mode="overwrite", partitionBy=list(partition_by) or None)
 
 
 def sink_table_truncate(rows: DataFrame, name: str, schema: Schema) -> None:
     """Replace all rows of a table whose schema may not change. A row that doesn't fit fails.
 
-    The old rows go first, so a failed write leaves the table empty until the job is run again.
+    The rows are computed and fitted first, so such a failure leaves the old ones in place.
     """
     spark = rows.sparkSession
     ensure_table(spark, name, schema)
+    fitted = materialize(conform_schema(rows, schema), "load")
     with scoped_settings(spark, {_OVERWRITE_MODE: "static"}):
-        conform_schema(rows, schema).write.insertInto(name, overwrite=True)
+        fitted.write.insertInto(name, overwrite=True)
 
 
 def sink_table_append(rows: DataFrame, name: str, schema: Schema) -> None:
@@ -75,11 +87,11 @@ def sink_table_partitions(rows: DataFrame, name: str, partition_by: Sequence[str
         ordered.write.insertInto(name, overwrite=True)
 
 
-def sink_table_partition(rows: DataFrame, name: str, column: str, value: int) -> None:
+def sink_table_partition(rows: DataFrame, name: str, **partition: int) -> None:
     """Replace one numbered partition of an existing table, even by no rows at all."""
+    spec = ", ".join(f"`{column}` = {int(value)}" for column, value in partition.items())
     rows.sparkSession.sql(
-        f"INSERT OVERWRITE TABLE IDENTIFIER(:name) PARTITION (`{column}` = {int(value)}) "
-        "SELECT * FROM {rows}",
+        f"INSERT OVERWRITE TABLE IDENTIFIER(:name) PARTITION ({spec}) SELECT * FROM {{rows}}",
         args={"name": name},
         rows=rows,
     )

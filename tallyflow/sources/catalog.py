@@ -6,17 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow import storage
+from tallyflow.functions.columns import sql_string
+from tallyflow.functions.csv_fields import split_fields_sql
 from tallyflow.operators.schemas import Schema, as_struct
-
-# RFC 4180 files in a tree, each with a header. Spark fails on a line with more than maxColumns fields,
-# even though it would ignore them.
-_CSV_TABLE = {
-    "header": "true",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "maxColumns": "1000000",
-    "recursiveFileLookup": "true",
-}
+from tallyflow.sinks.tables import require_schema, table_location
 
 
 def scan_table(
@@ -33,14 +26,45 @@ def scan_table(
     return reader.table(name) if name else reader.format(source).load()
 
 
+def _fields_of_lines(lines: str, schema: Schema) -> str:
+    """A statement for the fields of a table of whole lines, without each file's first line.
+
+    SQL can tell a file's first line only by a window. Its groups are splits, which have a bounded size,
+    and it comes after the fields are cut out, so that only those which a query uses are shuffled.
+    """
+    declared = as_struct(schema)
+    names = ", ".join(f"`{field.name}`" for field in declared)
+    values = ", ".join(
+        f"try_cast(nullif(get(_fields, {position}), '') AS {field.dataType.simpleString()}) AS `{field.name}`"
+        for position, field in enumerate(declared)
+    )
+    return f"""
+        WITH scanned AS (
+            SELECT value, xxhash64(_metadata.file_path) AS _file, _metadata.file_block_start AS _split,
+                monotonically_increasing_id() AS _line
+            FROM {lines}),
+        parsed AS (
+            SELECT _file, _split, _line, trim(value) = '' AS _blank, {values}
+            FROM scanned LATERAL VIEW explode(array({split_fields_sql("value")})) AS _fields),
+        placed AS (SELECT *, row_number() OVER (PARTITION BY _file, _split ORDER BY _line) AS _place FROM parsed)
+        SELECT {names} FROM placed WHERE NOT _blank AND (_split > 0 OR _place > 1)"""
+
+
 def define_csv_table(spark: SparkSession, name: str, path: str, schema: Schema) -> None:
-    """Declare a catalog table over CSV files where they lie, unless the name is already defined.
+    """Declare a catalog table over CSV files where they lie. Another definition of the name is refused.
 
-    ``path`` is a folder or a pattern. Subfolders belong to the table, headers are skipped and
-    columns bind by position. Dropping the table leaves the files alone.
+    ``path`` is a folder or a pattern. Subfolders belong to the table, headers and blank lines are
+    skipped, and columns bind by position. Spark's CSV source would repair misplaced quotes, so the
+    table is a view that splits the lines of ``NAME_lines``. Dropping either leaves the files alone.
     """
+    lines, location = f"{name}_lines", storage.qualify(spark, path).rstrip("/")
+    if not spark.catalog.tableExists(lines) and not spark.catalog.tableExists(name):
+        spark.catalog.createTable(lines, location, "text", as_struct("value string"), recursiveFileLookup="true")
+    if not spark.catalog.tableExists(lines) or storage.qualify(spark, table_location(spark, lines)) != location:
+        raise ValueError(f"table {name} is already defined, and not over {path}")
     if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, storage.qualify(spark, path), "csv", as_struct(schema), **_CSV_TABLE)
+        spark.sql(f"CREATE VIEW {name} AS {_fields_of_lines(lines, schema)}")
+    require_schema(spark, name, schema)
 
 
 def scan_external_table(spark: SparkSession, name: str, path: str, schema: Schema) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow import storage
@@ -11,7 +11,6 @@ from tallyflow.operators.cleaning import ErrorPolicy
 from tallyflow.operators.csv_lines import fields_by_position, parse_csv_column
 from tallyflow.operators.joins import join_lookup
 from tallyflow.operators.schemas import Schema
-from tallyflow.plans.workspace import materialize
 from tallyflow.sources.text import Paths, scan_data_lines, scan_headers
 
 # Beyond this many different names, the first lines of the files are data rather than headers.
@@ -42,14 +41,11 @@ def scan_csv_header(
     """
     headers, lines = scan_headers(spark, paths, root), scan_data_lines(spark, paths, root)
     if names is None:
-        headers = materialize(headers, "headers")
         names = _all_names(headers)
 
-    seen = Observation()
     layouts = headers.select("file_path", header_positions("body", names).alias("_positions"))
-    layouts = layouts.observe(seen, F.min("_positions").alias("least"), F.max("_positions").alias("greatest"))
-    layouts = materialize(layouts, "layouts")
-    least, greatest = (list(seen.get[name] or [-1] * len(names)) for name in ("least", "greatest"))
+    extremes = layouts.agg(F.min("_positions"), F.max("_positions")).first()
+    least, greatest = (positions or [-1] * len(names) for positions in extremes)
     if least == greatest:
         # All files have the fields in the same places, so no line has to be joined to its header.
         return fields_by_position(lines, names, F.lit(least))

@@ -1,16 +1,20 @@
 """Reading UTF-8 text files as lines. Large files are read in splits, by many tasks at once."""
 
 from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyflow import storage
 from tallyflow.functions.paths import uri_to_path
+from tallyflow.operators.user_functions import udf_map
+from tallyflow.plans.sizing import shuffle_width
 from tallyflow.plans.workspace import materialize
 from tallyflow.session import default_settings
+from tallyflow.sources.store import first_line
 
 Paths = str | Sequence[str]
 
@@ -22,6 +26,12 @@ def _as_paths(paths: Paths) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
+def wide_listing(spark: SparkSession) -> AbstractContextManager:
+    """Settings for opening thousands of folders or files, which Spark would list with one task for each."""
+    tasks = str(shuffle_width(spark))
+    return default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
 def scan_text(spark: SparkSession, paths: Paths) -> DataFrame:
     """One row, ``body``, per line of the given files, folder trees or patterns; blank ones too."""
     return spark.read.text(_as_paths(paths), recursiveFileLookup=True).toDF("body")
@@ -64,25 +74,36 @@ def _with_offset_in_split(lines: DataFrame) -> DataFrame:
     return lines.withColumn("offset_in_split", offset)
 
 
-def _file_path(spark: SparkSession, root: str | None) -> Column:
-    """A line's file: relative to ``root`` if it lies beneath it, otherwise absolute."""
-    path = uri_to_path("uri")
-    if root is None:
-        return path
-    prefix = storage.qualify(spark, root).rstrip("/") + "/"
-    return F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path)
+def relative_file_path(spark: SparkSession, root: str | None, uri: str = "_metadata.file_path") -> Column:
+    """A scanned line's ``file_path``: relative to ``root`` if it lies beneath it, otherwise absolute."""
+    path = uri_to_path(uri)
+    if root is not None:
+        prefix = storage.qualify(spark, root).rstrip("/") + "/"
+        path = F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path)
+    return path.alias("file_path")
 
 
 def scan_headers(spark: SparkSession, paths: Paths, root: str | None = None) -> DataFrame:
-    """Each file's first line, as ``file_path`` and ``body``. Paths are relative to ``root``, if given."""
-    lines = _with_offset_in_split(_split_lines(spark, paths).where("split_start = 0"))
-    return lines.where("offset_in_split = 0").select(_file_path(spark, root).alias("file_path"), "body")
+    """Each file's first line, as ``file_path`` and ``body``. Paths are relative to ``root``, if given.
+
+    Tasks open the listed files and stop at the first line end. Only files that nothing but Spark can
+    open have to be scanned for it.
+    """
+    listed = spark.read.load(_as_paths(paths), "binaryFile", recursiveFileLookup=True)
+    files = listed.select(relative_file_path(spark, root), uri_to_path("_metadata.file_path").alias("path"))
+    opened, outcome = udf_map(files, first_line, "path", "binary", "body"), Observation()
+    headers = opened.select("file_path", F.col("body").cast("string"))
+    headers = materialize(headers.observe(outcome, F.count_if(F.isnull("body")).alias("unopened")), "headers")
+    if not outcome.get["unopened"]:
+        return headers
+    lines = _with_offset_in_split(_split_lines(spark, paths).where("split_start = 0")).where("offset_in_split = 0")
+    return materialize(lines.select(relative_file_path(spark, root, "uri"), "body"), "headers")
 
 
 def scan_data_lines(spark: SparkSession, paths: Paths, root: str | None = None) -> DataFrame:
     """The lines that :func:`scan_headers` leaves, from one pass without a shuffle."""
     lines = _with_offset_in_split(_split_lines(spark, paths)).where("split_start > 0 OR offset_in_split > 0")
-    return lines.select(_file_path(spark, root).alias("file_path"), "body")
+    return lines.select(relative_file_path(spark, root, "uri"), "body")
 
 
 def _later_split_offsets(lines: DataFrame) -> DataFrame:
@@ -102,7 +123,7 @@ def scan_text_recursive(spark: SparkSession, root: str, paths: Paths | None = No
     offset is its place within its split plus the bytes of the file's earlier splits.
     """
     scanned = _with_offset_in_split(_split_lines(spark, paths or root, line_end="\n"))
-    scanned = scanned.withColumn("file_path", _file_path(spark, root)).drop("uri")
+    scanned = scanned.withColumn("file_path", relative_file_path(spark, root, "uri")).drop("uri")
     # Split bounds depend on the cluster's size at the time, so the files are scanned only once.
     with default_settings(spark, _MANY_SMALL_FILES):
         lines = materialize(scanned, "lines")

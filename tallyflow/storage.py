@@ -1,6 +1,7 @@
 """Folder listings and small marker files, on any file system the session can reach."""
 
 import re
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -40,6 +41,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def file_test(spark: SparkSession, root: str) -> Callable[[str], bool]:
+    """A test of whether a path under a root is a file, for asking many times."""
+    filesystem, location = _resolve(spark, root)[0], spark._jvm.org.apache.hadoop.fs.Path
+    return lambda path: filesystem.isFile(location(path))
+
+
+def files_under(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, int]]:
+    """The path, size and modification time in milliseconds of every file in a tree, one by one."""
+    filesystem, location = _resolve(spark, folder)
+    for entry in filesystem.listStatus(location):
+        if entry.isDirectory():
+            yield from files_under(spark, entry.getPath().toString())
+        else:
+            yield entry.getPath().toString(), entry.getLen(), entry.getModificationTime()
+
+
 def has_entries(spark: SparkSession, folder: str) -> bool:
     """Whether a folder is there and holds anything, hidden files included."""
     filesystem, location = _resolve(spark, folder)

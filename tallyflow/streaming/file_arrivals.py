@@ -1,27 +1,25 @@
-"""Counting the words of each text file as it arrives, with a result of its own for every file.
-
-A result is the file's 'word: count' lines. They are kept in a table beside their ``file_path``,
-because a folder for each of millions of files would swamp the file system.
-:func:`run_file_results_export` turns any of them into text folders.
-"""
+"""Counting the words of each text file as it arrives. A batch reads only the files that it announces."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyflow.events.notifications import announcements, decode_file_events
+from tallyflow import storage
+from tallyflow.events.notifications import announced_path, announcements, decode_file_events
 from tallyflow.functions.paths import folder_label
 from tallyflow.functions.text import format_count
+from tallyflow.functions.tokenizers import tokens_word
 from tallyflow.operators.joins import join_lookup
-from tallyflow.plans.sizing import spread
 from tallyflow.plans.workspace import materialize
+from tallyflow.session import default_settings
+from tallyflow.sinks.files import MANY_FOLDERS
+from tallyflow.sources.named_files import lines_in_folder, lines_in_table
+from tallyflow.sources.text import wide_listing
 from tallyflow.streaming.sinks import BatchTable, StreamRun, stream_sink_batches, stream_sink_finished
 from tallyflow.streaming.sources import stream_text_files
 from tallyflow.words.counts import count_words
 
-_RESULT_SCHEMA = "file_path string, line string"
-# Up to this many files are asked for by name, which lets the scan skip the other files' data.
-_MOST_NAMED_FILES = 200
+RUN_LOG_SCHEMA = "message_id bigint, file_path string, status string, words bigint, distinct_words bigint"
 
 
 def _results(lines: DataFrame) -> DataFrame:
@@ -30,57 +28,76 @@ def _results(lines: DataFrame) -> DataFrame:
     return results.sortWithinPartitions("file_path")
 
 
-def _lines_of(files: DataFrame, lines: DataFrame) -> DataFrame:
-    lines = spread(lines.select("file_path", "body"))
-    names = [row["file_path"] for row in files.take(_MOST_NAMED_FILES + 1)]
-    if len(names) <= _MOST_NAMED_FILES:
-        return lines.where(F.col("file_path").isin(names))
-    return join_lookup(lines, files, "file_path")
+def _lines_of(files: DataFrame, store: str) -> DataFrame:
+    kind, _, table = store.partition(":")
+    return lines_in_table(files, table) if kind == "table" else lines_in_folder(files, store)
 
 
-def start_file_arrivals(
-    events: DataFrame, table: str, run: StreamRun, lines_table: str, text_output: str | None = None
-) -> list[StreamingQuery]:
-    """Count the words of each file when a notification first announces it.
+def start_file_arrivals(events: DataFrame, table: str, run: StreamRun, store: str, output: str) -> list[StreamingQuery]:
+    """Count the words of each file that a notification announces, into a text folder of its own.
 
-    A file's content is its rows in ``lines_table`` at that time. ``TABLE_files`` lists the files
-    that have a result, so one that wasn't there yet is tried again when it is next announced.
-    Invalid notifications are set aside in ``TABLE_rejects``. With ``text_output``, every result is
-    also written there as a text folder of its own.
+    ``store`` is the folder that holds the buckets, or ``table:NAME`` for a table of lines. A file's
+    'word: count' lines replace ``output/source=FILE``, so announcing it again adds nothing. The table
+    lists the announced files, and invalid notifications are set aside in ``TABLE_rejects``.
     """
     spark = events.sparkSession
-    results = BatchTable(spark, table, _RESULT_SCHEMA, run)
-    known_files = BatchTable(spark, f"{table}_files", "file_path string", run)
+    announced = BatchTable(spark, table, "file_path string", run)
     rejects = BatchTable(spark, f"{table}_rejects", f"{events.schema.toDDL()}, error string", run)
+    storage.make_folder(spark, output)
 
-    def count_new_files(batch: DataFrame, batch_id: int) -> None:
+    def count_files(batch: DataFrame, batch_id: int) -> None:
         decoded = materialize(batch, "notifications")
         rejects.write(decoded.where("error IS NOT NULL").select(*events.columns, "error"), batch_id)
-        announced = announcements(decoded).select("file_path").distinct()
-        repeated = join_lookup(known_files.rows_before(batch_id), announced, "file_path")
-        new_files = materialize(announced.join(repeated, "file_path", "left_anti"), "new_files")
-        spark.catalog.refreshTable(lines_table)
-        results.write(_results(_lines_of(new_files, spark.table(lines_table))), batch_id)
-        written = results.rows_of(batch_id)
-        if text_output:
-            run_file_results_export(written, text_output)
-        known_files.write(written.select("file_path").distinct(), batch_id)
+        announced.write(announcements(decoded).select("file_path").distinct(), batch_id)
+        run_file_results_export(_results(_lines_of(announced.rows_of(batch_id), store)), output)
+
+    return [stream_sink_batches(decode_file_events(events), count_files, run)]
+
+
+def read_file_results(spark: SparkSession, table: str, output: str) -> DataFrame:
+    """Every ``line`` that :func:`start_file_arrivals` has written, with its exact ``file_path``."""
+    with wide_listing(spark):
+        lines = spark.read.schema("value string, source string").text(output)
+    spark.catalog.refreshTable(table)
+    names = spark.table(table).select(folder_label("file_path").alias("source"), "file_path")
+    named = join_lookup(lines, names.where("source != file_path").distinct(), "source", "left")
+    return named.select(F.coalesce("file_path", "source").alias("file_path"), F.col("value").alias("line"))
+
+
+def start_file_run_log(events: DataFrame, table: str, run: StreamRun, store: str) -> list[StreamingQuery]:
+    """Open and count the file that each notification names, and append how that ended to a table.
+
+    The ``status`` is ``counted``, ``missing`` or ``invalid``. A notification is logged once, however
+    often it is delivered, and neither a missing file nor an invalid message stops the stream.
+    """
+    log = BatchTable(events.sparkSession, table, RUN_LOG_SCHEMA, run)
+
+    def log_runs(batch: DataFrame, batch_id: int) -> None:
+        named = materialize(batch, "notifications")
+        words = _lines_of(named, store).select("file_path", F.explode_outer(tokens_word("body")).alias("word"))
+        counts = words.groupBy("file_path", "word").agg(F.count("word").alias("count"))
+        figures = counts.groupBy("file_path").agg(F.sum("count").alias("words"), F.count("word").alias("distinct_words"))
+        status = F.when(F.isnull("file_path"), "invalid").when(F.isnull("words"), "missing").otherwise("counted")
+        runs = join_lookup(named, materialize(figures, "figures"), "file_path", "left")
+        log.write(runs.select("message_id", "file_path", status.alias("status"), "words", "distinct_words"), batch_id)
 
-    return [stream_sink_batches(decode_file_events(events), count_new_files, run)]
+    named_files = decode_file_events(events).select("message_id", announced_path())
+    return [stream_sink_batches(named_files.dropDuplicates(["message_id"]), log_runs, run)]
 
 
 def start_folder_watch(
     spark: SparkSession, folder: str, table: str, run: StreamRun
 ) -> list[StreamingQuery]:
-    """Count the words of each file that lands under a folder, for stores without notifications."""
+    """Append the 'word: count' lines of each file that lands under a folder to a table, beside its path."""
     return [stream_sink_finished(stream_text_files(spark, folder), _results, table, run)]
 
 
 def run_file_results_export(results: DataFrame, output: str) -> None:
-    """Write stored file results as 'word: count' text, in one ``source=FILE`` folder for each file.
+    """Write file results as 'word: count' text, in one ``source=FILE`` folder for each file.
 
     Only the folders of the given files are replaced.
     """
     placed = results.select(folder_label("file_path").alias("source"), "line")
     writer = placed.hint("rebalance", "source").write.option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").partitionBy("source").text(output)
+    with default_settings(results.sparkSession, MANY_FOLDERS):
+        writer.mode("overwrite").partitionBy("source").text(output)

@@ -8,12 +8,11 @@ from tallyflow.functions.decoding import is_broken_utf8
 from tallyflow.plans.sizing import partitions_for
 from tallyflow.plans.workspace import materialize_bucketed
 from tallyflow.session import scoped_settings
-from tallyflow.sinks.merge import merge_into
-from tallyflow.sinks.tables import ensure_table
+from tallyflow.sinks.merge import MergeRule, changes_table, ensure_merged_table, merge_into
 from tallyflow.streaming import word_windows
 from tallyflow.streaming.sinks import (
     StreamRun,
-    stream_id,
+    claim_table,
     stream_sink_batches,
     stream_sink_finished,
     stream_sink_table,
@@ -22,9 +21,15 @@ from tallyflow.streaming.topic_health import topic_health
 from tallyflow.streaming.windows import NO_DELAY
 from tallyflow.words.occurrences import occurrences_and_holders
 
-RUNNING_TOTALS_SCHEMA = (
-    "word string, count bigint, deliveries bigint, first_published timestamp, "
-    "last_published timestamp"
+RUNNING_TOTALS = MergeRule(
+    "word string, count bigint, deliveries bigint, first_published timestamp, last_published timestamp",
+    ["word"],
+    {
+        "count": "sum(count)",
+        "deliveries": "sum(deliveries)",
+        "first_published": "min(first_published)",
+        "last_published": "max(last_published)",
+    },
 )
 
 # With one stateful step, Spark can drop late rows by the current watermark, not the one before.
@@ -123,22 +128,14 @@ def start_topic_health(
     return [stream_sink_table(topic_health(messages, delay), table, run)]
 
 
-def _add_totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("word").agg(
-        F.sum("count").alias("count"),
-        F.sum("deliveries").alias("deliveries"),
-        F.min("first_published").alias("first_published"),
-        F.max("last_published").alias("last_published"),
-    )
-
-
 def start_running_totals(messages: DataFrame, table: str, run: StreamRun) -> list[StreamingQuery]:
     """Keep a table of all-time word totals current. Every message counts, however late it is.
 
-    The table itself is the state. It records the last batch it took in, so none is added twice.
+    The table itself is the state. A batch writes only its own words, and none is added twice.
     """
     spark = messages.sparkSession
-    ensure_table(spark, table, RUNNING_TOTALS_SCHEMA)
+    ensure_merged_table(spark, table, RUNNING_TOTALS)
+    claim_table(spark, changes_table(table), run)
     words = occurrences_and_holders(messages, word_windows.payload_words(), "publish_time")
     changes = words.select(
         "word",
@@ -149,7 +146,8 @@ def start_running_totals(messages: DataFrame, table: str, run: StreamRun) -> lis
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_into(_add_totals(batch), table, "word", _add_totals, source=stream_id(batch), version=batch_id)
-        spark.catalog.refreshTable(table)
+        sums = (F.expr(value).alias(name) for name, value in RUNNING_TOTALS.aggregates.items())
+        merge_into(batch.groupBy("word").agg(*sums), table, RUNNING_TOTALS, batch_id)
+        spark.catalog.refreshTable(changes_table(table))
 
     return [stream_sink_batches(changes, upsert, run)]

@@ -6,16 +6,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyflow.operators.joins import join_left, narrow_to
 from tallyflow.plans.workspace import materialize
-from tallyflow.sinks.merge import merge_into
-from tallyflow.sinks.tables import ensure_table
-from tallyflow.streaming.sinks import StreamRun, stream_id, stream_sink_batches
+from tallyflow.sinks.merge import MergeRule, changes_table, ensure_merged_table, merge_into
+from tallyflow.streaming.sinks import StreamRun, claim_table, stream_sink_batches
 from tallyflow.users.records import user_records
 
-COUNTS_SCHEMA = "profession string, city string, count bigint"
-CURRENT_SCHEMA = (
-    "id int, profession string, place struct<data_time: int, file_path: string, byte_offset: bigint>"
+COUNTS = MergeRule(
+    "profession string, city string, count bigint", ["profession", "city"], {"count": "sum(count)"}, "count != 0"
+)
+CURRENT_USERS = MergeRule(
+    "id int, profession string, place struct<data_time: int, file_path: string, byte_offset: bigint>",
+    ["id"],
+    {"profession": "max_by(profession, place)", "place": "max(place)"},
 )
-_GROUP = ("profession", "city")
 
 
 def _keep_latest(records: DataFrame) -> DataFrame:
@@ -24,11 +26,6 @@ def _keep_latest(records: DataFrame) -> DataFrame:
     )
 
 
-def _add_counts(rows: DataFrame) -> DataFrame:
-    totals = rows.groupBy(*_GROUP).agg(F.sum("count").alias("count"))
-    return totals.where("count != 0")
-
-
 def _moves(arrived: DataFrame, current: DataFrame) -> DataFrame:
     """A ``count`` of 1 for each profession that a user takes up, and -1 for each one left."""
     compared = arrived.join(current.select("id", F.struct("*").alias("old")), "id", "left")
@@ -49,8 +46,9 @@ def start_current_profession_counts(
     to the counts. The cities must not change while the tables are in use.
     """
     spark, users_table = user_lines.sparkSession, f"{table}_users"
-    ensure_table(spark, table, COUNTS_SCHEMA)
-    ensure_table(spark, users_table, CURRENT_SCHEMA)
+    for name, rule in ((table, COUNTS), (users_table, CURRENT_USERS)):
+        ensure_merged_table(spark, name, rule)
+        claim_table(spark, changes_table(name), run)
     homes = materialize(cities.select("id", "city").where("id IS NOT NULL").distinct(), "homes")
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -58,11 +56,11 @@ def start_current_profession_counts(
         movers = _moves(arrived, narrow_to(spark.table(users_table), arrived, "id"))
         moves = join_left(movers, narrow_to(homes, arrived, "id"), "id", compute_once=True).drop("id")
         # The counts go first: their moves are worked out from the users as they were before this
-        # batch. If the batch is run again they are skipped, and merging the users twice is harmless.
-        merge_into(moves, table, _GROUP, _add_counts, source=stream_id(batch), version=batch_id)
-        merge_into(arrived, users_table, "id", _keep_latest)
+        # batch. If the batch is run again, whichever table already has it is skipped.
+        merge_into(moves.groupBy(*COUNTS.keys).agg(F.sum("count")), table, COUNTS, batch_id)
+        merge_into(arrived, users_table, CURRENT_USERS, batch_id)
         for changed in (table, users_table):
-            spark.catalog.refreshTable(changed)
+            spark.catalog.refreshTable(changes_table(changed))
 
     records = user_records(user_lines).select("id", "profession", "place")
     return [stream_sink_batches(records, update, run)]

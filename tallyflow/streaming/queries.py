@@ -9,9 +9,10 @@ from tallyflow import sql_fragments as sql
 from tallyflow.functions.text import parse_count
 from tallyflow.functions.times import format_utc, utc_hour
 from tallyflow.plans.workspace import scratch_folder, scratch_table
-from tallyflow.sources.lake import load, load_text, register
+from tallyflow.sources.lake import load, load_text
+from tallyflow.sources.named_files import run_lines_layout
 from tallyflow.streaming import jobs, sinks, sources, windows, word_windows
-from tallyflow.streaming.file_arrivals import start_file_arrivals
+from tallyflow.streaming.file_arrivals import read_file_results, start_file_arrivals
 from tallyflow.streaming.professions import start_current_profession_counts
 from tallyflow.streaming.replay import equal_spans, replay, replay_messages, sufficient_delay
 from tallyflow.users.records import export_day
@@ -195,12 +196,13 @@ STREAM_RUNNING_TOTALS_SQL = f"""
 
 
 def stream_file_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The word counts of every announced file, read back from its stored lines."""
-    events, lines = load(spark, data_dir, "file_events"), register(spark, data_dir, "text_lines")
-    table = scratch_table(spark, "file_results")
+    """The word counts of every announced file, read back from its own folder."""
+    events, lines = load(spark, data_dir, "file_events"), scratch_table(spark, "lines_by_file")
+    run_lines_layout(load(spark, data_dir, "text_lines"), lines)
+    table, output = scratch_table(spark, "announced_files"), scratch_folder(spark, "file_results")
     batch = equal_spans(events, F.unix_seconds("publish_time"))
-    replay(events, batch, lambda stream, run: start_file_arrivals(stream, table, run, lines))
-    parsed = _result(spark, table).select("file_path", parse_count("line").alias("line"))
+    replay(events, batch, lambda stream, run: start_file_arrivals(stream, table, run, f"table:{lines}", output))
+    parsed = read_file_results(spark, table, output).select("file_path", parse_count("line").alias("line"))
     return parsed.select("file_path", F.col("line.key").alias("word"), "line.count")
 
 

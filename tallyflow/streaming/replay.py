@@ -1,8 +1,10 @@
 """Backfilling: running archived rows through a streaming job, in the order in which they arrived."""
 
+import json
 import math
 from collections.abc import Callable
 from datetime import datetime, timezone
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,12 +69,23 @@ def _stage(archive: DataFrame, batch: Column, closing: DataFrame | None, folder:
     return batches
 
 
+def _staged_once(archive: DataFrame, batch: Column, closing: DataFrame | None, folder: str) -> list[str]:
+    """The batches of an earlier attempt if it staged them all, so that a resumed replay sees the same ones."""
+    spark, plan = archive.sparkSession, f"{folder}/batches.json"
+    if not storage.exists(spark, plan):
+        waiting = f"{folder}/waiting-{uuid4().hex[:12]}"
+        storage.write_note(spark, f"{waiting}.json", json.dumps(_stage(archive, batch, closing, waiting)))
+        storage.rename(spark, f"{waiting}.json", plan)
+    return json.loads(storage.read_note(spark, plan))
+
+
 def replay(
     archive: DataFrame,
     batch: Column,
     start: Start,
     *,
     closing: DataFrame | None = None,
+    progress: str | None = None,
     restart: bool = False,
 ) -> None:
     """Feed an archive to ``start(stream, run)``, one micro-batch per value of ``batch``, in order.
@@ -80,10 +93,13 @@ def replay(
     ``closing`` rows follow the archive's, to end its open windows. With ``restart`` the job is
     stopped after each batch and resumed from its checkpoint. That is also done on object stores,
     where a running job could otherwise see half of a batch.
+
+    With a lasting ``progress`` folder, which also keeps a copy of the archive, a replay that was stopped
+    goes on where it was, and one that has ended does nothing.
     """
     spark = archive.sparkSession
-    folder = scratch_folder(spark, "replay")
-    batches = _stage(archive, batch, closing, f"{folder}/waiting")
+    folder = storage.qualify(spark, progress or scratch_folder(spark, "replay"))
+    batches = _staged_once(archive, batch, closing, folder)
     storage.make_folder(spark, f"{folder}/inbox")
     stream = spark.readStream.schema(archive.schema).parquet(f"{folder}/inbox", recursiveFileLookup=True)
     run = StreamRun(f"{folder}/checkpoint", interval="0 seconds")
@@ -92,7 +108,8 @@ def replay(
     queries: list[StreamingQuery] = []
     try:
         for number, waiting in enumerate(batches):
-            storage.rename(spark, waiting, f"{folder}/inbox/{number}")
+            if not storage.exists(spark, f"{folder}/inbox/{number}"):
+                storage.rename(spark, waiting, f"{folder}/inbox/{number}")
             if not queries:
                 with scoped_settings(spark, _NO_EMPTY_BATCHES):
                     queries = start(stream, run)
@@ -108,7 +125,12 @@ def replay(
 
 
 def replay_messages(
-    messages: DataFrame, start: Start, batch: Column | None = None, *, restart: bool = False
+    messages: DataFrame,
+    start: Start,
+    batch: Column | None = None,
+    *,
+    progress: str | None = None,
+    restart: bool = False,
 ) -> None:
     """Replay archived messages in order of delivery, and then close all windows that are open."""
     if batch is None:
@@ -117,4 +139,4 @@ def replay_messages(
     closing = messages.sparkSession.range(1, numPartitions=1).select(*times)
     state_partitions = {"spark.sql.shuffle.partitions": str(partitions_for(messages))}
     with scoped_settings(messages.sparkSession, state_partitions):
-        replay(messages, batch, start, closing=closing, restart=restart)
+        replay(messages, batch, start, closing=closing, progress=progress, restart=restart)

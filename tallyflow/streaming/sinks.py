@@ -1,7 +1,6 @@
 """Starting streaming queries whose output holds every row exactly once."""
 
-from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,14 +24,6 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# A local disk renames atomically and has Hadoop's own checksums, so two costly safeguards can go.
-_LOCAL_DISK_DEFAULTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing"
-        ".FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
 
 
 @dataclass(frozen=True)
@@ -55,29 +46,28 @@ def _writer(rows: DataFrame, run: StreamRun) -> DataStreamWriter:
     return rows.writeStream.option("checkpointLocation", run.checkpoint).trigger(**trigger)
 
 
-def _defaults(spark: SparkSession, run: StreamRun) -> AbstractContextManager:
-    """The settings under which a query is started, and which it keeps a copy of."""
-    is_local = storage.scheme(spark, run.checkpoint) == "file"
-    return default_settings(spark, _STATE_DEFAULTS | (_LOCAL_DISK_DEFAULTS if is_local else {}))
-
+def claim_table(spark: SparkSession, table: str, run: StreamRun) -> None:
+    """Refuse a table that another checkpoint has filled.
 
-def _claim_table(
-    spark: SparkSession, table: str, schema: Schema, run: StreamRun, partition_by: Sequence[str] = ()
-) -> None:
-    """A new checkpoint numbers its batches from 0, so it would skip or replace another one's output."""
-    ensure_table(spark, table, schema, partition_by)
-    is_new = not storage.has_entries(spark, run.checkpoint)
-    if is_new and storage.has_entries(spark, table_location(spark, table)):
+    A new checkpoint numbers its batches from 0, so it would skip, replace or repeat that one's output.
+    """
+    if not storage.has_entries(spark, run.checkpoint) and storage.has_entries(spark, table_location(spark, table)):
         raise ValueError(f"table {table} was not written from the checkpoint {run.checkpoint}")
 
 
+def stream_sink_source(rows: DataFrame, source: str, options: Mapping[str, str], run: StreamRun) -> StreamingQuery:
+    """Append a stream to any streaming data source."""
+    with default_settings(rows.sparkSession, _STATE_DEFAULTS):
+        return _writer(rows, run).format(source).options(**options).start()
+
+
 def stream_sink_table(rows: DataFrame, table: str, run: StreamRun) -> StreamingQuery:
     """Append a stream to a Parquet table of its own, which is created if it is missing."""
     spark = rows.sparkSession
-    _claim_table(spark, table, rows.schema, run)
-    with _defaults(spark, run):
-        # toTable percent-encodes the location, and so misses a folder with a space in its path.
-        return _writer(rows, run).format("parquet").start(table_location(spark, table))
+    ensure_table(spark, table, rows.schema)
+    claim_table(spark, table, run)
+    # toTable percent-encodes the location, and so misses a folder with a space in its path.
+    return stream_sink_source(rows, "parquet", {"path": table_location(spark, table)}, run)
 
 
 def stream_sink_batches(
@@ -89,39 +79,28 @@ def stream_sink_batches(
         with transient_step(batch.sparkSession):
             write(batch, batch_id)
 
-    with _defaults(rows.sparkSession, run):
+    with default_settings(rows.sparkSession, _STATE_DEFAULTS):
         return _writer(rows, run).foreachBatch(write_and_tidy).start()
 
 
-def stream_id(batch: DataFrame) -> str:
-    """The id of the query that is delivering a batch. It lasts as long as the checkpoint does."""
-    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    if query_id is None:
-        raise RuntimeError("the query's id is known only on the thread that delivers its batches")
-    return query_id
-
-
 class BatchTable:
     """A table with one ``batch_id`` partition per batch, which a second attempt replaces."""
 
     def __init__(self, spark: SparkSession, name: str, schema: Schema, run: StreamRun) -> None:
         self._spark, self._name = spark, name
         columns = StructType([*as_struct(schema), StructField(BATCH_COLUMN, LongType())])
-        _claim_table(spark, name, columns, run, partition_by=[BATCH_COLUMN])
+        ensure_table(spark, name, columns, [BATCH_COLUMN])
+        claim_table(spark, name, run)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch."""
-        sink_table_partition(rows, self._name, BATCH_COLUMN, batch_id)
+        sink_table_partition(rows, self._name, **{BATCH_COLUMN: batch_id})
         self._spark.catalog.refreshTable(self._name)
 
     def rows_of(self, batch_id: int) -> DataFrame:
         """The stored rows of one batch."""
         return self._spark.table(self._name).where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
 
-    def rows_before(self, batch_id: int) -> DataFrame:
-        """The stored rows of all earlier batches."""
-        return self._spark.table(self._name).where(F.col(BATCH_COLUMN) < batch_id).drop(BATCH_COLUMN)
-
 
 def stream_sink_finished(
     rows: DataFrame, finish: Callable[[DataFrame], DataFrame], table: str, run: StreamRun

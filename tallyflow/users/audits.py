@@ -13,7 +13,6 @@ from tallyflow.operators.csv_lines import parse_csv_column
 from tallyflow.operators.joins import join_lookup
 from tallyflow.operators.relational import union_tagged
 from tallyflow.operators.schemas import check_schema, conform_schema
-from tallyflow.plans.workspace import materialize
 from tallyflow.sinks.tables import sink_table_truncate
 from tallyflow.users.records import (
     CITY_SCHEMA,
@@ -179,9 +178,6 @@ def run_conform_table(
     A row that doesn't fit fails the job before the table is touched, unless ``report_faults`` is
     set: then it is left out of the table.
     """
-    if report_faults:
-        fitting = conform_schema(rows, schema, on_error="skip")
-    else:
-        fitting = materialize(conform_schema(rows, schema), "conformed")
+    fitting = conform_schema(rows, schema, on_error="skip") if report_faults else rows
     sink_table_truncate(fitting, table, schema)
     return check_schema(rows, schema)

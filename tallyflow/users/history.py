@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyflow.sinks.merge import merge_into
+from tallyflow.sinks.merge import MergeRule, merge_into
 from tallyflow.sinks.tables import sink_table_overwrite
 from tallyflow.users.records import (
     FIRST_VERSION_FOLDER,
@@ -14,18 +14,13 @@ from tallyflow.users.records import (
     user_records,
 )
 
-LATEST_USER_SCHEMA = f"{USER_SCHEMA}, first_day int, last_day int"
-
-
-def _keep_latest(rows: DataFrame) -> DataFrame:
-    # Stored rows have no place, so within one day the records being merged win.
-    latest = F.max_by(F.struct(*USER_DETAILS), F.struct("last_day", "place"))
-    merged = rows.groupBy("id").agg(
-        latest.alias("latest"),
-        F.min("first_day").alias("first_day"),
-        F.max("last_day").alias("last_day"),
-    )
-    return merged.select("id", "latest.*", "first_day", "last_day")
+# Compacted rows have the lowest load id, so a day that is merged again wins over its old self.
+LATEST_USERS = MergeRule(
+    f"{USER_SCHEMA}, first_day int, last_day int",
+    ["id"],
+    {name: f"max_by({name}, struct(last_day, load_id))" for name in USER_DETAILS}
+    | {"first_day": "min(first_day)", "last_day": "max(last_day)"},
+)
 
 
 def run_latest_upsert(lines: DataFrame, data_time: int, table: str) -> None:
@@ -35,9 +30,9 @@ def run_latest_upsert(lines: DataFrame, data_time: int, table: str) -> None:
     """
     folder = f"{FIRST_VERSION_FOLDER}data_time={data_time:08d}/"
     records = user_records(lines.where(F.col("file_path").startswith(folder)))
-    day = F.col("data_time")
-    changes = records.select(*USER_FIELDS, day.alias("first_day"), day.alias("last_day"), "place")
-    merge_into(changes, table, "id", _keep_latest)
+    day = F.lit(data_time)
+    changes = last_records(records, "id").select(*USER_FIELDS, day.alias("first_day"), day.alias("last_day"))
+    merge_into(changes, table, LATEST_USERS, data_time, replace=True)
 
 
 def _timeline() -> WindowSpec:

@@ -7,17 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow import storage
+from tallyflow.operators.csv_lines import check_csv_column
 from tallyflow.operators.joins import join_left
 from tallyflow.operators.relational import union_all
+from tallyflow.plans.workspace import materialize
 from tallyflow.sinks.files import (
     completed_partitions,
     replace_csv_partitions,
     sink_count_lines,
+    sink_csv,
     sink_csv_single,
 )
 from tallyflow.sinks.tables import sink_table_overwrite, sink_table_truncate
 from tallyflow.sources.catalog import define_csv_table, inline_table, scan_table
 from tallyflow.sources.csv_files import scan_csv_header, scan_csv_positional, scan_csv_typed
+from tallyflow.sources.text import scan_data_lines
 from tallyflow.users import counts
 from tallyflow.users.records import (
     CITY_FIELDS,
@@ -96,6 +100,14 @@ def run_profession_city_backfill(
     return list(folders)
 
 
+def _set_malformed_aside(lines: DataFrame, folder: str) -> DataFrame:
+    """The ``profession`` of every well-formed line. The files are read once for both results."""
+    fault = F.when(F.isnotnull("reason"), F.struct("file_path", "reason", "body")).alias("fault")
+    checked = materialize(check_csv_column(lines, "body", USER_TEXT_SCHEMA).select("profession", fault), "checked")
+    sink_csv(checked.where("fault IS NOT NULL").select("fault.*"), folder)
+    return checked.where("fault IS NULL").select("profession").fillna("")
+
+
 def run_profession_counts(
     spark: SparkSession,
     first: list[str],
@@ -107,11 +119,15 @@ def run_profession_counts(
     """Count the users of two CSV inputs by profession, under translated and original names.
 
     The 'label: count' lines replace the folders ``mapped`` and ``original`` under ``output``, and
-    the two results are returned. A malformed line fails the job unless ``skip_malformed`` is set.
+    the two results are returned. A malformed line fails the job. With ``skip_malformed`` such lines
+    replace the CSV folder ``malformed`` instead, each with its ``file_path`` and ``reason``.
     """
-    policy = "skip" if skip_malformed else "fail"
-    inputs = [scan_csv_positional(spark, paths, USER_FIELDS, policy) for paths in (first, second)]
-    outputs = counts.profession_counts(union_all(*inputs), inline_table(spark, labels))
+    if skip_malformed:
+        lines = union_all(*(scan_data_lines(spark, paths) for paths in (first, second)))
+        users = _set_malformed_aside(lines, f"{output}/malformed")
+    else:
+        users = union_all(*(scan_csv_positional(spark, paths, USER_FIELDS) for paths in (first, second)))
+    outputs = counts.profession_counts(users, inline_table(spark, labels))
     for name, rows in outputs.items():
         sink_count_lines(rows.select("label", "count"), f"{output}/{name}")
     return outputs

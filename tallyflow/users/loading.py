@@ -78,7 +78,7 @@ def run_load_clean_days(lines: DataFrame, table: str) -> DataFrame:
     users = parse_csv_column(clean_lines.select("data_time", "body"), "body", USER_SCHEMA)
     sink_table_partitions(users, table, ["data_time"])
     for day in (day for day, size in clean.items() if size == 0):
-        sink_table_partition(users.drop("data_time").limit(0), table, "data_time", day)
+        sink_table_partition(users.drop("data_time").limit(0), table, data_time=day)
 
     stored = lines.sparkSession.table(table)
     loaded = stored.groupBy("data_time").agg(F.count("*").alias("loaded_rows"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyflow import sql_fragments as sql
 from tallyflow.operators.relational import union_tagged
 from tallyflow.plans.workspace import scratch_folder, scratch_table
-from tallyflow.sinks.tables import ensure_table
+from tallyflow.sinks.merge import ensure_merged_table
 from tallyflow.sources.lake import load, register
 from tallyflow.users import accounts, audits, counts, custom, export, history, jobs, loading
 from tallyflow.users.records import export_day
@@ -118,7 +118,7 @@ CONFORMED_CITIES_SQL = """
 def users_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's latest record, upserted day by day."""
     lines, table = load(spark, data_dir, "user_lines"), scratch_table(spark, "latest_users")
-    ensure_table(spark, table, history.LATEST_USER_SCHEMA)
+    ensure_merged_table(spark, table, history.LATEST_USERS)
     for day in sorted(lines.agg(F.collect_set(export_day())).first()[0]):
         history.run_latest_upsert(lines, day, table)
     return spark.table(table)

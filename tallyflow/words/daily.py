@@ -2,20 +2,27 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyflow import storage
 from tallyflow.functions.times import utc_day
-from tallyflow.operators.joins import join_lookup
+from tallyflow.operators.joins import join_lookup, narrow_to
 from tallyflow.operators.ranking import top_k_per_group
 from tallyflow.plans.workspace import materialize
 from tallyflow.sinks.files import as_utc, replace_csv_partitions, run_stamp
-from tallyflow.sinks.merge import merge_into
-from tallyflow.sinks.tables import ensure_table
+from tallyflow.sinks.merge import MergeRule, ensure_merged_table, merge_into
+from tallyflow.sinks.tables import sink_table_overwrite
+from tallyflow.sources.store import scan_file_listing
+from tallyflow.sources.text import relative_file_path
 from tallyflow.words.counts import count_letter_runs, count_words
 from tallyflow.words.occurrences import dated_lines, lower_counts
 
-WORD_TOTALS_SCHEMA = "word string, count bigint, first_day date, last_day date, days bigint"
+WORD_TOTALS = MergeRule(
+    "word string, count bigint, first_day date, last_day date, days bigint",
+    ["word"],
+    {"count": "sum(count)", "first_day": "min(first_day)", "last_day": "max(last_day)", "days": "sum(days)"},
+)
 
 
 def run_snapshots(
@@ -38,29 +45,33 @@ def run_snapshots(
     replace_csv_partitions(snapshots, output_root, "run", stamps)
 
 
-def _add_totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("word").agg(
-        F.sum("count").alias("count"),
-        F.min("first_day").alias("first_day"),
-        F.max("last_day").alias("last_day"),
-        F.sum("days").alias("days"),
-    )
+def run_file_listing(spark: SparkSession, root: str, table: str) -> None:
+    """Replace a table with the path, size and modification time of every file under a folder."""
+    sink_table_overwrite(scan_file_listing(spark, root), table)
+
+
+def run_folder_snapshots(spark: SparkSession, root: str, output_root: str, run_times: list[datetime]) -> None:
+    """Keep the snapshots of a folder of text alone, in which a file landed when it was last modified."""
+    text = spark.read.text(storage.literal_pattern(root), recursiveFileLookup=True)
+    lines = text.select(relative_file_path(spark, root), F.col("value").alias("body"))
+    run_snapshots(lines, scan_file_listing(spark, root), output_root, run_times)
 
 
 def _merge_day(counts: DataFrame, day: date, table: str) -> bool:
     one_day = {"first_day": F.lit(day), "last_day": F.lit(day), "days": F.lit(1).cast("bigint")}
     changes = counts.select("word", "count").withColumns(one_day)
-    return merge_into(changes, table, "word", _add_totals, source=day.isoformat())
+    return merge_into(changes, table, WORD_TOTALS, int(f"{day:%Y%m%d}"))
 
 
 def run_totals_merge(lines: DataFrame, files: DataFrame, day: date, table: str) -> bool:
     """Add the words of the files that landed on one UTC day to a table of all-time totals.
 
-    Earlier days are not counted again. A day that the table already holds is skipped, so run it
-    once the day is over. Returns whether the day was new.
+    Other days' text is dropped as it is scanned, and only the day's words are written. A day that
+    the table already holds is skipped, so run it once the day is over. Returns whether the day was new.
     """
-    new_files = files.where(utc_day("created_at") == day)
-    return _merge_day(count_words(dated_lines(lines, new_files)), day, table)
+    new_files = materialize(files.where(utc_day("created_at") == day).select("file_path"), "new_files")
+    new_lines = join_lookup(narrow_to(lines, new_files, "file_path"), new_files, "file_path")
+    return _merge_day(count_words(new_lines), day, table)
 
 
 def run_totals_backfill(lines: DataFrame, files: DataFrame, table: str) -> list[date]:
@@ -69,7 +80,7 @@ def run_totals_backfill(lines: DataFrame, files: DataFrame, table: str) -> list[
     Each day is committed by itself, so a backfill that was stopped can be run again. Returns the
     listing's days.
     """
-    ensure_table(lines.sparkSession, table, WORD_TOTALS_SCHEMA)
+    ensure_merged_table(lines.sparkSession, table, WORD_TOTALS)
     counts = count_words(dated_lines(lines, files), "day")
     counts = materialize(counts.sortWithinPartitions("day"), "daily_counts")
     days = sorted(files.agg(F.collect_set(utc_day("created_at"))).first()[0])

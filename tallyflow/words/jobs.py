@@ -4,7 +4,6 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.decoding import decode_utf8
-from tallyflow.plans.workspace import materialize
 from tallyflow.sinks.files import read_count_lines, sink_count_lines, sink_csv, sink_fanout
 from tallyflow.sinks.tables import ensure_table, sink_table_append, sink_table_overwrite
 from tallyflow.sources.text import scan_text
@@ -67,4 +66,4 @@ def run_count_consolidation(spark: SparkSession, outputs: list[str], table: str)
     """
     lines = read_count_lines(spark, outputs)
     totals = lines.groupBy("word").agg(F.sum("count").alias("count"), F.count("*").alias("outputs"))
-    sink_table_overwrite(materialize(totals, "totals"), table)
+    sink_table_overwrite(totals, table)

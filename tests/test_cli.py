@@ -39,9 +39,9 @@ def test_a_stream_stops_when_it_has_caught_up(spark, odd_lake, tmp_path, table):
     assert spark.table(table).where("word = 'up' AND count = 5 * deliveries").count() == 1
 
 
-def test_a_backfill_closes_every_window(spark, odd_lake, table):
+def test_a_backfill_closes_every_window(spark, odd_lake, table, tmp_path):
     archive = f"{odd_lake}/topic_messages.parquet"
-    run(spark, "stream-topic-health", "--messages", archive, "--table", table, "--backfill")
+    run(spark, "stream-topic-health", "--messages", archive, "--table", table, "--checkpoint", tmp_path, "--backfill")
     spark.catalog.refreshTable(table)
     assert sum(row.deliveries for row in spark.table(table).collect()) == spark.read.parquet(archive).count()
 

@@ -90,9 +90,11 @@ def test_only_a_side_within_the_limit_is_broadcast(spark, small_lake):
         assert "SortMergeJoin" in plan_of(joins.join_left(users, cities, "id"))
 
 
-def test_rows_are_narrowed_only_to_keys_that_can_be_broadcast(spark):
-    assert bag(joins.narrow_to(spark.range(5), spark.range(2), "id")) == bag([(0,), (1,)])
-    assert joins.narrow_to(spark.range(5), spark.range(3, 10**9), "id").count() == 5
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+def test_rows_are_narrowed_without_a_shuffle(spark, limit):
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        narrowed = joins.narrow_to(spark.range(5000), spark.range(-5, 100).selectExpr("int(id)"), "id")
+        assert bag(narrowed) == bag(spark.range(100)) and "SortMergeJoin" not in plan_of(narrowed)
 
 
 def test_a_translation_is_not_looked_up_again(spark):

@@ -7,9 +7,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyflow.session import scoped_settings
 from tallyflow.sinks import files, tables
-from tallyflow.sinks.merge import merge_into
+from tallyflow.sinks.compaction import partition_files, run_compaction
+from tallyflow.sinks.data_source import sink_data_source
+from tallyflow.sinks.merge import MergeRule, changes_table, merge_into, run_merge_compaction
+from tallyflow.streaming.sinks import StreamRun
 from tests.comparing import bag
 from tests.lakes import ODD_LINES, ODD_VALUES
 
@@ -75,31 +77,90 @@ def test_an_overflow_appends_nothing(spark, counts, table):
     assert spark.table(table).isEmpty()
 
 
-def add_up(rows):
-    return rows.groupBy("word").agg(F.sum("count").alias("count"))
+@pytest.mark.parametrize("schema", [(), (SCHEMA,)])
+def test_a_failing_row_leaves_the_old_table_intact(spark, counts, table, schema):
+    sink = tables.sink_table_truncate if schema else tables.sink_table_overwrite
+    sink(counts, table, *schema)
+    with pytest.raises(PySparkException, match="interrupted"):
+        sink(failing(counts), table, *schema)
+    assert bag(spark.table(table)) == bag(counts)
+
 
+ADD_UP = MergeRule(SCHEMA, ["word"], {"count": "sum(count)"})
 
-def test_a_merge_is_applied_once_per_source_and_version(spark, counts, table):
-    attempts = [("x", 0), ("x", 0), ("y", 0), ("x", 2), ("x", 1), ("y", 0)]
-    applied = [merge_into(counts, table, "word", add_up, source=name, version=n) for name, n in attempts]
-    assert applied == [True, False, True, True, False, False]
+
+def test_a_load_is_merged_once_even_after_a_compaction(spark, counts, table):
+    assert [merge_into(counts, table, ADD_UP, load) for load in (5, 5, 2)] == [True, False, True]
+    run_merge_compaction(spark, table)
+    assert [merge_into(counts, table, ADD_UP, load) for load in (2, 3, 3, 5)] == [False, True, False, False]
     assert bag(spark.table(table)) == bag([("a", 3), ("b", 6), ("", 9)])
+    assert spark.table(changes_table(table)).where("generation = 1").count() == 6
 
 
 def test_a_merge_that_stops_midway_changes_nothing_and_can_be_rerun(spark, counts, table):
-    tables.sink_table_overwrite(counts, table)
-    with pytest.raises(PySparkException, match="interrupted"):
-        merge_into(failing(counts), table, "word", add_up, source="x")
+    merge_into(counts, table, ADD_UP, 0)
+    for load in (0, 1):
+        with pytest.raises(PySparkException, match="interrupted"):
+            merge_into(failing(counts), table, ADD_UP, load, replace=True)
     assert bag(spark.table(table)) == bag(counts)
-    assert merge_into(counts, table, "word", add_up, source="x")
+    assert merge_into(counts, table, ADD_UP, 1)
     assert bag(spark.table(table)) == bag([("a", 2), ("b", 4), ("", 6)])
 
 
-def test_few_changes_to_a_large_table(spark, table):
+def test_few_changes_to_a_large_table_write_few_rows(spark, table):
     stored = spark.range(5000).select(F.when(F.col("id") > 0, F.col("id").cast("string")), "id")
-    tables.sink_table_overwrite(stored.toDF("word", "count"), table)
-    changes = spark.createDataFrame([("7", 1), ("7", 1), (None, 5), ("new", 1)], SCHEMA).coalesce(1)
-    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
-        merge_into(changes, table, "word", add_up)
+    merge_into(stored, table, ADD_UP, 0)
+    old_files = set(spark.table(changes_table(table)).where("load_id = 0").select(F.input_file_name()).collect())
+    merge_into(spark.createDataFrame([("7", 1), ("7", 1), (None, 5), ("new", 1)], SCHEMA), table, ADD_UP, 1)
+    origins = spark.table(changes_table(table)).select(F.input_file_name()).collect()
+    assert len(origins) == 5004 and sum(origin not in old_files for origin in origins) == 4
     expected = dict(stored.collect()) | {"7": 9, None: 5, "new": 1}
     assert bag(spark.table(table)) == bag(list(expected.items()))
+
+
+def test_a_plain_table_is_not_merged_into(counts, table):
+    tables.sink_table_overwrite(counts, table)
+    with pytest.raises(ValueError, match="not merged by this job's rule"):
+        merge_into(counts, table, ADD_UP, 0)
+
+
+def test_compaction_is_resumable_and_leaves_tidy_partitions_alone(spark, table, monkeypatch):
+    rows = spark.range(40).selectExpr("id", "array('it\\'s a/b', NULL)[int(id % 2)] AS part")
+    for load in (rows, rows, spark.range(1).selectExpr("id", "'tidy' AS part")):
+        load.write.saveAsTable(table, mode="append", partitionBy="part")
+    before, run_statement, moves = bag(spark.table(table)), spark.sql, []
+
+    def fail_at_second_move(statement, **options):
+        moves.extend([statement] * ("SET LOCATION" in statement))
+        if len(moves) == 2:
+            raise OSError("interrupted")
+        return run_statement(statement, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="interrupted"):
+        patch.setattr(spark, "sql", fail_at_second_move)
+        run_compaction(spark, table)
+    assert bag(spark.table(table)) == before
+    assert [run_compaction(spark, table).count() for _ in range(2)] == [1, 0]
+    after = {row.part: (row.files, "_compacted" in row.folder) for row in partition_files(spark, table).collect()}
+    assert after == {"it's a/b": (1, True), None: (1, True), "tidy": (1, False)}
+    rows.write.insertInto(table)
+    assert bag(spark.table(table)) == before + bag(rows)
+
+
+def test_a_data_source_needs_no_path_and_survives_a_failing_replacement(spark, counts, tmp_path):
+    sink_data_source(counts, "noop", {}, "replace")
+    sink_data_source(counts, "orc", {"path": str(tmp_path / "new")}, "append")
+    with pytest.raises(PySparkException, match="interrupted"):
+        sink_data_source(failing(counts), "orc", {"path": str(tmp_path / "new")}, "replace")
+    assert bag(spark.read.orc(str(tmp_path / "new"))) == bag(counts)
+
+
+def test_a_stream_is_delivered_once_across_restarts(spark, counts, tmp_path):
+    inbox, options, run = str(tmp_path / "in"), {"path": str(tmp_path / "out")}, StreamRun(str(tmp_path / "progress"))
+    for _ in range(2):
+        counts.write.parquet(inbox, "append")
+        stream = spark.readStream.schema(SCHEMA).parquet(inbox)
+        sink_data_source(stream, "json", options, "append", run).awaitTermination()
+    assert bag(spark.read.json(options["path"], SCHEMA)) == bag(counts.union(counts))
+    with pytest.raises(ValueError, match="append"):
+        sink_data_source(stream, "json", options, "replace", run)

@@ -1,11 +1,13 @@
 """Reading real text and CSV files."""
 
 import gzip
+import os
+import zlib
 
 import pytest
 from pyspark.errors import PySparkException
 
-from tallyflow.sources import catalog, csv_files, text
+from tallyflow.sources import catalog, csv_files, named_files, store, text
 from tests.comparing import bag, plan_of
 from tests.lakes import ODD_LINES, line_rows, write_files
 
@@ -78,6 +80,51 @@ def test_an_external_table_sees_new_files_and_does_not_own_them(spark, tmp_path,
     assert catalog.scan_external_table(spark, table, root, "id int, city string").count() == 1
     write_files(tmp_path, {"late/b.csv": ["id,city", "2,Rome"]})
     assert catalog.scan_external_table(spark, table, root, "id int, city string").count() == 2
-    spark.sql(f"DROP TABLE {table}")
+    spark.sql(f"DROP VIEW {table}")
+    spark.sql(f"DROP TABLE {table}_lines")
     outside = catalog.scan_table(spark, source="csv", options={"path": f"{root}/a.csv", "header": "true"})
     assert bag(outside) == bag([("1", "Lodz")])
+
+
+def test_an_external_table_keeps_misplaced_quotes_and_tabs(spark, tmp_path, table, tiny_splits):
+    fields = {'1,"Ann" ': '"Ann" ', '2,"Bo""b"c': '"Bo""b"c', "\t": None, '3,"x"", y': 'x", y', "id,name": "name"}
+    root = write_files(tmp_path, {"a.csv": ["id,name", "  ", *list(fields) * 20], "b.csv": ["", "4,Di"]})
+    names = catalog.scan_external_table(spark, table, root, "id string, name string").select("name")
+    assert bag(names) == bag([(name,) for name in [*fields.values()] * 20 + ["Di"]])
+
+
+def test_an_external_table_cannot_be_defined_over_other_files_or_columns(spark, tmp_path, table):
+    root = write_files(tmp_path, {"a b/1.csv": ["id", "1"], "c/1.csv": ["id"]})
+    for _ in range(2):
+        catalog.define_csv_table(spark, table, f"{root}/a b", "id int")
+    for folder, schema in (("c", "id int"), ("a b", "id string")):
+        with pytest.raises(ValueError, match=table):
+            catalog.define_csv_table(spark, table, f"{root}/{folder}", schema)
+
+
+@pytest.mark.parametrize("suffix", ["gz", "deflate"])
+def test_headers_are_the_same_whether_files_are_opened_or_scanned(spark, tmp_path, suffix):
+    (tmp_path / "a + 100%.csv").write_bytes("\N{BYTE ORDER MARK}żółw\r\n1\n".encode())
+    (tmp_path / "b.csv").write_bytes(b"x" * 10_000)
+    (tmp_path / f"c.{suffix}").write_bytes((gzip if suffix == "gz" else zlib).compress(b"id\r1"))
+    expected = [("a + 100%.csv", "żółw"), ("b.csv", "x" * 10_000), (f"c.{suffix}", "id")]
+    assert bag(text.scan_headers(spark, str(tmp_path), str(tmp_path))) == bag(expected)
+    assert (store.first_line(f"file:{tmp_path}/c.{suffix}") is None) == (suffix == "deflate")
+
+
+@pytest.mark.parametrize("in_tasks", [True, False])
+def test_a_listing_has_empty_files_and_exact_names(spark, tmp_path, monkeypatch, in_tasks):
+    monkeypatch.setattr(store, "_arrow_reaches", lambda _: in_tasks)
+    root = write_files(tmp_path / "the root", PROSE)
+    for name in PROSE:
+        os.utime(f"{root}/{name}", (0, len(name)))
+    listing = store.scan_file_listing(spark, root).selectExpr("file_path", "bytes", "unix_seconds(created_at)")
+    assert bag(listing) == bag([(name, os.path.getsize(f"{root}/{name}"), len(name)) for name in PROSE])
+
+
+def test_only_the_named_files_are_opened(spark, tmp_path):
+    root = write_files(tmp_path, {"store/b/[a]*.txt": ["x"], "store/b/a.txt": ["y"], "secret.txt": ["z"]})
+    paths = ["b/[a]*.txt", "b", "b/", "b//a.txt", "b/gone", "../secret.txt", "b/a:b", None]
+    files = spark.createDataFrame([(path,) for path in paths], "file_path string")
+    lines = named_files.lines_in_folder(files, f"{root}/store")
+    assert bag(lines) == bag([("b/[a]*.txt", "x"), ("b/[a]*.txt", None)]) and len(lines.inputFiles()) == 1

@@ -69,9 +69,9 @@ def test_a_window_is_emitted_once_and_later_rows_are_dropped(deploy):
     assert [bytes(row.payload) for row in job.rows("_rejects").collect()] == [b"\xff"]
 
 
-@pytest.mark.parametrize("start", [jobs.start_sliding_counts, jobs.start_window_top_words])
+@pytest.mark.parametrize("start", [jobs.start_sliding_counts, jobs.start_window_top_words, jobs.start_running_totals])
 def test_a_new_checkpoint_cannot_take_over_a_filled_table(deploy, tmp_path, start):
-    job = deploy("topic_messages", start, delay="0 seconds")
+    job = deploy("topic_messages", start, **({} if start is jobs.start_running_totals else {"delay": "0 seconds"}))
     job.deliver([message(0, b"a a"), message(999, None)])
     job.folder = tmp_path / "elsewhere"
     with pytest.raises(ValueError, match="not written from the checkpoint"):
@@ -119,21 +119,38 @@ def test_a_file_is_counted_once_however_often_it_is_announced(spark, deploy, tmp
     def land(*lines):
         spark.createDataFrame(lines, SCHEMAS["text_lines"]).write.saveAsTable(f"{table}_text", mode="append")
 
-    places = {"lines_table": f"{table}_text", "text_output": str(tmp_path / "out")}
+    places = {"store": f"table:{table}_text", "output": str(tmp_path / "out")}
     job = deploy("file_events", file_arrivals.start_file_arrivals, **places)
     land(("b/one", 1, "x y x"), ("b/silent", 1, "z"))
     job.deliver([(0, START, announcing("b/one")), (1, START, announcing("b/two")), (2, START, "not base64")])
     land(("b/two", 1, "x"))
     job.deliver([(3, START, announcing("b/one")), (4, START, announcing("b/two"))])
     job.repeat_last_batch()
-    assert bag(job.rows()) == bag([("b/one", "x: 2"), ("b/one", "y: 1"), ("b/two", "x: 1")])
+    results = file_arrivals.read_file_results(spark, table, places["output"])
+    assert bag(results) == bag([("b/one", "x: 2"), ("b/one", "y: 1"), ("b/two", "x: 1")])
     assert bag(job.rows("_rejects").select("message_id", "error")) == bag([(2, "base64")])
     assert written_lines(tmp_path / "out/source=b%2Ftwo") == ["x: 1"]
     assert written_lines(tmp_path / "out/source=b%2Fone") == ["x: 2", "y: 1"]
 
 
-def test_too_many_new_files_to_name_are_joined(spark, odd_lake, as_if_large, monkeypatch):
-    monkeypatch.setattr(file_arrivals, "_MOST_NAMED_FILES", 2)
+def test_announced_files_are_opened_and_every_run_is_logged_once(deploy, tmp_path):
+    store = write_files(tmp_path / "store", {"b/a ż+.txt": ["x y", "x"], "b/empty": [], "b/silent": ["z"]})
+    job = deploy("file_events", file_arrivals.start_file_run_log, store=store)
+    first = [(n, START, announcing(path)) for n, path in enumerate(["b/a ż+.txt", "b/empty", "b/gone"])]
+    job.deliver([*first, *first, (3, START, None)])
+    job.deliver([*first, (4, START, announcing("b/a ż+.txt"))])
+    job.repeat_last_batch()
+    assert sorted(job.rows().collect()) == [
+        (0, "b/a ż+.txt", "counted", 3, 2),
+        (1, "b/empty", "counted", 0, 0),
+        (2, "b/gone", "missing", None, None),
+        (3, None, "invalid", None, None),
+        (4, "b/a ż+.txt", "counted", 3, 2),
+    ]
+
+
+def test_many_announced_files_are_read_in_several_scans(spark, odd_lake, as_if_large, monkeypatch):
+    monkeypatch.setattr("tallyflow.sources.named_files._PATHS_PER_SCAN", 2)
     counts = queries.stream_file_arrivals(spark, odd_lake)
     assert_matches_sql(counts, odd_lake, queries.STREAM_FILE_ARRIVALS_SQL)
 
@@ -196,3 +213,29 @@ def test_other_batches_with_restarts_give_the_same_result(spark, odd_lake, table
     replay_messages(messages, lambda stream, run: job(stream, table, run, **arguments), batch, restart=True)
     spark.catalog.refreshTable(table)
     assert_matches_sql(spark.table(table).drop(BATCH_COLUMN), odd_lake, statement)
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (jobs.start_running_totals, queries.STREAM_RUNNING_TOTALS_SQL),
+        (jobs.start_wordcount, queries.WORDCOUNT_STREAMING_SQL),
+    ],
+    ids=["totals", "windows"],
+)
+def test_a_backfill_that_was_stopped_goes_on_where_it_was(spark, odd_lake, table, tmp_path, job, statement):
+    messages, starts = load(spark, odd_lake, "topic_messages"), []
+    arguments = {} if job is jobs.start_running_totals else {"delay": sufficient_delay(messages)}
+
+    def start(stream, run):
+        starts.append(run)
+        if len(starts) == 2:
+            raise OSError("interrupted")
+        return job(stream, table, run, **arguments)
+
+    with pytest.raises(OSError, match="interrupted"):
+        replay_messages(messages, start, progress=str(tmp_path), restart=True)
+    for _ in range(2):
+        replay_messages(messages, start, progress=str(tmp_path))
+    spark.catalog.refreshTable(table)
+    assert_matches_sql(spark.table(table), odd_lake, statement)

@@ -67,6 +67,8 @@ def test_translated_counts_are_not_regrouped(spark, root, tmp_path):
         jobs.run_profession_counts(*arguments)
     assert written_lines(tmp_path / "out/mapped") == [": 1", "baker: 2", "programista: 1", "programista: 2"]
     assert written_lines(tmp_path / "out/original") == [": 1", "baker: 2", "developer: 2", "programista: 1"]
+    set_aside = spark.read.csv(str(tmp_path / "out/malformed"), header=True).where("body = 'too,short'").collect()
+    assert [(row.reason, row.file_path.endswith(".csv")) for row in set_aside] == [("field_count", True)]
 
 
 def test_versions_are_united_by_header(spark, root, table):

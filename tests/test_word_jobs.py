@@ -1,6 +1,7 @@
 """The word jobs from files to outputs."""
 
 import csv
+import os
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
@@ -102,6 +103,26 @@ def test_a_snapshot_run_leaves_earlier_folders_untouched(two_days, tmp_path):
     assert written_lines(tmp_path / "run=20220306-000000") == ["a,3", "b,1", "c,1", "real_words,count"]
 
 
+def test_snapshots_of_a_folder_go_by_modification_times(spark, tmp_path):
+    root = write_files(tmp_path / "text [1]", {"a b/early.txt": ["a a"], "late.txt": ["a c"], "empty.txt": []})
+    os.utime(f"{root}/a b/early.txt", (0, MIDNIGHT.timestamp() - 1))
+    daily.run_folder_snapshots(spark, root, str(tmp_path / "out"), [MIDNIGHT])
+    assert written_lines(tmp_path / "out/run=20220305-000000") == ["a,2", "real_words,count"]
+
+
+def test_one_days_merge_shuffles_no_other_days_text(two_days, table, as_if_large, monkeypatch):
+    entering, join = [], daily.join_lookup
+
+    def watched_join(lines, *arguments):
+        assert "SortMergeJoin" not in plan_of(lines)
+        entering.extend(row.file_path for row in lines.collect())
+        return join(lines, *arguments)
+
+    monkeypatch.setattr(daily, "join_lookup", watched_join)
+    daily.run_totals_merge(*two_days, date(2022, 3, 5), table)
+    assert entering == ["late"]
+
+
 def test_days_are_merged_once_in_any_order(spark, two_days, table):
     first, second = date(2022, 3, 4), date(2022, 3, 5)
     merged = [daily.run_totals_merge(*two_days, day, table) for day in (second, first, second, first)]
