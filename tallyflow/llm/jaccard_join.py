@@ -6,6 +6,10 @@ a task verifies one *tile* of one or two blocks exactly, by a matrix product. A
 for each tile and not once for each pair.
 """
 
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -76,7 +80,7 @@ def _block(deal: Column) -> Column:
 def _tiles_within_blocks(members: DataFrame) -> DataFrame:
     """Each block as a tile. A family of several is dealt out twice, so that its blocks overlap."""
     deals = F.explode(F.when(F.col("blocks") > 1, F.lit([0, 1])).otherwise(F.lit([0])))
-    tile = F.struct("family", "deal", _block(F.col("deal")).alias("block"))
+    tile = F.xxhash64("family", "deal", _block(F.col("deal")))
     return members.withColumn("deal", deals).select("node", tile.alias("tile"))
 
 
@@ -97,29 +101,40 @@ def _tiles_between_blocks(mentions: DataFrame, members: DataFrame) -> DataFrame:
 
     own = F.struct("family", _block(F.lit(0)).alias("block"))
     other = F.struct(F.col("other").alias("family"), F.col("other_block").alias("block"))
-    tile = F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))
+    tile = F.xxhash64(F.least(own, other), F.greatest(own, other))
     other_blocks = F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1))
     return visits.withColumn("other_block", other_blocks).select("node", tile.alias("tile"))
 
 
+def _spanning_links(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For a matrix of links, one pair from each set to the first set that it is connected with."""
+    roots = np.arange(len(linked))
+    while ((lower := np.where(linked, roots, len(linked)).min(axis=1)) < roots).any():
+        roots = lower[lower]
+    leaves = np.flatnonzero(roots != np.arange(len(linked)))
+    return leaves, roots[leaves]
+
+
 def _verify(tiles: DataFrame, nodes: DataFrame, similarity: Similarity, *, all_links: bool) -> DataFrame:
-    """The links within each tile: all of them, or only enough to connect the same sets."""
-
-    def links_in(tile: pa.Table) -> pa.Table:
-        ids = tile["node"].to_numpy()
-        linked, jaccard = similarity.compare(tile["text"].to_pylist())
-        if all_links:
-            ends = np.nonzero(linked & (ids[:, None] < ids))
-        else:
-            roots = np.arange(len(ids))
-            while ((lower := np.where(linked, roots, len(ids)).min(axis=1)) < roots).any():
-                roots = lower[lower]
-            leaves = np.flatnonzero(ids[roots] != ids)
-            ends = leaves, roots[leaves]
-        return pa.table({"node": ids[ends[0]], "other": ids[ends[1]], "jaccard": jaccard[ends]})
-
-    filled = join_lookup(materialize(tiles, "tiles"), nodes.select("node", F.col("text").cast("binary")), "node")
-    links = filled.groupBy("tile").applyInArrow(links_in, "node bigint, other bigint, jaccard double")
+    """The links within each tile: all of them, or only enough to connect the same sets.
+
+    Most tiles are a single pair. They are streamed in sorted order, because a grouped Arrow function
+    would hold on to a set of buffers for each of them until its task ends.
+    """
+
+    def links_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for _, members in groupby(rows, itemgetter(0)):
+            texts = {node: text for _, node, text in members}
+            ids, (linked, jaccard) = np.array(list(texts)), similarity.compare(list(texts.values()))
+            ends = np.nonzero(linked & (ids[:, None] < ids)) if all_links else _spanning_links(linked)
+            if len(ends[0]):
+                yield pa.record_batch({"node": ids[ends[0]], "other": ids[ends[1]], "jaccard": jaccard[ends]})
+
+    texts = nodes.select("node", F.col("text").cast("binary"))
+    filled = join_lookup(materialize(tiles, "tiles"), texts, "node").select("tile", "node", "text")
+    ordered = filled.repartition("tile").sortWithinPartitions("tile")
+    links = ordered.mapInArrow(links_in, "node bigint, other bigint, jaccard double")
     return materialize(links if all_links else links.drop("jaccard"), "links")
 
 
