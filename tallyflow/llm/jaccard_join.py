@@ -40,7 +40,8 @@ def _index_sets(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, Da
     sets = materialize(sets, "sets")
     unsettled = unsettled_places(texts, sets, similarity).groupBy("first", "size", "copies")
     unsettled = materialize(unsettled.agg(F.collect_list("band").alias("bands")), "unsettled")
-    with_texts = join_lookup(texts.withColumnRenamed("document", "first"), unsettled, "first", row_count="copies")
+    texts = texts.withColumnRenamed("document", "first")
+    with_texts = join_lookup(texts, unsettled, "first", row_count="copies", broadcast=False)
     nodes = with_texts.dropDuplicates(["first"]).withColumn("node", F.monotonically_increasing_id())
     return places.where("at_home"), sets.where("at_home"), materialize(nodes, "nodes")
 

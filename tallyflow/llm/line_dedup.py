@@ -126,7 +126,7 @@ def _suspect_lines(texts: DataFrame, firsts: DataFrame) -> DataFrame:
         F.split("text", "\n"),
         lambda lines: F.transform("wanted", lambda at: F.struct(at.alias("line_no"), lines[at].alias("text"))),
     )
-    owners = join_lookup(texts, materialize(wanted, "wanted"), "document", row_count="most_rows")
+    owners = join_lookup(texts, materialize(wanted, "wanted"), "document", row_count="most_rows", broadcast=False)
     lines = owners.select("document", F.inline(picked)).distinct()
     return numbered_in_order(lines, ["document", "line_no"], "line")
 
