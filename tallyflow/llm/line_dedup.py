@@ -140,8 +140,10 @@ def _near_repeats(lines: DataFrame, neighbourhood: Neighbourhood) -> DataFrame:
     """
     variants = expand_texts(lines.select("line", "text"), neighbourhood.variants, "variant bigint, gaps bigint")
     shared = materialize(rows_sharing(variants, "variant"), "variants")
-    earliest = materialize(shared.groupBy("variant", "gaps").agg(F.min("line").alias("earlier")).drop("gaps"))
-    pairs = join_inner(shared, earliest, "variant").where("earlier < line").select("line", "earlier")
+    # Deleting any word of a run gives the same variant, so both sides are made distinct first.
+    earliest = shared.groupBy("variant", "gaps").agg(F.min("line").alias("earlier")).drop("gaps").distinct()
+    pairs = join_inner(shared.drop("gaps").distinct(), earliest, "variant", compute_once=True)
+    pairs = pairs.where("earlier < line").select("line", "earlier")
     earlier_lines = lines.select(F.col("line").alias("earlier"), F.col("text").cast("binary").alias("other"))
     compared = join_lookup(materialize(pairs.distinct(), "pairs"), earlier_lines, "earlier").join(lines, "line")
     return compared.where(per_text(neighbourhood.holds, "boolean", F.col("text"), F.col("other")))
@@ -157,11 +159,11 @@ def _kept_lines(texts: DataFrame, neighbourhood: Neighbourhood) -> DataFrame:
     firsts = distinct.select("earliest.*", "occurrences", F.monotonically_increasing_id().alias("first"))
     firsts = materialize(firsts, "first_lines")
     near = _near_repeats(_suspect_lines(texts, firsts), neighbourhood)
-    verdicts = firsts.select("document", "line_no").unionByName(
+    numbers = firsts.select("document", "line_no").unionByName(
         near.select("document", F.col("line_no").alias("near_no")), allowMissingColumns=True
     )
     kept = F.array_except(F.collect_list("line_no"), F.collect_set("near_no"))
-    return verdicts.groupBy("document").agg(kept.alias("kept"))
+    return numbers.groupBy("document").agg(kept.alias("kept"))
 
 
 def _rewrite(texts: list[bytes], kept_numbers: list[list[int] | None]) -> Columns:

@@ -60,5 +60,10 @@ def test_odd_rows_and_an_edit_at_the_end_of_a_long_line(spark):
     assert_passes_columns(cleaned)
 
 
+def test_long_runs_of_one_word_are_not_paired_gap_by_gap(spark):
+    docs = documents(spark, [(1, "a " * 200_000), (2, "a " * 200_001), (3, "a " * 199_998)])
+    assert bag(dedup_lines(docs).selectExpr("doc_id", "size(removed_lines)")) == bag([(1, 0), (2, 1), (3, 0)])
+
+
 def test_an_empty_table(spark):
     assert dedup_lines(documents(spark, [])).select("clean_text", "removed_lines").collect() == []
