@@ -8,6 +8,7 @@ units find every partner, so each set picks the units whose index lists are shor
 """
 
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import xxhash
@@ -24,19 +25,34 @@ from tallyflow.plans.workspace import materialize
 _SLACK = 1.25
 
 
+class _Subsets(NamedTuple):
+    """For every segment of every place, the subset's key and size; and all subsets' shingles in turn."""
+
+    place: np.ndarray
+    segment: np.ndarray
+    key: np.ndarray
+    size: np.ndarray
+    shingles: np.ndarray
+
+
+def _home_band(sizes: np.ndarray) -> np.ndarray:
+    """Band ``b`` is the home of the sizes above ``2 ** (b - 1)``, up to ``2 ** b``."""
+    return np.frexp(sizes - 1)[1].astype(np.int64)
+
+
 class _Places:
     """The bands that the sets of some texts are in: their own, and those of smaller sets they may link to.
 
-    Band ``b`` is the home of the sizes above ``2 ** (b - 1)``, up to ``2 ** b``.
+    Most attributes have a value for each such place. With ``bands``, each text has just that one.
     """
 
     def __init__(self, similarity: Similarity, texts: list[bytes], bands: list[int] | None = None) -> None:
-        percent = similarity.percent
         self.hashes, self.bounds = similarity.hashed_sets(texts)
-        sizes = np.diff(self.bounds)
-        homes, lowest = (np.frexp(size - 1)[1].astype(np.int64) for size in (sizes, -(-sizes * percent // 100)))
+        sizes, percent = np.diff(self.bounds), similarity.percent
+        homes = _home_band(sizes)
         if bands is None:
-            self.origin, below = enumerate_runs(np.where(sizes > 0, homes - lowest + 1, 0))
+            smallest_partner = (sizes * percent + 99) // 100
+            self.origin, below = enumerate_runs(np.where(sizes > 0, homes - _home_band(smallest_partner) + 1, 0))
             self.band = homes[self.origin] - below
         else:
             self.origin, self.band = np.arange(len(texts)), np.array(bands, np.int64)
@@ -45,22 +61,21 @@ class _Places:
         self.owner = run_sums(self.hashes, self.bounds)[self.origin] + self.band.view(np.uint64)
         self.segments = np.ceil(_SLACK * (2**self.band * (100 - percent) // percent + 1)).astype(np.int64)
         # A set may be found by any partner that visits its home, but itself looks only for smaller ones.
-        smaller = np.minimum(self.size, 2**self.band)
-        largest = np.where(self.at_home, self.size * 100 // percent, smaller)
-        self.reach, self.reach_down = (
-            (self.size + partner) * (100 - percent) // (100 + percent) for partner in (largest, smaller)
-        )
-
-    def subsets(self) -> tuple[np.ndarray, ...]:
-        """Every segment's place, number, subset key and subset size; then all subsets' shingles in turn."""
+        smaller_partner = np.minimum(self.size, 2**self.band)
+        largest_partner = np.where(self.at_home, self.size * 100 // percent, smaller_partner)
+        self.reach = (self.size + largest_partner) * (100 - percent) // (100 + percent)
+        self.reach_down = (self.size + smaller_partner) * (100 - percent) // (100 + percent)
+
+    def subsets(self) -> _Subsets:
+        """Cut the sets into segments, which are ranges of hashes and so runs of each sorted set."""
         first = self.bounds[self.origin] - bounds_of(self.size)[:-1]
         shingles = self.hashes[np.repeat(first, self.size) + np.arange(self.size.sum())]
-        slots = (shingles >> 32).view(np.int64) * np.repeat(self.segments, self.size) >> 32
+        slots = ((shingles >> 32).view(np.int64) * np.repeat(self.segments, self.size)) >> 32
         slots += np.repeat(bounds_of(self.segments)[:-1], self.size)
         sizes = np.bincount(slots, minlength=self.segments.sum())
         place, segment = enumerate_runs(self.segments)
         tags = mix((self.band[place] << 40 | segment).view(np.uint64))
-        return place, segment, run_sums(shingles, bounds_of(sizes)) + tags, sizes, shingles
+        return _Subsets(place, segment, run_sums(shingles, bounds_of(sizes)) + tags, sizes, shingles)
 
 
 def _place_rows(similarity: Similarity, texts: list[bytes]) -> Expansion:
@@ -73,12 +88,13 @@ def _place_rows(similarity: Similarity, texts: list[bytes]) -> Expansion:
 
 def _subset_rows(similarity: Similarity, texts: list[bytes]) -> Expansion:
     places = _Places(similarity, texts)
-    place, _, keys, sizes, _ = places.subsets()
-    place, keys = place[sizes > 0], keys[sizes > 0]
+    subsets = places.subsets()
+    place, keys = subsets.place[subsets.size > 0], subsets.key[subsets.size > 0]
     return places.origin[place], {"key": keys, "owner": places.owner[place]}
 
 
 def _entry_rows(similarity: Similarity, texts: list[bytes], bands: list[int]) -> Expansion:
+    """Every subset whole, and then cut: once without each of its shingles."""
     places = _Places(similarity, texts, bands)
     place, segment, keys, sizes, shingles = places.subsets()
     place, segment = (np.concatenate([whole, np.repeat(whole, sizes)]) for whole in (place, segment))
@@ -113,7 +129,11 @@ def unsettled_places(texts: DataFrame, places: DataFrame, similarity: Similarity
 
 
 def _allocate(live: DataFrame) -> DataFrame:
-    """The lists that each set probes: all but its ``spare`` dearest units, and none that is empty."""
+    """The lists that each set probes: all but its ``spare`` dearest units, and none that is empty.
+
+    A segment's first unit looks its subset up among whole subsets. The second looks it up among cut
+    ones, and its own cuts among whole ones. A unit costs the other sets in those lists.
+    """
     options = """inline(IF(is_cut,
         array(struct(2 AS level, false AS to_cuts, wholes AS cost)),
         array(struct(1 AS level, false AS to_cuts, wholes - int(at_home) AS cost),

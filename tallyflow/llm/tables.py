@@ -28,7 +28,7 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def held_out(label: str) -> Column:
-    """Whether a row is in the fold that is kept for judging a label's model. A null id is not."""
+    """Whether a row is in the fold that is kept for evaluating a label's model. A null id is not."""
     folds, fold = _HELD_OUT_FOLDS[label]
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 

@@ -162,7 +162,7 @@ class ToxicityModel:
     thresholds: np.ndarray
     chances: np.ndarray
 
-    def judge(self, texts: list[bytes], cutoff: float) -> Columns:
+    def assess(self, texts: list[bytes], cutoff: float) -> Columns:
         """The columns of :func:`score_toxicity`."""
         saved, starts, ends = np.transpose([_best_run(own) for own in self.dictionaries.savings(_encode(texts))])
         scores = self.chances[self.thresholds[1:].searchsorted(saved, "right")]
@@ -204,9 +204,9 @@ def score_toxicity(
     and equal texts the same one.
     """
     columns = "score double, predicted int, worst_start bigint, worst_end bigint"
-    return with_fields(docs, per_text(lambda texts: model.judge(texts, cutoff), columns, text_of(text_column)))
+    return with_fields(docs, per_text(lambda texts: model.assess(texts, cutoff), columns, text_of(text_column)))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, *, cutoff: float = 0.7, text_column: str = "text") -> DataFrame:
     """The rows that score below the cutoff, with their own columns only."""
-    return docs.where(per_text(lambda texts: model.judge(texts, cutoff)["predicted"], "int", text_of(text_column)) == 0)
+    return docs.where(per_text(lambda texts: model.assess(texts, cutoff)["predicted"], "int", text_of(text_column)) == 0)

@@ -71,8 +71,3 @@ def lower_ascii(text: str | None) -> str:
 def spaced(text: str | None) -> list[str]:
     """The pieces between ASCII white space."""
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
-
-
-def id_order(doc_id: int | None) -> tuple:
-    """A sort key that puts null last."""
-    return doc_id is None, doc_id or 0

@@ -71,9 +71,9 @@ def test_an_outburst_at_the_end_of_a_long_text_is_found(spark, toxicity_model):
 
 
 def test_preferences_recover_the_weights_that_made_them():
-    random_ = np.random.default_rng(3)
-    first, second, weights = random_.normal(size=(20_000, 3)), random_.normal(size=(20_000, 3)), [1.0, -0.5, 0.0]
-    wins = (random_.logistic(size=20_000) < (first - second) @ weights)[:, None]
+    generator = np.random.default_rng(3)
+    first, second, weights = generator.normal(size=(20_000, 3)), generator.normal(size=(20_000, 3)), [1.0, -0.5, 0.0]
+    wins = (generator.logistic(size=20_000) < (first - second) @ weights)[:, None]
     learned = fit_preferences(np.where(wins, first, second), np.where(wins, second, first))
     assert learned == pytest.approx(weights, abs=0.05)
 
@@ -82,8 +82,8 @@ def test_the_cut_lies_at_the_asked_quantile_of_all_scores(spark, quality_model):
     pick = random.Random(4)
     docs = documents(spark, [(n, text(pick, *["###"] * (n // 2))) for n in range(200)])
     rows = sorted(score_quality(docs, quality_model, reject_share=0.25).collect(), key=lambda row: row.strength)
-    verdicts = [row.predicted for row in rows]
-    assert verdicts == sorted(verdicts) and verdicts.count(0) == pytest.approx(50, abs=2)
+    predictions = [row.predicted for row in rows]
+    assert predictions == sorted(predictions) and predictions.count(0) == pytest.approx(50, abs=2)
     assert min(row.doc_id for row in rows[:20]) > 100
 
 

@@ -10,6 +10,7 @@ import pytest
 
 import corpus_pipeline
 from tallyflow.llm import queries, tables
+from tallyflow.llm.__main__ import main
 from tallyflow.plans.workspace import materialize
 from tests.comparing import bag
 from tests.llm.corpora import ODD_DOCS, assert_passes_columns, documents, edited, prose, write_corpus
@@ -91,3 +92,9 @@ def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path))
     assert result.columns == [*tables.load(spark, str(tmp_path), "documents").columns, "shard", "slot"]
     assert result.isEmpty()
+
+
+def test_a_report_from_the_command_line(spark, corpus, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyflow.llm.__main__.get_session", lambda name: spark)
+    main(["exact_copies", corpus, f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out").count() == len(ODD_DOCS) + 1
