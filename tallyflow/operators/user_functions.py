@@ -4,7 +4,7 @@ The functions take and return plain Python values, with ``None`` for null and tu
 Data reaches them in Arrow batches, so 64-bit integers and nulls arrive exactly.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import batched, groupby
 from operator import itemgetter

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow import storage
-from tallyflow.functions.columns import sql_string
 from tallyflow.functions.csv_fields import split_fields_sql
 from tallyflow.operators.schemas import Schema, as_struct
 from tallyflow.sinks.tables import require_schema, table_location

@@ -76,7 +76,9 @@ def start_file_run_log(events: DataFrame, table: str, run: StreamRun, store: str
         named = materialize(batch, "notifications")
         words = _lines_of(named, store).select("file_path", F.explode_outer(tokens_word("body")).alias("word"))
         counts = words.groupBy("file_path", "word").agg(F.count("word").alias("count"))
-        figures = counts.groupBy("file_path").agg(F.sum("count").alias("words"), F.count("word").alias("distinct_words"))
+        figures = counts.groupBy("file_path").agg(
+            F.sum("count").alias("words"), F.count("word").alias("distinct_words")
+        )
         status = F.when(F.isnull("file_path"), "invalid").when(F.isnull("words"), "missing").otherwise("counted")
         runs = join_lookup(named, materialize(figures, "figures"), "file_path", "left")
         log.write(runs.select("message_id", "file_path", status.alias("status"), "words", "distinct_words"), batch_id)

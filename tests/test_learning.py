@@ -85,8 +85,8 @@ def test_neither_held_out_labels_nor_row_order_affect_predictions(spark, odd_lak
 
 
 def test_a_feature_with_many_equally_common_labels_still_decides(spark):
-    rows = [(n, f"rare{n:03}", "town") for n in range(150)] * 3 + [(n, "common", "city") for n in range(200)]
-    examples = spark.createDataFrame([(n, *row[1:]) for n, row in enumerate(rows)], "id int, label string, feature string")
+    rows = [(f"rare{n:03}", "town") for n in range(150)] * 3 + [("common", "city")] * 200
+    examples = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "id int, label string, feature string")
     asked = spark.createDataFrame([(-1, "town"), (-2, "town"), (-3, "moon")], "id int, feature string")
     predicted = train_naive_bayes(examples, examples, "id", smoothing=1).predict(asked.select("id"), asked, "id")
     assert dict(predicted.collect()) == {-1: "rare000", -2: "rare000", -3: "common"}
@@ -143,7 +143,8 @@ def test_the_search_comes_close_to_comparing_all_pairs(spark, small_lake):
 def test_a_narrow_search_goes_on_until_it_has_the_recall(spark):
     directions = np.random.default_rng(3).normal(size=(3000, 8))
     units = directions / np.linalg.norm(directions, axis=1, keepdims=True)
-    vectors = spark.createDataFrame([(str(n), u) for n, u in enumerate(units.tolist())], "word string, vector array<float>")
+    named = [(str(n), unit) for n, unit in enumerate(units.tolist())]
+    vectors = spark.createDataFrame(named, "word string, vector array<float>")
     closest = np.argsort(-units @ units.T, axis=1)[:, 1:6]
 
     def measured(recall):
