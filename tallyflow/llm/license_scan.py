@@ -16,7 +16,8 @@ from tallyflow.functions.columns import evaluated_once
 from tallyflow.llm.frames import let, text_of, with_fields
 from tallyflow.llm.license_rules import CONFIDENCE, RULES, Rule
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# All of ASCII but letters and digits. Java tests listed characters much faster than it does ranges.
+_SEPARATORS = "[" + "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 # The one character beyond ASCII whose lower case is an ASCII letter.
 _KELVIN_SIGN = "\N{KELVIN SIGN}"
 
@@ -121,4 +122,4 @@ def scan_licenses(docs: DataFrame, *, rules: Sequence[Rule] = RULES, text_column
         matches = let(_gated_rules(words, rules), lambda gated: _all_matches(words, gated))
         return let(matches, lambda found: _report(words, found))
 
-    return with_fields(docs, evaluated_once(let(F.regexp_extract_all(lowered, F.lit(_WORD), 0), scan)))
+    return with_fields(docs, evaluated_once(let(F.array_remove(F.split(lowered, _SEPARATORS), ""), scan)))
