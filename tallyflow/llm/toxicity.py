@@ -35,7 +35,7 @@ _LEAST_EVIDENCE = 9.0
 _MOST_TELLING_CODES = 1000
 # A document votes for a code once for each use up to this many, and the vote fades by this factor.
 _MOST_VOTES = 3
-_FADING = 0.7
+_FADING = 0.9
 
 
 def _encode(texts: list[bytes]) -> list[np.ndarray]:
