@@ -60,8 +60,8 @@ def sliding_counts(
     messages: DataFrame, delay: str, size: str = "2 minutes", minimum: int = 2
 ) -> DataFrame:
     """The words that repeat within windows of ``size``, one of which starts every 30 seconds."""
-    words = message_words(messages, delay)
-    counts = words.groupBy(F.window("publish_time", size, WINDOW), "word").count()
+    steps = window_count(message_words(messages, delay), "publish_time", "word")
+    counts = steps.groupBy(F.window("window", size, WINDOW), "word").agg(F.sum("count").alias("count"))
     return window_bounds(filter_min_count(counts, minimum))
 
 
