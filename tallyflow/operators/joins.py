@@ -156,14 +156,14 @@ def join_lookup(
     *,
     null_is_value: bool = False,
     row_count: str | None = None,
-    broadcast: bool = True,
+    strategy: Literal["shuffle_hash", "merge"] | None = None,
 ) -> DataFrame:
     """Add the columns of a table that has one row per key, such as per-key totals.
 
     Only ``rows`` is searched for heavy keys, and not even that if the lookup has a column that says
     how many rows each key has: ``row_count``. With ``null_is_value`` a null key matches a null key.
-    Without ``broadcast`` the lookup is shuffled at any size, and hashed so that the rows need no sort;
-    that suits a narrow table which grows with wide rows.
+    With a ``strategy`` the lookup is never broadcast: ``shuffle_hash`` suits a narrow one that grows
+    with wide rows, which then need no sort, and ``merge`` one that is wide itself.
     """
     keys = as_names(on)
     if how not in ("inner", "left"):
@@ -172,8 +172,8 @@ def join_lookup(
         packed = F.struct(*keys)
         keyed_lookup = lookup.withColumn("_key", packed).drop(*keys)
         keyed_rows = rows.withColumn("_key", packed)
-        return join_lookup(keyed_rows, keyed_lookup, "_key", how, row_count=row_count, broadcast=broadcast).drop("_key")
-    if broadcast and fits_broadcast(lookup):
+        return join_lookup(keyed_rows, keyed_lookup, "_key", how, row_count=row_count, strategy=strategy).drop("_key")
+    if not strategy and fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     if row_count:
         sizes = lookup.select(*keys, F.col(row_count).alias("_size"))
@@ -181,8 +181,8 @@ def join_lookup(
         sizes = rows.select(keys).dropna().groupBy(keys).agg(F.count("*").alias("_size"))
     heavy = _heavy_keys(sizes, keys)
     copies = _copy_to_slices(lookup, heavy, keys, "_slice")
-    if not broadcast:
-        copies = copies.hint("shuffle_hash")
+    if strategy:
+        copies = copies.hint(strategy)
     return _assign_slices(rows, heavy, keys, "_slice").join(copies, [*keys, "_slice"], how).drop("_slice")
 
 

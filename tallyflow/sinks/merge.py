@@ -79,7 +79,8 @@ def run_merge_compaction(spark: SparkSession, table: str) -> None:
     """Fold a merged table's loads into one, which makes reading it cheap again.
 
     The result starts a new generation, and the view moves to it in one step. The files of earlier
-    generations may then be truncated; their empty partitions still mark their loads as merged.
+    generations may then be truncated; their empty partitions still mark their loads as merged. A stream
+    that fills the table must be stopped meanwhile.
     """
     properties = table_properties(spark, table)
     generation, merged = int(properties["generation"]) + 1, materialize(spark.table(table), "merged")
