@@ -105,7 +105,7 @@ class Carried:
 
     def lookup(self, table: DataFrame, on: str, **results: Column | str) -> DataFrame:
         """:meth:`restore` after a left join with a table that has one row per key and grows with the corpus."""
-        return self.restore(join_lookup(self.rows, table, on, "left", broadcast=False), **results)
+        return self.restore(join_lookup(self.rows, table, on, "left", strategy="shuffle_hash"), **results)
 
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
@@ -127,7 +127,7 @@ def rows_sharing(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose key also occurs in another row."""
     counts = rows.groupBy(key).agg(F.count("*").alias("sharers"))
     shared = materialize(counts.where("sharers > 1"), "shared_keys")
-    return join_lookup(rows, shared, key, row_count="sharers", broadcast=False).drop("sharers")
+    return join_lookup(rows, shared, key, row_count="sharers", strategy="shuffle_hash").drop("sharers")
 
 
 def numbered_in_order(rows: DataFrame, order: list[str], name: str) -> DataFrame:

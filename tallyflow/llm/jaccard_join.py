@@ -41,7 +41,7 @@ def _index_sets(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, Da
     unsettled = unsettled_places(texts, sets, similarity).groupBy("first", "size", "copies")
     unsettled = materialize(unsettled.agg(F.collect_list("band").alias("bands")), "unsettled")
     texts = texts.withColumnRenamed("document", "first")
-    with_texts = join_lookup(texts, unsettled, "first", row_count="copies", broadcast=False)
+    with_texts = join_lookup(texts, unsettled, "first", row_count="copies", strategy="shuffle_hash")
     nodes = with_texts.dropDuplicates(["first"]).withColumn("node", F.monotonically_increasing_id())
     return places.where("at_home"), sets.where("at_home"), materialize(nodes, "nodes")
 
@@ -133,8 +133,8 @@ def _verify(tiles: DataFrame, nodes: DataFrame, similarity: Similarity, *, all_l
                 yield pa.record_batch({"node": ids[ends[0]], "other": ids[ends[1]], "jaccard": jaccard[ends]})
 
     texts = nodes.select("node", F.col("text").cast("binary"))
-    filled = join_lookup(materialize(tiles, "tiles"), texts, "node").select("tile", "node", "text")
-    ordered = filled.repartition("tile").sortWithinPartitions("tile")
+    filled = join_lookup(materialize(tiles, "tiles"), texts, "node", strategy="merge")
+    ordered = filled.select("tile", "node", "text").repartition("tile").sortWithinPartitions("tile")
     links = ordered.mapInArrow(links_in, "node bigint, other bigint, jaccard double")
     return materialize(links if all_links else links.drop("jaccard"), "links")
 

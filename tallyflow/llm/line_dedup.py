@@ -126,7 +126,8 @@ def _suspect_lines(texts: DataFrame, firsts: DataFrame) -> DataFrame:
         F.split("text", "\n"),
         lambda lines: F.transform("wanted", lambda at: F.struct(at.alias("line_no"), lines[at].alias("text"))),
     )
-    owners = join_lookup(texts, materialize(wanted, "wanted"), "document", row_count="most_rows", broadcast=False)
+    wanted = materialize(wanted, "wanted")
+    owners = join_lookup(texts, wanted, "document", row_count="most_rows", strategy="shuffle_hash")
     lines = owners.select("document", F.inline(picked)).distinct()
     return numbered_in_order(lines, ["document", "line_no"], "line")
 
@@ -145,7 +146,8 @@ def _near_repeats(lines: DataFrame, neighbourhood: Neighbourhood) -> DataFrame:
     pairs = join_inner(shared.drop("gaps").distinct(), earliest, "variant", compute_once=True)
     pairs = pairs.where("earlier < line").select("line", "earlier")
     earlier_lines = lines.select(F.col("line").alias("earlier"), F.col("text").cast("binary").alias("other"))
-    compared = join_lookup(materialize(pairs.distinct(), "pairs"), earlier_lines, "earlier").join(lines, "line")
+    compared = join_lookup(materialize(pairs.distinct(), "pairs"), earlier_lines, "earlier", strategy="merge")
+    compared = compared.join(lines.hint("merge"), "line")
     return compared.where(per_text(neighbourhood.holds, "boolean", F.col("text"), F.col("other")))
 
 

@@ -165,7 +165,7 @@ def candidate_lists(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         F.bool_or(~is_cut).alias("any_whole"),
     )
     shared = materialize(lengths.where("entries > 1 AND any_whole AND wholes + cuts > 0"), "list_lengths")
-    live = materialize(join_lookup(entries, shared, "key", row_count="entries", broadcast=False), "entries")
+    live = materialize(join_lookup(entries, shared, "key", row_count="entries", strategy="shuffle_hash"), "entries")
 
     # A key has two lists: the sets that have it as a whole subset, and those that reach it by a cut.
     name = F.col("key").bitwiseXOR(is_cut.cast("bigint")).alias("list")
