@@ -116,11 +116,16 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
 
 
 def drop_documents(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
-    """One row for each ``document`` key that is not unwanted. Repeats are dropped before the shuffle."""
-    carried = Carried(rows, document=key)
-    place = F.row_number().over(Window.partitionBy("document").orderBy(content_hash(carried.rows)))
-    single = carried.rows.withColumn("place", place).where("place = 1")
-    return carried.restore(single.join(unwanted.select("document"), "document", "left_anti"))
+    """One row for each ``document`` key that is not unwanted.
+
+    An unwanted key takes the first place itself, so one shuffle does both jobs. Spark drops each
+    task's repeats ahead of it.
+    """
+    carried = Carried(rows, document=key, wanted=F.lit(True))
+    blockers = unwanted.select("document", F.lit(False).alias("wanted"))
+    place = F.row_number().over(Window.partitionBy("document").orderBy("wanted", content_hash(carried.rows)))
+    placed = carried.rows.unionByName(blockers, allowMissingColumns=True).withColumn("place", place)
+    return carried.restore(placed.where("place = 1 AND wanted"))
 
 
 def rows_sharing(rows: DataFrame, key: str) -> DataFrame:
