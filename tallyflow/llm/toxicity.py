@@ -11,8 +11,10 @@ is trained only on those of its parts that tell the two kinds apart.
 """
 
 from dataclasses import dataclass
+from itertools import batched, islice
 
 import numpy as np
+import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame
 
@@ -27,10 +29,13 @@ _WINDOW_BYTES = _WINDOW_WORDS * len(_PREFIXES) * 8
 # Each window of a run must earn this many bytes, so that stray matches in a long text don't add up.
 _WINDOW_ALLOWANCE = 1
 _DICTIONARY_BYTES = 16 * 1024
+# The trainer needs about a hundred times a dictionary's size; the ordinary one gets this many windows.
+_TRAINING_WINDOWS = 5000
 # zstandard stores a window raw unless it saves a few bytes; this run makes sure that it always does.
 _LEAD_IN = bytes(64)
 _FOLDS = 4
-# A code is telling from this log-likelihood ratio on, and at most this many are chosen.
+# A code is telling if it is this much commoner in toxic text, with this log-likelihood ratio.
+_LEAST_RATIO = 10
 _LEAST_EVIDENCE = 9.0
 _MOST_TELLING_CODES = 1000
 # A document votes for a code once for each use up to this many, and the vote fades by this factor.
@@ -56,24 +61,29 @@ def _ballots(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.nd
     return voters, np.concatenate(codes), np.minimum(np.concatenate(uses), _MOST_VOTES).astype(np.int8)
 
 
+def _occurrences(ordered: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    return ordered.searchsorted(codes, "right") - ordered.searchsorted(codes)
+
+
 def _telling_codes(toxic: list[np.ndarray], ordinary: list[np.ndarray]) -> np.ndarray:
-    """Codes that are in many toxic documents and hardly any others, chosen greedily.
+    """The sorted codes that are in many toxic documents and hardly any others, chosen greedily.
 
     A document's vote fades with every chosen code that explains it, so the rare but harmless words of
     a toxic document that was copied many times are not learned along with its insults.
     """
+    votes_against = np.sort(np.repeat(*_ballots(ordinary)[1:]))
     voters, ballots, votes = _ballots(toxic)
-    codes, voted = np.unique(ballots, return_inverse=True)
-    others = np.sort(np.repeat(*_ballots(ordinary)[1:]))
-    against = np.searchsorted(others, codes, "right") - np.searchsorted(others, codes)
-    chance = (votes.sum() + 1) / (votes.sum() + len(others) + 2)
-
-    is_lopsided = np.bincount(voted, votes) * (1 - chance) > 10 * against * chance
-    eligible = (is_lopsided & (np.bincount(voted) > 1))[voted]
-    candidates, voted = np.unique(voted[eligible], return_inverse=True)
-    voters, votes, against = voters[eligible], votes[eligible], against[candidates]
+    codes, documents = np.unique(ballots, return_counts=True)
+    codes = codes[documents > 1]
+    chance = (votes.sum() + 1) / (votes.sum() + len(votes_against) + 2)
+    in_favour, against = _occurrences(np.sort(np.repeat(ballots, votes)), codes), _occurrences(votes_against, codes)
+    is_lopsided = in_favour / chance > _LEAST_RATIO * against / (1 - chance)
+    codes, against = codes[is_lopsided], against[is_lopsided]
+
+    counted = pd.Index(ballots, copy=False).isin(codes)
+    voters, voted, votes = voters[counted], codes.searchsorted(ballots[counted]), votes[counted]
     strengths, chosen = np.ones(len(toxic)), []
-    while len(chosen) < min(len(candidates), _MOST_TELLING_CODES):
+    while len(chosen) < min(len(codes), _MOST_TELLING_CODES):
         support = np.bincount(voted, strengths[voters] * votes)
         share = np.clip(support / (support + against), 1e-12, 1 - 1e-12)
         evidence = support * np.log(share / chance) + against * np.log((1 - share) / (1 - chance))
@@ -82,7 +92,7 @@ def _telling_codes(toxic: list[np.ndarray], ordinary: list[np.ndarray]) -> np.nd
             break
         chosen.append(evidence.argmax())
         strengths[voters[voted == chosen[-1]]] *= _FADING
-    return codes[candidates[chosen]]
+    return codes[sorted(chosen)]
 
 
 def _train_dictionary(samples: list[bytes]) -> bytes:
@@ -104,11 +114,12 @@ class Dictionaries:
         """Train on encoded documents. Without both kinds there is nothing to tell apart."""
         if not toxic or not ordinary:
             return cls()
-        codes = np.concatenate(toxic)
-        telling = codes[np.isin(codes, _telling_codes(toxic, ordinary))]
+        telling = _telling_codes(toxic, ordinary)
+        stride = sum(codes.nbytes for codes in ordinary) // (_TRAINING_WINDOWS * _WINDOW_BYTES) + 1
+        windows = (window for codes in ordinary for window in _windows(codes))
         return cls(
-            _train_dictionary([code.tobytes() for code in telling]),
-            _train_dictionary([window for codes in ordinary for window in _windows(codes)]),
+            _train_dictionary([code.tobytes() for codes in toxic for code in codes[_occurrences(telling, codes) > 0]]),
+            _train_dictionary(list(islice(windows, 0, None, stride))),
         )
 
     def savings(self, documents: list[np.ndarray]) -> list[list[int]]:
@@ -181,7 +192,10 @@ def train_toxicity(sample: LabelledSample) -> ToxicityModel:
     """
     if not sample.positives or not sample.negatives:
         return ToxicityModel(Dictionaries(), np.zeros(1), np.zeros(1))
-    sides = [[_encode([text])[0] for text in texts] for texts in (sample.positives, sample.negatives)]
+    sides = [
+        [codes for some in batched(texts, 50) for codes in _encode(list(some))]
+        for texts in (sample.positives, sample.negatives)
+    ]
     savings, is_toxic = [], []
     for fold in range(_FOLDS):
         rest = ([codes for at, codes in enumerate(side) if at % _FOLDS != fold] for side in sides)
@@ -209,4 +223,5 @@ def score_toxicity(
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, *, cutoff: float = 0.7, text_column: str = "text") -> DataFrame:
     """The rows that score below the cutoff, with their own columns only."""
-    return docs.where(per_text(lambda texts: model.assess(texts, cutoff)["predicted"], "int", text_of(text_column)) == 0)
+    predicted = per_text(lambda texts: model.assess(texts, cutoff)["predicted"], "int", text_of(text_column))
+    return docs.where(predicted == 0)
