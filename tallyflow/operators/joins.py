@@ -161,7 +161,9 @@ def join_lookup(
     """Add the columns of a table that has one row per key, such as per-key totals.
 
     Only ``rows`` is searched for heavy keys, and not even that if the lookup has a column that says
-    how many rows each key has: ``row_count``. With ``null_is_value`` a null key matches a null key.
+    how many rows each key has: ``row_count``. The lookup must then list every key that has many. With
+    ``null_is_value`` a null key matches a null key.
+
     With a ``strategy`` the lookup is never broadcast: ``shuffle_hash`` suits a narrow one that grows
     with wide rows, which then need no sort, and ``merge`` one that is wide itself.
     """
