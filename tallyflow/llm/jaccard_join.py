@@ -38,10 +38,9 @@ def _index_sets(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, Da
         F.min("document").alias("first"), F.sum("count").alias("copies")
     )
     sets = materialize(sets, "sets")
-    unsettled = unsettled_places(texts, sets, similarity).groupBy("first", "size", "copies")
+    unsettled = unsettled_places(texts, sets, similarity).groupBy("first", "size")
     unsettled = materialize(unsettled.agg(F.collect_list("band").alias("bands")), "unsettled")
-    texts = texts.withColumnRenamed("document", "first")
-    with_texts = join_lookup(texts, unsettled, "first", row_count="copies", strategy="shuffle_hash")
+    with_texts = join_lookup(texts.withColumnRenamed("document", "first"), unsettled, "first", strategy="shuffle_hash")
     nodes = with_texts.dropDuplicates(["first"]).withColumn("node", F.monotonically_increasing_id())
     return places.where("at_home"), sets.where("at_home"), materialize(nodes, "nodes")
 
@@ -60,8 +59,8 @@ def _meetings(nodes: DataFrame, similarity: Similarity) -> tuple[DataFrame, Data
         F.bool_or("probes").alias("is_probed"),
     )
     distinct = lists.where("is_probed").groupBy("least", "members", "membership").agg(F.min("list").alias("list"))
-    distinct = materialize(distinct.drop("membership"), "distinct_lists")
-    mentions = materialize(join_lookup(mentions, distinct, "list", row_count="members"), "meetings")
+    distinct = materialize(distinct.select("list", "least"), "distinct_lists")
+    mentions = materialize(join_lookup(mentions, distinct, "list"), "meetings")
     weights = nodes.select("node", F.greatest("size", F.lit(_BLOCK_SHINGLES // _BLOCK_SETS)).alias("weight"))
     members = mentions.groupBy("node").agg(F.min("least").alias("family")).join(weights, "node")
     return mentions.select("list", "node", "probes"), materialize(members, "families")

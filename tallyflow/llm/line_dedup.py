@@ -119,15 +119,12 @@ def _suspect_lines(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     """The ``text`` of the distinct lines that share a part, each with a ``line`` number in corpus order."""
     parts = firsts.select("first", F.explode(F.array_distinct("parts")).alias("part"))
     suspects = firsts.join(rows_sharing(parts, "part"), "first", "left_semi")
-    wanted = suspects.groupBy("document").agg(
-        F.collect_list("line_no").alias("wanted"), F.min("occurrences").alias("most_rows")
-    )
+    wanted = materialize(suspects.groupBy("document").agg(F.collect_list("line_no").alias("wanted")), "wanted")
     picked = let(
         F.split("text", "\n"),
         lambda lines: F.transform("wanted", lambda at: F.struct(at.alias("line_no"), lines[at].alias("text"))),
     )
-    wanted = materialize(wanted, "wanted")
-    owners = join_lookup(texts, wanted, "document", row_count="most_rows", strategy="shuffle_hash")
+    owners = join_lookup(texts, wanted, "document", strategy="shuffle_hash")
     lines = owners.select("document", F.inline(picked)).distinct()
     return numbered_in_order(lines, ["document", "line_no"], "line")
 
@@ -155,11 +152,9 @@ def _near_repeats(lines: DataFrame, neighbourhood: Neighbourhood) -> DataFrame:
 def _kept_lines(texts: DataFrame, neighbourhood: Neighbourhood) -> DataFrame:
     """For each ``document`` that is the first to hold some line, the numbers of its ``kept`` lines."""
     columns = "line_no int, words_hash bigint, order_hash bigint, parts array<bigint>"
-    distinct = expand_texts(texts, neighbourhood.lines, columns).groupBy("order_hash", "words_hash").agg(
-        F.min(F.struct("document", "line_no", "parts")).alias("earliest"), F.count("*").alias("occurrences")
-    )
-    firsts = distinct.select("earliest.*", "occurrences", F.monotonically_increasing_id().alias("first"))
-    firsts = materialize(firsts, "first_lines")
+    equal = expand_texts(texts, neighbourhood.lines, columns).groupBy("order_hash", "words_hash")
+    firsts = equal.agg(F.min(F.struct("document", "line_no", "parts")).alias("earliest"))
+    firsts = materialize(firsts.select("earliest.*", F.monotonically_increasing_id().alias("first")), "first_lines")
     near = _near_repeats(_suspect_lines(texts, firsts), neighbourhood)
     numbers = firsts.select("document", "line_no").unionByName(
         near.select("document", F.col("line_no").alias("near_no")), allowMissingColumns=True

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyflow.llm.frames import Expansion, expand_texts
 from tallyflow.llm.shingles import Similarity
 from tallyflow.llm.words import bounds_of, enumerate_runs, mix, run_sums
-from tallyflow.operators.joins import join_lookup
+from tallyflow.operators.joins import join_lookup, slice_count
 from tallyflow.plans.workspace import materialize
 
 # A band has this many times the segments that its largest set needs, which leaves some to choose from.
@@ -164,8 +164,11 @@ def candidate_lists(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         F.count_if(at_home & is_cut).alias("cuts"),
         F.bool_or(~is_cut).alias("any_whole"),
     )
-    shared = materialize(lengths.where("entries > 1 AND any_whole AND wholes + cuts > 0"), "list_lengths")
-    live = materialize(join_lookup(entries, shared, "key", row_count="entries", strategy="shuffle_hash"), "entries")
+    lengths = lengths.withColumn("is_live", F.expr("entries > 1 AND any_whole AND wholes + cuts > 0"))
+    # Frequent keys are listed even if no probe can hit them, so that the join spreads their entries too.
+    listed = lengths.where(F.col("is_live") | (slice_count(lengths, F.col("entries")) > 1))
+    joined = join_lookup(entries, materialize(listed, "lengths"), "key", row_count="entries", strategy="shuffle_hash")
+    live = materialize(joined.where("is_live"), "entries")
 
     # A key has two lists: the sets that have it as a whole subset, and those that reach it by a cut.
     name = F.col("key").bitwiseXOR(is_cut.cast("bigint")).alias("list")
