@@ -152,6 +152,12 @@ def test_folders_of_a_path(spark):
     assert folders == [["", "a/", "a/b/"], [""], ["", "a/", "a//"]]
 
 
+def test_a_long_value_keeps_its_name_while_it_fits_a_folder(spark):
+    values = ["a" * 240, "ż" * 120, "a/" * 60, "a/" * 61]
+    labels = evaluate(spark, paths.folder_label("v"), values)
+    assert [label == value for label, value in zip(labels, values)] == [True, True, True, False]
+
+
 def test_folder_labels_are_short_and_distinct(spark):
     values = ["Łódź ", "ż" * 300, "ż" * 301, "a\nb", "a\rb", "__HIVE_DEFAULT_PARTITION__"]
     labels = evaluate(spark, paths.folder_label("v"), values)
