@@ -1,6 +1,8 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of tables.
+All read whole texts, accept nulls in any column, pass extra columns through and leave an empty table
+empty. Repeated rows are scored alike, and the near-duplicate stage keeps one of them.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
