@@ -15,11 +15,15 @@ from tallyflow.llm.words import bounds_of
 from tallyflow.operators.joins import join_lookup
 from tallyflow.plans.sizing import content_hash
 from tallyflow.plans.workspace import materialize, scratch_folder, transient_step
-from tallyflow.session import scoped_settings
+from tallyflow.session import default_settings
 
 # Texts are worked on in slices of about this size, which bounds a task's arrays and keeps them in cache.
 _SLICE_BYTES = 256 * 1024
-_FREE_SHUFFLES_EARLY = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Shuffle files go when their job ends, and Arrow batches, which lie outside the heap, stay small.
+_FRUGAL_JOBS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 # Rows made from texts: the index of the text that each came from, and their columns.
@@ -155,7 +159,7 @@ def stored_result(steps: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
         spark = rows.sparkSession
         folder = scratch_folder(spark, steps.__name__.strip("_"))
-        with transient_step(spark), scoped_settings(spark, _FREE_SHUFFLES_EARLY):
+        with transient_step(spark), default_settings(spark, _FRUGAL_JOBS):
             result = steps(rows, *args, **kwargs)
             result.write.parquet(folder)
         return spark.read.schema(result.schema).parquet(folder)
