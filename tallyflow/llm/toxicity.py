@@ -96,7 +96,7 @@ def _telling_codes(toxic: list[np.ndarray], ordinary: list[np.ndarray]) -> np.nd
 
 
 def _train_dictionary(samples: list[bytes]) -> bytes:
-    """Samples that fit a dictionary as they are leave the trainer nothing to choose, and it refuses them."""
+    """The content that zstandard's trainer picks from the samples, or all of them if they fit as they are."""
     if sum(map(len, samples)) <= _DICTIONARY_BYTES:
         return b"".join(samples)
     return zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=64, d=8, split_point=1.0).as_bytes()
