@@ -11,7 +11,7 @@ from tallyflow.functions.text import format_count
 from tallyflow.functions.tokenizers import tokens_word
 from tallyflow.operators.joins import join_lookup
 from tallyflow.plans.workspace import materialize
-from tallyflow.session import default_settings
+from tallyflow.session import default_settings, scoped_settings
 from tallyflow.sinks.files import MANY_FOLDERS
 from tallyflow.sources.named_files import lines_in_folder, lines_in_table
 from tallyflow.sources.text import wide_listing
@@ -20,6 +20,7 @@ from tallyflow.streaming.sources import stream_text_files
 from tallyflow.words.counts import count_words
 
 RUN_LOG_SCHEMA = "message_id bigint, file_path string, status string, words bigint, distinct_words bigint"
+_FOLDER_NAMES_AS_TEXT = {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
 
 
 def _results(lines: DataFrame) -> DataFrame:
@@ -56,8 +57,10 @@ def start_file_arrivals(events: DataFrame, table: str, run: StreamRun, store: st
 
 def read_file_results(spark: SparkSession, table: str, output: str) -> DataFrame:
     """Every ``line`` that :func:`start_file_arrivals` has written, with its exact ``file_path``."""
-    with wide_listing(spark):
-        lines = spark.read.schema("value string, source string").text(output)
+    with wide_listing(spark), scoped_settings(spark, _FOLDER_NAMES_AS_TEXT):
+        lines = spark.read.text(output)
+    if "source" not in lines.columns:
+        return spark.createDataFrame([], "file_path string, line string")
     spark.catalog.refreshTable(table)
     names = spark.table(table).select(folder_label("file_path").alias("source"), "file_path")
     named = join_lookup(lines, names.where("source != file_path").distinct(), "source", "left")
