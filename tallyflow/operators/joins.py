@@ -27,6 +27,7 @@ _DEFAULT_ROWS_PER_SLICE = 100_000
 # A broadcast join cannot move work between tasks, so it may multiply a task's rows only this often.
 _MOST_BROADCAST_PARTNERS = 32
 _BITMAP_WORDS = 2**20
+_EXACT_TIMES = {"timestampFormat": "y-M-d H:m:s.SSSSSSXXX", "timestampNTZFormat": "y-M-d H:m:s.SSSSSS"}
 
 
 def _rows_per_slice(spark: SparkSession) -> int:
@@ -86,7 +87,7 @@ def _assign_slices(
     slices = F.when(keyless, _quarter_tasks(rows.sparkSession)).otherwise(F.coalesce("_slices", F.lit(1)))
     marked = rows.join(F.broadcast(heavy), keys, "left")
     if in_turn:
-        marked = marked.sortWithinPartitions(*keys, F.struct(*rows.columns).cast("string"))
+        marked = marked.sortWithinPartitions(F.when(slices > 1, F.to_json(F.struct(*rows.columns), _EXACT_TIMES)))
     chosen = F.pmod(F.monotonically_increasing_id(), slices) if in_turn else salt(rows, slices)
     return marked.withColumn(name, chosen.cast("int")).drop("_slices")
 
@@ -102,6 +103,15 @@ def _has_few_partners(rows: DataFrame, keys: list[str]) -> bool:
     return sizes.where(F.col("_size") > _MOST_BROADCAST_PARTNERS).isEmpty()
 
 
+def _in_fixed_partitions(rows: DataFrame, cell: list[str]) -> DataFrame:
+    """Adaptive execution sizes tasks by what they read, and would merge small cells that yield much.
+
+    A constant key is hidden from Catalyst, which would take it out of the join and shuffle again.
+    """
+    opaque = rows.select(*rows.drop(*cell).columns, F.inline(F.array(F.struct(*cell))))
+    return opaque.repartition(shuffle_width(rows.sparkSession), *cell)
+
+
 def _join_many_to_many(
     left: DataFrame, right: DataFrame, keys: list[str], how: JoinType, compute_once: bool
 ) -> DataFrame:
@@ -124,9 +134,7 @@ def _join_many_to_many(
     right = _copy_to_slices(right, heavy_left, keys, "_left_slice").withColumn("_matched", F.lit(True))
     cell = [*keys, "_left_slice", "_right_slice"]
     if multiplies:
-        # Adaptive execution sizes tasks by what they read, and would merge these small cells again.
-        left, right = (side.repartition(shuffle_width(side.sparkSession), *cell) for side in (left, right))
-        right = right.hint("merge")
+        left, right = _in_fixed_partitions(left, cell), _in_fixed_partitions(right, cell).hint("merge")
     joined = left.join(right, cell, how)
     if how == "left":
         # A copied row has partners for certain, but a single one of its slices may hold none.

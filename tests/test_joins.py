@@ -56,9 +56,9 @@ def test_a_third_of_the_rows_as_copies_are_spread_over_tasks(spark, heavy_key):
     assert sum(loads) == 30_000 and max(loads) < 30_000 / 8
 
 
-@pytest.mark.parametrize("value", ["id", "id * 0"])
+@pytest.mark.parametrize("value", ["id", "id * 0", "map(0, timestamp_micros(id))"])
 def test_a_key_is_spread_by_the_rows_it_yields(spark, value):
-    side = materialize(spark.range(4000, numPartitions=1).selectExpr("0 AS key", value))
+    side = spark.range(4000, numPartitions=1).selectExpr("0 AS key", value)
     left, right = side.toDF("key", "x"), side.toDF("key", "y")
     joined = joins.join_inner(left, right, "key")
     loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]

@@ -128,3 +128,10 @@ def test_only_the_named_files_are_opened(spark, tmp_path):
     files = spark.createDataFrame([(path,) for path in paths], "file_path string")
     lines = named_files.lines_in_folder(files, f"{root}/store")
     assert bag(lines) == bag([("b/[a]*.txt", "x"), ("b/[a]*.txt", None)]) and len(lines.inputFiles()) == 1
+
+
+def test_named_files_are_pushed_down_into_a_table_of_lines(spark, table):
+    rows = [("it's ${x}\\", 1, "x"), ("other", 1, "y")]
+    named_files.run_lines_layout(spark.createDataFrame(rows, "file_path string, line_no bigint, body string"), table)
+    lines = named_files.lines_in_table(spark.createDataFrame([rows[0][:1], ("gone",)], "file_path string"), table)
+    assert bag(lines) == bag([rows[0][::2]]) and "PushedFilters: [In(file_path" in plan_of(lines)
