@@ -127,27 +127,45 @@ def _as_spans(positions: Column) -> Column:
     return F.zip_with(starts, lasts, lambda at, last: F.struct(at.alias("start"), (last + 1).alias("end")))
 
 
+def _benchmark_seeds(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Every seed in each of its contexts. Items that share a passage, such as a template, count as one."""
+    rows = expand_texts(benchmark.select("item_id", text_of("text").alias("text")), seeds.rows, _SEED_COLUMNS)
+    length = F.least("words", F.lit(seeds.window)).alias("length")
+    passages = rows.groupBy("seed", F.col("context").alias("item_context"), length)
+    return materialize(passages.agg(F.min("item_id").alias("item_id")), "benchmark_seeds")
+
+
+def _verified(hits: DataFrame, item_seeds: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """For each distinct context with an overlap, its ``first`` and ``last`` overlapping word.
+
+    A passage is thus verified once, however many documents repeat it. All overlaps of a context hold
+    its seed's first word, so together they have no gap.
+    """
+    pairs = join_inner(materialize(hits.select("seed", "context").distinct(), "contexts"), item_seeds, "seed")
+    shifts = seeds.verified_shifts(F.col("context"), F.col("item_context"), F.col("length"))
+    windows = pairs.withColumn("shift", F.explode(shifts))
+    overlaps = windows.groupBy("seed", F.xxhash64("context").alias("passage")).agg(
+        F.min("shift").alias("first"),
+        F.max(F.col("shift") + F.col("length") - 1).alias("last"),
+        F.collect_set("item_id").alias("item_ids"),
+    )
+    return materialize(overlaps, "verified")
+
+
 @stored_result
 def _overlaps(texts: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """The contaminated documents, with the ``positions`` of their overlapping words and the ``item_ids``."""
-    item_seeds = expand_texts(benchmark.select("item_id", text_of("text").alias("text")), seeds.rows, _SEED_COLUMNS)
-    # Items that share a passage, such as a template, are joined as one.
-    passages = item_seeds.groupBy(
-        "seed", F.col("context").alias("item_context"), F.least("words", F.lit(seeds.window)).alias("length")
-    ).agg(F.min("item_id").alias("item_id"))
-    passages = materialize(passages, "benchmark_seeds")
-
-    bloom = texts.sparkSession.sparkContext.broadcast(_bloom_filter(passages))
-    hits = expand_texts(texts, lambda batch: seeds.rows(batch, bloom.value), _SEED_COLUMNS).drop("words")
-    shifts = seeds.verified_shifts(F.col("context"), F.col("item_context"), F.col("length"))
-    windows = join_inner(materialize(hits, "hits"), passages, "seed").withColumn("shift", F.explode(shifts))
-
-    first = F.col("start") + F.col("shift")
-    distinct = F.collect_set(F.struct(first.alias("first"), (first + F.col("length") - 1).alias("last")))
-    covered = F.flatten(F.transform(distinct, lambda window: F.sequence(window["first"], window["last"])))
-    return windows.groupBy("document").agg(
+    item_seeds = _benchmark_seeds(benchmark, seeds)
+    bloom = texts.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds))
+    hits = materialize(expand_texts(texts, lambda batch: seeds.rows(batch, bloom.value), _SEED_COLUMNS), "hits")
+    places = hits.select("document", "start", "seed", F.xxhash64("context").alias("passage"))
+    overlaps = join_lookup(places, _verified(hits, item_seeds, seeds), ["seed", "passage"])
+
+    spans = F.collect_set(F.struct(*((F.col("start") + F.col(end)).alias(end) for end in ("first", "last"))))
+    covered = F.flatten(F.transform(spans, lambda span: F.sequence(span["first"], span["last"])))
+    return overlaps.groupBy("document").agg(
         F.sort_array(F.array_distinct(covered)).alias("positions"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
     )
 
 

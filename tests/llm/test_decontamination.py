@@ -53,6 +53,11 @@ def test_every_placement_of_two_substitutions_is_found_and_no_third(spark):
     assert_passes_columns(clean)
 
 
+def test_a_long_text_that_overlaps_everywhere_has_one_span(spark):
+    marked = find_contamination(documents(spark, [(1, "la " * 100_000)]), benchmark(spark, ["la " * 30]))
+    assert marked.first().overlap_spans == [(0, 100_000)]
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss substitutions"):
         SpacedSeeds(masks=("########",))
