@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from itertools import batched, islice
 
 import numpy as np
-import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame
 
@@ -65,23 +64,32 @@ def _occurrences(ordered: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return ordered.searchsorted(codes, "right") - ordered.searchsorted(codes)
 
 
-def _telling_codes(toxic: list[np.ndarray], ordinary: list[np.ndarray]) -> np.ndarray:
-    """The sorted codes that are in many toxic documents and hardly any others, chosen greedily.
-
-    A document's vote fades with every chosen code that explains it, so the rare but harmless words of
-    a toxic document that was copied many times are not learned along with its insults.
-    """
+def _lopsided(toxic: list[np.ndarray], ordinary: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, float]:
+    """The codes that toxic documents favour, the ordinary votes for each, and the toxic share of all votes."""
     votes_against = np.sort(np.repeat(*_ballots(ordinary)[1:]))
-    voters, ballots, votes = _ballots(toxic)
+    _, ballots, votes = _ballots(toxic)
     codes, documents = np.unique(ballots, return_counts=True)
     codes = codes[documents > 1]
     chance = (votes.sum() + 1) / (votes.sum() + len(votes_against) + 2)
     in_favour, against = _occurrences(np.sort(np.repeat(ballots, votes)), codes), _occurrences(votes_against, codes)
     is_lopsided = in_favour / chance > _LEAST_RATIO * against / (1 - chance)
-    codes, against = codes[is_lopsided], against[is_lopsided]
+    return codes[is_lopsided], against[is_lopsided], chance
+
 
-    counted = pd.Index(ballots, copy=False).isin(codes)
-    voters, voted, votes = voters[counted], codes.searchsorted(ballots[counted]), votes[counted]
+def _telling_codes(toxic: list[np.ndarray], ordinary: list[np.ndarray]) -> np.ndarray:
+    """The sorted codes that are in many toxic documents and hardly any others, chosen greedily.
+
+    A document's vote fades with every chosen code that explains it, so the rare but harmless words of
+    a toxic document that was copied many times are not learned along with its insults.
+    """
+    # One prefix length is counted at a time, which keeps the arrays small.
+    kinds = (slice(kind, None, len(_PREFIXES)) for kind in range(len(_PREFIXES)))
+    counted = [_lopsided([own[kind] for own in toxic], [own[kind] for own in ordinary]) for kind in kinds]
+    codes, against, chances = (np.hstack(part) for part in zip(*counted))
+    codes, against, chance = np.sort(codes), against[codes.argsort()], chances.mean()
+
+    voters, ballots, votes = _ballots([own[_occurrences(codes, own) > 0] for own in toxic])
+    voted = codes.searchsorted(ballots)
     strengths, chosen = np.ones(len(toxic)), []
     while len(chosen) < min(len(codes), _MOST_TELLING_CODES):
         support = np.bincount(voted, strengths[voters] * votes)
