@@ -196,6 +196,17 @@ def join_lookup(
     return _assign_slices(rows, heavy, keys, "_slice").join(copies, [*keys, "_slice"], how).drop("_slice")
 
 
+def _join_bitmap(rows: DataFrame, keys: DataFrame, how: Literal["left_semi", "left_anti"]) -> DataFrame:
+    """The rows that may have one of the keys, or those that cannot, by a bitmap of at most 8 MiB."""
+    names, kinds = keys.columns, rows.schema.toNullable()
+    keys = keys.select(*(F.col(name).try_cast(kinds[name].dataType) for name in names))
+    word = F.pmod(F.xxhash64(*names), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(*names), F.lit(64)))
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, how)
+
+
 def narrow_to(rows: DataFrame, wanted: DataFrame, on: Names) -> DataFrame:
     """Ahead of a join with ``wanted``, drop rows that cannot match, without shuffling any.
 
@@ -206,12 +217,21 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, on: Names) -> DataFrame:
     keys = wanted.select(names)
     if fits_broadcast(keys):
         return rows.join(F.broadcast(keys), names, "left_semi")
-    keys = keys.select(*(F.col(name).try_cast(rows.schema[name].dataType) for name in names))
-    word = F.pmod(F.xxhash64(*names), F.lit(_BITMAP_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(*names), F.lit(64)))
-    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return _join_bitmap(rows, keys, "left_semi")
+
+
+def drop_keys(rows: DataFrame, unwanted: DataFrame, on: Names) -> DataFrame:
+    """An anti join that leaves most rows where they are. Null matches nothing, and repeats stay.
+
+    The rows are read twice. A bitmap of the unwanted keys clears most of them, and only the others are
+    shuffled and compared. That pays while the unwanted keys are no more than some tens of millions.
+    """
+    names = as_names(on)
+    keys = unwanted.select(names)
+    marks = keys.distinct().withColumn("_unwanted", F.lit(True))
+    suspects = materialize(_join_bitmap(rows, keys, "left_semi"), "suspects")
+    compared = join_lookup(suspects, marks, names, "left", strategy="shuffle_hash")
+    return _join_bitmap(rows, keys, "left_anti").unionByName(compared.where("_unwanted IS NULL").drop("_unwanted"))
 
 
 def lookup_replace(

@@ -2,14 +2,16 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
 # Spark does not split a scan into pieces smaller than this by default.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 # Below this, starting a task costs more than the work that it takes on.
 _WORTH_A_TASK_BYTES = 256 * 1024
-# No row takes less than this in memory, however well its file compresses.
-_SMALLEST_ROW_BYTES = 8
+# No row or value takes less than this in memory, however well its file compresses.
+_SLOT_BYTES = 8
+# The broadcast limit is meant for files, and their decoded rows may take this many times as much.
+_MOST_EXPANSION = 16
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -22,13 +24,35 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def _decoded_bytes(value: Column, kind: DataType) -> Column:
+    """About what a value takes in memory: its slot, and whatever it holds."""
+    slot = F.lit(_SLOT_BYTES).cast("bigint")
+    if isinstance(kind, (StringType, BinaryType)):
+        return slot + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, StructType):
+        return sum((_decoded_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, ArrayType):
+        filled = F.aggregate(value, slot, lambda total, item: total + _decoded_bytes(item, kind.elementType))
+        return F.coalesce(filled, slot)
+    if isinstance(kind, MapType):
+        keys = _decoded_bytes(F.map_keys(value), ArrayType(kind.keyType))
+        return keys + _decoded_bytes(F.map_values(value), ArrayType(kind.valueType))
+    return slot
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's broadcast limit, by their files' size and by number.
+    """Whether the rows are within the session's broadcast limit, as files, by number and once decoded.
 
-    Millions of similar rows compress to almost nothing, so rows that pass by size are counted too.
+    Millions of similar rows, or a few long and repetitive ones, compress to almost nothing. So rows that
+    pass by the size of their files are measured too.
     """
     limit = broadcast_limit(rows.sparkSession)
-    return estimated_bytes(rows) <= limit and rows.count() * _SMALLEST_ROW_BYTES <= limit
+    if estimated_bytes(rows) > limit:
+        return False
+    rows = rows.toDF(*(f"column_{place}" for place in range(len(rows.columns))))
+    row_bytes = sum((_decoded_bytes(F.col(field.name), field.dataType) for field in rows.schema), F.lit(0))
+    count, decoded = rows.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
+    return count * _SLOT_BYTES <= limit and decoded <= _MOST_EXPANSION * limit
 
 
 def shuffle_width(spark: SparkSession) -> int:

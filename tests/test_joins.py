@@ -70,6 +70,18 @@ def test_many_rows_are_not_broadcast_however_well_they_compress(spark):
     assert estimated_bytes(copies) < broadcast_limit(spark) and not fits_broadcast(copies)
 
 
+@pytest.mark.parametrize("holder", ["{}", "binary({})", "array(struct({}), NULL)", "map(1, {})"])
+def test_few_long_values_are_not_broadcast_however_well_they_compress(spark, holder):
+    def stored(length):
+        value = holder.format(f"repeat('a', {length})")
+        return materialize(spark.range(500, numPartitions=1).selectExpr(f"IF(id > 0, {value}, NULL) AS `a.b`"))
+
+    short, long = stored(10), stored(10_000)
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        assert estimated_bytes(long) < broadcast_limit(spark) and not fits_broadcast(long)
+        assert fits_broadcast(short) and fits_broadcast(long.where("false"))
+
+
 def test_a_lookup_can_bring_its_own_row_counts(spark, as_if_large):
     rows = spark.createDataFrame([("a",)] * 9 + [("b",)], "city string")
     joined = joins.join_lookup(rows, rows.groupBy("city").count(), "city", row_count="count")
@@ -97,6 +109,24 @@ def test_rows_are_narrowed_without_a_shuffle(spark, limit):
         assert bag(narrowed) == bag(spark.range(100)) and "SortMergeJoin" not in plan_of(narrowed)
 
 
+@pytest.mark.parametrize("bitmap_words", [1, 2**20])
+@pytest.mark.parametrize("unwanted", [[], [None, 0, 0, *range(5, 500, 3)]])
+def test_just_the_unwanted_keys_are_dropped_however_full_the_bitmap(
+    spark, as_if_large, monkeypatch, unwanted, bitmap_words
+):
+    monkeypatch.setattr(joins, "_BITMAP_WORDS", bitmap_words)
+    rows = [(value, key) for key, value in skewed_rows(3, [0, 1])]
+    keys = spark.createDataFrame([(key,) for key in unwanted], "id bigint")
+    kept = joins.drop_keys(spark.createDataFrame(rows, "x string, id int"), keys, "id")
+    assert bag(kept) == bag([(value, key) for value, key in rows if key is None or key not in unwanted])
+
+
+def test_rows_that_the_bitmap_clears_are_not_shuffled(spark, as_if_large):
+    rows = spark.range(5000, numPartitions=4).withColumn("origin", F.spark_partition_id())
+    kept = joins.drop_keys(rows, spark.range(0, 5000, 50), "id").withColumn("task", F.spark_partition_id()).collect()
+    assert len(kept) == 4900 and all(row.origin == row.task for row in kept)
+
+
 def test_a_translation_is_not_looked_up_again(spark):
     rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, "z"), (4, None)], "id int, v string")
     translated = joins.lookup_replace(rows, "v", inline_table(spark, {"a": "b", "b": "c"}))
