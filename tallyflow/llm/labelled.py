@@ -1,4 +1,4 @@
-"""A bounded, repeatable sample of labelled texts for fitting a small model."""
+"""Bounded, repeatable samples of labelled or compared texts for fitting a small model."""
 
 from dataclasses import dataclass
 
@@ -18,6 +18,15 @@ class LabelledSample:
     positive_share: float
 
 
+@dataclass(frozen=True)
+class Preference:
+    """Two texts as UTF-8, and how often the first was preferred to the second."""
+
+    winner: bytes
+    loser: bytes
+    votes: int = 1
+
+
 def _first_that_fit(texts: DataFrame, most_rows: int, most_bytes: int) -> list[bytes]:
     """Texts in the order of their hashes, passing over any that the byte budget has no room for."""
     sizes = texts.select("content", F.octet_length("text")).distinct().orderBy("content").limit(most_rows)
@@ -58,3 +67,36 @@ def sample_labelled(
         drawn = materialize(drawn, "labelled")
         negatives, positives = (_first_that_fit(drawn.where(has), rows_per_label, bytes_per_label) for has in of_label)
         return LabelledSample(negatives, positives, agreed.agg(F.avg("label")).first()[0] or 0.0)
+
+
+def sample_preferences(
+    docs: DataFrame,
+    judgements: DataFrame,
+    *,
+    most_pairs: int = 3000,
+    most_bytes: int = 20_000_000,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> list[Preference]:
+    """Whole texts for judgements with a ``winner_id`` and a ``loser_id``, within both bounds.
+
+    Pairs are drawn by a hash that ignores who won, so opposite votes are drawn together, and repeated
+    judgements add up. A pair is left out if an id is null or unknown, or if both are the same. Of
+    several texts with one id the least is taken.
+    """
+    ends = "winner_id", "loser_id"
+    order = F.xxhash64(F.least(*ends), F.greatest(*ends)), *ends
+    votes = judgements.where("winner_id != loser_id").groupBy(*ends).agg(F.count("*").alias("votes"))
+    with transient_step(docs.sparkSession):
+        pairs = materialize(votes.orderBy(*order).limit(most_pairs), "pairs")
+        ids = F.broadcast(pairs.select(F.explode(F.array(*ends)).alias("id")))
+        texts = docs.select(F.col(id_column).alias("id"), text_of(text_column).cast("binary").alias("text"))
+        texts = materialize(texts.join(ids, "id", "left_semi").groupBy("id").agg(F.min("text").alias("text")))
+        sizes, chosen = dict(texts.select("id", F.octet_length("text")).collect()), []
+        for winner, loser, count in pairs.orderBy(*order).collect():
+            if winner in sizes and loser in sizes and sizes[winner] + sizes[loser] <= most_bytes:
+                chosen.append((winner, loser, count))
+                most_bytes -= sizes[winner] + sizes[loser]
+        wanted = docs.sparkSession.createDataFrame(chosen, pairs.schema).select(F.explode(F.array(*ends)).alias("id"))
+        fetched = {key: bytes(text) for key, text in texts.join(F.broadcast(wanted), "id", "left_semi").collect()}
+    return [Preference(fetched[winner], fetched[loser], count) for winner, loser, count in chosen]

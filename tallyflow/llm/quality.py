@@ -6,6 +6,7 @@ and bad is drawn at a quantile of the strengths of the whole corpus.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase, digits
 
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.llm.frames import Carried, per_text, text_of
-from tallyflow.llm.labelled import LabelledSample
+from tallyflow.llm.labelled import LabelledSample, Preference
 from tallyflow.llm.words import spaced_words
 
 _ORDINARY_CLASSES = (ascii_lowercase, ascii_uppercase, digits, " \t\r", "\n", ".,;:'\"()-", "!?")
@@ -83,10 +84,13 @@ def _fit_logistic(margins: np.ndarray, weights: np.ndarray, ridge: float) -> np.
     return coefficients
 
 
-def fit_preferences(winners: np.ndarray, losers: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
+def fit_preferences(
+    winners: np.ndarray, losers: np.ndarray, votes: np.ndarray | None = None, ridge: float = 1e-3
+) -> np.ndarray:
     """The Bradley-Terry weights for pairs of feature rows: logistic loss on their differences."""
+    votes = np.ones(len(winners)) if votes is None else votes
     spread = np.concatenate([winners, losers]).std(axis=0) + 0.01
-    return _fit_logistic((winners - losers) / spread, np.full(len(winners), 1 / len(winners)), ridge) / spread
+    return _fit_logistic((winners - losers) / spread, votes / votes.sum(), ridge) / spread
 
 
 @dataclass(frozen=True)
@@ -103,14 +107,37 @@ class QualityModel:
         return np.rint(np.where(has_words, strengths, -_STRONGEST) * _STEPS_PER_UNIT).astype(np.int64)
 
 
+def _indifferent_model() -> QualityModel:
+    return QualityModel(np.zeros(text_features([b""]).shape[1]), _STRONGEST)
+
+
+def _feature_rows(texts: Sequence[bytes]) -> np.ndarray:
+    """The texts are taken one at a time, which keeps the arrays of their words small."""
+    return np.vstack([text_features([text]) for text in texts])
+
+
+def train_on_preferences(preferences: Sequence[Preference]) -> QualityModel:
+    """Fit on judged pairs. Without any, all texts with words are taken to be equally good.
+
+    Pairs don't say which texts are good enough, so the average judged text gets the strength 0. Tell
+    :func:`score_quality` what share to reject.
+    """
+    if not preferences:
+        return _indifferent_model()
+    winners = _feature_rows([preference.winner for preference in preferences])
+    losers = _feature_rows([preference.loser for preference in preferences])
+    weights = fit_preferences(winners, losers, np.array([preference.votes for preference in preferences]))
+    return QualityModel(weights, -float(np.mean((winners + losers) @ weights) / 2))
+
+
 def train_quality(sample: LabelledSample, *, pairs_per_text: int = 8, seed: int = 0) -> QualityModel:
     """Fit on seeded pairs in which a text with label 1 is preferred to one with label 0.
 
     If the sample lacks either kind, all texts with words are taken to be equally good.
     """
     if not sample.positives or not sample.negatives:
-        return QualityModel(np.zeros(text_features([b""]).shape[1]), _STRONGEST)
-    good, bad = (np.vstack([text_features([text]) for text in side]) for side in (sample.positives, sample.negatives))
+        return _indifferent_model()
+    good, bad = _feature_rows(sample.positives), _feature_rows(sample.negatives)
     pairs, random = pairs_per_text * max(len(good), len(bad)), np.random.default_rng(seed)
     weights = fit_preferences(*(side[random.permutation(pairs) % len(side)] for side in (good, bad)))
 

@@ -7,14 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyflow.llm import queries, tables
-from tallyflow.llm.labelled import LabelledSample, sample_labelled
-from tallyflow.llm.quality import fit_preferences, score_quality, train_quality
+from tallyflow.llm.labelled import LabelledSample, Preference, sample_labelled, sample_preferences
+from tallyflow.llm.quality import fit_preferences, score_quality, train_on_preferences, train_quality
 from tallyflow.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from tests.comparing import bag
 from tests.llm.corpora import LONG_TEXT, ODD_DOCS, assert_passes_columns, documents, prose, write_corpus
 
 # Made-up words that stand for insults.
 INSULTS = ("grob", "snarfle", "blargwort")
+JUDGEMENTS = "winner_id bigint, loser_id bigint"
 ONE_SIDED = [LabelledSample([], [], 0), LabelledSample([], [b"a"], 1), LabelledSample([b""], [b""], 0.5)]
 
 
@@ -78,6 +79,36 @@ def test_preferences_recover_the_weights_that_made_them():
     assert learned == pytest.approx(weights, abs=0.05)
 
 
+def test_judged_pairs_rank_documents_that_no_one_judged(spark):
+    pick = random.Random(5)
+    docs = documents(spark, [(n, text(pick, *["###"] * (n // 2))) for n in range(200)])
+    pairs = (pick.sample(range(0, 200, 2), 2) for _ in range(1000))
+    # The text with less junk wins, but one judgement in ten is wrong.
+    given = [tuple(sorted(pair, reverse=pick.random() < 0.1)) for pair in pairs]
+    model = train_on_preferences(sample_preferences(docs, spark.createDataFrame(given, JUDGEMENTS)))
+    rows = score_quality(docs.where("doc_id % 2 = 1"), model, reject_share=0.3).collect()
+    assert np.corrcoef([(row.doc_id, row.strength) for row in rows], rowvar=False)[0, 1] < -0.9
+    assert sum(row.predicted for row in rows) == pytest.approx(70, abs=1)
+
+
+def test_judgements_add_up_within_the_bounds_and_unusable_ones_are_left_out(spark):
+    docs = documents(spark, ODD_DOCS)
+    given = [(5, 1), (5, 1), (1, 5), (5, 5), (5, None), (None, 5), (5, 99), (2**63 - 1, 5)]
+    judgements, least_text = spark.createDataFrame(given, JUDGEMENTS), b"one two three four five six"
+    expected = [Preference(b"", least_text, 1), Preference(least_text, b"", 2)]
+    assert sample_preferences(docs, judgements, most_bytes=1000) == expected
+    assert sample_preferences(docs, spark.createDataFrame(given[:3], JUDGEMENTS), most_pairs=1) == expected[:1]
+    assert sample_preferences(documents(spark, []), judgements) == []
+
+
+def test_the_majority_of_votes_decides_and_no_votes_decide_nothing():
+    texts = [b"plain words in a row", b"### ### ###"]
+    for first, second in ((5, 1), (1, 5), (2, 2)):
+        steps = train_on_preferences([Preference(*texts, first), Preference(*texts[::-1], second)]).steps(texts)
+        assert np.sign(steps[0] - steps[1]) == np.sign(first - second)
+    assert len(set(train_on_preferences([]).steps(texts))) == 1
+
+
 def test_the_cut_lies_at_the_asked_quantile_of_all_scores(spark, quality_model):
     pick = random.Random(4)
     docs = documents(spark, [(n, text(pick, *["###"] * (n // 2))) for n in range(200)])
