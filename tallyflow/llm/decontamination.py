@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.llm.frames import Carried, Expansion, document_key, expand_texts, let, stored_result, text_of
 from tallyflow.llm.words import mix, plain_words
-from tallyflow.operators.joins import join_inner, join_lookup
+from tallyflow.operators.joins import drop_keys, join_inner, join_lookup
 from tallyflow.plans.workspace import materialize
 
 _NO_WORD = 0
@@ -203,8 +203,10 @@ def drop_contaminated(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The rows that :func:`find_contamination` leaves unmarked, with their own columns only."""
+    """The rows that :func:`find_contamination` leaves unmarked, with their own columns only.
+
+    Leaks are rare, so hardly any other text is shuffled.
+    """
     carried = Carried(docs, document=document_key(id_column, text_column), text=text_of(text_column))
     leaks = _overlaps(carried.rows.select("document", "text"), benchmark, seeds)
-    marked = join_lookup(carried.rows, leaks.select("document", F.lit(True).alias("leak")), "document", "left")
-    return carried.restore(marked.where("leak IS NULL"))
+    return carried.restore(drop_keys(carried.rows.drop("text"), leaks, "document"))
