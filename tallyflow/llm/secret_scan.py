@@ -2,7 +2,7 @@
 
 Every long token is put through the battery in :mod:`randomness`. How much a passing token proves
 depends on its length and on what else the corpus holds, so the p-value that it needs is set for each
-encoding and length band, from all tokens of the corpus, to hold the false-discovery rate.
+encoding and length band, from all distinct tokens of the corpus, to hold the false-discovery rate.
 """
 
 import re
@@ -11,6 +11,7 @@ from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +38,7 @@ class _Token(NamedTuple):
     encoding: str
     length_band: int
     level: int
+    digest: bytes
     start: int
     end: int
 
@@ -46,13 +48,14 @@ def _tested_tokens(text: str) -> Iterator[_Token]:
         encoding = infer_encoding(match[0])
         if encoding and (p_value := encoding.p_value(match[0])) >= _LEVELS[0]:
             level = sum(p_value >= level for level in _LEVELS) - 1
-            yield _Token(encoding.name, (len(match[0]) ** 2).bit_length(), level, *match.span())
+            digest = xxhash.xxh3_128_digest(match[0].encode())
+            yield _Token(encoding.name, (len(match[0]) ** 2).bit_length(), level, digest, *match.span())
 
 
 def least_level(counts: np.ndarray, rate: float) -> int:
     """The lowest level from which at most ``rate`` of a stratum's tokens are estimated not to be random.
 
-    ``counts`` has the tokens at each level. Random tokens have uniform p-values, so those above the top
+    ``counts`` has the distinct tokens at each level. Random tokens have uniform p-values, so those above the top
     level tell how many to expect above any other, and the excess is false (Storey, 2002). The
     expectation gets two standard errors of room, lest chance in a small stratum cost real secrets.
     """
@@ -69,8 +72,12 @@ def _token_rows(texts: list[bytes]) -> Expansion:
 
 
 def _least_levels(texts: DataFrame, rate: float) -> dict[Stratum, int]:
-    """Encodings, length bands and levels are all few, so their histogram has a few thousand rows at most."""
-    tokens = expand_texts(texts, _token_rows, "encoding string, length_band int, level int")
+    """Encodings, length bands and levels are all few, so their histogram has a few thousand rows at most.
+
+    Copies of a token are one draw, and count once: they would pass for an excess at their level.
+    """
+    occurrences = expand_texts(texts, _token_rows, "encoding string, length_band int, level int, digest binary")
+    tokens = occurrences.distinct().drop("digest")
     histograms = defaultdict(lambda: np.zeros(len(_LEVELS)))
     for encoding, length_band, level, count in tokens.groupBy(tokens.columns).count().collect():
         histograms[encoding, length_band][level] = count

@@ -1,6 +1,7 @@
 """Fixed patterns, the randomness battery and its false-discovery control. Every credential is made up."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -65,10 +66,23 @@ def test_a_crowd_of_identifiers_is_dismissed_without_costing_longer_secrets(spar
     pick, name = random.Random(2), "getUser2FromCacheOrDb"
     keys = [token(pick, ENCODINGS[6], 48) for _ in range(100)]
     assert scan_secrets(documents(spark, [(0, name)])).first().secrets
-    found = scan_secrets(documents(spark, list(enumerate([name] * 200 + keys)))).where("size(secrets) > 0").collect()
+    parts = ("get", "set", "put", "load"), ("User", "Item", "Page", "File", "Role"), "0123456789"
+    crowd = [f"{verb}{noun}{digit}FromCacheOrDb" for verb, noun, digit in product(*parts)]
+    assert name in crowd
+    found = scan_secrets(documents(spark, list(enumerate(crowd + keys)))).where("size(secrets) > 0").collect()
     assert name not in {row.text for row in found} and len(found) >= 97
 
 
+def test_copies_of_one_key_cost_neither_it_nor_keys_like_it(spark):
+    # These keys are made up for the test.
+    pick, base62 = random.Random(3), ENCODINGS[6]
+    keys = [token(pick, base62, 32) for _ in range(100)]
+    copied = next(key for key in keys if 0.4 < base62.p_value(key) < 0.5)
+    rows = scan_secrets(documents(spark, list(enumerate(keys + [copied] * 3000)))).collect()
+    missed = [row.text for row in rows if row.secrets != [("base62", 0, 32)]]
+    assert len(rows) == 3100 and missed == [key for key in keys if base62.p_value(key) < 0.001]
+
+
 def test_overlapping_spans_are_redacted_once(spark):
     scanned = scan_secrets(documents(spark, [(1, f"é token=x{HEX}x, {HEX}."), (2, None)]))
     assert [row[0] for row in scanned.select(redacted()).collect()] == ["é token=[secret], [secret].", ""]
