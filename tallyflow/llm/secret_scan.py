@@ -28,6 +28,9 @@ PATTERNS = {
 
 _SHORTEST_TOKEN = 20
 _TOKEN = re.compile(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{_SHORTEST_TOKEN},}}")
+# The pieces of a run: what fits either base64 alphabet, and what lies between any two separators.
+_PIECES = tuple(re.compile(rf"[A-Za-z0-9{signs}]{{{_SHORTEST_TOKEN},}}") for signs in ("+/", "_-", ""))
+_LEADING_WORDS = re.compile("(?:[a-z]{3,}[+/_-])*")
 # The p-values that a token can be asked to reach. Below the first it is never reported.
 _LEVELS = (0.001, 0.003, 0.01, 0.03, 0.1, 0.2, 0.3, 0.4, 0.5)
 
@@ -43,13 +46,28 @@ class _Token(NamedTuple):
     end: int
 
 
+def _without_words(piece: re.Match) -> tuple[int, int]:
+    """A piece's span less the plain words at its ends, such as folder names, if a token is left."""
+    start = piece.start() + _LEADING_WORDS.match(piece[0]).end()
+    end = piece.end() - _LEADING_WORDS.match(piece[0][::-1]).end()
+    return (start, end) if end - start >= _SHORTEST_TOKEN else piece.span()
+
+
+def _candidates(text: str) -> Iterator[tuple[int, int]]:
+    """The spans of the long runs and of their long pieces, each ahead of those that lie within it."""
+    for run in _TOKEN.finditer(text):
+        pieces = {_without_words(piece) for pattern in _PIECES for piece in pattern.finditer(text, *run.span())}
+        yield from sorted({run.span(), *pieces}, key=lambda span: (span[0], -span[1]))
+
+
 def _tested_tokens(text: str) -> Iterator[_Token]:
-    for match in _TOKEN.finditer(text):
-        encoding = infer_encoding(match[0])
-        if encoding and (p_value := encoding.p_value(match[0])) >= _LEVELS[0]:
+    for start, end in _candidates(text):
+        token = text[start:end]
+        encoding = infer_encoding(token)
+        if encoding and (p_value := encoding.p_value(token)) >= _LEVELS[0]:
             level = sum(p_value >= level for level in _LEVELS) - 1
-            digest = xxhash.xxh3_128_digest(match[0].encode())
-            yield _Token(encoding.name, (len(match[0]) ** 2).bit_length(), level, digest, *match.span())
+            digest = xxhash.xxh3_128_digest(token.encode())
+            yield _Token(encoding.name, (len(token) ** 2).bit_length(), level, digest, start, end)
 
 
 def least_level(counts: np.ndarray, rate: float) -> int:
@@ -91,10 +109,12 @@ def _secrets(text: str, least_levels: Mapping[Stratum, int]) -> list[tuple[str,
         for match in pattern.finditer(text)
         if len(match[pattern.groups]) >= shortest
     ]
-    known = {span[1:] for span in spans}
+    known, covered = {span[1:] for span in spans}, 0
     for token in _tested_tokens(text):
-        if token.level >= least_levels.get(token[:2], 0) and (token.start, token.end) not in known:
-            spans.append((token.encoding, token.start, token.end))
+        if token.end > covered and token.level >= least_levels.get(token[:2], 0):
+            covered = token.end
+            if (token.start, token.end) not in known:
+                spans.append((token.encoding, token.start, token.end))
     return sorted(spans, key=lambda span: span[1])
 
 
@@ -102,8 +122,9 @@ def scan_secrets(docs: DataFrame, *, false_discovery_rate: float = 0.05, text_co
     """Add ``secrets``: a list of ``kind``, ``start`` and exclusive ``end`` in code points, by start.
 
     The kind is a key of :data:`PATTERNS`, or the encoding of a random token of 20 characters or more
-    that no pattern found as it is. Spans of different kinds may overlap. The texts are read twice and
-    never shuffled. Null and empty texts get an empty list, and repeated rows the same one.
+    that no pattern found as it is. Where a run such as a URL's path does not pass as a whole, its pieces
+    between ``+/``, between ``-_`` and between any of these are tokens too. Spans may overlap. The texts are
+    read twice and never shuffled. Null and empty texts get an empty list, and repeated rows the same one.
     """
     text = text_of(text_column)
     least_levels = _least_levels(docs.select(text.alias("text")), false_discovery_rate)

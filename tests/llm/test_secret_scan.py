@@ -83,6 +83,21 @@ def test_copies_of_one_key_cost_neither_it_nor_keys_like_it(spark):
     assert len(rows) == 3100 and missed == [key for key in keys if base62.p_value(key) < 0.001]
 
 
+def test_a_key_is_found_inside_a_longer_run(spark):
+    # These keys are made up for the test.
+    plain, url_safe, padded = "hT4mQz9LbW2xKc7VnRe5YpJd", "hT4mQz9L-W2xKc7V_Re5YpJd", "hT4mQz9L+W2xKc7V/Re5YpJd"
+    expected = {
+        f"https://host.com/api_keys/{plain}": [("base62", plain)],
+        f"https://host.com/api_keys/{url_safe}/edit": [("base64", url_safe)],
+        f"backup_of_{padded}-old": [("base64", padded)],
+        f"{'x' * 40}_{plain}_{'Y' * 40}": [("base62", plain)],
+        f"{plain}/G8sUo1": [("base64", f"{plain}/G8sUo1")],
+        "https://host.com/api_docs/AbstractSingletonProxyFactoryBeanConfiguration": [],
+    }
+    rows = scan_secrets(documents(spark, list(enumerate(expected)))).collect()
+    assert {row.text: [(kind, row.text[start:end]) for kind, start, end in row.secrets] for row in rows} == expected
+
+
 def test_overlapping_spans_are_redacted_once(spark):
     scanned = scan_secrets(documents(spark, [(1, f"é token=x{HEX}x, {HEX}."), (2, None)]))
     assert [row[0] for row in scanned.select(redacted()).collect()] == ["é token=[secret], [secret].", ""]
