@@ -5,7 +5,8 @@ substitution that breaks every contiguous n-gram around it. The seeds of both si
 the words around each hit are then compared one by one.
 """
 
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import dataclass, field
 from itertools import combinations
 
 import numpy as np
@@ -45,50 +46,78 @@ def _passing(seeds: np.ndarray, bloom: np.ndarray) -> np.ndarray:
     return passing
 
 
+def _missed(masks: Collection[str], length: int, substitutions: int) -> tuple[int, ...] | None:
+    """Positions among ``length`` words at which substitutions break every mask, if there are any."""
+    placements = [
+        {shift + offset for offset, sign in enumerate(mask) if sign == "#"}
+        for mask in masks
+        for shift in range(length - len(mask) + 1)
+    ]
+    changes = combinations(range(length), substitutions)
+    return next((changed for changed in changes if not any(at.isdisjoint(changed) for at in placements)), None)
+
+
+def _periodic_mask(length: int, substitutions: int) -> str:
+    """Of the masks with evenly spaced gaps that miss no overlap, the one that hashes the most words."""
+    sizes = range(1, length + 1)
+    masks = {(("#" * run + "-") * length)[:span].rstrip("-") for run in sizes for span in sizes}
+    ranked = sorted(masks, key=lambda mask: (-mask.count("#"), mask))
+    return next(mask for mask in ranked if _missed([mask], length, substitutions) is None)
+
+
 @dataclass(frozen=True)
 class SpacedSeeds:
     """An overlap is ``window`` aligned words of which at most ``substitutions`` differ.
 
     Words are runs of letters and numbers in lower case. The masks are refused unless one of them hits
     wherever the substitutions fall, so no overlap is missed. A benchmark item that is shorter than the
-    window must occur whole and unchanged, and one shorter than every mask is no evidence of a leak.
+    window is compared whole, with its share of the substitutions, rounded down, and a mask made for its
+    length. A single word is no passage; raise ``shortest`` if short items may be everyday phrases.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("######-#", "####-###", "##--#--####")
+    shortest: int = 2
+    _masks_by_length: dict[int, tuple[str, ...]] = field(init=False, repr=False, compare=False, default_factory=dict)
 
     def __post_init__(self) -> None:
         if not all(0 < mask.count("#") and len(mask) <= self.window for mask in self.masks):
             raise ValueError("every mask needs a '#' and must fit the window")
-        placements = [
-            {shift + offset for offset, sign in enumerate(mask) if sign == "#"}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
-        for changed in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(changed) for placement in placements):
-                raise ValueError(f"the masks miss substitutions at the positions {changed}")
+        if not 0 < self.shortest <= self.window:
+            raise ValueError("the shortest item needs a word and must fit the window")
+        if (changed := _missed(self.masks, self.window, self.substitutions)) is not None:
+            raise ValueError(f"the masks miss substitutions at the positions {changed}")
+        self._masks_by_length[self.window] = self.masks
+        for length in range(self.shortest, self.window):
+            self._masks_by_length[length] = (_periodic_mask(length, length * self.substitutions // self.window),)
 
     @property
     def reach(self) -> int:
-        """How many words before a seed a window that holds it can start."""
-        return self.window - min(map(len, self.masks))
+        """How many words before a seed an overlap that holds it can start."""
+        return max(length - len(mask) for length, masks in self._masks_by_length.items() for mask in masks)
+
+    def rows(self, texts: list[bytes], bloom: np.ndarray | None = None, lengths: Collection[int] = ()) -> Expansion:
+        """Every ``seed`` that passes the filter, with the word hashes around it from ``start`` on.
 
-    def rows(self, texts: list[bytes], bloom: np.ndarray | None = None) -> Expansion:
-        """Every ``seed`` that passes the filter, with the word hashes around it from ``start`` on."""
+        Documents get the seeds for overlaps of the given ``lengths``. Without any, the texts are benchmark
+        items, and each gets those for its own length.
+        """
         words = plain_words(texts)
         total = words.bounds[-1]
         hashes = np.pad(words.hashes(), (0, self.window))
         factors = mix(np.arange(1, self.window + 1, dtype=np.uint64)) | 1
         found = []
-        for mask in self.masks:
+        masks = [(size, mask) for size in lengths or self._masks_by_length for mask in self._masks_by_length[size]]
+        for length, mask in masks:
             seeds = np.zeros(total, np.uint64)
             for offset in (offset for offset, sign in enumerate(mask) if sign == "#"):
                 seeds += hashes[offset : offset + total] * factors[offset]
             at = np.arange(total) if bloom is None else _passing(seeds, bloom)
             origins = np.searchsorted(words.bounds, at, "right") - 1
             fits = at + len(mask) <= words.bounds[origins + 1]
+            if not lengths:
+                fits &= np.minimum(words.counts[origins], self.window) == length
             found.append((origins[fits], at[fits], seeds[at[fits]]))
 
         origins, at, seeds = map(np.concatenate, zip(*found))
@@ -104,7 +133,7 @@ class SpacedSeeds:
 
     def verified_shifts(self, context: Column, item_context: Column, length: Column) -> Column:
         """Where in two aligned contexts an overlap of ``length`` words starts."""
-        allowed = F.when(length == self.window, self.substitutions).otherwise(0)
+        allowed = F.floor(length * self.substitutions / self.window)
 
         def cost(word: Column, other: Column) -> Column:
             outside = (word == _NO_WORD) | (other == _NO_WORD)
@@ -157,7 +186,9 @@ def _overlaps(texts: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Dat
     """The contaminated documents, with the ``positions`` of their overlapping words and the ``item_ids``."""
     item_seeds = _benchmark_seeds(benchmark, seeds)
     bloom = texts.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds))
-    hits = materialize(expand_texts(texts, lambda batch: seeds.rows(batch, bloom.value), _SEED_COLUMNS), "hits")
+    lengths = sorted(item_seeds.agg(F.collect_set("length")).first()[0]) or [seeds.window]
+    passing = expand_texts(texts, lambda batch: seeds.rows(batch, bloom.value, lengths), _SEED_COLUMNS)
+    hits = materialize(passing, "hits")
     places = hits.select("document", "start", "seed", F.xxhash64("context").alias("passage"))
     overlaps = join_lookup(places, _verified(hits, item_seeds, seeds), ["seed", "passage"])
 

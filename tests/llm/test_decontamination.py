@@ -17,8 +17,8 @@ def benchmark(spark, texts):
 
 def overlapping_positions(text, items):
     words, found = re.findall(r"\w+", text.lower()), set()
-    for item in (item.split() for item in items if len(item.split()) >= 8):
-        length, allowed = (13, 2) if len(item) >= 13 else (len(item), 0)
+    for item in (item.split() for item in items if len(item.split()) >= 2):
+        length, allowed = (13, 2) if len(item) >= 13 else (len(item), int(len(item) >= 7))
         for at in range(len(words) - length + 1):
             for start in range(len(item) - length + 1):
                 if sum(a != b for a, b in zip(words[at : at + length], item[start:])) <= allowed:
@@ -53,6 +53,27 @@ def test_every_placement_of_two_substitutions_is_found_and_no_third(spark):
     assert_passes_columns(clean)
 
 
+def test_short_items_are_found_with_substitutions_in_proportion(spark):
+    items = [[f"i{length}w{n}" for n in range(length)] for length in range(1, 14)]
+    texts = [
+        padding + " ".join("x" if n in changed else word for n, word in enumerate(item)) + padding
+        for item in items
+        for count in range(3)
+        for changed in combinations(range(len(item)), count)
+        for padding in ("", " y " * 7)
+    ]
+    items = [" ".join(item) for item in items]
+    rows = find_contamination(documents(spark, list(enumerate(texts))), benchmark(spark, items)).collect()
+    found = [{at for span in row.overlap_spans for at in range(*span)} for row in rows]
+    assert sum(map(bool, found)) == 320 and found == [overlapping_positions(row.text, items) for row in rows]
+
+
+def test_items_below_a_chosen_length_can_be_left_out(spark):
+    texts = ["a b c", "d e f g"]
+    docs, seeds = documents(spark, list(enumerate(texts))), SpacedSeeds(shortest=4)
+    assert bag(drop_contaminated(docs, benchmark(spark, texts), seeds=seeds).select("text")) == bag([("a b c",)])
+
+
 def test_a_long_text_that_overlaps_everywhere_has_one_span(spark):
     marked = find_contamination(documents(spark, [(1, "la " * 100_000)]), benchmark(spark, ["la " * 30]))
     assert marked.first().overlap_spans == [(0, 100_000)]
