@@ -1,6 +1,5 @@
 """Reading the lines of just those files whose paths are given, from a folder or from a table."""
 
-import re
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from itertools import batched, compress
@@ -9,51 +8,93 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow import storage
+from tallyflow.operators.joins import join_lookup, narrow_to
 from tallyflow.operators.relational import union_all
+from tallyflow.operators.user_functions import udf_map, udtf_flat_map
+from tallyflow.plans.sizing import shuffle_width
+from tallyflow.plans.workspace import materialize, scratch_folder
 from tallyflow.session import scoped_settings
 from tallyflow.sinks.tables import sink_table_overwrite
 from tallyflow.functions.columns import sql_string
+from tallyflow.sources.store import file_size, folder_for_tasks, lines_between
 from tallyflow.sources.text import relative_file_path, wide_listing
 
+_LINE_SCHEMA = "file_path string, body string"
+_SPLIT_BYTES = 8 * 1024 * 1024
 _PATHS_PER_SCAN = 10_000
 _LOOKUP_THREADS = 16
 # Names that lead elsewhere, such as "..", or that Spark's readers hide or cannot open.
-_UNREADABLE_NAME = re.compile(r"(?:\A|/)(?:[._/]|\Z)|[:\x00]|[^/]{256}")
+_UNREADABLE_NAME = r"(?:\A|/)(?:[._/]|\z)|[:\x00]|[^/]{256}"
+_COMPRESSED_NAME = r"(?i)\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 _SMALL_ROW_GROUPS = {"parquet.block.size": str(4 * 1024 * 1024)}
 
 
-def _in_scans(files: DataFrame) -> Iterator[tuple[str, ...]]:
-    """A scan needs its paths when it is planned, so they are fetched a bounded number at a time."""
-    paths = files.select("file_path").dropna().distinct()
-    return batched((path for (path,) in paths.toLocalIterator()), _PATHS_PER_SCAN)
+def _paths_of(files: DataFrame) -> DataFrame:
+    return files.select("file_path").dropna().distinct()
 
 
-def lines_in_folder(files: DataFrame, root: str) -> DataFrame:
-    """The ``file_path`` and ``body`` of the named files' lines, and a null body for each file that is there.
+def _read_in_tasks(found: DataFrame, root: str) -> DataFrame:
+    """The lines of files whose ``bytes`` are known. Many tasks share a large file, unless it is compressed."""
 
-    No folder is listed. A path counts as missing if it leaves the root or has a hidden name in it.
-    """
-    spark, schema = files.sparkSession, "file_path string, body string"
-    root = storage.qualify(spark, root).rstrip("/")
-    is_file, scans = storage.file_test(spark, root), [spark.createDataFrame([], schema)]
-    for paths in _in_scans(files):
-        paths = [path for path in paths if not _UNREADABLE_NAME.search(path)]
+    def read(path: str, start: int, end: int | None) -> Iterator[tuple[bytes]]:
+        return zip(lines_between(f"{root}/{path}", start, end))
+
+    splits_up = ~F.col("file_path").endswith(".gz")
+    starts = F.sequence(F.lit(0), F.when(splits_up, F.col("bytes") - 1).otherwise(0), F.lit(_SPLIT_BYTES))
+    splits = found.where("bytes > 0").select("file_path", F.explode(starts).alias("start"))
+    splits = splits.withColumn("end", F.when(splits_up, F.col("start") + _SPLIT_BYTES))
+    spread = splits.repartition(shuffle_width(found.sparkSession), "file_path", "start")
+    lines = udtf_flat_map(spread, read, ["file_path", "start", "end"], "body binary", keep="file_path")
+    return lines.withColumn("body", F.col("body").cast("string"))
+
+
+def _read_through_hadoop(paths: DataFrame, root: str) -> DataFrame:
+    """Spark's reader needs its paths when it is planned, so each scan is stored before the next is fetched."""
+    spark = paths.sparkSession
+    is_file, folder = storage.file_test(spark, root), scratch_folder(spark, "named_lines")
+    storage.make_folder(spark, folder)
+    pieces = paths.repartition(paths.count() // _PATHS_PER_SCAN + 1)
+    for scan in batched((path for (path,) in pieces.toLocalIterator()), _PATHS_PER_SCAN):
         with ThreadPoolExecutor(_LOOKUP_THREADS) as pool:
-            found = list(compress(paths, pool.map(is_file, (f"{root}/{path}" for path in paths))))
+            found = list(compress(scan, pool.map(is_file, (f"{root}/{path}" for path in scan))))
         if found:
             with wide_listing(spark):
                 lines = spark.read.text([storage.literal_pattern(f"{root}/{path}") for path in found])
-            scans.append(lines.select(relative_file_path(spark, root), F.col("value").alias("body")))
-            scans.append(spark.createDataFrame([(path, None) for path in found], schema))
-    return union_all(*scans)
+            present = spark.createDataFrame([(path, None) for path in found], _LINE_SCHEMA)
+            present.union(lines.select(relative_file_path(spark, root), "value")).write.parquet(folder, "append")
+    return spark.read.schema(_LINE_SCHEMA).parquet(folder)
+
+
+def lines_in_folder(files: DataFrame, root: str) -> DataFrame:
+    """The ``file_path`` and ``body`` of the named files' lines, and a null body for each file that is there.
+
+    No folder is listed. A path counts as missing if it leaves the root or has a hidden name in it. Tasks
+    look the files up and read them; only stores and compressed formats that need Hadoop go to Spark's reader.
+    """
+    spark, paths = files.sparkSession, _paths_of(files).where(~F.col("file_path").rlike(_UNREADABLE_NAME))
+    root, task_root = storage.qualify(spark, root).rstrip("/"), folder_for_tasks(spark, root)
+    if task_root is None:
+        return _read_through_hadoop(paths, root)
+    spread = paths.repartition(spark.sparkContext.defaultParallelism)
+    sized = udf_map(spread, lambda path: file_size(f"{task_root}/{path}"), "file_path", "bigint", "bytes")
+    found = materialize(sized, "named_files").where("bytes IS NOT NULL")
+    needs_hadoop = F.col("file_path").rlike(_COMPRESSED_NAME) & ~F.col("file_path").endswith(".gz")
+    opened, others = found.where(~needs_hadoop), found.where(needs_hadoop).select("file_path")
+    parts = [_read_in_tasks(opened, task_root), opened.select("file_path", F.lit(None).cast("string").alias("body"))]
+    if not others.isEmpty():
+        parts.append(_read_through_hadoop(others, root))
+    return union_all(*parts)
 
 
 def lines_in_table(files: DataFrame, table: str) -> DataFrame:
-    """The named files' rows in a table of lines. The paths are pushed down into its scan."""
+    """The named files' rows in a table of lines, from one scan. Few paths are pushed down, and many joined."""
     files.sparkSession.catalog.refreshTable(table)
-    lines = files.sparkSession.table(table).select("file_path", "body")
-    scans = (lines.where(f"file_path IN ({', '.join(map(sql_string, paths))})") for paths in _in_scans(files))
-    return union_all(lines.limit(0), *scans)
+    lines, paths = files.sparkSession.table(table).select("file_path", "body"), _paths_of(files)
+    few = [path for (path,) in paths.take(_PATHS_PER_SCAN + 1)]
+    if len(few) > _PATHS_PER_SCAN:
+        paths = materialize(paths, "named_files")
+        return join_lookup(narrow_to(lines, paths, "file_path"), paths, "file_path")
+    return lines.where(f"file_path IN ({', '.join(map(sql_string, few))})") if few else lines.limit(0)
 
 
 def run_lines_layout(lines: DataFrame, table: str) -> None:

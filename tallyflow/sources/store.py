@@ -1,9 +1,11 @@
-"""Listing a store's files and reading their first lines, in tasks and without scanning their content.
+"""Listing a store's files, looking them up and reading parts of them, all in tasks.
 
-Spark's readers can do neither: they pass over empty files and read a split to its end. So tasks use
-Arrow's file systems for this. A store that only Hadoop can reach gives the same results more slowly.
+Spark's readers pass over empty files, read a split to its end and need every path while planning. So
+tasks use Arrow's file systems for this. A store that only Hadoop can reach gives the same results more slowly.
 """
 
+import errno
+import io
 import re
 from collections.abc import Iterator
 from itertools import batched
@@ -47,6 +49,36 @@ def first_line(path: str) -> bytes | None:
     return re.match(b"[^\r\n]*", b"".join(pieces))[0].removeprefix("\N{BYTE ORDER MARK}".encode())
 
 
+def file_size(path: str) -> int | None:
+    """A file's bytes, or ``None`` if the path is missing or a folder."""
+    filesystem, location = _resolve(path)
+    try:
+        entry = filesystem.get_file_info(location)
+    except OSError as error:
+        if error.errno != errno.ENAMETOOLONG:
+            raise
+        return None
+    return entry.size if entry.is_file else None
+
+
+def lines_between(path: str, start: int, end: int | None) -> Iterator[bytes]:
+    """The lines that begin in a range of a file's bytes, as Spark would read them.
+
+    A compressed file can only be read whole, from 0 and with no end.
+    """
+    filesystem, location = _resolve(path)
+    with filesystem.open_input_file(location) if start else filesystem.open_input_stream(location) as stream:
+        if start:
+            stream.seek(start - 1)
+        # In Latin-1 a character is a byte, so lengths are offsets and invalid UTF-8 passes unchanged.
+        lines = io.TextIOWrapper(stream, "latin-1", newline="")
+        position = start - 1 + len(lines.readline()) if start else 0
+        while (end is None or position < end) and (line := lines.readline().encode("latin-1")):
+            if body := line if position else line.removeprefix("\N{BYTE ORDER MARK}".encode()):
+                yield body.rstrip(b"\r\n")
+            position += len(line)
+
+
 def _arrow_reaches(folder: str) -> bool:
     try:
         filesystem, location = _resolve(folder)
@@ -55,6 +87,12 @@ def _arrow_reaches(folder: str) -> bool:
         return False
 
 
+def folder_for_tasks(spark: SparkSession, folder: str) -> str | None:
+    """The path by which tasks can open a folder, or ``None`` if only Hadoop can."""
+    path = storage.qualify(spark, folder).rstrip("/")
+    return path if _arrow_reaches(f"{path}/") else None
+
+
 def _walk_in_tasks(spark: SparkSession, root: str) -> Iterator[DataFrame]:
     """The entries of a tree level by level, with each level's folders spread over the cluster."""
 

@@ -126,8 +126,41 @@ def test_only_the_named_files_are_opened(spark, tmp_path):
     root = write_files(tmp_path, {"store/b/[a]*.txt": ["x"], "store/b/a.txt": ["y"], "secret.txt": ["z"]})
     paths = ["b/[a]*.txt", "b", "b/", "b//a.txt", "b/gone", "../secret.txt", "b/a:b", None]
     files = spark.createDataFrame([(path,) for path in paths], "file_path string")
+    # This broken archive is made up for the test: reading it fails the job.
+    (tmp_path / "store/b/broken.gz").write_bytes(b"no archive")
     lines = named_files.lines_in_folder(files, f"{root}/store")
-    assert bag(lines) == bag([("b/[a]*.txt", "x"), ("b/[a]*.txt", None)]) and len(lines.inputFiles()) == 1
+    assert bag(lines) == bag([("b/[a]*.txt", "x"), ("b/[a]*.txt", None)]) and "FileScan text" not in plan_of(lines)
+    with pytest.raises(PySparkException, match="zlib"):
+        named_files.lines_in_folder(spark.createDataFrame([("b/broken.gz",)], files.schema), f"{root}/store").collect()
+
+
+def test_many_named_files_are_read_without_fetching_their_paths(spark, tmp_path, table, monkeypatch):
+    rows = [(f"b/{n}.txt", 1, f"line {n}") for n in range(12)]
+    root = write_files(tmp_path, {path: [body] for path, _, body in rows})
+    named_files.run_lines_layout(spark.createDataFrame(rows, "file_path string, line_no bigint, body string"), table)
+    files = spark.createDataFrame([row[:1] for row in rows[2:]] * 2 + [("gone",), (None,)], "file_path string")
+    monkeypatch.setattr(named_files, "_PATHS_PER_SCAN", 2)
+    monkeypatch.setattr(type(files), "toLocalIterator", lambda _: pytest.fail("the paths were fetched"))
+    in_table, in_folder = named_files.lines_in_table(files, table), named_files.lines_in_folder(files, root)
+    assert bag(in_table) == bag(in_folder.dropna()) == bag([row[::2] for row in rows[2:]])
+    assert "Union" not in plan_of(in_table)
+
+
+@pytest.mark.parametrize(("in_tasks", "split_bytes"), [(True, 1), (True, 5), (True, 1000), (False, 5)])
+def test_named_files_have_the_lines_that_spark_reads(spark, tmp_path, monkeypatch, in_tasks, split_bytes):
+    mark = "\N{BYTE ORDER MARK}".encode()
+    # This text, with its invalid byte, is made up for the test.
+    data = mark + "żółw\r\n\r\na\rb\n\n\x0c\x85 c\r\r".encode() + mark + b"\xff end"
+    contents = {"a + 1%.txt": data, "b.gz": gzip.compress(data), "c.deflate": zlib.compress(data), "d": mark, "e": b""}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    monkeypatch.setattr(store, "_arrow_reaches", lambda _: in_tasks)
+    monkeypatch.setattr(named_files, "_SPLIT_BYTES", split_bytes)
+    monkeypatch.setattr(named_files, "_PATHS_PER_SCAN", 2)
+    files = spark.createDataFrame([(name,) for name in (*contents, "gone", "e/below")], "file_path string")
+    lines = named_files.lines_in_folder(files, str(tmp_path)).selectExpr("file_path", "hex(body)")
+    read = spark.read.text(str(tmp_path)).select(text.relative_file_path(spark, str(tmp_path)), "value")
+    assert bag(lines) == bag(read.selectExpr("file_path", "hex(value)")) + bag([(name, None) for name in contents])
 
 
 def test_named_files_are_pushed_down_into_a_table_of_lines(spark, table):
