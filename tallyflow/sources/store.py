@@ -89,7 +89,7 @@ def _arrow_reaches(folder: str) -> bool:
 
 def folder_for_tasks(spark: SparkSession, folder: str) -> str | None:
     """The path by which tasks can open a folder, or ``None`` if only Hadoop can."""
-    path = storage.qualify(spark, folder).rstrip("/")
+    path = storage.mount_target(spark, folder).rstrip("/")
     return path if _arrow_reaches(f"{path}/") else None
 
 
@@ -125,7 +125,7 @@ def scan_file_listing(spark: SparkSession, root: str) -> DataFrame:
     """
     if not storage.exists(spark, root):
         raise FileNotFoundError(root)
-    root = storage.qualify(spark, root).rstrip("/")
-    walk = _walk_in_tasks if _arrow_reaches(root) else _walk_through_hadoop
-    files = union_all(*walk(spark, root)).where(~F.col("file_path").rlike(r"(\A|/)\.[^/]+\.crc\z"))
+    root, task_root = storage.qualify(spark, root).rstrip("/"), folder_for_tasks(spark, root)
+    levels = _walk_in_tasks(spark, task_root) if task_root else _walk_through_hadoop(spark, root)
+    files = union_all(*levels).where(~F.col("file_path").rlike(r"(\A|/)\.[^/]+\.crc\z"))
     return files.select("file_path", "bytes", F.timestamp_millis("millis").alias("created_at"))

@@ -20,6 +20,18 @@ def qualify(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def mount_target(spark: SparkSession, folder: str) -> str:
+    """Where a ``viewfs`` folder really lies. Any other, and one that is missing or spans mounts, is only qualified."""
+    filesystem, location = _resolve(spark, folder)
+    path = filesystem.makeQualified(location)
+    if path.toUri().getScheme() != "viewfs" or not filesystem.exists(path):
+        return path.toString()
+    inside = path.toUri().getPath().rstrip("/") + "/"
+    if any(mount.getMountedOnPath().toString().startswith(inside) for mount in filesystem.getMountPoints()):
+        return path.toString()
+    return filesystem.resolvePath(path).toString()
+
+
 def scheme(spark: SparkSession, path: str) -> str:
     """The scheme of the file system that holds a path, such as ``file`` or ``hdfs``."""
     return qualify(spark, path).partition(":")[0]
@@ -51,7 +63,7 @@ def files_under(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, in
     """The path, size and modification time in milliseconds of every file in a tree, one by one."""
     filesystem, location = _resolve(spark, folder)
     for entry in filesystem.listStatus(location):
-        if entry.isDirectory():
+        if entry.isDirectory() or entry.isSymlink() and filesystem.isDirectory(entry.getPath()):
             yield from files_under(spark, entry.getPath().toString())
         else:
             yield entry.getPath().toString(), entry.getLen(), entry.getModificationTime()

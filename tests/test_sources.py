@@ -7,6 +7,7 @@ import zlib
 import pytest
 from pyspark.errors import PySparkException
 
+from tallyflow.session import scoped_settings
 from tallyflow.sources import catalog, csv_files, named_files, store, text
 from tests.comparing import bag, plan_of
 from tests.lakes import ODD_LINES, line_rows, write_files
@@ -122,6 +123,27 @@ def test_a_listing_has_empty_files_and_exact_names(spark, tmp_path, monkeypatch,
     assert bag(listing) == bag([(name, os.path.getsize(f"{root}/{name}"), len(name)) for name in PROSE])
 
 
+def test_a_mounted_store_is_listed_and_read_in_tasks(spark, tmp_path, monkeypatch):
+    write_files(tmp_path / "the root", PROSE)
+    for name in ("files_under", "file_test"):
+        monkeypatch.setattr(store.storage, name, lambda *_: pytest.fail("the files were visited one by one"))
+    root, files = "viewfs://mounted/in/the root", spark.createDataFrame([("top.txt",)], "file_path string")
+    with scoped_settings(spark, {"fs.viewfs.mounttable.mounted.link./in": tmp_path.as_uri()}):
+        assert bag(store.scan_file_listing(spark, root).select("file_path")) == bag([(name,) for name in PROSE])
+        lines = named_files.lines_in_folder(files, root).dropna()
+        assert bag(lines) == bag([("top.txt", line) for line in PROSE["top.txt"]])
+
+
+def test_a_listing_that_spans_mounts_has_the_files_of_each(spark, tmp_path):
+    links = {
+        f"fs.viewfs.mounttable.spanning.link./in/{name}": f"file://{write_files(tmp_path / name, {'x.txt': []})}"
+        for name in "ab"
+    }
+    with scoped_settings(spark, links):
+        listing = store.scan_file_listing(spark, "viewfs://spanning/in")
+        assert bag(listing.select("file_path")) == bag([("a/x.txt",), ("b/x.txt",)])
+
+
 def test_only_the_named_files_are_opened(spark, tmp_path):
     root = write_files(tmp_path, {"store/b/[a]*.txt": ["x"], "store/b/a.txt": ["y"], "secret.txt": ["z"]})
     paths = ["b/[a]*.txt", "b", "b/", "b//a.txt", "b/gone", "../secret.txt", "b/a:b", None]
