@@ -102,14 +102,15 @@ def _least_levels(texts: DataFrame, rate: float) -> dict[Stratum, int]:
     return {stratum: least_level(counts, rate) for stratum, counts in histograms.items()}
 
 
-def _secrets(text: str, least_levels: Mapping[Stratum, int]) -> list[tuple[str, int, int]]:
-    spans = [
-        (kind, *match.span(pattern.groups))
+def _secrets(text: str, least_levels: Mapping[Stratum, int], whole_matches: bool) -> list[tuple[str, int, int]]:
+    matches = [
+        (kind, match.span(), match.span(pattern.groups))
         for kind, (pattern, shortest) in PATTERNS.items()
         for match in pattern.finditer(text)
         if len(match[pattern.groups]) >= shortest
     ]
-    known, covered = {span[1:] for span in spans}, 0
+    spans = [(kind, *(whole if whole_matches else secret)) for kind, whole, secret in matches]
+    known, covered = {secret for _, _, secret in matches}, 0
     for token in _tested_tokens(text):
         if token.end > covered and token.level >= least_levels.get(token[:2], 0):
             covered = token.end
@@ -118,18 +119,22 @@ def _secrets(text: str, least_levels: Mapping[Stratum, int]) -> list[tuple[str,
     return sorted(spans, key=lambda span: span[1])
 
 
-def scan_secrets(docs: DataFrame, *, false_discovery_rate: float = 0.05, text_column: str = "text") -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, *, false_discovery_rate: float = 0.05, text_column: str = "text", whole_matches: bool = False
+) -> DataFrame:
     """Add ``secrets``: a list of ``kind``, ``start`` and exclusive ``end`` in code points, by start.
 
     The kind is a key of :data:`PATTERNS`, or the encoding of a random token of 20 characters or more
     that no pattern found as it is. Where a run such as a URL's path does not pass as a whole, its pieces
     between ``+/``, between ``-_`` and between any of these are tokens too. Spans may overlap. The texts are
     read twice and never shuffled. Null and empty texts get an empty list, and repeated rows the same one.
+
+    An ``assign`` span is the value alone, which suits redaction. With ``whole_matches`` it begins at the name.
     """
     text = text_of(text_column)
     least_levels = _least_levels(docs.select(text.alias("text")), false_discovery_rate)
     found = per_text(
-        lambda texts: [_secrets(text.decode(), least_levels) for text in texts],
+        lambda texts: [_secrets(text.decode(), least_levels, whole_matches) for text in texts],
         "array<struct<kind: string, start: int, end: int>>",
         text,
     )
