@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tallyflow.learning.count_matrix import CountMatrix, Fit, gram_matrix
 from tallyflow.operators.ranking import top_k_per_group
 from tallyflow.operators.relational import union_tagged
-from tallyflow.words.occurrences import lower_occurrences
+from tallyflow.plans.workspace import materialize
+from tallyflow.words.per_file import lower_file_counts
 
 _SMOOTHING = 20
 # No weight falls to zero, so every file has a mixture and an unused topic can come back.
@@ -66,12 +67,14 @@ def file_topics(
     A row of the ``kind`` ``word`` gives the ``weight`` and ``rank`` of a word in a ``topic``, and
     one of the kind ``file`` a topic's share and rank in a file. ``item`` is the word or the file.
     """
-    sightings = lower_occurrences(lines, "file_path").withColumn("count", F.lit(1))
-    matrix = CountMatrix(sightings, "file_path", "word", _SMOOTHING, topics)
-    words = matrix.random_columns(seed)
-    for _ in range(passes):
-        files = matrix.factors("row", words, _non_negative_fit(gram_matrix(words, topics)))
-        words = matrix.factors("column", files, _non_negative_fit(gram_matrix(files, topics)))
+    matrix = CountMatrix(lower_file_counts(lines), "file_path", "word", _SMOOTHING, topics)
+    weights = matrix.random_columns(seed)
+    for _ in range(passes - 1):
+        weights = matrix.next_columns(weights, _non_negative_fit, _non_negative_fit)
+    # The last pass keeps both of its sides.
+    weights = materialize(weights, "weights")
+    files = matrix.row_factors(weights, _non_negative_fit)
+    words = matrix.column_factors(weights, _non_negative_fit, _non_negative_fit)
     # Shares are comparable between topics only if all topics' word vectors are equally long.
     lengths = np.sqrt(gram_matrix(words, topics).diagonal()).clip(_LEAST_WEIGHT)
     leading = _leading_words(_scaled(words, 1 / lengths), leading_words)

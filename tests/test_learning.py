@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from tallyflow import sql_fragments as sql
 from tallyflow.learning import genres, queries
 from tallyflow.learning.classifier import train_naive_bayes
-from tallyflow.learning.count_matrix import as_matrix
+from tallyflow.learning.count_matrix import CountMatrix, as_matrix
 from tallyflow.learning.professions import impute_professions
 from tallyflow.learning.similar_words import closest_words, similar_words, word_vectors
 from tallyflow.learning.topics import file_topics
 from tallyflow.plans.workspace import materialize
 from tallyflow.sources.lake import SCHEMAS, load
-from tests.comparing import bag, records, run_sql
+from tests.comparing import bag, plan_of, records, run_sql
 from tests.lakes import ODD_LINES
 
 
@@ -115,6 +115,29 @@ def test_planted_topics_are_found(spark, size, rare_words):
     assert shares == pytest.approx(dict.fromkeys([*files, "odd"], 1))
 
 
+def test_passes_equal_dense_products_and_leave_the_cells_in_place(spark, monkeypatch):
+    monkeypatch.setattr("tallyflow.learning.count_matrix._CELLS_PER_STRIPE", 20)
+    counts = np.random.default_rng(5).integers(0, 4, (9, 5))
+    cells = [(f"r{row}", f"c{column}", int(count)) for (row, column), count in np.ndenumerate(counts) if count]
+    sightings = spark.createDataFrame(cells * 2, "file string, word string, count bigint")
+    draws = [F.pmod(F.xxhash64("word", F.lit(7), F.lit(n)), F.lit(2**32)) / 2**32 for n in range(3)]
+    start = np.array([row[1:] for row in sorted(set(sightings.select("word", *draws).collect()))])
+    roots = np.sqrt(2 * counts)
+    dense = roots / np.sqrt(roots.sum(axis=1, keepdims=True) + 4) / np.sqrt(roots.sum(axis=0) + 4)
+
+    def fitting(gram):
+        return lambda products: products @ gram
+
+    def fitted(matrix, opposite):
+        return fitting(opposite.T @ opposite)(matrix @ opposite)
+
+    matrix = CountMatrix(sightings, "file", "word", 4, 3)
+    columns = matrix.next_columns(matrix.random_columns(7), fitting, fitting)
+    found = [vector for _, vector in sorted(matrix.row_factors(columns, fitting).collect())]
+    assert np.array(found) == pytest.approx(fitted(dense, fitted(dense.T, fitted(dense, start))), rel=1e-10)
+    assert "Bucketed: true" in plan_of(columns) and "ENSURE_REQUIREMENTS" not in plan_of(columns)
+
+
 def test_words_of_one_planted_class_are_closest(spark):
     pick = random.Random(4)
     classes = ("who", "does", "what", "when")

@@ -10,6 +10,8 @@ from pyspark.errors import PySparkException
 from tallyflow.sinks.tables import SchemaMismatch, ensure_table
 from tallyflow.sources.lake import SCHEMAS, load
 from tallyflow.words import counts, daily, jobs
+from tallyflow.words.occurrences import lower_counts
+from tallyflow.words.per_file import lower_file_counts
 from tests.comparing import bag, plan_of, written_lines
 from tests.lakes import write_files
 
@@ -146,3 +148,16 @@ def test_a_count_reads_one_column_and_shuffles_partial_counts_once(spark, small_
     plan = plan_of(count(load(spark, small_lake, "text_lines")))
     assert plan.count("Exchange") == 1 and "partial_count" in plan
     assert "ReadSchema: struct<body:string>" in plan and "Python" not in plan
+
+
+@pytest.fixture
+def uneven_lines(spark):
+    """One file with most of the text, many small ones, and lines without a path or a body."""
+    large = [("large", n, f"The the w{n % 7} Żółw") for n in range(1, 200)]
+    small = [(f"small/{n}", line, f"the w{n % 9} own{n} own{n}") for n in range(30) for line in (4, 2)]
+    return spark.createDataFrame([*large, *small, (None, 1, "stray w1"), ("blank", 1, None)], SCHEMAS["text_lines"])
+
+
+def test_the_pieces_of_a_large_file_add_up(uneven_lines):
+    twice = uneven_lines.union(uneven_lines)
+    assert bag(lower_file_counts(twice)) == bag(lower_counts(twice, "file_path"))
