@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from tallyflow.learning import genres, queries
 from tallyflow.learning.classifier import train_naive_bayes
 from tallyflow.learning.count_matrix import CountMatrix, as_matrix
 from tallyflow.learning.professions import impute_professions
-from tallyflow.learning.similar_words import closest_words, similar_words, word_vectors
+from tallyflow.learning.similar_words import _closest_in_block, closest_words, similar_words, word_vectors
 from tallyflow.learning.topics import file_topics
 from tallyflow.plans.workspace import materialize
 from tallyflow.sources.lake import SCHEMAS, load
@@ -177,6 +178,13 @@ def test_a_narrow_search_goes_on_until_it_has_the_recall(spark):
     assert measured(0) < 0.8 and measured(0.93) >= 0.91
 
 
+def test_only_words_that_can_enter_a_list_are_handed_on():
+    vectors = [[1.0, 0.0], [0.8, 0.6], [0.0, 1.0]]
+    block = pa.table({"word": ["a", "b", "c"], "rank": [1, 2, 3], "vector": vectors, "floor": [0.8, 0.9, None]})
+    found = _closest_in_block(block, reach=3, k=2)
+    assert sorted(records(found)) == [("a", "b", 0.8), ("c", "a", 0.0), ("c", "b", 0.6)]
+
+
 def test_neighbours_are_found_across_the_cuts_between_blocks(spark, monkeypatch):
     monkeypatch.setattr("tallyflow.learning.similar_words._WORDS_PER_BLOCK", 16)
     directions = np.random.default_rng(9).normal(size=(50, 24))
