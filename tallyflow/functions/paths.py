@@ -10,7 +10,7 @@ from tallyflow.functions.text import matches_whole
 _LONGEST_LABEL_BYTES = 240
 _STEM_LENGTH = 48
 # The printable characters that Spark writes as three in a folder's name.
-_ESCAPED = r"""["#%'*/:=?\\{\[\]^]"""
+ESCAPED_IN_FOLDERS = r"""["#%'*/:=?\\{\[\]^]"""
 
 
 def folder_of(path: ColumnOrName) -> Column:
@@ -43,7 +43,7 @@ def folder_label(value: ColumnOrName) -> Column:
     character or reads as Spark's marker for null is replaced by a readable stem and its digest.
     """
     value = as_column(value)
-    fits = F.octet_length(value) + 2 * F.regexp_count(value, F.lit(_ESCAPED)) <= _LONGEST_LABEL_BYTES
+    fits = F.octet_length(value) + 2 * F.regexp_count(value, F.lit(ESCAPED_IN_FOLDERS)) <= _LONGEST_LABEL_BYTES
     plain = fits & matches_whole(value, r"(?!__HIVE_DEFAULT_PARTITION__\z)\P{Cc}+")
     stem = F.regexp_replace(F.right(value, F.lit(_STEM_LENGTH)), "[^A-Za-z0-9.]", "-")
     return F.when(plain, value).otherwise(F.concat(stem, F.lit("-"), F.sha2(value, 256)))

@@ -27,7 +27,7 @@ _ENTRIES_PER_BATCH = 100_000
 _HADOOP_CODECS = (".deflate", ".gzip", ".lz4", ".snappy", ".zstd")
 
 
-def _resolve(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+def resolve_in_arrow(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """Arrow's file system for a qualified path, and the path within it."""
     scheme, authority, rest = re.fullmatch(r"(?s)(\w+):(?://([^/]*))?(/.*)", path).groups("")
     filesystem, top = pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
@@ -39,7 +39,7 @@ def first_line(path: str) -> bytes | None:
     if path.lower().endswith(_HADOOP_CODECS):
         return None
     try:
-        filesystem, location = _resolve(path)
+        filesystem, location = resolve_in_arrow(path)
         with filesystem.open_input_stream(location) as stream:
             pieces = [stream.read(4096)]
             while pieces[-1] and not re.search(b"[\r\n]", pieces[-1]):
@@ -51,7 +51,7 @@ def first_line(path: str) -> bytes | None:
 
 def file_size(path: str) -> int | None:
     """A file's bytes, or ``None`` if the path is missing or a folder."""
-    filesystem, location = _resolve(path)
+    filesystem, location = resolve_in_arrow(path)
     try:
         entry = filesystem.get_file_info(location)
     except OSError as error:
@@ -66,7 +66,7 @@ def lines_between(path: str, start: int, end: int | None) -> Iterator[bytes]:
 
     A compressed file can only be read whole, from 0 and with no end.
     """
-    filesystem, location = _resolve(path)
+    filesystem, location = resolve_in_arrow(path)
     with filesystem.open_input_file(location) if start else filesystem.open_input_stream(location) as stream:
         if start:
             stream.seek(start - 1)
@@ -81,7 +81,7 @@ def lines_between(path: str, start: int, end: int | None) -> Iterator[bytes]:
 
 def _arrow_reaches(folder: str) -> bool:
     try:
-        filesystem, location = _resolve(folder)
+        filesystem, location = resolve_in_arrow(folder)
         return filesystem.get_file_info(location).type == pyarrow.fs.FileType.Directory
     except (OSError, pa.ArrowException):
         return False
@@ -97,7 +97,7 @@ def _walk_in_tasks(spark: SparkSession, root: str) -> Iterator[DataFrame]:
     """The entries of a tree level by level, with each level's folders spread over the cluster."""
 
     def entries(folder: str) -> Iterator[tuple]:
-        filesystem, location = _resolve(f"{root}/{folder}")
+        filesystem, location = resolve_in_arrow(f"{root}/{folder}")
         for entry in filesystem.get_file_info(pyarrow.fs.FileSelector(location)):
             is_folder = entry.type == pyarrow.fs.FileType.Directory
             yield folder + entry.base_name + "/" * is_folder, is_folder, entry.size, (entry.mtime_ns or 0) // 10**6

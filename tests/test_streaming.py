@@ -133,6 +133,24 @@ def test_a_file_is_counted_once_however_often_it_is_announced(spark, deploy, tmp
     assert written_lines(tmp_path / "out/source=b%2Fone") == ["x: 2", "y: 1"]
 
 
+def test_tasks_replace_and_read_result_folders_without_the_driver_listing_them(spark, tmp_path, table, monkeypatch):
+    def export(rows):
+        file_arrivals.run_file_results_export(spark.createDataFrame(rows, "file_path string, line string"), output)
+
+    paths, output = ["b/kept", "b/ż 100%:[x]=y", "b/" + "long" * 80], str(tmp_path / "out")
+    spark.createDataFrame(zip([*paths, *paths, "b/gone"]), "file_path string").write.saveAsTable(table)
+    with monkeypatch.context() as only_hadoop:
+        only_hadoop.setattr("tallyflow.sources.store._arrow_reaches", lambda folder: False)
+        export([(path, "old: 1") for path in paths[:2]])
+    export([(paths[2], "old: 1")])
+    latest = [(path, f"word{n}: 1") for path in paths[1:] for n in range(7000)]
+    export(latest)
+    results = file_arrivals.read_file_results(spark, table, output)
+    assert bag(results) == bag([("b/kept", "old: 1"), *latest])
+    assert len(list((tmp_path / "out").glob("source=*"))) == 3
+    assert not any("source=" in path for path in results.inputFiles())
+
+
 def test_announced_files_are_opened_and_every_run_is_logged_once(deploy, tmp_path):
     store = write_files(tmp_path / "store", {"b/a ż+.txt": ["x y", "x"], "b/empty": [], "b/silent": ["z"]})
     job = deploy("file_events", file_arrivals.start_file_run_log, store=store)
