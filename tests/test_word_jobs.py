@@ -4,15 +4,18 @@ import csv
 import os
 from datetime import date, datetime, timedelta, timezone
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
+from tallyflow.session import scoped_settings
 from tallyflow.sinks.tables import SchemaMismatch, ensure_table
 from tallyflow.sources.lake import SCHEMAS, load
 from tallyflow.words import counts, daily, jobs
+from tallyflow.words.files import inverted_index, run_inverted_index
 from tallyflow.words.occurrences import lower_counts
 from tallyflow.words.per_file import lower_file_counts
-from tests.comparing import bag, plan_of, written_lines
+from tests.comparing import bag, plan_of, records, written_lines
 from tests.lakes import write_files
 
 MIDNIGHT = datetime(2022, 3, 5, tzinfo=timezone.utc)
@@ -161,3 +164,15 @@ def uneven_lines(spark):
 def test_the_pieces_of_a_large_file_add_up(uneven_lines):
     twice = uneven_lines.union(uneven_lines)
     assert bag(lower_file_counts(twice)) == bag(lower_counts(twice, "file_path"))
+
+
+def test_the_index_of_a_large_vocabulary_shuffles_only_rare_words(spark, uneven_lines, table, monkeypatch):
+    monkeypatch.setattr("tallyflow.operators.joins._MOST_FREQUENT_ROWS", 4)
+    expected = sorted(inverted_index(uneven_lines).collect(), key=lambda row: (row.word, row.file_path or ""))
+    assert ("the", "large", 398, 199, 1, 31) in expected and ("own3", "small/3", 4, 2, 2, 1) in expected
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        assert "LeftAnti" in plan_of(inverted_index(uneven_lines))
+        run_inverted_index(uneven_lines, table)
+    parts = [records(pq.read_table(path)) for path in spark.table(table).inputFiles()]
+    assert bag(sum(parts, [])) == bag(expected)
+    assert all(part == sorted(part, key=expected.index) for part in parts)
