@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.operators.aggregates import sum_by_key
-from tallyflow.operators.joins import join_inner, join_lookup
+from tallyflow.operators.joins import join_inner_long_tail, join_lookup
 from tallyflow.plans.workspace import materialize
 
 
@@ -46,7 +46,7 @@ class Classifier:
         sets = materialize(features.groupBy(key).agg(digest.alias("feature_set")), "feature_sets")
         examples = materialize(sets.groupBy("feature_set").agg(F.min(key).alias(key)), "distinct_sets")
 
-        votes = join_inner(join_lookup(features, examples.select(key), key), self.weights, "feature", compute_once=True)
+        votes = join_inner_long_tail(join_lookup(features, examples.select(key), key), self.weights, "feature")
         scores = votes.groupBy(key, "label").agg((-F.max("bias") - F.sum("weight")).alias("cost"))
         best = scores.groupBy(key).agg(F.min(F.struct("cost", "label")).alias("best"))
         decided = join_lookup(sets, materialize(examples.join(best, key).drop(key), "best"), "feature_set")
@@ -60,8 +60,8 @@ def _assemble(votes: DataFrame, labels: DataFrame) -> Classifier:
     return Classifier(votes.select("feature", "label", "bias", "weight"), default.select("label", "bias"))
 
 
-def _co_occurrences(examples: DataFrame, features: DataFrame, key: str) -> DataFrame:
-    labelled = join_lookup(features.select(key, "feature"), examples.select(key, "label"), key)
+def _co_occurrences(examples: DataFrame, features: DataFrame, key: str | None) -> DataFrame:
+    labelled = join_lookup(features.select(key, "feature"), examples.select(key, "label"), key) if key else features
     return materialize(labelled.groupBy("feature", "label").count(), "co_occurrences")
 
 
@@ -82,12 +82,14 @@ def train_naive_bayes(
 
 
 def train_balanced_votes(
-    examples: DataFrame, features: DataFrame, key: str, smoothing: float = 3
+    examples: DataFrame, features: DataFrame, key: str | None = None, smoothing: float = 3
 ) -> Classifier:
     """One vote per feature, split among the labels it was seen with; for many weak features.
 
     Counts are scaled as if all labels were equally large, and a feature with few examples casts
     only part of its vote. Unlike in naive Bayes, no rare feature can outweigh many others.
+
+    Without a ``key`` the features are those of the examples and carry their ``label``, which spares a join.
     """
     counts = _co_occurrences(examples, features, key)
     featureless = examples.select("label", F.lit(0).alias("count"))

@@ -14,26 +14,39 @@ from tallyflow.operators.relational import union_all
 from tallyflow.plans.workspace import materialize
 from tallyflow.sinks.tables import sink_table_overwrite
 from tallyflow.words.occurrences import lower_counts
+from tallyflow.words.per_file import tally_per_file
 
 
-def _features(lines: DataFrame, files: DataFrame) -> DataFrame:
-    chosen = join_lookup(lines.select("file_path", "body"), files.select("file_path"), "file_path")
-    return lower_counts(chosen, "file_path").withColumnRenamed("word", "feature")
+def _features(lines: DataFrame, files: DataFrame, *keep: str) -> DataFrame:
+    """The stored ``count`` of each ``feature`` of the files, beside those of their columns to keep."""
+    chosen = join_lookup(lines.select("file_path", "body"), files.select("file_path", *keep), "file_path")
+    counts = tally_per_file(materialize(chosen, "lines"), lambda own, *per: lower_counts(own, *per, *keep), count=F.sum)
+    return counts.withColumnRenamed("word", "feature")
 
 
 def _examples(files: DataFrame) -> DataFrame:
     return files.where("genre IS NOT NULL").select("file_path", F.col("genre").alias("label"))
 
 
+def _training_features(lines: DataFrame, examples: DataFrame) -> tuple[DataFrame, str | None]:
+    """The examples' features, and the key by which to find their labels; ``None`` if they carry them.
+
+    They do unless a file is listed more than once.
+    """
+    if examples.groupBy("file_path").count().where("count > 1").isEmpty():
+        return _features(lines, examples, "label"), None
+    return _features(lines, examples), "file_path"
+
+
 def run_genre_training(lines: DataFrame, files: DataFrame, model_folder: str) -> None:
     """Learn genres from those of the files that have one, and store the model."""
     examples = _examples(files)
-    train_balanced_votes(examples, _features(lines, examples), "file_path").save(model_folder)
+    train_balanced_votes(examples, *_training_features(lines, examples)).save(model_folder)
 
 
 def predict_genres(lines: DataFrame, files: DataFrame, model_folder: str) -> DataFrame:
     """Every given file with its number of ``words`` and its ``predicted_genre``."""
-    features = materialize(_features(lines, files), "features")
+    features = _features(lines, files)
     sizes = sum_by_key(features, "file_path", "count", "words")
     items = files.select("file_path").join(sizes, "file_path", "left").fillna(0)
     model = Classifier.load(lines.sparkSession, model_folder)
@@ -52,13 +65,13 @@ def doubtful_genres(lines: DataFrame, files: DataFrame, folds: int = 3) -> DataF
     ``words`` a listed file has, the likelier it is that its label is what's wrong.
     """
     examples = _examples(files)
-    features = materialize(_features(lines, examples), "features")
+    features, label_key = _training_features(lines, examples)
     sizes = sum_by_key(features, "file_path", "count", "words")
     items = sizes.join(files.select("file_path", "genre"), "file_path")
     fold = F.pmod(F.hash("file_path"), F.lit(folds))
 
     def label_fold(number: int) -> DataFrame:
-        model = train_balanced_votes(examples.where(fold != number), features, "file_path")
+        model = train_balanced_votes(examples.where(fold != number), features.where(fold != number), label_key)
         return model.predict(items.where(fold == number), features.where(fold == number), "file_path")
 
     labelled = union_all(*map(label_fold, range(folds)))

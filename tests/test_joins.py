@@ -141,3 +141,14 @@ def test_a_dictionary_may_repeat_an_entry_but_not_contradict_itself(spark):
     assert bag(joins.lookup_replace(rows, "v", repeated)) == bag([("b",)])
     with pytest.raises(PySparkException, match="two translations for a"):
         joins.lookup_replace(rows, "v", repeated.union(inline_table(spark, {"a": "c"}))).collect()
+
+
+def test_frequent_keys_are_broadcast_and_the_tail_is_joined_exactly(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_MOST_FREQUENT_ROWS", 6)
+    lefts = [(key, n) for n, key in enumerate([1] * 30 + [2] * 20 + [3] * 9 + [4, 5, 6, None])]
+    rights = [(key, n) for n, key in enumerate([1] * 3 + [2] * 40 + [3, 4, 4, 5, 7, None])]
+    left, right = spark.createDataFrame(lefts * 2, "key int, a int"), spark.createDataFrame(rights, "key int, b int")
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        joined = joins.join_inner_long_tail(left, right, "key")
+        assert bag(joined) == bag([(key, a, b) for key, a in lefts * 2 for other, b in rights if key and key == other])
+    assert "LeftAnti" in plan_of(joined)
