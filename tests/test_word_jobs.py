@@ -12,7 +12,7 @@ from tallyflow.session import scoped_settings
 from tallyflow.sinks.tables import SchemaMismatch, ensure_table
 from tallyflow.sources.lake import SCHEMAS, load
 from tallyflow.words import counts, daily, jobs
-from tallyflow.words.files import inverted_index, run_inverted_index
+from tallyflow.words.files import file_keywords, inverted_index, run_inverted_index
 from tallyflow.words.occurrences import lower_counts
 from tallyflow.words.per_file import lower_file_counts
 from tests.comparing import bag, plan_of, records, written_lines
@@ -176,3 +176,17 @@ def test_the_index_of_a_large_vocabulary_shuffles_only_rare_words(spark, uneven_
     parts = [records(pq.read_table(path)) for path in spark.table(table).inputFiles()]
     assert bag(sum(parts, [])) == bag(expected)
     assert all(part == sorted(part, key=expected.index) for part in parts)
+
+
+def test_keywords_are_found_without_shuffling_every_word_of_every_file(spark):
+    def shuffled_bytes():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    rows = [(f"folder/{n}.txt", 1, " ".join(f"w{word}" for word in range(n, n + 300))) for n in range(300)]
+    lines, before = spark.createDataFrame(rows, SCHEMAS["text_lines"]), shuffled_bytes()
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        keywords = sorted(file_keywords(lines, k=2).collect())
+    assert len(keywords) == 600 and [row.word for row in keywords[:2]] == ["w0", "w1"]
+    assert shuffled_bytes() - before < sum(len(body) for _, _, body in rows)
