@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from itertools import batched, compress
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow import storage
@@ -86,15 +86,40 @@ def lines_in_folder(files: DataFrame, root: str) -> DataFrame:
     return union_all(*parts)
 
 
-def lines_in_table(files: DataFrame, table: str) -> DataFrame:
-    """The named files' rows in a table of lines, from one scan. Few paths are pushed down, and many joined."""
-    files.sparkSession.catalog.refreshTable(table)
-    lines, paths = files.sparkSession.table(table).select("file_path", "body"), _paths_of(files)
+def _among_few(paths: DataFrame) -> Column | None:
+    """The condition that ``file_path`` is one of the paths, or ``None`` if they are too many to list."""
     few = [path for (path,) in paths.take(_PATHS_PER_SCAN + 1)]
     if len(few) > _PATHS_PER_SCAN:
-        paths = materialize(paths, "named_files")
-        return join_lookup(narrow_to(lines, paths, "file_path"), paths, "file_path")
-    return lines.where(f"file_path IN ({', '.join(map(sql_string, few))})") if few else lines.limit(0)
+        return None
+    return F.expr(f"file_path IN ({', '.join(map(sql_string, few))})") if few else F.lit(False)
+
+
+def _stored_lines_of(paths: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines of many files, from one scan.
+
+    Narrowing lets some stray files pass, which a join of the paths alone finds. The text is shuffled only if
+    even those are too many to list.
+    """
+    narrowed = materialize(narrow_to(lines.dropna(subset="file_path"), paths, "file_path"), "lines")
+    held = join_lookup(_paths_of(narrowed), paths.withColumn("_rows", F.lit(1)), "file_path", "left", row_count="_rows")
+    is_stray = _among_few(held.where("_rows IS NULL").select("file_path"))
+    if is_stray is None:
+        return materialize(join_lookup(narrowed, paths, "file_path"), "lines")
+    return narrowed.where(~is_stray)
+
+
+def lines_in_table(files: DataFrame, table: str, *, stored: bool = False) -> DataFrame:
+    """The named files' rows in a table of lines, from one scan. Few paths are pushed down, and many joined.
+
+    A ``stored`` result can be read again without another scan of the table.
+    """
+    files.sparkSession.catalog.refreshTable(table)
+    lines, paths = files.sparkSession.table(table).select("file_path", "body"), _paths_of(files)
+    is_named = _among_few(paths)
+    if is_named is None:
+        return _stored_lines_of(materialize(paths, "named_files"), lines)
+    named = lines.where(is_named)
+    return materialize(named, "lines") if stored else named
 
 
 def run_lines_layout(lines: DataFrame, table: str) -> None:

@@ -10,6 +10,7 @@ from types import ModuleType
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 from tallyflow.operators.joins import ROWS_PER_SLICE_SETTING
@@ -34,6 +35,18 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def metered(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count that rises whenever one of them is read."""
+    rows_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), rows_read
+
+
 def queries_with_sql(module: ModuleType) -> Iterator[tuple[Callable, str]]:
     """Each query of a module that has a ``NAME_SQL`` statement beside it."""
     for name, query in inspect.getmembers(module, inspect.isfunction):

@@ -168,6 +168,17 @@ def test_many_named_files_are_read_without_fetching_their_paths(spark, tmp_path,
     assert "Union" not in plan_of(in_table)
 
 
+@pytest.mark.parametrize("strays", [0, 2, 3])
+def test_files_that_slip_through_the_narrowing_are_dropped(spark, table, as_if_large, monkeypatch, strays):
+    named, others = [("a", "x"), ("a", "x"), ("b", None), ("", "")], [(f"it's {n}", "y") for n in range(strays)]
+    spark.createDataFrame([*named, *others, (None, "z")], ["file_path", "body"]).write.saveAsTable(table)
+    files = spark.createDataFrame(zip(["a", "a", "b", "", "gone", None]), "file_path string")
+    monkeypatch.setattr(named_files, "_PATHS_PER_SCAN", 2)
+    monkeypatch.setattr(named_files, "narrow_to", lambda rows, wanted, on: rows)
+    lines = named_files.lines_in_table(files, table)
+    assert bag(lines) == bag(named) and "Exchange" not in plan_of(lines)
+
+
 @pytest.mark.parametrize(("in_tasks", "split_bytes"), [(True, 1), (True, 5), (True, 1000), (False, 5)])
 def test_named_files_have_the_lines_that_spark_reads(spark, tmp_path, monkeypatch, in_tasks, split_bytes):
     mark = "\N{BYTE ORDER MARK}".encode()

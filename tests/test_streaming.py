@@ -12,7 +12,7 @@ from tallyflow.streaming import file_arrivals, jobs, professions, queries
 from tallyflow.streaming.replay import replay_messages, sufficient_delay
 from tallyflow.streaming.sinks import BATCH_COLUMN, StreamRun, stream_sink_table
 from tallyflow.streaming.sources import stream_messages, stream_rows
-from tests.comparing import assert_matches_sql, bag, written_lines
+from tests.comparing import assert_matches_sql, bag, metered, written_lines
 from tests.lakes import START, USER_HEADER, announcing, line_rows, write_files
 
 
@@ -173,6 +173,19 @@ def test_many_announced_files_are_read_in_several_scans(spark, odd_lake, as_if_l
     assert_matches_sql(counts, odd_lake, queries.STREAM_FILE_ARRIVALS_SQL)
 
 
+@pytest.mark.parametrize("paths_per_scan", [2, 100])
+def test_a_batch_scans_the_table_of_lines_once(spark, deploy, tmp_path, as_if_large, monkeypatch, paths_per_scan):
+    monkeypatch.setattr("tallyflow.sources.named_files._PATHS_PER_SCAN", paths_per_scan)
+    rows = [(f"b/{n}", line, "x y x") for n in range(6) for line in range(n + 1)]
+    lines, rows_read = metered(spark.createDataFrame(rows, SCHEMAS["text_lines"]))
+    lines.createOrReplaceTempView("metered_lines")
+    places = {"store": "table:metered_lines", "output": str(tmp_path / "out")}
+    job = deploy("file_events", file_arrivals.start_file_arrivals, **places)
+    job.deliver([(n, START, announcing(f"b/{n}")) for n in range(4)])
+    assert rows_read.value == len(rows)
+    assert written_lines(tmp_path / "out/source=b%2F3") == ["x: 8", "y: 4"]
+
+
 def test_a_watched_folder_has_each_new_file_counted(spark, tmp_path, table):
     for name in ("a b.txt", "sub/c.txt"):
         folder, run = write_files(tmp_path / "in", {name: ["x", "x"]}), StreamRun(str(tmp_path / "progress"))

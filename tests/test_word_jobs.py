@@ -14,8 +14,8 @@ from tallyflow.sources.lake import SCHEMAS, load
 from tallyflow.words import counts, daily, jobs
 from tallyflow.words.files import file_keywords, inverted_index, run_inverted_index
 from tallyflow.words.occurrences import lower_counts
-from tallyflow.words.per_file import lower_file_counts
-from tests.comparing import bag, plan_of, records, written_lines
+from tallyflow.words.per_file import lower_file_counts, tally_per_file
+from tests.comparing import bag, metered, plan_of, records, written_lines
 from tests.lakes import write_files
 
 MIDNIGHT = datetime(2022, 3, 5, tzinfo=timezone.utc)
@@ -166,6 +166,20 @@ def test_the_pieces_of_a_large_file_add_up(uneven_lines):
     assert bag(lower_file_counts(twice)) == bag(lower_counts(twice, "file_path"))
 
 
+def test_lines_are_read_once_for_their_sizes_and_once_for_their_words(uneven_lines):
+    lines, rows_read = metered(uneven_lines)
+    lower_file_counts(lines).collect()
+    assert rows_read.value == 2 * uneven_lines.count()
+
+
+@pytest.mark.parametrize("kept", ["true", "file_path IS DISTINCT FROM 'large'", "file_path IS NULL", "false"])
+def test_a_tally_that_is_not_stored_has_the_same_counts(uneven_lines, kept):
+    twice = uneven_lines.union(uneven_lines).where(kept)
+    tallies = tally_per_file(twice, lower_counts, stored=False)
+    assert bag(tallies) == bag(lower_counts(twice, "file_path"))
+    assert all("file_sizes" in path for path in tallies.inputFiles())
+
+
 def test_the_index_of_a_large_vocabulary_shuffles_only_rare_words(spark, uneven_lines, table, monkeypatch):
     monkeypatch.setattr("tallyflow.operators.joins._MOST_FREQUENT_ROWS", 4)
     expected = sorted(inverted_index(uneven_lines).collect(), key=lambda row: (row.word, row.file_path or ""))
