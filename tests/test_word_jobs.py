@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
+from tallyflow.operators.joins import join_long_tail
 from tallyflow.session import scoped_settings
 from tallyflow.sinks.tables import SchemaMismatch, ensure_table
 from tallyflow.sources.lake import SCHEMAS, load
@@ -192,6 +193,34 @@ def test_the_index_of_a_large_vocabulary_shuffles_only_rare_words(spark, uneven_
     assert all(part == sorted(part, key=expected.index) for part in parts)
 
 
+def test_the_index_is_joined_once_on_its_way_to_the_table(spark, uneven_lines, table, monkeypatch):
+    def metered_join(*arguments):
+        joined, rows_read = metered(join_long_tail(*arguments))
+        meters.append(rows_read)
+        return joined
+
+    meters = []
+    monkeypatch.setattr("tallyflow.words.files.join_long_tail", metered_join)
+    run_inverted_index(uneven_lines, table)
+    assert [meter.value for meter in meters] == [spark.table(table).count()]
+
+
+def test_a_word_in_every_file_is_sorted_in_even_ranges(spark, monkeypatch):
+    monkeypatch.setattr("tallyflow.operators.packing._ROWS_PER_RANGE", 50)
+    lines = spark.createDataFrame([(f"{n:03}", 1, "the") for n in range(200)], SCHEMAS["text_lines"])
+    paths, ranges = zip(*inverted_index(lines, ordered=True).selectExpr("file_path", "spark_partition_id()").collect())
+    assert list(paths) == [f"{n:03}" for n in range(200)] and max(map(ranges.count, ranges)) <= 50
+
+
+def test_the_index_keeps_odd_lines_and_is_replaced_even_by_nothing(spark, table):
+    rows = [("a", 2, "x X"), ("a", 2, "x X"), (None, 1, "x"), ("b", None, "y"), ("c", 1, None), ("d", 1, "")]
+    lines = spark.createDataFrame(rows, SCHEMAS["text_lines"])
+    run_inverted_index(lines, table)
+    assert bag(spark.table(table)) == bag([("x", "a", 4, 2, 2, 2), ("x", None, 1, 1, 1, 2), ("y", "b", 1, 1, None, 1)])
+    run_inverted_index(lines.limit(0), table)
+    assert spark.table(table).isEmpty()
+
+
 def test_keywords_are_found_without_shuffling_every_word_of_every_file(spark):
     def shuffled_bytes():
         context = spark.sparkContext._jsc.sc()
