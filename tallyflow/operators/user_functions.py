stream_file_run_log: count small files where they are read

Symptom: Logging two figures for each file of a 0.07 GB input wrote 567 MB of shuffle and read 685 MB.
Evidence: 188 MB came from counting, which shuffled one row per file and word, 8.9 million in all, although nearly every file is read by a single task. Another 371 MB is the staging of the input.
Fix: Read an uncompressed file of up to 512 KiB as one row, in batches of at most 8 MiB, and take its words and distinct words from that row. Larger and compressed files are still grouped, so no task holds a large file.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2258 -> 1730 s, shuffle 7.81 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 2.45 -> 2.46 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 403 -> 436 MB; at 6 GB of input CPU 8293 -> 5855 s, shuffle 47.29 -> 23.13 GB, spill 0.20 -> 0.18 GB, read 14.64 -> 14.70 GB, longest task 30 -> 37 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 2095 -> 1776 s, shuffle 7.81 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 2.45 -> 2.46 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 436 -> 403 MB.

@@ -60,10 +60,11 @@ def udtf_flat_map(
     schema: Schema,
     *,
     keep: Names = (),
+    rows_per_batch: int = ROWS_PER_BATCH,
 ) -> DataFrame:
     """Replace each row by the tuples that ``function(*columns)`` yields, after its ``keep`` columns.
 
-    Results are handed on in batches, so one row may give any number of them.
+    Results are handed on in batches, so one row may give any number of them. Large ones need fewer ``rows_per_batch``.
     """
     inputs, kept, results = as_names(columns), as_names(keep), as_struct(schema)
     output = StructType([rows.schema[name] for name in kept] + results.fields)
@@ -73,7 +74,7 @@ def udtf_flat_map(
         for batch in batches:
             calls = enumerate(to_tuples(batch.column(name) for name in inputs))
             produced = ((row, result) for row, values in calls for result in function(*values))
-            for chunk in batched(produced, ROWS_PER_BATCH):
+            for chunk in batched(produced, rows_per_batch):
                 origins, records = zip(*chunk)
                 carried = [batch.column(name).take(pa.array(origins)) for name in kept]
                 yield pa.record_batch(carried + to_arrays(records, arrow_results), output.names)

@@ -21,6 +21,8 @@ from tallyflow.sources.text import relative_file_path, wide_listing
 
 _LINE_SCHEMA = "file_path string, body string"
 _SPLIT_BYTES = 8 * 1024 * 1024
+# A file is small if this many of its size fit into a split.
+_SMALL_FILES_PER_BATCH = 16
 _PATHS_PER_SCAN = 10_000
 _LOOKUP_THREADS = 16
 # Names that lead elsewhere, such as "..", or that Spark's readers hide or cannot open.
@@ -48,6 +50,19 @@ def _read_in_tasks(found: DataFrame, root: str) -> DataFrame:
     return lines.withColumn("body", F.col("body").cast("string"))
 
 
+def _read_whole(paths: DataFrame, root: str) -> DataFrame:
+    """One row for each small file, with all its lines. No batch of them is larger than a split."""
+
+    def read(path: str) -> Iterator[tuple[bytes]]:
+        yield (b"\n".join(lines_between(f"{root}/{path}", 0, _SPLIT_BYTES)),)
+
+    spread = paths.repartition(shuffle_width(paths.sparkSession), "file_path")
+    texts = udtf_flat_map(
+        spread, read, "file_path", "body binary", keep="file_path", rows_per_batch=_SMALL_FILES_PER_BATCH
+    )
+    return texts.withColumn("body", F.col("body").cast("string"))
+
+
 def _read_through_hadoop(paths: DataFrame, root: str) -> DataFrame:
     """Spark's reader needs its paths when it is planned, so each scan is stored before the next is fetched."""
     spark = paths.sparkSession
@@ -65,25 +80,35 @@ def _read_through_hadoop(paths: DataFrame, root: str) -> DataFrame:
     return spark.read.schema(_LINE_SCHEMA).parquet(folder)
 
 
-def lines_in_folder(files: DataFrame, root: str) -> DataFrame:
+def lines_in_folder(files: DataFrame, root: str, *, join_small: bool = False) -> DataFrame:
     """The ``file_path`` and ``body`` of the named files' lines, and a null body for each file that is there.
 
     No folder is listed. A path counts as missing if it leaves the root or has a hidden name in it. Tasks
     look the files up and read them; only stores and compressed formats that need Hadoop go to Spark's reader.
+
+    With ``join_small``, a small uncompressed file that tasks can open comes instead as one row that holds all
+    its lines. The added column ``whole`` tells those rows from the others.
     """
     spark, paths = files.sparkSession, _paths_of(files).where(~F.col("file_path").rlike(_UNREADABLE_NAME))
     root, task_root = storage.qualify(spark, root).rstrip("/"), folder_for_tasks(spark, root)
     if task_root is None:
-        return _read_through_hadoop(paths, root)
+        lines = _read_through_hadoop(paths, root)
+        return lines.withColumn("whole", F.lit(False)) if join_small else lines
     spread = paths.repartition(spark.sparkContext.defaultParallelism)
     sized = udf_map(spread, lambda path: file_size(f"{task_root}/{path}"), "file_path", "bigint", "bytes")
     found = materialize(sized, "named_files").where("bytes IS NOT NULL")
     needs_hadoop = F.col("file_path").rlike(_COMPRESSED_NAME) & ~F.col("file_path").endswith(".gz")
-    opened, others = found.where(~needs_hadoop), found.where(needs_hadoop).select("file_path")
+    most_joined = _SPLIT_BYTES // _SMALL_FILES_PER_BATCH if join_small else 0
+    joined = F.col("bytes").between(1, most_joined) & ~F.col("file_path").rlike(_COMPRESSED_NAME)
+    opened, others = found.where(~needs_hadoop & ~joined), found.where(needs_hadoop).select("file_path")
     parts = [_read_in_tasks(opened, task_root), opened.select("file_path", F.lit(None).cast("string").alias("body"))]
     if not others.isEmpty():
         parts.append(_read_through_hadoop(others, root))
-    return union_all(*parts)
+    lines = union_all(*parts)
+    if not join_small:
+        return lines
+    texts = _read_whole(found.where(joined).select("file_path"), task_root)
+    return union_all(lines.withColumn("whole", F.lit(False)), texts.withColumn("whole", F.lit(True)))
 
 
 def _among_few(paths: DataFrame) -> Column | None:

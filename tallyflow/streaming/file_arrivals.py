@@ -33,14 +33,27 @@ def _results(lines: DataFrame) -> DataFrame:
     return _count_lines(count_words(lines, "file_path")).sortWithinPartitions("file_path")
 
 
-def _lines_of(files: DataFrame, store: str, *, stored: bool = False) -> DataFrame:
+def _lines_of(files: DataFrame, store: str, *, stored: bool = False, join_small: bool = False) -> DataFrame:
     kind, _, table = store.partition(":")
     if kind == "table":
-        return lines_in_table(files, table, stored=stored)
-    lines = lines_in_folder(files, store)
+        lines = lines_in_table(files, table, stored=stored)
+        return lines.withColumn("whole", F.lit(False)) if join_small else lines
+    lines = lines_in_folder(files, store, join_small=join_small)
     return materialize(lines, "lines") if stored else lines
 
 
+def _file_figures(lines: DataFrame) -> DataFrame:
+    """Each file's ``words`` and ``distinct_words``. One that is ``whole`` in a row is counted without a shuffle."""
+    worded = lines.withColumn("tokens", tokens_word("body"))
+    whole = worded.where("whole").select(
+        "file_path", F.size("tokens").alias("words"), F.size(F.array_distinct("tokens")).alias("distinct_words")
+    )
+    words = worded.where("NOT whole").select("file_path", F.explode_outer("tokens").alias("word"))
+    counts = words.groupBy("file_path", "word").agg(F.count("word").alias("count"))
+    others = counts.groupBy("file_path").agg(F.sum("count").alias("words"), F.count("word").alias("distinct_words"))
+    return others.unionByName(whole)
+
+
 def start_file_arrivals(events: DataFrame, table: str, run: StreamRun, store: str, output: str) -> list[StreamingQuery]:
     """Count the words of each file that a notification announces, into a text folder of its own.
 
@@ -87,11 +100,7 @@ def start_file_run_log(events: DataFrame, table: str, run: StreamRun, store: str
 
     def log_runs(batch: DataFrame, batch_id: int) -> None:
         named = materialize(batch, "notifications")
-        words = _lines_of(named, store).select("file_path", F.explode_outer(tokens_word("body")).alias("word"))
-        counts = words.groupBy("file_path", "word").agg(F.count("word").alias("count"))
-        figures = counts.groupBy("file_path").agg(
-            F.sum("count").alias("words"), F.count("word").alias("distinct_words")
-        )
+        figures = _file_figures(_lines_of(named, store, join_small=True))
         status = F.when(F.isnull("file_path"), "invalid").when(F.isnull("words"), "missing").otherwise("counted")
         runs = join_lookup(named, materialize(figures, "figures"), "file_path", "left")
         log.write(runs.select("message_id", "file_path", status.alias("status"), "words", "distinct_words"), batch_id)

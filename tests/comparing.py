@@ -47,6 +47,22 @@ def metered(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
     return rows.mapInArrow(count, rows.schema), rows_read
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """How many rows the shuffles write when a DataFrame is collected."""
+
+    def written(node) -> int:
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return own + sum(written(children.apply(n)) for n in range(children.size()))
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
 def queries_with_sql(module: ModuleType) -> Iterator[tuple[Callable, str]]:
     """Each query of a module that has a ``NAME_SQL`` statement beside it."""
     for name, query in inspect.getmembers(module, inspect.isfunction):

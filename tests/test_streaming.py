@@ -1,5 +1,7 @@
 """Window edges, late rows, restarts and batches that are run again."""
 
+import gzip
+import zlib
 from datetime import timedelta
 
 import pytest
@@ -12,7 +14,7 @@ from tallyflow.streaming import file_arrivals, jobs, professions, queries
 from tallyflow.streaming.replay import replay_messages, sufficient_delay
 from tallyflow.streaming.sinks import BATCH_COLUMN, StreamRun, stream_sink_table
 from tallyflow.streaming.sources import stream_messages, stream_rows
-from tests.comparing import assert_matches_sql, bag, metered, written_lines
+from tests.comparing import assert_matches_sql, bag, metered, shuffled_rows, written_lines
 from tests.lakes import START, USER_HEADER, announcing, line_rows, write_files
 
 
@@ -167,6 +169,47 @@ def test_announced_files_are_opened_and_every_run_is_logged_once(deploy, tmp_pat
     ]
 
 
+def test_small_files_are_logged_without_shuffling_their_words(deploy, tmp_path, monkeypatch):
+    def watched_materialize(rows, label, materialize=file_arrivals.materialize):
+        if label == "figures":
+            shuffled.append(shuffled_rows(rows))
+        return materialize(rows, label)
+
+    shuffled, files = [], {f"b/{n}": [f"w{line} the" for line in range(100)] for n in range(20)}
+    monkeypatch.setattr(file_arrivals, "materialize", watched_materialize)
+    job = deploy("file_events", file_arrivals.start_file_run_log, store=write_files(tmp_path / "store", files))
+    job.deliver([(n, START, announcing(path)) for n, path in enumerate(files)])
+    assert bag(job.rows().select("words", "distinct_words")) == {(200, 101): len(files)}
+    assert shuffled == [len(files)]
+
+
+@pytest.mark.parametrize(("in_tasks", "split_bytes"), [(True, 16), (True, 160), (True, 16_000), (False, 16_000)])
+def test_a_file_has_the_same_figures_however_it_is_read(deploy, tmp_path, monkeypatch, in_tasks, split_bytes):
+    mark = "\N{BYTE ORDER MARK}".encode()
+    # This text, with its invalid bytes, is made up for the test.
+    text = mark + "żółw Żółw\r\n\r\na\rb\xad\n".encode() + b"a\xe2\x82\nb\xffa it's"
+    contents = {"plain": text, "text.gz": gzip.compress(text), "text.deflate": zlib.compress(text)}
+    wordless = {"mark": mark, "signs": b"- !\n\n", "empty": b""}
+    (tmp_path / "store/b").mkdir(parents=True)
+    for name, content in (contents | wordless).items():
+        (tmp_path / "store/b" / name).write_bytes(content)
+    monkeypatch.setattr("tallyflow.sources.store._arrow_reaches", lambda folder: in_tasks)
+    monkeypatch.setattr("tallyflow.sources.named_files._SPLIT_BYTES", split_bytes)
+    job = deploy("file_events", file_arrivals.start_file_run_log, store=str(tmp_path / "store"))
+    job.deliver([(n, START, announcing(f"b/{name}")) for n, name in enumerate(contents | wordless)] * 2)
+    expected = [(f"b/{name}", 8, 5) for name in contents] + [(f"b/{name}", 0, 0) for name in wordless]
+    assert bag(job.rows().select("file_path", "words", "distinct_words")) == bag(expected)
+
+
+def test_runs_are_logged_from_a_table_of_odd_lines(spark, deploy, table):
+    lines = [("b/a", 1, "x y"), ("b/a", 1, "x y"), ("b/blank", 1, None), (None, 1, "z")]
+    spark.createDataFrame(lines, SCHEMAS["text_lines"]).write.saveAsTable(f"{table}_text")
+    job = deploy("file_events", file_arrivals.start_file_run_log, store=f"table:{table}_text")
+    job.deliver([(0, START, announcing("b/a")), (1, START, announcing("b/blank")), (2, START, None)])
+    expected = [(0, "b/a", "counted", 4, 2), (1, "b/blank", "counted", 0, 0), (2, None, "invalid", None, None)]
+    assert bag(job.rows()) == bag(expected)
+
+
 def test_many_announced_files_are_read_in_several_scans(spark, odd_lake, as_if_large, monkeypatch):
     monkeypatch.setattr("tallyflow.sources.named_files._PATHS_PER_SCAN", 2)
     counts = queries.stream_file_arrivals(spark, odd_lake)
